@@ -66,12 +66,14 @@ def run_etl(
     load_date: date | None = None,
     fact_feeds: Sequence[Feed] = DAILY_FACT_FEEDS,
     escaped_quotes: bool = False,
+    multiline: bool = True,
 ) -> list[LoadResult]:
     """Load the feed files in ``feed_dir`` and deliver the summary reports.
 
     Set ``escaped_quotes`` for files in standard CSV, such as the extract's, to keep quotes within names.
+    Clear ``multiline`` for files that hold no quoted line breaks but may hold stray quotes.
     """
-    lines_of = partial(read_feed, warehouse.spark, feed_dir, escaped_quotes=escaped_quotes)
+    lines_of = partial(read_feed, warehouse.spark, feed_dir, escaped_quotes=escaped_quotes, multiline=multiline)
     results = load_feeds(warehouse, lines_of, load_date, fact_feeds)
     deliver_reports(warehouse)
     return results

@@ -37,9 +37,8 @@ from tickmart.schema import (
     Table,
 )
 from tickmart.sources.database import trial_database
-from tickmart.sources.dataset import read_table, read_tables
+from tickmart.sources.dataset import read_table, read_tables, trial_warehouse
 from tickmart.sources.feed_files import read_export
-from tickmart.sources.warehouse import trial_warehouse
 
 # The day on which the waiting feeds count as loaded, unless the caller names another.
 LOAD_DATE = date(2026, 8, 20)

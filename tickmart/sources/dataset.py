@@ -1,20 +1,49 @@
-"""A data set: a folder that holds one ``<table>.parquet`` file or folder per table."""
+"""A data set: a folder with one ``<table>.parquet`` file or folder per table, or a warehouse's root."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmart.operators.materialize import scratch_folder
 from tickmart.schema import Table
+from tickmart.sources.storage import Folder
+from tickmart.sources.warehouse import Warehouse
 
+# The size in bytes from which each grain of folders pays for its extra files.
+_GRAIN_FROM_SIZE = {"day": 2**40, "month": 2**35, "year": 2**31, "none": 0}
 
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
+
+def _table_paths(spark: SparkSession, data_dir: str, tables: tuple[Table, ...]) -> list[list[str]]:
+    if not Warehouse.exists(spark, data_dir):
+        return [[f"{data_dir}/{table.name}.parquet"] for table in tables]
+    warehouse = Warehouse(spark, data_dir)
+    if missing := [table.name for table in tables if table.name not in warehouse.table_names()]:
+        raise LookupError(f"The warehouse at {data_dir} has no table {missing[0]}.")
+    return [warehouse.paths(table) for table in tables]
+
+
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Read tables with their declared schemas, so that no file is opened to infer one."""
+    paths = _table_paths(spark, data_dir, tables)
+    return [spark.read.schema(table.ddl()).parquet(*table_paths) for table, table_paths in zip(tables, paths)]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read one table with its declared schema, so that no file is opened to infer one."""
-    return spark.read.schema(table.ddl()).parquet(table_path(data_dir, table))
+    return read_tables(spark, data_dir, table)[0]
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in tables]
+def attach_tables(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
+    """Make ``tables`` of a data set part of a warehouse, without copying them."""
+    with warehouse.transaction():
+        for table, paths in zip(tables, _table_paths(warehouse.spark, data_dir, tables)):
+            for path in paths:
+                warehouse.attach(table, path)
+
+
+def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
+    """A new warehouse in scratch space that starts from ``tables`` of a data set and leaves it untouched."""
+    size = Folder(spark, data_dir).size()
+    grain = next(grain for grain, least in _GRAIN_FROM_SIZE.items() if size >= least)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), grain)
+    attach_tables(warehouse, data_dir, *tables)
+    return warehouse

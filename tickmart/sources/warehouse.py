@@ -16,16 +16,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmart.operators.materialize import measured, scratch_folder
+from tickmart.operators.materialize import measured
 from tickmart.schema import CALENDAR_YEARS, STAR_SCHEMA, Table
-from tickmart.sources.dataset import table_path
 from tickmart.sources.storage import Folder
 
 # How finely dated tables are divided into folders, as the number of leading digits of ``date_key``.
 GRAINS = {"none": 0, "year": 4, "month": 6, "day": 8}
 
-# The size in bytes from which each grain pays for its extra files.
-_GRAIN_FROM_SIZE = {"day": 2**40, "month": 2**35, "year": 2**31, "none": 0}
+_LISTS = "_contents"
 
 
 def _period(folder: str) -> str:
@@ -45,7 +43,7 @@ class Warehouse:
         self.grain = grain
         self.years = years
         self._folder = Folder(spark, root)
-        self._lists = Folder(spark, f"{self.root}/_contents")
+        self._lists = Folder(spark, f"{self.root}/{_LISTS}")
         self._version = self._lists.last_number(self._list_name)
         self._contents = {"tables": {}, "batches": {}}
         self._in_transaction = False
@@ -56,6 +54,11 @@ class Warehouse:
     def root(self) -> str:
         return self._folder.path
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether anything has been stored in a warehouse at ``root``."""
+        return Folder(spark, root).exists(_LISTS)
+
     @staticmethod
     def _list_name(version: int) -> str:
         return f"{version:010d}.json"
@@ -75,9 +78,13 @@ class Warehouse:
         periods = {str(date)[:digits] for date in dates for digits in GRAINS.values()}
         return [folder for folder in folders if _period(folder) in periods]
 
+    def paths(self, table: Table, dates: Collection[int] | None = None) -> list[str]:
+        """The same folders as full paths, which any Parquet reader can open."""
+        return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in self.folders(table, dates)]
+
     def read(self, table: Table, dates: Collection[int] | None = None) -> DataFrame:
         """The rows of ``folders(table, dates)``, with the table's lineage columns."""
-        paths = [folder if ":/" in folder else f"{self.root}/{folder}" for folder in self.folders(table, dates)]
+        paths = self.paths(table, dates)
         rows = self.spark.read.schema(table.ddl(with_lineage=True)).parquet(*paths)
         return rows if paths else rows.limit(0)
 
@@ -185,14 +192,3 @@ class Warehouse:
             if entry["last_key"] is not None:
                 entry["last_key"] = max(entry["last_key"], totals["last_key"])
         return totals["row_count"]
-
-
-def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    """A new warehouse in scratch space that starts from ``tables`` of a data set and leaves it untouched."""
-    size = Folder(spark, data_dir).size()
-    grain = next(grain for grain, least in _GRAIN_FROM_SIZE.items() if size >= least)
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), grain)
-    with warehouse.transaction():
-        for table in tables:
-            warehouse.attach(table, table_path(data_dir, table))
-    return warehouse

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.functions.finance import in_trillions
 from tickmart.schema import API_PAYLOADS, COMPANY_CHANGES, DIM_COMPANY, FACT_DAILY_STOCK, FACT_GRAIN, PRICE_FEED, Table
-from tickmart.sources.dataset import read_table
-from tickmart.sources.warehouse import Warehouse, trial_warehouse
+from tickmart.sources.dataset import read_table, trial_warehouse
+from tickmart.sources.warehouse import Warehouse
 from tickmart.streaming import downloads, loads, prices
 from tickmart.streaming.landing import StreamingJob, replay
 
