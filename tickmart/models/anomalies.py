@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickmart.functions.dates import from_date_key
 from tickmart.functions.numbers import feed_number
 from tickmart.operators.joins import lookup
-from tickmart.operators.materialize import materialize
+from tickmart.operators.sizing import spread
 from tickmart.plans.star import BY_TICKER, price_series
 from tickmart.plans.validation import closing_quotes
 from tickmart.schema import CALENDAR_YEARS, FACT_DAILY_STOCK
@@ -58,14 +58,18 @@ def ticker_profiles(prices: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def score_price_lines(
-    price_lines: DataFrame, profiles: DataFrame, threshold: float = 8.0, years: range = CALENDAR_YEARS
+    price_lines: DataFrame,
+    prices: DataFrame,
+    companies: DataFrame,
+    threshold: float = 8.0,
+    years: range = CALENDAR_YEARS,
 ) -> DataFrame:
     """Score every line that has a ticker, a date and a close, in spreads from its ticker's usual level.
 
     The price may drift with the square root of the time since the history ends. ``anomaly_score`` is the
     highest of the four scores and ``reason`` names its sign. Tickers without history get null scores.
     """
-    quotes = closing_quotes(price_lines, years).withColumns(
+    quotes = closing_quotes(spread(price_lines, "line_id"), years).withColumns(
         {measure: feed_number(measure, FACT_DAILY_STOCK.types[measure]) for measure in _MEASURES}
     )
     signs = _with_signs(quotes).select("line_id", "ticker", "trade_date", *[f"{sign}_sign" for sign in _SIGNS])
@@ -76,10 +80,9 @@ def score_price_lines(
     ]
     reason = " ".join(f"WHEN {sign}_score THEN '{sign}'" for sign in _SIGNS)
     return (
-        lookup(signs, materialize(profiles), ["ticker"], "line_id")
+        lookup(signs, ticker_profiles(prices, companies), ["ticker"], "line_id", as_large_as=companies)
         .selectExpr("line_id", "ticker", "trade_date", *scores)
         .selectExpr("*", f"greatest({', '.join(f'{sign}_score' for sign in _SIGNS)}) AS anomaly_score")
-        .selectExpr(
-            "*", f"CASE anomaly_score {reason} END AS reason", f"coalesce(anomaly_score >= {threshold}, false) AS is_suspect"
-        )
+        .selectExpr("*", f"CASE anomaly_score {reason} END AS reason")
+        .selectExpr("*", f"coalesce(anomaly_score >= {threshold}, false) AS is_suspect")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickmart.models import anomalies, peers, regressions
 from tickmart.models.factors import fit_factor_model
 from tickmart.schema import DIM_COMPANY, FACT_DAILY_STOCK, FACT_FINANCIALS, PRICE_FEED
-from tickmart.sources.dataset import read_table, read_tables
+from tickmart.sources.dataset import read_tables
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +57,4 @@ def factor_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each line of the price feed is, measured by its ticker's stored history."""
-    profiles = anomalies.ticker_profiles(*read_tables(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY))
-    return anomalies.score_price_lines(read_table(spark, data_dir, PRICE_FEED.landing), profiles)
+    return anomalies.score_price_lines(*read_tables(spark, data_dir, PRICE_FEED.landing, FACT_DAILY_STOCK, DIM_COMPANY))

@@ -8,30 +8,35 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.operators.sizing import fits_broadcast
 from tickmart.session import shuffle_partitions
 
 # A key with at least this share of the rows is spread over many tasks, so there are at most 200 of them.
 HOT_KEY_SHARE = 0.005
+_LEAST_SALTS = 256
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    as_large_as: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` with one row per key.
 
-    A small table is broadcast. Otherwise one pass finds the frequent keys; their rows are spread
-    over all tasks by the column ``spread_by``, and only their table rows are copied to each.
+    A small table is broadcast; ``as_large_as`` stands in for one whose size Spark cannot tell.
+    Otherwise one pass finds the frequent keys. Their rows are spread over all tasks by the column
+    ``spread_by``, and only their table rows are copied to each.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table if as_large_as is None else as_large_as):
         return rows.join(F.broadcast(table), list(keys), how)
     key_hash = f"xxhash64({', '.join(keys)})"
     hot_hashes = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})" if hot_hashes else "false"
-    shares = f"if({is_hot}, {shuffle_partitions(rows.sparkSession)}L, 1L)"
+    # Salts are hashed to tasks, so it takes several per task for them to come out even.
+    shares = f"if({is_hot}, {max(4 * shuffle_partitions(rows.sparkSession), _LEAST_SALTS)}L, 1L)"
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {shares}) AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0L, {shares} - 1)) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

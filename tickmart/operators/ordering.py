@@ -97,6 +97,34 @@ def over_earlier_rows(
     return chunked.join(carried, [*keys, "_chunk"]).selectExpr(*rows.columns, f"{combined} AS {name}")
 
 
+def trailing_extremes(rows: DataFrame, key: str, time: str, span: int, value: str) -> DataFrame:
+    """Add ``lowest`` and ``highest``: the extremes of ``value`` over each key's last ``span`` units of time.
+
+    A sliding window would read all its rows again for every row. Here time is cut into blocks of that
+    span, so that a window is the start of its own block and the end of the one before: two running
+    extremes. ``time`` is integer SQL, and a key has each time at most once.
+    """
+    placed = rows.selectExpr("*", f"floor({time} / {span}) AS _block", f"pmod({time}, {span}) AS _offset")
+    from_start = f"PARTITION BY {key}, _block ORDER BY _offset ROWS UNBOUNDED PRECEDING"
+    started = placed.selectExpr(
+        "*", f"min({value}) OVER ({from_start}) AS _low", f"max({value}) OVER ({from_start}) AS _high"
+    )
+    from_end = f"PARTITION BY {key}, _borrower ORDER BY _offset DESC, _lent ROWS UNBOUNDED PRECEDING"
+    lent = f"if(_lent = 1, {value}, NULL)"
+    return (
+        started.selectExpr("*", "explode(array(0, 1)) AS _lent")
+        .selectExpr("*", "_block + _lent AS _borrower")
+        .selectExpr(
+            *rows.columns,
+            "_lent",
+            f"least(_low, min({lent}) OVER ({from_end})) AS lowest",
+            f"greatest(_high, max({lent}) OVER ({from_end})) AS highest",
+        )
+        .where("_lent = 0")
+        .drop("_lent")
+    )
+
+
 def id_ranges(rows: DataFrame, id_column: str, count: int) -> list[str]:
     """SQL conditions that cut the span of an integer column into ``count`` consecutive ranges."""
     low, high = rows.selectExpr(f"coalesce(min({id_column}), 0)", f"coalesce(max({id_column}), 0)").first()

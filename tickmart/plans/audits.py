@@ -9,8 +9,9 @@ from tickmart.functions.dates import feed_date, utc_date
 from tickmart.functions.finance import STATEMENT_RATIOS, ratio_or_zero
 from tickmart.functions.numbers import NULL_TEXT, feed_number, is_feed_number
 from tickmart.operators.joins import join_groups, lookup, union_all
-from tickmart.operators.materialize import materialize
-from tickmart.operators.selection import top_per_key
+from tickmart.operators.materialize import materialize, materialize_measured
+from tickmart.operators.selection import top_per_key, where_computed
+from tickmart.operators.sizing import spread
 from tickmart.plans.star import current_keys
 from tickmart.plans.validation import COMPANY_NUMBER_DEFAULTS, is_unknown
 from tickmart.schema import CALENDAR_YEARS, COMPANY_FEED, DIM_COMPANY, FACT_GRAIN, PRICE_FEED, Feed
@@ -27,7 +28,7 @@ def refetch_list(payloads: DataFrame, universe: DataFrame) -> DataFrame:
     wanted = universe.where("symbol != ''").selectExpr(
         "symbol AS ticker", f"explode(array({endpoints})) AS endpoint", "true AS is_wanted"
     )
-    tried = payloads.select("ticker", "endpoint", "payload_id", "fetched_at", is_good_payload().alias("is_good"))
+    tried = spread(payloads, "payload_id").withColumn("is_good", is_good_payload()).drop("body")
     return (
         union_all([wanted, tried])
         .groupBy("ticker", "endpoint")
@@ -48,8 +49,9 @@ def payload_failures(payloads: DataFrame, retry_seconds: int = 300) -> DataFrame
     download of its own slot or the first of the next, so downloads are never paired with each other.
     """
     wait = retry_seconds * 1_000_000
+    judged = spread(payloads, "payload_id").withColumn("is_good", is_good_payload())
     downloads = materialize(
-        payloads.withColumns({"is_good": is_good_payload(), "fetch_date": utc_date("fetched_at")}).selectExpr(
+        judged.withColumn("fetch_date", utc_date("fetched_at")).selectExpr(
             "ticker",
             "endpoint",
             "fetch_date",
@@ -79,31 +81,46 @@ def payload_failures(payloads: DataFrame, retry_seconds: int = 300) -> DataFrame
     )
 
 
+def _early_repeats(lines: DataFrame, keys: list[str], known_repeat: int | None) -> DataFrame:
+    """The second line of each key, among the lines up to one that is known to be a repeat.
+
+    The very first repeat is among them. An aggregate cannot tell a key's second line, but it can tell
+    its last, and with that bound only the start of a feed has to be sorted.
+    """
+    start = lines.where("false" if known_repeat is None else f"line_id <= {known_repeat}")
+    return top_per_key(start, keys, "line_id", 2).where("position = 2")
+
+
 def line_outcomes(judged: DataFrame, stored: DataFrame) -> DataFrame:
     """``(status, lines, first_line_id)``: what a load would do with the judged lines of one feed.
 
-    Valid lines are ``stored`` already, a ``repeat`` of an earlier line, or ``loaded``. Only the count
-    and the first two lines of each day and company matter, and both are found before the shuffle.
+    Valid lines are ``stored`` already, a ``repeat`` of an earlier line, or ``loaded``.
     """
     valid = judged.where("status IS NULL").select(*FACT_GRAIN, "line_id")
-    seconds = top_per_key(valid, FACT_GRAIN, "line_id", 2).where("position = 2")
-    keys = (
-        valid.groupBy(*FACT_GRAIN)
-        .agg(F.expr("count(*) AS lines"), F.expr("min(line_id) AS first_id"))
-        .join(seconds.selectExpr(*FACT_GRAIN, "line_id AS second_id"), FACT_GRAIN, "left")
-        .join(stored.selectExpr(*FACT_GRAIN, "true AS is_stored").distinct(), FACT_GRAIN, "left")
-    )
-    accepted = keys.selectExpr(
-        """stack(2,
-            if(is_stored, 'stored', 'loaded'), if(is_stored, lines, 1), first_id,
-            'repeat', if(is_stored, 0, lines - 1), second_id) AS (status, lines, line_id)"""
+    stored = stored.selectExpr(*FACT_GRAIN, "true AS is_stored")
+    outcomes = """stack(2,
+        if(is_stored, 'stored', 'loaded'), if(is_stored, lines, 1), first_id,
+        'repeat', if(is_stored, 0, lines - 1), last_id) AS (status, lines, first_line_id)"""
+    accepted = (
+        union_all([valid, stored])
+        .groupBy(*FACT_GRAIN)
+        .agg(
+            F.expr("count(line_id) AS lines"),
+            F.expr("min(line_id) AS first_id"),
+            F.expr("max(line_id) AS last_id"),
+            F.expr("max(is_stored) AS is_stored"),
+        )
+        .selectExpr(outcomes)
+        .where("lines > 0")
     )
-    rejected = judged.where("status IS NOT NULL").selectExpr("status", "1L AS lines", "line_id")
-    return (
-        rejected.union(accepted.where("lines > 0"))
-        .groupBy("status")
-        .agg(F.expr("sum(lines) AS lines"), F.expr("min(line_id) AS first_line_id"))
+    rejected = judged.where("status IS NOT NULL").selectExpr("status", "1L AS lines", "line_id AS first_line_id")
+    totals = [F.expr("sum(lines) AS lines"), F.expr("min(first_line_id) AS first_line_id")]
+    counted, bound = materialize_measured(
+        rejected.union(accepted).groupBy("status").agg(*totals),
+        known_repeat="min(if(status = 'repeat', first_line_id, NULL))",
     )
+    repeats = _early_repeats(valid, FACT_GRAIN, **bound).join(stored, FACT_GRAIN, "left_anti")
+    return counted.union(repeats.selectExpr("'repeat'", "0L", "line_id")).groupBy("status").agg(*totals)
 
 
 def _field_violations(lines: DataFrame, feed: Feed, references: dict[str, str]) -> DataFrame:
@@ -113,9 +130,12 @@ def _field_violations(lines: DataFrame, feed: Feed, references: dict[str, str])
         for field, sql_type in feed.target.spark_types().items()
         if field in feed.fields and sql_type != "string"
     }
-    typed = lines.withColumns(
-        {f"{field}_is_number": is_feed_number(field, sql_type) for field, sql_type in numbers.items()}
-        | {f"{field}_value": feed_number(field, sql_type) for field, sql_type in numbers.items()}
+    typed = lines.withColumns({f"{field}_value": feed_number(field, sql_type) for field, sql_type in numbers.items()})
+    typed = typed.withColumns(
+        {
+            f"{field}_is_number": F.expr(f"{field}_value IS NOT NULL") | is_feed_number(field, sql_type)
+            for field, sql_type in numbers.items()
+        }
     )
     checks = []
     for field in feed.fields:
@@ -142,21 +162,19 @@ def _field_violations(lines: DataFrame, feed: Feed, references: dict[str, str])
 
 
 def _duplicate_keys(dated_lines: DataFrame) -> DataFrame:
-    """Price lines that repeat the ticker and day of an earlier one."""
+    """The number of price lines that repeat the ticker and day of an earlier one, and the first of them."""
     key = ["ticker", "day"]
-    lines = dated_lines.where("ticker != '' AND day IS NOT NULL").select(*key, "line_id")
-    return (
-        top_per_key(lines, key, "line_id", 2)
-        .where("position = 2")
-        .join(lines.groupBy(*key).count(), key)
-        .selectExpr(
-            f"'{PRICE_FEED.name}' AS feed",
-            "'trade_date' AS column_name",
-            "'duplicate_key' AS rule",
-            "count - 1 AS lines",
-            "line_id",
-        )
+    lines = where_computed(dated_lines.where("ticker != ''").select(*key, "line_id"), "day IS NOT NULL")
+    repeated = lines.groupBy(*key).agg(F.expr("count(*) - 1 AS repeats"), F.expr("max(line_id) AS last_id"))
+    count, known_repeat = repeated.where("repeats > 0").selectExpr("coalesce(sum(repeats), 0)", "min(last_id)").first()
+    first = _early_repeats(lines, key, known_repeat).selectExpr(
+        f"'{PRICE_FEED.name}' AS feed",
+        "'trade_date' AS column_name",
+        "'duplicate_key' AS rule",
+        f"{count}L AS lines",
+        "min(line_id) AS line_id",
     )
+    return first.where("lines > 0")
 
 
 def constraint_violations(
@@ -166,7 +184,7 @@ def constraint_violations(
 
     Unlike a load, which stops at a line's first fault, this tests every field on its own.
     """
-    dated = with_fields(price_lines, PRICE_FEED).withColumn("day", feed_date("trade_date", years))
+    dated = with_fields(spread(price_lines, "line_id"), PRICE_FEED).withColumn("day", feed_date("trade_date", years))
     keyed = lookup(dated, current_keys(companies), ["ticker"], "line_id")
     violations = [
         _field_violations(with_fields(company_lines, COMPANY_FEED), COMPANY_FEED, {}),

@@ -12,6 +12,7 @@ from tickmart.functions.text import quote_field
 from tickmart.operators.joins import lookup
 from tickmart.operators.ordering import number_rows
 from tickmart.operators.selection import first_per_key
+from tickmart.operators.sizing import spread
 from tickmart.schema import UNKNOWN, Feed
 from tickmart.sources.payloads import balance_sheets, company_overviews, daily_quotes, income_statements
 
@@ -50,7 +51,7 @@ def chosen_tickers(universe: DataFrame, top: int = 0) -> DataFrame:
 
 def chosen_payloads(payloads: DataFrame, universe: DataFrame, top: int = 0) -> DataFrame:
     """The payloads of the chosen tickers, repeated downloads included."""
-    return lookup(payloads, chosen_tickers(universe, top), ["ticker"], "payload_id", "left_semi")
+    return spread(lookup(payloads, chosen_tickers(universe, top), ["ticker"], "payload_id", "left_semi"), "payload_id")
 
 
 def company_rows(payloads: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.dates import from_date_key, week_of_year
+from tickmart.operators.ordering import trailing_extremes
 from tickmart.plans.star import BY_TICKER, TICKER_SO_FAR, last_rows, with_returns
 from tickmart.schema import PRICE
 
@@ -115,19 +116,12 @@ def forward_fill(series: DataFrame) -> DataFrame:
 
 def rolling_risk(series: DataFrame, length: int = 20) -> DataFrame:
     """The annualised volatility of the last ``length`` returns, and the 52-week high and low."""
-    year = "PARTITION BY ticker ORDER BY unix_date(day) RANGE 364 PRECEDING"
-    deviation = f"stddev_samp(close_return) OVER ({last_rows(length)})"
-    return (
-        with_returns(series)
-        .withColumn("day", from_date_key())
-        .selectExpr(
-            "ticker",
-            "date_key",
-            f"if({_ROW_NUMBER} > {length}, {deviation} * sqrt({TRADING_DAYS_PER_YEAR}), NULL) AS volatility_{length}",
-            f"max(close_price) OVER ({year}) AS high_52w",
-            f"min(close_price) OVER ({year}) AS low_52w",
-        )
+    volatility = f"stddev_samp(close_return) OVER ({last_rows(length)}) * sqrt({TRADING_DAYS_PER_YEAR})"
+    days = with_returns(series).selectExpr(
+        "ticker", "date_key", "close_price", f"if({_ROW_NUMBER} > {length}, {volatility}, NULL) AS volatility_{length}"
     )
+    extremes = trailing_extremes(days.withColumn("day", from_date_key()), "ticker", "unix_date(day)", 365, "close_price")
+    return extremes.selectExpr("ticker", "date_key", f"volatility_{length}", "highest AS high_52w", "lowest AS low_52w")
 
 
 def max_drawdown(series: DataFrame) -> DataFrame:

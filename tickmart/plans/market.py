@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.finance import in_trillions, market_cap_tier
 from tickmart.operators.joins import join_groups
+from tickmart.operators.materialize import materialize
 from tickmart.operators.ordering import number_rows
 from tickmart.operators.selection import first_per_key, top_per_key
 from tickmart.plans.history import issuer_groups
@@ -131,7 +132,7 @@ def _sum_of(caps: str) -> str:
 
 def sector_concentration(prices: DataFrame, companies: DataFrame, leaders: int = 5) -> DataFrame:
     """Per day, each sector's share of the market, its leaders' share of it, and its Herfindahl index."""
-    sectors = _sector_days(cap_series(prices, companies, "sector"), leaders)
+    sectors = materialize(_sector_days(cap_series(prices, companies, "sector"), leaders))
     market = sectors.groupBy("date_key").agg(F.expr("sum(total) AS market_total"))
     return sectors.join(F.broadcast(market), "date_key").selectExpr(
         "date_key",

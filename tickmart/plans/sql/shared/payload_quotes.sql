@@ -14,7 +14,8 @@ WITH bodies AS (
     FROM split
     WHERE len(fields) >= 5
 )
-SELECT payload_id, row_number() OVER (PARTITION BY payload_id ORDER BY line_no) AS position, ticker,
+-- A running count, because DuckDB loses the sign of a zero when it optimises a filter on row_number.
+SELECT payload_id, count(*) OVER (PARTITION BY payload_id ORDER BY line_no) AS position, ticker,
     fields[1] AS trade_date, prices[2] AS open_price, prices[3] AS high_price, prices[4] AS low_price,
     prices[5] AS close_price, coalesce(counts[6], 0) AS volume,
     if(open_price > 0, (close_price - open_price) / open_price, 0) AS daily_return

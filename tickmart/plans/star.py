@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickmart.operators.joins import join_groups
 from tickmart.operators.selection import first_per_key, last_per_key
+from tickmart.operators.sizing import broadcast_if_small
 
 # SQL window clauses over a ticker's rows in date order.
 BY_TICKER = "PARTITION BY ticker ORDER BY date_key"
@@ -69,12 +70,10 @@ def with_current_key(facts: DataFrame, companies: DataFrame) -> DataFrame:
     newest = current_keys(companies).withColumnRenamed("company_key", "current_key")
     versions = join_groups(companies.select("company_key", "ticker"), newest, ["ticker"], "left")
     versions = versions.selectExpr("company_key", "ticker", "coalesce(current_key, company_key) AS current_key")
-    return facts.join(versions, "company_key")
+    return facts.join(broadcast_if_small(versions, as_large_as=companies), "company_key")
 
 
-def by_ticker_and_day(
-    facts: DataFrame, companies: DataFrame, fact_key: str, columns: Sequence[str]
-) -> DataFrame:
+def by_ticker_and_day(facts: DataFrame, companies: DataFrame, fact_key: str, columns: Sequence[str]) -> DataFrame:
     """``ticker``, ``date_key`` and fact or company ``columns``, once per ticker and day.
 
     A feed that is loaded again after a company changed stores its days under both versions. The copy

@@ -20,6 +20,7 @@ from tickmart.functions.numbers import NULL_TEXT, feed_number
 from tickmart.functions.text import quote_field
 from tickmart.operators.joins import lookup
 from tickmart.operators.selection import where_computed
+from tickmart.operators.sizing import spread
 from tickmart.plans.star import current_keys
 from tickmart.schema import CALENDAR_YEARS, COMPANY_FEED, DIM_COMPANY, PRICE, UNKNOWN, Feed
 from tickmart.sources.feed_files import with_fields
@@ -87,7 +88,7 @@ def judge_fact_lines(lines: DataFrame, feed: Feed, companies: DataFrame, years:
     A line takes its ticker's current key, whatever its date. Measures are rounded, never recomputed.
     """
     table, date_field = feed.target, feed.fields[1]
-    keyed = lookup(with_fields(lines, feed), current_keys(companies), ["ticker"], "line_id")
+    keyed = lookup(with_fields(spread(lines, "line_id"), feed), current_keys(companies), ["ticker"], "line_id")
     typed = keyed.withColumns(
         {
             "_day": feed_date(date_field, years),

@@ -12,6 +12,7 @@ from tickmart.functions.dates import feed_date
 from tickmart.functions.finance import statement_ratios
 from tickmart.operators.joins import union_all
 from tickmart.operators.selection import first_per_key, where_computed
+from tickmart.operators.sizing import spread
 from tickmart.schema import API_PAYLOADS, Table
 from tickmart.session import run_together
 from tickmart.sources.payloads import QUOTE_PRICES, balance_sheets, daily_quotes, has_quote_line, income_statements
@@ -49,8 +50,9 @@ def payload_quotes(warehouse: Warehouse, payloads: DataFrame) -> DataStreamWrite
     """
 
     def store(batch: DataFrame) -> None:
-        quotes = daily_quotes(batch).withColumn("trade_date", feed_date("trade_date", warehouse.years))
-        earliest = first_per_key(where_computed(quotes, "trade_date IS NOT NULL"), QUOTES.keys, "payload_id", "position")
+        quotes = daily_quotes(spread(batch, "payload_id"))
+        dated = quotes.withColumn("trade_date", feed_date("trade_date", warehouse.years))
+        earliest = first_per_key(where_computed(dated, "trade_date IS NOT NULL"), QUOTES.keys, "payload_id", "position")
         run_together(
             warehouse.spark,
             partial(QUOTES.update, warehouse, earliest),

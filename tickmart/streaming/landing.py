@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,11 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickmart.operators.materialize import scratch_folder
 from tickmart.operators.ordering import id_ranges
 from tickmart.schema import Table
+from tickmart.session import run_together
 from tickmart.sources.storage import Folder
 from tickmart.sources.warehouse import Warehouse
 
 StreamingJob = Callable[[Warehouse, DataFrame], DataStreamWriter]
 
+# Parquet splits only between row groups, so small ones let many tasks parse one delivered file.
+_ROWS_PER_GROUP = 100_000
+
 
 def arriving_files(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
     """The Parquet files that appear anywhere below ``landing_dir``, as a stream of ``table``.
@@ -37,14 +42,12 @@ def replay(job: StreamingJob, warehouse: Warehouse, table: Table, rows: DataFram
     """
     spark = warehouse.spark
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    ranges = id_ranges(rows, table.key, deliveries)
-    delivery = " ".join(f"WHEN {condition} THEN '{number:06d}'" for number, condition in enumerate(ranges))
-    rows.selectExpr("*", f"CASE {delivery} END AS delivery").write.parquet(
-        f"{folder.path}/waiting", partitionBy="delivery"
-    )
+    parts = [rows.where(condition) for condition in id_ranges(rows, table.key, deliveries)]
+    writers = [part.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP) for part in parts]
+    run_together(spark, *[partial(writer.parquet, f"{folder.path}/{number}") for number, writer in enumerate(writers)])
     folder.make("landed")
     stream = arriving_files(spark, f"{folder.path}/landed", table)
-    for part in folder.find("waiting/delivery=*"):
-        folder.rename(part, part.replace("waiting", "landed", 1))
+    for number in range(deliveries):
+        folder.rename(f"{number}", f"landed/{number}")
         catch_up(job(warehouse.reopen(), stream))
     return warehouse.reopen()
