@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -72,6 +73,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (result.selectExpr(*columns) if columns else result).collect()]
 
 
+def written_lines(folder: str) -> list[str]:
+    """The header of a folder of exported files, and then the other lines of all of them."""
+    files = [file.read_text("utf-8").splitlines() for file in sorted(Path(urlparse(folder).path).glob("part-*"))]
+    return [files[0][0], *[line for lines in files for line in lines[1:]]]
+
+
 def _ordered(rows: list[tuple]) -> list[tuple]:
     """Rows sorted by their exact values first, so that tiny differences in floats cannot reorder them."""
 
