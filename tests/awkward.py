@@ -22,7 +22,7 @@ STRANGERS = ["", "NEW1", "NEW2", "hot", "HOT ", "ELEVENCHARS"]
 SECTORS = ["Computing"] * 8 + ["computing", "", None, "Ores, Timber", ' "Odd" ', "Two\nLines"]
 NAMES = [None, "", " ", "O'Neil  ", "ÄRGER AG", " ärger ag", "😀" * 24, *[f"Firm {number}" for number in range(120)]]
 TEXTS = ["Unknown", "", " padded ", "Ann", "Bo", "a, b", "line\nbreak", "cr\r\nlf", 'say "hi"', "é" * 20, "x" * 51]
-BAD_NUMBERS = ["", " ", "NULL", " NULL ", "null", "nan", "inf", "1,5", "1e2", "+5", ".5", "5.", "-0.0", "\t5", "5x", "1e"]
+BAD_NUMBERS = ["", " ", " NULL ", "\t5", *"NULL null nan inf 1,5 1e2 +5 .5 5. -0.0 5x 1e".split()]
 HUGE_NUMBERS = ["9999999999.995", "9999999999.994", "99.9999995", "1e30", "9" * 20, "1e999", "0.005", "-0.005", "١٢"]
 BAD_DATES = ["", "2026-02-30", "2019-12-31", "2027-01-01", "05/04/2026", "20260504", "2026-05", "\t2026-05-04"]
 LOOSE_DATES = ["2026-5-4", " 2026-05-04", "2026-05-04T10:00", "2026-005-04", "2026-05-041", "2020-02-29", "2026-05-04x"]
@@ -100,12 +100,13 @@ class _Maker(random.Random):
             values = {key: self.choice([*TEXTS, None, 12]) for key in ("Name", "Sector", "Industry", "Country")}
             values["MarketCapitalization"] = self.choice(["2000000000", 200000000000, "1999999999.9", self.number(1)])
             values["FullTimeEmployees"] = self.mostly(self.number(0.3), "3000000000")
-            return json.dumps(dict(self.sample(list(values.items()), self.randint(1, 6))), indent=self.choice([None, 2]))
+            present = dict(self.sample(list(values.items()), self.randint(1, 6)))
+            return json.dumps(present, indent=self.choice([None, 2]))
         keys = "totalRevenue grossProfit netIncome ebitda totalAssets totalLiabilities shortTermDebt longTermDebt"
         keys += " shortLongTermDebtTotal cashAndShortTermInvestments cashAndCashEquivalentsAtCarryingValue"
         dates = ["2026-03-31", "2025-12-31", "2025-09-30", "", None, 'Q1, "late"']
         reports = [
-            {"fiscalDateEnding": self.choice(dates), **{key: self.mostly(self.number(0.2), 2.5) for key in keys.split()}}
+            {"fiscalDateEnding": self.choice(dates)} | {key: self.mostly(self.number(0.2), 2.5) for key in keys.split()}
             for _ in range(self.randint(0, 7))
         ]
         return json.dumps({"quarterlyReports": [self.mostly(report, 5, None, "text") for report in reports]})

@@ -30,7 +30,8 @@ def test_extract_load_report_and_delete(run, warehouse, tmp_path, capsys):
     assert loaded.read(DIM_DATE).count() == 3 * 365
     assert 0 < loaded.read(DIM_COMPANY).count() <= 5
     ticker = loaded.read(DIM_COMPANY).join(loaded.read(FACT_DAILY_STOCK), "company_key").first().ticker
-    assert run("report", "recent_prices", "-w", warehouse.root, "--ticker", ticker, "--limit", 1, "--follow-versions") == 0
+    options = ["--ticker", ticker, "--limit", 1, "--follow-versions"]
+    assert run("report", "recent_prices", "-w", warehouse.root, *options) == 0
     assert capsys.readouterr().out.count(ticker) == 1
     assert run("correct", "-w", warehouse.root, "--feeds", feeds) == 0
     assert run("etl", "-w", warehouse.root, "--delete") == 0

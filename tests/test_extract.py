@@ -12,11 +12,12 @@ from tickmart.jobs.extract import build_feeds
 from tickmart.schema import API_PAYLOADS, COMPANY_FEED, FINANCIAL_FEED, PRICE_FEED, TICKER_UNIVERSE
 from tickmart.sources.records import FeedError
 
+QUARTER = {"fiscalDateEnding": "2025-12-31"}
 BODIES = {
     "overview": json.dumps({"Name": "Made, Up", "Sector": "S", "Country": "C", "MarketCapitalization": "2000000000"}),
     "daily": "header\n2026-01-05,100,103.25,99.35,99.6,7\n2026-01-02,1,1,1,1,1",
-    "income": json.dumps({"quarterlyReports": [{"fiscalDateEnding": "2025-12-31", "totalRevenue": 200, "netIncome": 25}]}),
-    "balance": json.dumps({"quarterlyReports": [{"fiscalDateEnding": "2025-12-31", "totalAssets": "50"}]}),
+    "income": json.dumps({"quarterlyReports": [QUARTER | {"totalRevenue": 200, "netIncome": 25}]}),
+    "balance": json.dumps({"quarterlyReports": [QUARTER | {"totalAssets": "50"}]}),
 }
 
 

@@ -68,7 +68,8 @@ def test_short_records_differ_from_empty_fields(spark, tmp_path):
 
 
 def test_exports_quote_only_what_needs_it(spark, tmp_path):
-    values = {" padded ": " padded ", "": "", "a,b": '"a,b"', 'a"b': '"a""b"', "a\nb": '"a\nb"', "a\rb": '"a\rb"', "\\": "\\"}
+    values = {"a,b": '"a,b"', 'a"b': '"a""b"', "a\nb": '"a\nb"', "a\rb": '"a\rb"'}
+    values |= {plain: plain for plain in (" padded ", "", "\\")}
     rows = frame(spark, "Ticker string, Text string", [("T", value) for value in values]).coalesce(1)
     export = export_csv(rows, str(tmp_path / "feed.csv"))
     (file,) = Path(urlparse(export.path).path).glob("part-*")

@@ -73,9 +73,9 @@ def test_percent_change_rounds_the_exact_value(spark, cents):
 
 
 def test_feed_date_accepts_loose_forms_of_real_days_only(spark):
-    forms = dict.fromkeys(["2025-01-05", "2025-1-5", "  2025-01-05", "2025-01-05T09:00", "2025-1-5\nx"], date(2025, 1, 5))
+    forms = ["2025-01-05", "2025-1-5", "  2025-01-05", "2025-01-05T09:00", "2025-1-5\nx"]
     invalid = [None, "", "01/05/2025", "2025-02-30", "2019-12-31", "2027-01-01", "2025-01", "2025-01-051", "\t2025-1-5"]
-    check(spark, dates.feed_date("x"), forms | dict.fromkeys(invalid))
+    check(spark, dates.feed_date("x"), dict.fromkeys(forms, date(2025, 1, 5)) | dict.fromkeys(invalid))
     check(spark, dates.feed_date("x", range(2027, 2029)), {"2027-01-01": date(2027, 1, 1), "2026-01-01": None})
 
 
@@ -113,7 +113,8 @@ def split_slowly(line, separator):
 @few_batches
 @given(lines=st.lists(st.text('ab,"\t|\n é', max_size=12), min_size=80, max_size=120))
 def test_split_fields_toggles_quoting(spark, separator, lines):
-    assert evaluate(spark, text.split_fields("x", separator), lines) == [split_slowly(line, separator) for line in lines]
+    expected = [split_slowly(line, separator) for line in lines]
+    assert evaluate(spark, text.split_fields("x", separator), lines) == expected
 
 
 @few_batches
@@ -169,7 +170,8 @@ def test_tiers_begin_at_their_thresholds(spark):
 def test_ratios_are_zero_unless_their_divisor_is_positive(spark):
     amounts = "revenue gross_profit operating_income net_income total_assets total_liabilities".split()
     rows = [(200, 80, 50, 20, 1000, 600), (0, 80, 50, 20, 1000, 1000), (-1, None, 1, 1, None, 0)]
-    ratios = frame(spark, ", ".join(f"{amount} int" for amount in amounts), rows).withColumns(finance.statement_ratios())
+    statements = frame(spark, ", ".join(f"{amount} int" for amount in amounts), rows)
+    ratios = statements.withColumns(finance.statement_ratios())
     expected = [(0.4, 0.25, 0.1, 0.05, 0.02), (0, 0, 0, 0, 0.02), (None, 0, 0, None, None)]
     assert rows_of(ratios, *finance.STATEMENT_RATIOS) == expected
     check(spark, finance.open_to_close_return("x", "102"), {100: 0.02, 0: 0, -1: 0}, "int")

@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import frame, rows_of, sorted_rows, table_of, written_lines
 from tickmart.jobs import etl, load, maintain
+from tickmart.plans.audits import table_violations
 from tickmart.schema import (
     COMPANY_FEED,
     DIM_COMPANY,
@@ -76,6 +77,24 @@ def test_a_fact_load_accounts_for_every_line_and_a_rerun_adds_nothing(spark, sto
     assert sorted_rows(stocked.read(REJECTED_LINES)) == expected
 
 
+def test_a_day_stored_under_an_expired_version_can_count_as_stored(spark, stocked):
+    feed = lines(spark, quote("A", "2026-01-05", 7), quote("A", "2026-01-06", 8))
+    assert counts(load.load_facts(stocked, PRICE_FEED, feed, across_versions=True)) == (1, 0, 1)
+
+
+def test_stored_rows_that_break_constraints_are_counted(spark, stocked):
+    keys = [(1, 20260102, 2), (1, 20260102, 2), (2, 20260230, 2), (3, 20190102, 9), (4, None, 2), (5, 202601021, 2)]
+    facts = table_of(spark, FACT_DAILY_STOCK, [dict(zip(FACT_DAILY_STOCK.columns, row)) for row in keys])
+    found = table_violations(facts, FACT_DAILY_STOCK, stocked.read(DIM_COMPANY)).where("violations > 0")
+    assert sorted_rows(found.drop("table_name")) == [
+        ("foreign_key", "company_key", 1),
+        ("foreign_key", "date_key", 4),
+        ("not_null", "date_key", 1),
+        ("primary_key", "stock_fact_key", 1),
+        ("unique", "date_key, company_key", 1),
+    ]
+
+
 def test_a_stepwise_load_keeps_its_progress_and_can_be_started_again(spark, stocked):
     feed = lines(spark, *[quote("A", f"2026-02-0{number % 3 + 1}", number) for number in range(4)])
     assert next(load.load_facts_in_steps(stocked, PRICE_FEED, feed, steps=2)).loaded == 2

@@ -16,6 +16,7 @@ from tickmart.models import anomalies, peers, queries, regressions
 from tickmart.models.factors import fit_factor_model
 from tickmart.schema import DIM_COMPANY, FACT_DAILY_STOCK, FACT_FINANCIALS, PRICE_FEED
 from tickmart.sources.dataset import read_tables
+from tickmart.sources.payloads import QUOTE_PRICES
 from tickmart.sql_files import expand
 
 
@@ -36,7 +37,8 @@ def test_models_accept_empty_tables(spark, empty_data, background):
 
 
 def test_fair_values_equal_a_fit_with_one_column_per_sector(spark, data_dir):
-    statement = """SELECT company_key, prices.sector, ln(market_cap) AS cap, ln(revenue) AS sales, ln(total_assets) AS assets
+    statement = """SELECT company_key, prices.sector,
+            ln(market_cap) AS cap, ln(revenue) AS sales, ln(total_assets) AS assets
         FROM ({{newest_prices}}) prices JOIN ({{newest_statements}}) USING (company_key)
         WHERE market_cap > 0 AND revenue > 0 AND total_assets > 0 ORDER BY company_key"""
     rows = duckdb_over(data_dir).sql(expand(statement)).df()
@@ -110,7 +112,8 @@ def test_range_forecasts_cover_the_newest_year(spark, data_dir):
         FROM ({{price_series}})
         WHERE low_price > 0 AND close_price BETWEEN low_price AND high_price
         WINDOW history AS (PARTITION BY ticker ORDER BY date_key)
-        QUALIFY row_number() OVER history > 20 AND date_key > (SELECT max(date_key) // 10000 * 10000 FROM fact_daily_stock)"""
+        QUALIFY row_number() OVER history > 20
+            AND date_key > (SELECT max(date_key) // 10000 * 10000 FROM fact_daily_stock)"""
     found = sorted_rows(queries.range_forecast(spark, data_dir))
     assert [row[:4] for row in found] == sorted(duckdb_over(data_dir).sql(expand(statement)).fetchall())
     assert min(row[4] for row in found) >= 0
@@ -139,9 +142,10 @@ def test_the_factor_model_recovers_planted_factors_from_ragged_histories(spark):
 
 
 def test_anomaly_scores_catch_planted_supplier_errors(spark):
-    lines, prices, companies = read_tables(spark, sample_data("sf0.01"), PRICE_FEED.landing, FACT_DAILY_STOCK, DIM_COMPANY)
+    data_dir = sample_data("sf0.01")
+    lines, prices, companies = read_tables(spark, data_dir, PRICE_FEED.landing, FACT_DAILY_STOCK, DIM_COMPANY)
     # Made-up errors: one line in fifty has its prices in cents, another its volume, a third its cap inflated.
-    planted = {0: ["open_price", "high_price", "low_price", "close_price", "market_cap"], 1: ["volume"], 2: ["market_cap"]}
+    planted = {0: [*QUOTE_PRICES, "market_cap"], 1: ["volume"], 2: ["market_cap"]}
     for remainder, columns in planted.items():
         for column in columns:
             inflated = f"string(try_cast(try_cast({column} AS double) * {10**4 if remainder == 1 else 100} AS bigint))"

@@ -35,7 +35,7 @@ def largest_share(rows):
 
 
 def test_first_and_last_take_whole_rows_including_their_nulls(spark):
-    rows = frame(spark, "key string, a int, b int, text string", [(None, 1, 2, None), (None, 1, 3, "x"), (None, 2, 1, "y")])
+    rows = frame(spark, "key int, a int, b int, c string", [(None, 1, 2, None), (None, 1, 3, "x"), (None, 2, 1, "y")])
     assert rows_of(first_per_key(rows, ["key"], "a", "b")) == [(None, 1, 2, None)]
     assert rows_of(first_per_key(rows.where("a = 1"), ["key"], "b")) == [(None, 1, 2, None)]
     assert rows_of(last_per_key(rows, ["key"], "a", "b")) == [(None, 2, 1, "y")]

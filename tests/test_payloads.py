@@ -15,7 +15,8 @@ def downloads(spark, endpoint, *bodies):
 
 
 def test_quote_lines_skip_blanks_the_header_and_short_lines(spark):
-    body = '\r\n\na,b,c,d,e,f\r\n\r\nshort,1,2,3\n 2026-01-02\t, 100 ,2,3,102\r\n"x,y",0,2,3,4,12.9\nlast,1,"2,3",4\nz,,,,'
+    body = '\r\n\na,b,c,d,e,f\r\n\r\nshort,1,2,3\n 2026-01-02\t, 100 ,2,3,102\r\n'
+    body += '"x,y",0,2,3,4,12.9\nlast,1,"2,3",4\nz,,,,'
     quotes = payloads.daily_quotes(downloads(spark, "daily", body, None, "only,a,header,of,five"))
     columns = ["position", "trade_date", "open_price", "volume", "daily_return"]
     assert rows_of(quotes, *columns) == [(1, "2026-01-02", 100, 0, 0.02), (2, "x,y", 0, 12, 0), (3, "z", 0, 0, 0)]
@@ -28,7 +29,8 @@ def test_the_day_limit_follows_body_order(spark):
 
 
 def test_only_usable_overviews_give_a_company(spark):
-    full = {"Symbol": "OTHER", "Name": "A, Inc.", "Exchange": "XX", "MarketCapitalization": 25e9, "FullTimeEmployees": "7x"}
+    full = {"Symbol": "OTHER", "Name": "A, Inc.", "Exchange": "XX", "MarketCapitalization": 25e9}
+    full["FullTimeEmployees"] = "7x"
     failures = [None, "", "{}", {"Error Message": "no"}, {"name": "wrong case"}, '{"Name": "cut off']
     overviews = payloads.company_overviews(downloads(spark, "overview", full, {"Sector": None}, *failures))
     columns = ["ticker", "company_name", "sector", "`exchange`", "market_cap", "employees"]

@@ -38,7 +38,8 @@ def companies(spark):
 @pytest.fixture
 def prices(spark):
     facts = [(20260102, 1, 9), (20260102, 2, 9), (20260102, 3, 5), (20260102, 4, 99), (20260101, 3, 1)]
-    return table_of(spark, FACT_DAILY_STOCK, [dict(zip(["date_key", "company_key", "market_cap"], row)) for row in facts])
+    names = ["date_key", "company_key", "market_cap"]
+    return table_of(spark, FACT_DAILY_STOCK, [dict(zip(names, row)) for row in facts])
 
 
 def financials(spark, *facts):

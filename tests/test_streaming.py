@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from tests.support import assert_same_rows, duckdb_over, frame, rows_of, sorted_
 from tickmart.jobs.queries import scd2_update
 from tickmart.plans.validation import closing_quotes
 from tickmart.schema import API_PAYLOADS, COMPANY_CHANGES, DIM_COMPANY, PRICE_FEED
+from tickmart.session import run_together
 from tickmart.sources.dataset import read_table, trial_warehouse
 from tickmart.sources.storage import Folder
 from tickmart.sql_files import equivalent_sql, expand
@@ -23,7 +25,7 @@ UNORDERED = {
     queries.stream_payload_quotes: (downloads.payload_quotes, API_PAYLOADS, downloads.QUOTES.read),
     queries.stream_statement_merge: (downloads.statement_merge, API_PAYLOADS, downloads.MERGED_STATEMENTS.read),
     queries.stream_latest_quotes: (prices.latest_quotes, PRICE_FEED.landing, prices.QUOTE_BOARD.read),
-    queries.stream_feed_health: (prices.feed_health, PRICE_FEED.landing, lambda stored: stored.read(prices.FEED_HEALTH)),
+    queries.stream_feed_health: (prices.feed_health, PRICE_FEED.landing, lambda held: held.read(prices.FEED_HEALTH)),
 }
 
 
@@ -66,6 +68,16 @@ def test_disorder_and_stops_around_a_commit_change_nothing(query, deliver, awkwa
     assert_same_rows(written.toArrow(), duckdb_over(awkward_data).sql(equivalent_sql(query)).to_arrow_table())
 
 
+def test_streams_can_share_a_warehouse(spark, stored, awkward_data, tmp_path):
+    read_table(spark, awkward_data, PRICE_FEED.landing).write.parquet(str(tmp_path), "append")
+    lines = arriving_files(spark, str(tmp_path), PRICE_FEED.landing)
+    shared = {query: parts for query, parts in UNORDERED.items() if parts[1] is PRICE_FEED.landing}
+    run_together(spark, *[partial(catch_up, job(stored.reopen(), lines)) for job, _, _ in shared.values()])
+    for query, (_, _, read) in shared.items():
+        expected = duckdb_over(awkward_data).sql(equivalent_sql(query))
+        assert_same_rows(read(stored.reopen()).toArrow(), expected.to_arrow_table())
+
+
 def test_company_history_takes_late_and_repeated_changes_and_keeps_its_keys(deliver, awkward_data):
     keys = set()
     for condition in ("change_id % 3 = 2", "change_id % 3 > 0", "change_id % 3 < 2"):

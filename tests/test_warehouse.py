@@ -9,7 +9,7 @@ from tests.support import rows_of, sample_data, sorted_rows, table_of
 from tickmart.jobs.maintain import compact
 from tickmart.schema import DIM_COMPANY, DIM_SECTOR, FACT_DAILY_STOCK
 from tickmart.sources.dataset import read_table, trial_warehouse
-from tickmart.sources.warehouse import Warehouse
+from tickmart.sources.warehouse import Warehouse, WriteConflict
 
 
 def prices(spark, *dates):
@@ -31,15 +31,25 @@ def test_only_the_periods_asked_for_are_read_or_replaced(spark, warehouse):
     assert [folder.rpartition("/")[2] for folder in warehouse.unused_folders()] == ["period=202501"]
 
 
-def test_grains_can_be_mixed_and_compacted(spark, warehouse):
+def test_grains_can_be_mixed(spark, warehouse):
     for grain, day in (("day", 20250102), ("year", 20250304), ("none", 20240506)):
         Warehouse(spark, warehouse.root, grain).append(FACT_DAILY_STOCK, prices(spark, day))
     assert stored_dates(warehouse, [20250103]) == [20240506, 20250304]
-    compact(warehouse.reopen(), [FACT_DAILY_STOCK])
-    assert stored_dates(warehouse, [20250103]) == [20250102]
     assert stored_dates(warehouse) == [20240506, 20250102, 20250304]
 
 
+@pytest.mark.parametrize(("grain", "folders"), [("month", 2), ("none", 1)])
+def test_compaction_rewrites_only_scattered_periods(spark, warehouse, grain, folders):
+    warehouse.grain = grain
+    warehouse.append(FACT_DAILY_STOCK, prices(spark, 20250102, 20250203))
+    warehouse.append(FACT_DAILY_STOCK, prices(spark, 20250103))
+    before = warehouse.folders(FACT_DAILY_STOCK)
+    compact(warehouse)
+    after = warehouse.folders(FACT_DAILY_STOCK)
+    assert (len(after), len(set(after) - set(before))) == (folders, 1)
+    assert stored_dates(warehouse) == [20250102, 20250103, 20250203]
+
+
 def test_a_failed_transaction_changes_nothing(spark, warehouse):
     warehouse.append(FACT_DAILY_STOCK, prices(spark, 20250102))
     with pytest.raises(PySparkException), warehouse.transaction():
@@ -49,12 +59,15 @@ def test_a_failed_transaction_changes_nothing(spark, warehouse):
     assert warehouse.last_key(FACT_DAILY_STOCK) == 20250102
 
 
-def test_a_second_writer_is_refused(warehouse):
-    other = warehouse.reopen()
-    warehouse.create(DIM_SECTOR)
-    with pytest.raises(FileExistsError):
-        other.create(DIM_COMPANY)
-    assert warehouse.reopen().table_names() == ["dim_sector"]
+def test_two_jobs_may_write_at_once_but_not_to_the_same_table(spark, warehouse):
+    beside, rival = warehouse.reopen(), warehouse.reopen()
+    warehouse.append(FACT_DAILY_STOCK, prices(spark, 20250102))
+    beside.create(DIM_COMPANY)
+    with pytest.raises(WriteConflict, match="fact_daily_stock"), rival.transaction():
+        rival.create(DIM_SECTOR)
+        rival.append(FACT_DAILY_STOCK, prices(spark, 20250103))
+    assert rival.table_names() == ["dim_company", "fact_daily_stock"]
+    assert stored_dates(warehouse) == [20250102]
 
 
 def test_the_newest_of_many_changes_is_found(warehouse):

@@ -27,6 +27,7 @@ from tickmart.schema import (
     FACT_FINANCIALS,
     FACT_TABLES,
     FACT_VALUATION,
+    LOAD_RECORDS,
     PRICE_FEED,
     STAR_SCHEMA,
     STARTER_ROWS,
@@ -37,7 +38,7 @@ from tickmart.sources.database import SETTINGS_PREFIX, configured_database
 from tickmart.sources.dataset import attach_tables
 from tickmart.sources.feed_files import read_feed, read_universe
 from tickmart.sources.records import FeedError
-from tickmart.sources.warehouse import GRAINS, Warehouse
+from tickmart.sources.warehouse import GRAINS, Warehouse, WriteConflict
 from tickmart.streaming import downloads, loads, prices
 from tickmart.streaming import queries as stream_queries
 from tickmart.streaming.landing import arriving_files, catch_up
@@ -56,12 +57,20 @@ STREAMS = {
     "moving_averages": (prices.moving_averages, PRICE_FEED.landing),
 }
 
+_GROWING_TABLES = (
+    *STAR_SCHEMA,
+    *LOAD_RECORDS,
+    downloads.BODIES_WITHOUT_QUOTES,
+    prices.COUNTED_CAPS,
+    prices.PRICE_ALERTS,
+)
+
 MAINTENANCE = {
     "rekey": maintain.rekey_facts,
     "valuations": maintain.refresh_valuations,
     "indicators": maintain.refresh_indicators,
     "holidays": maintain.refresh_holidays,
-    "compact": maintain.compact,
+    "compact": lambda warehouse: maintain.compact(warehouse, _GROWING_TABLES),
     "unused": lambda warehouse: print(*warehouse.unused_folders(), sep="\n"),
 }
 
@@ -153,7 +162,7 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Repair fact keys, rebuild a derived table, compact the facts, or list unused folders."""
+    """Repair fact keys, rebuild a derived table, compact tables, or list unused folders."""
     MAINTENANCE[args.task](_open(spark, args))
 
 
@@ -279,7 +288,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     settings = {name: value for name, _, value in (setting.partition("=") for setting in args.conf)}
     try:
         args.run(spark or build_session(settings=settings), args)
-    except (FeedError, UsageError) as error:
+    except (FeedError, UsageError, WriteConflict) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -19,7 +19,7 @@ from tickmart.operators.ordering import id_ranges, number_rows
 from tickmart.operators.selection import first_per_key
 from tickmart.plans.calendar import calendar_days, with_holidays
 from tickmart.plans.facts import new_facts
-from tickmart.plans.star import current_keys
+from tickmart.plans.star import current_keys, with_current_key
 from tickmart.plans.validation import SHORT, judge_company_lines, judge_fact_lines
 from tickmart.schema import (
     COMPANY_FEED,
@@ -163,12 +163,20 @@ def load_companies(warehouse: Warehouse, lines: DataFrame, load_date: date | Non
     return judged.report(loaded)
 
 
-def load_facts(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> LoadResult:
-    """Load a price, financial or valuation feed. Of the stored facts, only the feed's periods are read."""
+def load_facts(warehouse: Warehouse, feed: Feed, lines: DataFrame, across_versions: bool = False) -> LoadResult:
+    """Load a price, financial or valuation feed. Of the stored facts, only the feed's periods are read.
+
+    A day counts as stored if the ticker's current version has it, so a feed that is sent again after
+    a company change loads again. With ``across_versions``, any version of the ticker counts.
+    """
     judged, table = JudgedFeed.of(feed, lines, warehouse), feed.target
+    stored = warehouse.read(table, judged.dates)
+    if across_versions:
+        stored = with_current_key(stored, warehouse.read(DIM_COMPANY))
+        stored = stored.selectExpr("date_key", "current_key AS company_key")
 
     def append_new() -> int:
-        new = new_facts(judged.valid, warehouse.read(table, judged.dates))
+        new = new_facts(judged.valid, stored)
         return warehouse.append(table, new.selectExpr("*", f"{judged.new_key(warehouse)} AS {table.key}"))
 
     with warehouse.transaction():

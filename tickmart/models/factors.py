@@ -59,24 +59,27 @@ class _TickerFit:
 
 
 def _day_sums(histories: DataFrame, days: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per day, the weighted sums over its tickers that the next factor returns are solved from."""
+    """Per day, the weighted sums over its tickers that the next factor returns are solved from.
+
+    They are the sums of the exposures' second moments, of the exposures, of 1, and of exposure times return.
+    """
     count = factors.shape[1]
+    widths = [count * count, count, 1, count]
+    names = [f"sum_{column}" for column in range(sum(widths))]
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(days), count * count + 2 * count + 1))
         for batch in batches:
             fit = _TickerFit(batch, days, factors)
             weights = fit.weights[fit.ticker]
             plain = [*fit.second_moments.reshape(-1, count * count).T, *fit.exposures.T, np.ones(len(fit.lengths))]
             terms = [(term, weights) for term in plain] + [(term, weights * fit.returns) for term in fit.exposures.T]
-            for column, (term, scale) in enumerate(terms):
-                sums[:, column] += np.bincount(fit.day, term[fit.ticker] * scale, len(days))
-        yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
+            sums = [np.bincount(fit.day, term[fit.ticker] * scale, len(days)) for term, scale in terms]
+            yield pa.record_batch([np.arange(len(days)), *sums], ["day", *names])
 
-    cells = histories.mapInArrow(accumulate, "cell bigint, total double").groupBy("cell").sum("total").toArrow()
-    sums = cells.sort_by("cell")[1].to_numpy().reshape(len(days), -1)
-    moments, exposures, weights, evidence = np.split(sums, np.cumsum([count * count, count, 1]), axis=1)
-    return moments.reshape(-1, count, count), exposures, weights, evidence
+    schema = ", ".join(["day bigint", *[f"{name} double" for name in names]])
+    totals = histories.mapInArrow(accumulate, schema).groupBy("day").sum(*names).toArrow().sort_by("day")
+    moments, *others = np.split(np.column_stack(totals.columns[1:]), np.cumsum(widths[:-1]), axis=1)
+    return moments.reshape(-1, count, count), *others
 
 
 def _improve(histories: DataFrame, days: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -100,10 +103,11 @@ def fit_factor_model(
     ``explained_share`` is the part of a ticker's squared returns that the factors account for, and
     ``specific_volatility`` the daily size of the rest.
     """
+    clipped = f"least(greatest(close_return, -{_LARGEST_RETURN}), {_LARGEST_RETURN})"
     histories = materialize(
         with_returns(price_series(prices, companies))
         .where("close_return IS NOT NULL")
-        .selectExpr("ticker", "date_key", f"least(greatest(close_return, -{_LARGEST_RETURN}), {_LARGEST_RETURN}) AS move")
+        .selectExpr("ticker", "date_key", f"{clipped} AS move")
         .groupBy("ticker")
         .agg(F.expr("collect_list(struct(date_key, move)) AS history"))
         .where(f"size(history) >= {least_days}")

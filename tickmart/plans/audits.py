@@ -14,7 +14,7 @@ from tickmart.operators.selection import top_per_key, where_computed
 from tickmart.operators.sizing import spread
 from tickmart.plans.star import current_keys
 from tickmart.plans.validation import COMPANY_NUMBER_DEFAULTS, is_unknown
-from tickmart.schema import CALENDAR_YEARS, COMPANY_FEED, DIM_COMPANY, FACT_GRAIN, PRICE_FEED, Feed
+from tickmart.schema import CALENDAR_YEARS, COMPANY_FEED, DIM_COMPANY, FACT_GRAIN, PRICE_FEED, FactTable, Feed, Table
 from tickmart.sources.feed_files import with_fields
 from tickmart.sources.payloads import ENDPOINTS, QUOTE_PRICES, is_good_payload
 
@@ -123,8 +123,8 @@ def line_outcomes(judged: DataFrame, stored: DataFrame) -> DataFrame:
     return counted.union(repeats.selectExpr("'repeat'", "0L", "line_id")).groupBy("status").agg(*totals)
 
 
-def _field_violations(lines: DataFrame, feed: Feed, references: dict[str, str]) -> DataFrame:
-    """Violations of the rules that concern one field; ``references`` gives a field's foreign key test."""
+def _field_violations(lines: DataFrame, feed: Feed, orphan_tests: dict[str, str]) -> DataFrame:
+    """Violations of the rules that concern one field; ``orphan_tests`` are the foreign keys, as SQL."""
     numbers = {
         field: sql_type
         for field, sql_type in feed.target.spark_types().items()
@@ -140,7 +140,7 @@ def _field_violations(lines: DataFrame, feed: Feed, references: dict[str, str])
     checks = []
     for field in feed.fields:
         missing = "coalesce(ticker, '') = ''" if field == "ticker" else f"{field} IS NULL"
-        rules = {"foreign_key": references[field]} if field in references else {}
+        rules = {"foreign_key": orphan_tests[field]} if field in orphan_tests else {}
         if field in DIM_COMPANY.length_limits:
             rules["too_long"] = f"length({field}) > {DIM_COMPANY.length_limits[field]}"
         if field in numbers:
@@ -198,6 +198,33 @@ def constraint_violations(
     )
 
 
+def table_violations(rows: DataFrame, table: Table, companies: DataFrame, years: range = CALENDAR_YEARS) -> DataFrame:
+    """Every constraint of a stored table with the number of rows that break it, which should be 0.
+
+    Parquet enforces none of them. The loads do, but attached data has not been through a load.
+    """
+    faults = {("not_null", column): f"{column} IS NULL" for column in (table.key, *table.required)}
+    faults |= {("length", column): f"length({column}) > {limit}" for column, limit in table.length_limits.items()}
+    unique = {"primary_key": [table.key]}
+    checked = rows
+    if isinstance(table, FactTable):
+        unique["unique"] = FACT_GRAIN
+        known = companies.selectExpr("company_key", "true AS is_known").distinct()
+        checked = lookup(rows, known, ["company_key"], table.key)
+        is_no_day = "try_to_date(string(date_key), 'yyyyMMdd') IS NULL"
+        faults["foreign_key", "company_key"] = "is_known IS NULL"
+        faults["foreign_key", "date_key"] = f"date_key div 10000 NOT BETWEEN {years[0]} AND {years[-1]} OR {is_no_day}"
+    counts = ", ".join(f"'{rule}', '{column}', count_if({fault})" for (rule, column), fault in faults.items())
+    repeats = [
+        rows.groupBy(*columns)
+        .count()
+        .selectExpr(f"'{rule}' AS rule", f"'{', '.join(columns)}' AS columns", "nvl(sum(count - 1), 0) AS violations")
+        for rule, columns in unique.items()
+    ]
+    single_rows = checked.selectExpr(f"stack({len(faults)}, {counts}) AS (rule, columns, violations)")
+    return union_all([single_rows, *repeats]).selectExpr(f"'{table.name}' AS table_name", "*")
+
+
 def price_issues(prices: DataFrame) -> DataFrame:
     """One row for each way in which a stored price row is incomplete or contradicts itself."""
     is_priced = " AND ".join(f"{price} > 0" for price in QUOTE_PRICES)

@@ -120,7 +120,8 @@ def rolling_risk(series: DataFrame, length: int = 20) -> DataFrame:
     days = with_returns(series).selectExpr(
         "ticker", "date_key", "close_price", f"if({_ROW_NUMBER} > {length}, {volatility}, NULL) AS volatility_{length}"
     )
-    extremes = trailing_extremes(days.withColumn("day", from_date_key()), "ticker", "unix_date(day)", 365, "close_price")
+    dated = days.withColumn("day", F.unix_date(from_date_key()))
+    extremes = trailing_extremes(dated, "ticker", "day", 365, "close_price")
     return extremes.selectExpr("ticker", "date_key", f"volatility_{length}", "highest AS high_52w", "lowest AS low_52w")
 
 

@@ -78,10 +78,10 @@ def top_movers(prices: DataFrame, companies: DataFrame, count: int = 10) -> Data
 
 def market_breadth(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """Rising, falling and unchanged tickers and all-time highs per day, and the advance-decline line."""
-    earlier = f"{BY_TICKER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier_high = f"max(close_price) OVER ({BY_TICKER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         price_series(prices, companies)
-        .selectExpr("*", f"lag(close_price) OVER ({BY_TICKER}) AS previous", f"max(close_price) OVER ({earlier}) AS high")
+        .selectExpr("*", f"lag(close_price) OVER ({BY_TICKER}) AS previous", f"{earlier_high} AS high")
         .groupBy("date_key")
         .agg(
             F.expr("count_if(close_price > previous) AS advancers"),
@@ -192,7 +192,8 @@ def top_rank_turnover(prices: DataFrame, companies: DataFrame, top: int = 50) ->
         .groupBy(F.expr("compared_on AS date_key"), "ticker")
         .agg(F.expr("max(today) AS position"), F.expr("max(before) AS previous_position"))
         .where(f"date_key IS NOT NULL AND {is_in} != {was_in}")
-        .selectExpr("date_key", "ticker", f"if({is_in}, 'entered', 'left') AS movement", "position", "previous_position")
+        .withColumn("movement", F.expr(f"if({is_in}, 'entered', 'left')"))
+        .select("date_key", "ticker", "movement", "position", "previous_position")
     )
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmart.operators.joins import union_all
 from tickmart.plans import audits, facts, feeds, fundamentals, history, indicators, market, reports, sketches
 from tickmart.plans.star import price_series
 from tickmart.schema import (
@@ -15,6 +16,7 @@ from tickmart.schema import (
     DIM_COMPANY,
     FACT_DAILY_STOCK,
     FACT_FINANCIALS,
+    FACT_TABLES,
     FACT_VALUATION,
     PRICE_FEED,
     TICKER_UNIVERSE,
@@ -145,6 +147,13 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.constraint_violations(*tables)
 
 
+def check_stored_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored companies and facts break each key, null and length constraint of the schema."""
+    tables = (DIM_COMPANY, *FACT_TABLES)
+    stored = dict(zip(tables, read_tables(spark, data_dir, *tables)))
+    return union_all(audits.table_violations(rows, table, stored[DIM_COMPANY]) for table, rows in stored.items())
+
+
 def price_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored price rows that are incomplete or contradict themselves."""
     return audits.price_issues(read_table(spark, data_dir, FACT_DAILY_STOCK))

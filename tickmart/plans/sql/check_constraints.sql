@@ -12,7 +12,8 @@ WITH fields AS (
             ELSE MAP {'ticker': 10, 'sector': 50, 'market_cap_tier': 20}[column_name] END AS longest,
         CASE WHEN column_name IN ('founded', 'employees') AND text IN ('', 'Unknown') THEN NULL
             WHEN column_name IN ('founded', 'employees', 'volume') THEN regexp_full_match(text, {{integer_pattern}})
-            WHEN column_name SIMILAR TO '.*_price|market_cap|daily_return' THEN regexp_full_match(text, {{decimal_pattern}})
+            WHEN column_name SIMILAR TO '.*_price|market_cap|daily_return'
+                THEN regexp_full_match(text, {{decimal_pattern}})
         END AS is_number,
         CASE WHEN column_name IN ('founded', 'employees') THEN try_cast(text AS INT) IS NOT NULL
             WHEN column_name = 'volume' THEN try_cast(text AS BIGINT) IS NOT NULL
@@ -22,10 +23,12 @@ WITH fields AS (
     FROM fields
     WHERE text != '' OR (text = '' AND column_name != 'ticker')
 ), violations AS (
-    SELECT feed, column_name, 'missing' AS rule, line_id FROM fields ANTI JOIN present USING (feed, line_id, column_name)
+    SELECT feed, column_name, 'missing' AS rule, line_id
+    FROM fields ANTI JOIN present USING (feed, line_id, column_name)
     UNION ALL SELECT feed, column_name, 'too_long', line_id FROM present WHERE length(text) > longest
     UNION ALL SELECT feed, column_name, 'malformed', line_id FROM present WHERE NOT is_number
-    UNION ALL SELECT feed, column_name, 'overflow', line_id FROM present WHERE is_number AND NOT fits AND trim(text) != 'NULL'
+    UNION ALL SELECT feed, column_name, 'overflow', line_id FROM present
+        WHERE is_number AND NOT fits AND trim(text) != 'NULL'
     UNION ALL SELECT feed, column_name, 'foreign_key', line_id FROM present
         WHERE feed = 'price_feed' AND column_name = 'ticker' AND text NOT IN (SELECT ticker FROM ({{current_keys}}))
     UNION ALL SELECT feed, column_name, 'foreign_key', line_id FROM present

@@ -1,5 +1,6 @@
 WITH statements AS (
-    SELECT *, year(full_date) + (month(full_date) >= 10)::INT AS fiscal_year, quarter(full_date) % 4 + 1 AS fiscal_quarter
+    SELECT *, year(full_date) + (month(full_date) >= 10)::INT AS fiscal_year,
+        quarter(full_date) % 4 + 1 AS fiscal_quarter
     FROM ({{statement_series}})
 )
 SELECT MAP {0: 'quarter', 1: 'year', 3: 'sector', 7: 'total'}[grouping(sector, fiscal_year, fiscal_quarter)] AS level,

@@ -1,5 +1,6 @@
 WITH RECURSIVE closes AS MATERIALIZED (
-    SELECT ticker, date_key, close_price::DOUBLE AS close, row_number() OVER (PARTITION BY ticker ORDER BY date_key) AS place
+    SELECT ticker, date_key, close_price::DOUBLE AS close,
+        row_number() OVER (PARTITION BY ticker ORDER BY date_key) AS place
     FROM ({{price_series}})
 ), smoothed(place, ticker, date_key, ema_12, ema_26, signal) AS (
     SELECT place, ticker, date_key, close, close, 0::DOUBLE FROM closes WHERE place = 1

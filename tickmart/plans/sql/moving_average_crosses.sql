@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT *, row_number() OVER history AS place, lead(close_price, 20) OVER history AS later_close,
-        4 * sum(close_price) OVER (history ROWS 49 PRECEDING) - sum(close_price) OVER (history ROWS 199 PRECEDING) AS gap
+        4 * sum(close_price) OVER (history ROWS 49 PRECEDING)
+            - sum(close_price) OVER (history ROWS 199 PRECEDING) AS gap
     FROM ({{price_series}})
     WINDOW history AS (PARTITION BY ticker ORDER BY date_key)
 )

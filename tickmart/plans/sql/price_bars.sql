@@ -1,5 +1,6 @@
 WITH periods AS (
-    SELECT *, unnest(['week', 'month']) AS grain, unnest([(dayofyear(full_date) - 1) // 7 + 1, month(full_date)]) AS period
+    SELECT *, unnest(['week', 'month']) AS grain,
+        unnest([(dayofyear(full_date) - 1) // 7 + 1, month(full_date)]) AS period
     FROM ({{price_series}})
 )
 SELECT ticker, grain, year(full_date) AS year, period,

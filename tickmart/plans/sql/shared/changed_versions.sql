@@ -4,7 +4,8 @@ WITH accepted AS (
     FROM company_changes JOIN ({{current_keys}}) USING (ticker) JOIN dim_company base USING (company_key)
     WHERE changed_on >= effective_date
         AND field_name IN ('CompanyName', 'Sector', 'Industry', 'CEO', 'Headquarters', 'MarketCapTier')
-        AND coalesce(length(new_value), 0) <= CASE field_name WHEN 'Sector' THEN 50 WHEN 'MarketCapTier' THEN 20 ELSE 100 END
+        AND coalesce(length(new_value), 0) <= CASE field_name WHEN 'Sector' THEN 50
+            WHEN 'MarketCapTier' THEN 20 ELSE 100 END
 ), days AS (
     SELECT company_key, changed_on AS day, min(change_id) AS first_change FROM accepted GROUP BY ALL
 ), in_force AS (

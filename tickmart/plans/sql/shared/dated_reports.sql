@@ -1,6 +1,7 @@
 -- The first four dated reports of each income and balance payload.
 WITH bodies AS (
-    SELECT payload_id, ticker, endpoint, json_extract(if(json_valid(body), body, '{}'), '$.quarterlyReports[*]') AS reports
+    SELECT payload_id, ticker, endpoint,
+        json_extract(if(json_valid(body), body, '{}'), '$.quarterlyReports[*]') AS reports
     FROM api_payloads
     WHERE endpoint IN ('income', 'balance')
 ), reports AS (

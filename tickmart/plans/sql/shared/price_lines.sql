@@ -1,7 +1,8 @@
 -- The price feed, typed and checked.
 WITH typed AS (
     SELECT line_id, received_at, 9 AS width,
-        [ticker, trade_date, open_price, high_price, low_price, close_price, volume, market_cap, daily_return] AS fields,
+        [ticker, trade_date, open_price, high_price, low_price, close_price, volume, market_cap, daily_return]
+            AS fields,
         {
             open_price: try_cast(open_price AS DECIMAL(12, 2)), high_price: try_cast(high_price AS DECIMAL(12, 2)),
             low_price: try_cast(low_price AS DECIMAL(12, 2)), close_price: try_cast(close_price AS DECIMAL(12, 2)),

@@ -11,6 +11,8 @@ CALENDAR_YEARS = range(2020, 2027)
 # What suppliers write for a company attribute that they do not know.
 UNKNOWN = "Unknown"
 
+FACT_GRAIN = ["date_key", "company_key"]
+
 PRICE = "decimal(12,2)"
 MONEY = "decimal(18,2)"
 RATIO = "decimal(8,4)"
@@ -25,7 +27,8 @@ class Table:
 
     ``varchar(n)`` columns are stored as strings; the loads enforce the limit. If ``numbered``, the
     first column is a surrogate key. ``by_date`` tables are stored in folders by ``date_key``.
-    ``lineage`` columns exist only inside the warehouse and record where a row came from.
+    ``lineage`` columns exist only inside the warehouse and record where a row came from. The first
+    column and the ``required`` ones are never null.
     """
 
     name: str
@@ -33,6 +36,7 @@ class Table:
     numbered: bool = False
     by_date: bool = False
     lineage: dict[str, str] = field(default_factory=dict)
+    required: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -66,15 +70,14 @@ class FactTable(Table):
 
     def __init__(self, name: str, key: str, measures: dict[str, str]):
         types = {key: "bigint", "date_key": "int", "company_key": "bigint", **measures}
-        super().__init__(name, types, numbered=True, by_date=True, lineage={"line_id": "bigint"})
+        lineage = {"line_id": "bigint"}
+        super().__init__(name, types, numbered=True, by_date=True, lineage=lineage, required=tuple(FACT_GRAIN))
 
     @property
     def measures(self) -> list[str]:
         return self.columns[3:]
 
 
-FACT_GRAIN = ["date_key", "company_key"]
-
 # The star schema.
 
 DIM_DATE = Table(
@@ -94,6 +97,7 @@ DIM_DATE = Table(
         "fiscal_quarter": "int",
         "legacy_fiscal_quarter": "int",
     },
+    required=("full_date",),
 )
 
 DIM_COMPANY = Table(
@@ -115,6 +119,7 @@ DIM_COMPANY = Table(
     },
     numbered=True,
     lineage={"base_key": "bigint", "change_id": "bigint"},
+    required=("ticker", "effective_date", "is_current"),
 )
 
 DIM_SECTOR = Table(
@@ -216,6 +221,8 @@ _CHANGE = {"ticker": "string", "field_name": "string", "new_value": "string", "c
 APPLIED_CHANGES = Table("applied_changes", {"change_id": "bigint", **_CHANGE, "base_key": "bigint"})
 REJECTED_CHANGES = Table("rejected_changes", {"change_id": "bigint", **_CHANGE, "status": "string"})
 
+LOAD_RECORDS = (REJECTED_LINES, APPLIED_CHANGES, REJECTED_CHANGES)
+
 # Landing tables: downloads and feeds as they were received. Their first column is the input order.
 
 TICKER_UNIVERSE = Table(

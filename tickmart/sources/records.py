@@ -115,5 +115,5 @@ def read_records(spark: SparkSession, path: str, multiline: bool = True) -> Data
         parts.append(numbered.where("is_plain").select("header_id", "line_id", "value"))
     if not all(split["is_plain"] for split in splits):
         parts.append(_join_quoted_lines(numbered.where("NOT is_plain")))
-    records = union_all(parts).where("line_id != header_id")
-    return records.selectExpr("line_id", r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line")
+    without_cr = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    return union_all(parts).where("line_id != header_id").selectExpr("line_id", f"{without_cr} AS raw_line")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but a local disk does not. This covers one process there.
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A path on a Hadoop-compatible file system. Nothing here deletes or overwrites."""
@@ -50,8 +54,11 @@ class Folder:
         self._files.mkdirs(self._resolve(name))
 
     def rename(self, name: str, new_name: str) -> None:
-        if self.exists(new_name) or not self._files.rename(self._resolve(name), self._resolve(new_name)):
-            raise FileExistsError(f"Cannot create {self.path}/{new_name}; has another job just written it?")
+        with _RENAMING:
+            if not self.exists(new_name) and self._files.rename(self._resolve(name), self._resolve(new_name)):
+                return
+        failure = FileExistsError if self.exists(new_name) else OSError
+        raise failure(f"Cannot create {self.path}/{new_name}.")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))

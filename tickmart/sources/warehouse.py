@@ -2,8 +2,8 @@
 
 Plain Parquet cannot be changed in place, and overwriting a table loses it if the job stops midway.
 So every write goes to a new folder and takes effect only when the next list is saved. A stopped job
-leaves the tables as they were, and a DataFrame that was read earlier keeps its meaning. One job may
-write at a time. Nothing is deleted; ``unused_folders`` tells what an operator may clear away.
+leaves the tables as they were, and a DataFrame that was read earlier keeps its meaning. A table may
+have one writer at a time. Nothing is deleted; ``unused_folders`` tells what an operator may clear away.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
@@ -32,8 +33,12 @@ def _period(folder: str) -> str:
     return name.removeprefix("period=") if name.startswith("period=") else ""
 
 
+class WriteConflict(Exception):
+    """Two jobs changed the same table at once, and the later one was undone."""
+
+
 class Warehouse:
-    """The tables under ``root``, as they stood when it was opened plus this object's own writes.
+    """The tables under ``root``, as they stood when this object last opened, refreshed or changed them.
 
     ``years`` is the span of the calendar; facts dated outside it are rejected.
     """
@@ -44,11 +49,8 @@ class Warehouse:
         self.years = years
         self._folder = Folder(spark, root)
         self._lists = Folder(spark, f"{self.root}/{_LISTS}")
-        self._version = self._lists.last_number(self._list_name)
-        self._contents = {"tables": {}, "batches": {}}
         self._in_transaction = False
-        if self._version:
-            self._contents = json.loads(self._lists.read_text(self._list_name(self._version)))
+        self.refresh()
 
     @property
     def root(self) -> str:
@@ -63,6 +65,14 @@ class Warehouse:
     def _list_name(version: int) -> str:
         return f"{version:010d}.json"
 
+    def refresh(self) -> None:
+        """Take in what other jobs have stored meanwhile."""
+        self._version = self._lists.last_number(self._list_name)
+        self._saved = {"tables": {}, "batches": {}}
+        if self._version:
+            self._saved = json.loads(self._lists.read_text(self._list_name(self._version)))
+        self._contents = copy.deepcopy(self._saved)
+
     def reopen(self) -> Warehouse:
         """The warehouse as storage has it now, as a newly started job would see it."""
         return Warehouse(self.spark, self.root, self.grain, self.years)
@@ -88,6 +98,11 @@ class Warehouse:
         rows = self.spark.read.schema(table.ddl(with_lineage=True)).parquet(*paths)
         return rows if paths else rows.limit(0)
 
+    def scattered_dates(self, table: Table) -> list[int]:
+        """One date key from each period that several writes have added to."""
+        periods = Counter(map(_period, self.folders(table)))
+        return [int(period.ljust(8, "1")) for period, folders in periods.items() if folders > 1]
+
     def last_key(self, table: Table) -> int:
         """The largest surrogate key, 0 in an empty table. Only attached data has to be scanned for it."""
         entry = self._entry(table)
@@ -118,18 +133,13 @@ class Warehouse:
         if self._in_transaction:
             yield
             return
-        before = copy.deepcopy(self._contents)
         self._in_transaction = True
         try:
             yield
-            if self._contents != before:
-                self._lists.write_text(self._list_name(self._version + 1), json.dumps(self._contents, indent=1))
-                self._version += 1
-        except BaseException:
-            self._contents = before
-            raise
+            self._save()
         finally:
             self._in_transaction = False
+            self._contents = copy.deepcopy(self._saved)
 
     def create(self, *tables: Table) -> None:
         """Define those of ``tables`` that are absent, empty; existing ones are left alone."""
@@ -167,6 +177,26 @@ class Warehouse:
         with self.transaction():
             self._contents["batches"][stream] = batch_id
 
+    def _save(self) -> None:
+        """Save the next list. If another job got there first, keep its changes unless they meet ours."""
+        changes = [
+            (section, name, self._saved[section].get(name), new)
+            for section, entries in self._contents.items()
+            for name, new in entries.items()
+            if new != self._saved[section].get(name)
+        ]
+        while changes:
+            try:
+                self._lists.write_text(self._list_name(self._version + 1), json.dumps(self._contents, indent=1))
+                self._version, self._saved = self._version + 1, self._contents
+                return
+            except FileExistsError:
+                self.refresh()
+            for section, name, old, new in changes:
+                if self._saved[section].get(name) != old:
+                    raise WriteConflict(f"Another job has changed {name} meanwhile; run this one again.")
+                self._contents[section][name] = new
+
     def _entry(self, table: Table) -> dict:
         empty = {"columns": table.ddl(with_lineage=True), "folders": [], "last_key": 0}
         return self._contents["tables"].setdefault(table.name, empty)

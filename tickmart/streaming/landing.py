@@ -49,5 +49,5 @@ def replay(job: StreamingJob, warehouse: Warehouse, table: Table, rows: DataFram
     stream = arriving_files(spark, f"{folder.path}/landed", table)
     for number in range(deliveries):
         folder.rename(f"{number}", f"landed/{number}")
-        catch_up(job(warehouse.reopen(), stream))
-    return warehouse.reopen()
+        catch_up(job(warehouse, stream))
+    return warehouse

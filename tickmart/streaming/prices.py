@@ -33,7 +33,7 @@ QUOTE_BOARD = LiveTable("quote_board", {"ticker": "string"}, {**_QUOTE, "receive
 SECTOR_CAPS = Table(
     "sector_caps", {"date_key": "int", "sector": "string", "companies": "bigint", "market_cap": "decimal(38,2)"}
 )
-_COUNTED_CAPS = Table("sector_caps_counted", {"date_key": "int", "company_key": "bigint"}, by_date=True)
+COUNTED_CAPS = Table("sector_caps_counted", {"date_key": "int", "company_key": "bigint"}, by_date=True)
 
 FEED_HEALTH = Table("feed_health", {"hour_start": "timestamp", **dict.fromkeys(["lines", *_FAULTS], "bigint")})
 
@@ -59,10 +59,11 @@ LIVE_AVERAGES = LiveTable(
 
 def latest_quotes(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     """Keep ``QUOTE_BOARD`` at each ticker's newest quote. Lines may arrive in any order."""
+    newest = "max(struct(trade_date, line_id, close_price, received_at))"
     board = (
         closing_quotes(lines, warehouse.years)
         .groupBy("ticker")
-        .agg(F.expr("max(struct(trade_date, line_id, close_price, received_at)) AS newest"), F.expr("count(*) AS quotes"))
+        .agg(F.expr(f"{newest} AS newest"), F.expr("count(*) AS quotes"))
         .select("ticker", "newest.*", "quotes")
     )
     return exactly_once(board, warehouse, "latest_quotes", partial(QUOTE_BOARD.update, warehouse))
@@ -74,13 +75,13 @@ def sector_caps(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     def store(batch: DataFrame) -> None:
         judged = JudgedFeed.of(PRICE_FEED, batch, warehouse)
         caps = judged.valid.select(*FACT_GRAIN, "line_id", "market_cap")
-        uncounted = materialize(new_facts(caps, warehouse.read(_COUNTED_CAPS, judged.dates)))
+        uncounted = materialize(new_facts(caps, warehouse.read(COUNTED_CAPS, judged.dates)))
         amounts = uncounted.join(warehouse.read(DIM_COMPANY), "company_key").selectExpr(
             "date_key", "sector", "1L AS companies", "market_cap"
         )
         run_together(
             warehouse.spark,
-            partial(warehouse.append, _COUNTED_CAPS, uncounted),
+            partial(warehouse.append, COUNTED_CAPS, uncounted),
             partial(add_to_totals, warehouse, SECTOR_CAPS, ["date_key", "sector"], amounts),
         )
 

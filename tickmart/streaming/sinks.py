@@ -26,6 +26,7 @@ def exactly_once(
     """
 
     def store_once(batch: DataFrame, batch_id: int) -> None:
+        warehouse.refresh()
         if batch_id <= warehouse.last_batch(name):
             batch.write.format("noop").mode("append").save()
             return
