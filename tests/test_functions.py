@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+from contextlib import suppress
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -54,6 +56,15 @@ def test_feed_decimals_are_rounded_and_checked(spark, ansi):
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         expected = {field: Decimal(value) for field, value in (valid | vanishing).items()} | dict.fromkeys(invalid)
         check(spark, numbers.feed_number("x", "decimal(5,2)"), expected)
+        check(spark, numbers.feed_numbers({"x": "decimal(5,2)"})["x"], expected)
+
+
+@pytest.mark.parametrize("sql_type", ["int", "decimal(4,1)"])
+@few_batches
+@given(fields=st.lists(st.text("-./019", max_size=5) | st.text("+-. e19", max_size=5), min_size=150, max_size=200))
+def test_the_quick_way_to_read_a_line_agrees_with_the_full_check(spark, sql_type, fields):
+    quick, full = numbers.feed_numbers({"x": sql_type})["x"], numbers.feed_number("x", sql_type)
+    assert evaluate(spark, quick, fields) == evaluate(spark, full, fields)
 
 
 def test_feed_integers_have_no_point_or_exponent(spark):
@@ -79,6 +90,18 @@ def test_feed_date_accepts_loose_forms_of_real_days_only(spark):
     check(spark, dates.feed_date("x", range(2027, 2029)), {"2027-01-01": date(2027, 1, 1), "2026-01-01": None})
 
 
+@few_batches
+@given(st.lists(st.tuples(st.text("01 T", max_size=3), st.text("013 T-", max_size=4)), min_size=150, max_size=200))
+def test_feed_date_agrees_with_its_rule(spark, parts):
+    def by_rule(field):
+        match = re.match(r"(\d+)-(\d+)-(\d+)", field)
+        with suppress(ValueError):
+            return match and date(*map(int, match.groups()))
+
+    fields = [f"2026-{month}-{day}" for month, day in parts]
+    assert evaluate(spark, dates.feed_date("x"), fields) == [by_rule(field) for field in fields]
+
+
 def test_date_keys_convert_both_ways(spark):
     check(spark, dates.to_date_key("x"), {date(2024, 2, 29): 20240229}, "date")
     check(spark, dates.from_date_key("x"), {20251230: date(2025, 12, 30)}, "int")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import redirect_stdout
 from datetime import date
 from decimal import Decimal
+from io import StringIO
 
 import pytest
 
-from tests.support import frame, rows_of, sorted_rows, table_of, written_lines
+from tests.support import frame, rows_of, sample_data, settings, sorted_rows, table_of, written_lines
 from tickmart.jobs import etl, load, maintain
 from tickmart.plans.audits import table_violations
+from tickmart.plans.validation import judge_fact_lines
 from tickmart.schema import (
     COMPANY_FEED,
     DIM_COMPANY,
@@ -17,12 +21,14 @@ from tickmart.schema import (
     DIM_EXCHANGE,
     DIM_SECTOR,
     FACT_DAILY_STOCK,
+    FACT_FEEDS,
     FINANCIAL_FEED,
     PRICE_FEED,
     REJECTED_LINES,
     STAR_SCHEMA,
     STARTER_ROWS,
 )
+from tickmart.sources.dataset import read_tables
 from tickmart.sources.feed_files import current_files
 from tickmart.sources.records import FeedError
 
@@ -77,6 +83,14 @@ def test_a_fact_load_accounts_for_every_line_and_a_rerun_adds_nothing(spark, sto
     assert sorted_rows(stocked.read(REJECTED_LINES)) == expected
 
 
+@pytest.mark.parametrize("feed", FACT_FEEDS, ids=lambda feed: feed.name)
+def test_the_code_that_judges_lines_is_short_enough_for_the_jvm_to_compile(spark, feed):
+    feed_lines, companies = read_tables(spark, sample_data("sf0.001"), feed.landing, DIM_COMPANY)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}), redirect_stdout(StringIO()) as printed:
+        judge_fact_lines(feed_lines, feed, companies).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue()))) < 8000
+
+
 def test_a_day_stored_under_an_expired_version_can_count_as_stored(spark, stocked):
     feed = lines(spark, quote("A", "2026-01-05", 7), quote("A", "2026-01-06", 8))
     assert counts(load.load_facts(stocked, PRICE_FEED, feed, across_versions=True)) == (1, 0, 1)

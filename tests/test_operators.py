@@ -86,13 +86,13 @@ def test_number_rows_counts_across_partitions(skewed):
 
 def test_rank_rows_equals_the_rank_window(skewed):
     expected = sorted_rows(skewed, "id", "rank() OVER (PARTITION BY key ORDER BY value NULLS LAST)")
-    assert sorted_rows(rank_rows(skewed, ["key"], "bigint(value)", "id", "rank"), "id", "rank") == expected
+    assert sorted_rows(rank_rows(skewed, "key", "bigint(value)", "id", "rank"), "id", "rank") == expected
 
 
 def test_rank_rows_splits_one_group_in_which_most_rows_tie(cluster_like):
     rows = cluster_like.range(4000).selectExpr("id", "id div 9999 AS key", "if(id % 4 = 0, id, 7) AS value")
     with settings(cluster_like, {"spark.sql.shuffle.partitions": 16}):
-        assert largest_share(rank_rows(rows, ["key"], "value", "id", "rank").where("rank > 0")) < 0.25
+        assert largest_share(rank_rows(rows, "key", "value", "id", "rank").where("rank > 0")) < 0.25
 
 
 @pytest.mark.parametrize(("aggregate", "window"), [("max", "max(value) {}"), ("sum", "coalesce(sum(value) {}, 0)")])

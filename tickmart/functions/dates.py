@@ -17,7 +17,11 @@ def feed_date(text: str, years: range = CALENDAR_YEARS) -> Column:
     """
     year = "|".join(map(str, years))
     pattern = rf"(?s)^(?: *0*({year})-0*(\d\d?)-0*(\d\d?)(?!\d))?.*"
-    return F.expr(f"try_cast(nullif(regexp_replace({text}, r'{pattern}', '$1-$2-$3'), '--') AS date)")
+    loose = f"try_cast(nullif(regexp_replace({text}, r'{pattern}', '$1-$2-$3'), '--') AS date)"
+    # The usual, padded form needs no pattern.
+    has_dashes = f"substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'"
+    is_padded = f"{text} >= '{years.start}' AND {text} < '{years.stop}' AND {has_dashes}"
+    return F.expr(f"coalesce(CASE WHEN {is_padded} THEN try_cast({text} AS date) END, {loose})")
 
 
 def to_date_key(day: str) -> Column:

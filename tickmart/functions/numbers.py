@@ -6,6 +6,8 @@ damaged value is rejected rather than stored.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,18 +56,38 @@ def is_feed_number(text: str, sql_type: str) -> Column:
     return F.expr(rf"{text} RLIKE r'^ *(?:{number}|{NULL_TEXT}) *\z'")
 
 
+def _checked_cast(text: str, sql_type: str) -> str:
+    if not sql_type.startswith("decimal"):
+        return rf"CASE WHEN {text} RLIKE r'^ *{_INTEGER} *\z' THEN try_cast({text} AS {sql_type}) END"
+    return rf"""coalesce(
+        CASE WHEN {text} RLIKE r'^ *{_CASTABLE} *\z' THEN try_cast({text} AS {sql_type}) END,
+        CASE WHEN {text} RLIKE r'^ *{_VANISHING} *\z' THEN cast(0 AS {sql_type}) END)"""
+
+
 def feed_number(text: str, sql_type: str) -> Column:
     """A feed field as ``sql_type``, rounded half away from zero.
 
     The result is null if the field says ``NULL``, is malformed or does not fit.
     """
-    if not sql_type.startswith("decimal"):
-        return F.expr(rf"CASE WHEN {text} RLIKE r'^ *{_INTEGER} *\z' THEN try_cast({text} AS {sql_type}) END")
-    return F.expr(
-        rf"""coalesce(
-            CASE WHEN {text} RLIKE r'^ *{_CASTABLE} *\z' THEN try_cast({text} AS {sql_type}) END,
-            CASE WHEN {text} RLIKE r'^ *{_VANISHING} *\z' THEN cast(0 AS {sql_type}) END)"""
-    )
+    return F.expr(_checked_cast(text, sql_type))
+
+
+def feed_numbers(types: Mapping[str, str]) -> dict[str, Column]:
+    """``feed_number`` for all the numeric fields of a line, by field, at much less cost.
+
+    Nearly all lines hold only digits, points and minus signs, which a cast alone judges rightly, so
+    one test per line replaces a pattern per field. The full check sits in a lambda, which keeps it
+    out of the generated code; with it, that code grows too long for the JVM to compile.
+    """
+    is_plain = f"NOT concat({', '.join(types)}) RLIKE '[^--9]'"
+    return {
+        text: F.expr(
+            f"""coalesce(
+                CASE WHEN {is_plain} AND {text} != '' THEN try_cast({text} AS {sql_type}) END,
+                transform(array({text}), field -> {_checked_cast("field", sql_type)})[0])"""
+        )
+        for text, sql_type in types.items()
+    }
 
 
 def percent_change(new: str, old: str) -> Column:

@@ -164,13 +164,13 @@ def load_companies(warehouse: Warehouse, lines: DataFrame, load_date: date | Non
 
 
 def load_facts(warehouse: Warehouse, feed: Feed, lines: DataFrame, across_versions: bool = False) -> LoadResult:
-    """Load a price, financial or valuation feed. Of the stored facts, only the feed's periods are read.
+    """Load a price, financial or valuation feed. Of the stored facts, only the feed's days are read.
 
     A day counts as stored if the ticker's current version has it, so a feed that is sent again after
     a company change loads again. With ``across_versions``, any version of the ticker counts.
     """
     judged, table = JudgedFeed.of(feed, lines, warehouse), feed.target
-    stored = warehouse.read(table, judged.dates)
+    stored = warehouse.read_days(table, judged.dates)
     if across_versions:
         stored = with_current_key(stored, warehouse.read(DIM_COMPANY))
         stored = stored.selectExpr("date_key", "current_key AS company_key")

@@ -2,6 +2,7 @@
 
 A function runs its job in scratch space, on a warehouse that starts from the data set's stored tables,
 and returns what the job wrote. So it shows what a run would do and leaves the data set as it is.
+The two database functions do write to the session's configured database, if there is one.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.dates import from_date_key
-from tickmart.functions.numbers import feed_number
+from tickmart.functions.numbers import feed_numbers
 from tickmart.operators.joins import lookup
 from tickmart.operators.sizing import spread
 from tickmart.plans.star import BY_TICKER, price_series
@@ -70,7 +70,7 @@ def score_price_lines(
     highest of the four scores and ``reason`` names its sign. Tickers without history get null scores.
     """
     quotes = closing_quotes(spread(price_lines, "line_id"), years).withColumns(
-        {measure: feed_number(measure, FACT_DAILY_STOCK.types[measure]) for measure in _MEASURES}
+        feed_numbers({measure: FACT_DAILY_STOCK.types[measure] for measure in _MEASURES})
     )
     signs = _with_signs(quotes).select("line_id", "ticker", "trade_date", *[f"{sign}_sign" for sign in _SIGNS])
     drift = f"sqrt({_RECENT_DAYS} + abs(datediff(trade_date, last_day)) * {_TRADING_DAYS_PER_DAY}D)"

@@ -10,23 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.operators.joins import join_groups
-from tickmart.operators.materialize import materialize
+from tickmart.operators.materialize import materialize_measured
+from tickmart.operators.sizing import broadcast_if_few
 
+_SKIPS_PER_PASS = 3
 
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.expr("min(parent) AS lowest"))
 
+def _lowest_parents(links: DataFrame, link_count: int) -> DataFrame:
+    return broadcast_if_few(links.groupBy("node").agg(F.expr("min(parent) AS lowest")), link_count)
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Let every link skip its parent, if that has a parent of its own."""
-    above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return join_groups(links, above, ["parent"], "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
 
+def _large_star(links: DataFrame, link_count: int) -> DataFrame:
+    """Let every link skip ahead along the lowest parents, several at a time to save passes."""
+    above = _lowest_parents(links, link_count).withColumnRenamed("node", "parent")
+    for _ in range(_SKIPS_PER_PASS):
+        links = join_groups(links, above, ["parent"], "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
+    return links
 
-def _small_star(links: DataFrame) -> DataFrame:
+
+def _small_star(links: DataFrame, link_count: int) -> DataFrame:
     """Leave every node its lowest parent, and hang its other parents under that one."""
     return (
-        join_groups(links, _lowest_parents(links), ["node"])
+        join_groups(links, _lowest_parents(links, link_count), ["node"])
         .selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
         .distinct()
     )
@@ -44,7 +49,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = edges.where(f"{left} != {right}").selectExpr(
         f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS parent"
     )
-    links = materialize(links.distinct())
+    links, totals = materialize_measured(links.distinct(), links="count(*)")
     while not _is_settled(links):
-        links = materialize(_small_star(_large_star(links)))
+        count = totals["links"]
+        links, totals = materialize_measured(_small_star(_large_star(links, count), count), links="count(*)")
     return links.withColumnRenamed("parent", "component")

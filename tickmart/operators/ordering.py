@@ -12,7 +12,9 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.operators.materialize import materialize
+from tickmart.operators.joins import join_groups
+from tickmart.operators.materialize import materialize, materialize_measured
+from tickmart.operators.sizing import broadcast_if_few
 from tickmart.session import shuffle_partitions
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
@@ -34,41 +36,43 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, start
     return ordered.withColumn(name, F.expr(f"{first_number} + ({name} & {2**_ROW_BITS - 1})"))
 
 
-def _band(key: str, cuts: Sequence[int]) -> Column:
-    """Twice the number of ``cuts`` below ``key``, plus 1 if it equals one; by binary search."""
+def _with_band(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    """Add ``_band``: twice the number of ``cuts`` below ``_value``, plus 1 if it equals one; by binary search."""
     values = f"array({', '.join(f'{cut}L' for cut in cuts)})"
-    steps = ", ".join(str(2**power) for power in reversed(range(len(cuts).bit_length())))
-    return F.expr(
-        f"""aggregate(
-            array({steps}), 0,
-            (below, step) -> if(get({values}, below + step - 1) < {key}, below + step, below),
-            below -> below * 2 + if(get({values}, below) = {key}, 1, 0))"""
-    )
+    rows = rows.selectExpr("*", "0 AS _below")
+    for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        rows = rows.withColumn("_below", F.expr(f"_below + if(get({values}, _below + {step - 1}) < _value, {step}, 0)"))
+    return rows.selectExpr("* EXCEPT (_below)", f"_below * 2 + if(get({values}, _below) = _value, 1, 0) AS _band")
 
 
-def rank_rows(rows: DataFrame, keys: Sequence[str], value: str, spread_by: str, name: str) -> DataFrame:
+def rank_rows(rows: DataFrame, key: str, value: str, spread_by: str, name: str) -> DataFrame:
     """Rank the rows of each key by the integer SQL ``value``, smallest first and nulls last.
 
     Ties share a rank and leave a gap (1, 1, 3). Quantiles of the value cut every group into bands
     that are ranked separately. A value frequent enough to fill a task is itself a quantile and gets
     a band of its own, whose rows all tie and can be spread freely by the column ``spread_by``.
+
+    The one shuffle of the rows is by range, so they come out by key descending and then by rank.
     """
     bands = min(max(shuffle_partitions(rows.sparkSession), _MIN_BANDS), _MAX_BANDS)
-    keyed = rows.selectExpr("*", f"struct({', '.join(keys)}) AS _group", f"coalesce({value}, {_LAST}) AS _value")
+    valued = rows.selectExpr("*", f"coalesce({value}, {_LAST}) AS _value")
     shares = ", ".join(f"{band / bands}D" for band in range(1, bands))
-    quantiles = keyed.selectExpr(f"percentile_approx(_value, array({shares}), {bands * 10})").first()[0]
-    banded = keyed.withColumn("_band", _band("_value", sorted({*(quantiles or []), _LAST}))).selectExpr(
-        "* EXCEPT (_band)",
-        f"coalesce(_band * {bands}L + if(_band % 2 = 1, pmod(xxhash64({spread_by}), {bands}), 0), 0) AS _piece",
+    quantiles = valued.selectExpr(f"percentile_approx(_value, array({shares}), {bands * 10})").first()[0]
+    salt = f"if(_band % 2 = 1, pmod(xxhash64({spread_by}), {bands}), 0)"
+    banded = _with_band(valued, sorted({*(quantiles or []), _LAST}))
+    pieces = banded.selectExpr(*valued.columns, f"coalesce(_band * {bands}L + {salt}, 0) AS _piece")
+    earlier_bands = f"PARTITION BY {key} ORDER BY _piece div {bands} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    ahead, totals = materialize_measured(
+        pieces.groupBy(key, "_piece").count().selectExpr(key, "_piece", f"sum(count) OVER ({earlier_bands}) AS _ahead"),
+        row_count="count(*)",
     )
-    earlier_bands = f"PARTITION BY _group ORDER BY _piece div {bands} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    ahead = (
-        banded.groupBy("_piece", "_group")
-        .count()
-        .selectExpr("_piece", "_group", f"coalesce(sum(count) OVER ({earlier_bands}), 0) AS _ahead")
+    rank = f"coalesce(_ahead, 0) + rank() OVER (PARTITION BY {key}, _piece ORDER BY _value)"
+    return (
+        join_groups(pieces, broadcast_if_few(ahead, **totals), [key, "_piece"])
+        .repartitionByRange(F.desc(key), "_piece")
+        .selectExpr(*rows.columns, f"{rank} AS {name}")
+        .sortWithinPartitions(F.desc(key), name)
     )
-    ranked = banded.selectExpr("*", "rank() OVER (PARTITION BY _piece, _group ORDER BY _value) AS _rank")
-    return ranked.join(ahead, ["_piece", "_group"]).selectExpr(*rows.columns, f"_ahead + _rank AS {name}")
 
 
 _COMBINE = {"max": "greatest({}, {})", "sum": "coalesce({}, 0) + coalesce({}, 0)"}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Text of less than this size is parsed in a moment anyway.
 _TRIVIAL_BYTES = 2**18
 # From this size per core on, the file splits themselves keep every core busy.
-_AMPLE_BYTES_PER_CORE = 2**23
+_AMPLE_BYTES_PER_CORE = 3 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,10 +16,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return estimated_bytes(table) <= _broadcast_limit(table)
+
+
+def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
+    """Broadcast a ``table`` of short rows if ``row_count`` of them are within that threshold."""
+    return F.broadcast(table) if row_count * table._jdf.schema().defaultSize() <= _broadcast_limit(table) else table
 
 
 def broadcast_if_small(table: DataFrame, as_large_as: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.dates import feed_date, utc_date
 from tickmart.functions.finance import STATEMENT_RATIOS, ratio_or_zero
-from tickmart.functions.numbers import NULL_TEXT, feed_number, is_feed_number
+from tickmart.functions.numbers import NULL_TEXT, feed_numbers, is_feed_number
 from tickmart.operators.joins import join_groups, lookup, union_all
 from tickmart.operators.materialize import materialize, materialize_measured
 from tickmart.operators.selection import top_per_key, where_computed
@@ -130,7 +130,7 @@ def _field_violations(lines: DataFrame, feed: Feed, orphan_tests: dict[str, str]
         for field, sql_type in feed.target.spark_types().items()
         if field in feed.fields and sql_type != "string"
     }
-    typed = lines.withColumns({f"{field}_value": feed_number(field, sql_type) for field, sql_type in numbers.items()})
+    typed = lines.withColumns({f"{field}_value": value for field, value in feed_numbers(numbers).items()})
     typed = typed.withColumns(
         {
             f"{field}_is_number": F.expr(f"{field}_value IS NOT NULL") | is_feed_number(field, sql_type)

@@ -102,9 +102,16 @@ def company_directory(companies: DataFrame, sector: str | None = None) -> DataFr
 
 
 def recent_prices(prices: DataFrame, companies: DataFrame, ticker: str | None = None, limit: int = 100) -> DataFrame:
-    """The most recent price rows, for one ticker if it is given. The limit is overall."""
+    """The most recent price rows, for one ticker if it is given. The limit is overall.
+
+    When the newest day alone fills the list, as it does in any large market, no other day is read.
+    """
+    versions = where_chosen(current_versions(companies, "ticker"), "ticker", ticker)
+    newest = newest_snapshot(prices).join(versions, "company_key")
+    first_day_needed = newest.selectExpr(f"if(count(ticker) >= {limit}, max(date_key), 0)").scalar()
     return (
-        prices.join(where_chosen(current_versions(companies, "ticker"), "ticker", ticker), "company_key")
+        prices.where(F.col("date_key") >= first_day_needed)
+        .join(versions, "company_key")
         .orderBy(F.desc("date_key"), "ticker", "company_key")
         .limit(limit)
         .select(
@@ -153,17 +160,13 @@ def market_cap_rank_history(prices: DataFrame, companies: DataFrame) -> DataFram
     rows = prices.select("date_key", "company_key", "market_cap").join(
         current_versions(companies, "ticker", "company_name"), "company_key"
     )
-    return (
-        rank_rows(rows, ["date_key"], "-bigint(market_cap * 100)", "company_key", "ranking")
-        .orderBy(F.desc("date_key"), "ranking", "company_key")
-        .select(
-            from_date_key().alias("full_date"),
-            "company_key",
-            "ticker",
-            "company_name",
-            in_trillions("market_cap").alias("market_cap_t"),
-            "ranking",
-        )
+    return rank_rows(rows, "date_key", "-bigint(market_cap * 100)", "company_key", "ranking").select(
+        from_date_key().alias("full_date"),
+        "company_key",
+        "ticker",
+        "company_name",
+        in_trillions("market_cap").alias("market_cap_t"),
+        "ranking",
     )
 
 

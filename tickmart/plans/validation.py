@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.dates import feed_date, to_date_key
-from tickmart.functions.numbers import NULL_TEXT, feed_number
+from tickmart.functions.numbers import NULL_TEXT, feed_number, feed_numbers
 from tickmart.functions.text import quote_field
 from tickmart.operators.joins import lookup
 from tickmart.operators.selection import where_computed
@@ -89,11 +89,9 @@ def judge_fact_lines(lines: DataFrame, feed: Feed, companies: DataFrame, years:
     """
     table, date_field = feed.target, feed.fields[1]
     keyed = lookup(with_fields(spread(lines, "line_id"), feed), current_keys(companies), ["ticker"], "line_id")
+    numbers = feed_numbers({measure: table.types[measure] for measure in table.measures})
     typed = keyed.withColumns(
-        {
-            "_day": feed_date(date_field, years),
-            **{f"_{measure}": feed_number(measure, table.types[measure]) for measure in table.measures},
-        }
+        {"_day": feed_date(date_field, years), **{f"_{measure}": number for measure, number in numbers.items()}}
     ).withColumn("date_key", to_date_key("_day"))
     faults = {
         SHORT: is_short(feed),

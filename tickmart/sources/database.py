@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickmart.schema import Table
 from tickmart.session import is_local
 
-# Session settings under this prefix describe a database: ``url``, and any connection properties.
+# Session settings under this prefix describe a database: ``url``, optionally ``connections`` and
+# ``batch_size``, and any connection properties.
 SETTINGS_PREFIX = "spark.tickmart.jdbc."
 
 
@@ -87,7 +88,8 @@ def configured_database(spark: SparkSession) -> Database | None:
         for name, value in spark.conf.getAll.items()
         if name.startswith(SETTINGS_PREFIX)
     }
-    return Database(spark, settings.pop("url"), settings)
+    sizes = {name: int(settings.pop(name)) for name in ("connections", "batch_size") if name in settings}
+    return Database(spark, settings.pop("url"), settings, **sizes)
 
 
 @contextmanager

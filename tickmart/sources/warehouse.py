@@ -98,6 +98,10 @@ class Warehouse:
         rows = self.spark.read.schema(table.ddl(with_lineage=True)).parquet(*paths)
         return rows if paths else rows.limit(0)
 
+    def read_days(self, table: Table, dates: Collection[int]) -> DataFrame:
+        """The rows on exactly the date keys ``dates``."""
+        return self.read(table, dates).where(f"date_key IN ({', '.join(map(str, sorted(dates))) or 'NULL'})")
+
     def scattered_dates(self, table: Table) -> list[int]:
         """One date key from each period that several writes have added to."""
         periods = Counter(map(_period, self.folders(table)))

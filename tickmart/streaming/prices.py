@@ -75,7 +75,7 @@ def sector_caps(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     def store(batch: DataFrame) -> None:
         judged = JudgedFeed.of(PRICE_FEED, batch, warehouse)
         caps = judged.valid.select(*FACT_GRAIN, "line_id", "market_cap")
-        uncounted = materialize(new_facts(caps, warehouse.read(COUNTED_CAPS, judged.dates)))
+        uncounted = materialize(new_facts(caps, warehouse.read_days(COUNTED_CAPS, judged.dates)))
         amounts = uncounted.join(warehouse.read(DIM_COMPANY), "company_key").selectExpr(
             "date_key", "sector", "1L AS companies", "market_cap"
         )
