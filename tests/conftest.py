@@ -12,6 +12,8 @@ from tickmart.sources.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        # The tests are thousands of tiny jobs, which end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "4",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from bisect import bisect_right
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, settings, sorted_rows
 from tickmart.operators.components import connected_components
+from tickmart.operators.intervals import count_leading, lowest_covering
 from tickmart.operators.joins import join_as_of, join_groups, lookup, union_all
 from tickmart.operators.materialize import checkpoint_folder, scratch_folder
 from tickmart.operators.neighbours import nearest_neighbours
@@ -112,6 +114,21 @@ def test_trailing_extremes_equal_the_sliding_window(skewed, span):
     assert sorted_rows(extremes, "id", "lowest", "highest") == expected
 
 
+def test_count_leading_searches_arrays_of_any_length(spark):
+    cases = [(list(range(0, 2 * size, 2)), limit) for size in range(9) for limit in range(-1, 18)] + [(None, 1)]
+    rows = frame(spark, "items array<int>, most int", cases)
+    counted = count_leading(rows, "items", lambda item: f"{item} <= most", 8, "found")
+    assert rows_of(counted, "found") == [(bisect_right(items or [], limit),) for items, limit in cases]
+
+
+def test_lowest_covering_equals_listing_every_place(spark):
+    draw = random.Random(2)
+    ranges = [(min(draw.randrange(60), 30), *sorted(draw.sample(range(70), 2)), value) for value in range(120)]
+    expected = {(key, place): value for key, first, beyond, value in ranges[::-1] for place in range(first, beyond)}
+    found = lowest_covering(frame(spark, "key int, first int, beyond int, value int", ranges), "key", "value")
+    assert {(key, place): value for key, place, value in rows_of(found)} == expected
+
+
 def test_id_ranges_cover_every_row_once(spark):
     rows = spark.range(-3, 2)
     assert [value for part in id_ranges(rows, "id", 7) for (value,) in rows_of(rows.where(part))] == list(range(-3, 2))

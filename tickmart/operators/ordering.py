@@ -12,6 +12,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.operators.intervals import count_leading
 from tickmart.operators.joins import join_groups
 from tickmart.operators.materialize import materialize, materialize_measured
 from tickmart.operators.sizing import broadcast_if_few
@@ -37,11 +38,9 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, start
 
 
 def _with_band(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
-    """Add ``_band``: twice the number of ``cuts`` below ``_value``, plus 1 if it equals one; by binary search."""
+    """Add ``_band``: twice the number of ``cuts`` below ``_value``, plus 1 if it equals one."""
     values = f"array({', '.join(f'{cut}L' for cut in cuts)})"
-    rows = rows.selectExpr("*", "0 AS _below")
-    for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
-        rows = rows.withColumn("_below", F.expr(f"_below + if(get({values}, _below + {step - 1}) < _value, {step}, 0)"))
+    rows = count_leading(rows, values, lambda cut: f"{cut} < _value", len(cuts), "_below")
     return rows.selectExpr("* EXCEPT (_below)", f"_below * 2 + if(get({values}, _below) = _value, 1, 0) AS _band")
 
 
