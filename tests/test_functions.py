@@ -1,4 +1,4 @@
-"""Column expressions, against values worked out by hand or by Python."""
+"""Column expressions, against values worked out by hand or by Python. Damaged text is made up for the tests."""
 
 from __future__ import annotations
 
@@ -143,8 +143,8 @@ def test_split_fields_toggles_quoting(spark, separator, lines):
 @few_batches
 @given(st.lists(st.tuples(*[st.text('a,"\r\n ', max_size=5)] * 2), min_size=80, max_size=120))
 def test_quoted_fields_come_back_unchanged_with_escaped_quotes(spark, pairs):
-    quoted = frame(spark, "a string, b string", pairs).withColumns({name: text.quote_field(name) for name in "ab"})
-    fields = quoted.select(text.split_fields("a || ',' || b", escaped_quotes=True))
+    lines = frame(spark, "a string, b string", pairs).withColumn("line", text.csv_line(["a", "b"]))
+    fields = lines.select(text.split_fields("line", escaped_quotes=True))
     assert [tuple(row[0]) for row in fields.collect()] == pairs
 
 

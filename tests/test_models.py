@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import duckdb_over, rows_of, sample_data, sorted_rows, table_of
 from tickmart.cli import public_functions
+from tickmart.functions.finance import STATEMENT_RATIOS
 from tickmart.models import anomalies, peers, queries, regressions
 from tickmart.models.factors import fit_factor_model
 from tickmart.schema import DIM_COMPANY, FACT_DAILY_STOCK, FACT_FINANCIALS, PRICE_FEED
@@ -73,6 +74,18 @@ def test_clusters_are_tight_and_settled(spark):
     assert (found["distance"] ** 2).sum() <= 0.4 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("margins", [[1], [1, 7], [0, 1, 1]])
+def test_fewer_distinct_points_than_clusters_get_a_cluster_each(spark, margins):
+    companies = table_of(spark, DIM_COMPANY, [{"is_current": True}] * len(margins))
+    statements = [
+        {"company_key": key, "date_key": 20260331, **dict.fromkeys(STATEMENT_RATIOS, margin)}
+        for key, margin in enumerate(margins, start=1)
+    ]
+    found = peers.peer_clusters(table_of(spark, FACT_FINANCIALS, statements), companies)
+    distinct = len({min(margin, 1) for margin in margins})
+    assert rows_of(found, "count(*)", "count(DISTINCT cluster)", "max(distance)") == [(len(margins), distinct, 0)]
+
+
 def test_the_classifier_beats_the_most_common_sector_without_seeing_test_labels(spark, caplog):
     caplog.set_level(logging.INFO, "tickmart")
     financials, companies = read_tables(spark, sample_data("sf0.1"), FACT_FINANCIALS, DIM_COMPANY)

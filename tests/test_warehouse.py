@@ -28,6 +28,7 @@ def test_only_the_periods_asked_for_are_read_or_replaced(spark, warehouse):
     assert stored_dates(warehouse) == [20250109, 20250203]
     assert warehouse.folders(FACT_DAILY_STOCK, [20250203]) == february
     assert before.count() == 3
+    assert rows_of(warehouse.read_newest(FACT_DAILY_STOCK), "date_key") == [(20250203,)]
     assert [folder.rpartition("/")[2] for folder in warehouse.unused_folders()] == ["period=202501"]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,10 +36,17 @@ def trim_field(text: str) -> Column:
     return F.expr(rf"btrim({text}, ' \t\r\n')")
 
 
-def quote_field(text: str) -> Column:
-    """The text as a CSV field: quoted, inner quotes doubled, if it has a comma, quote or line break."""
-    quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
-    return F.expr(rf"""CASE WHEN {text} RLIKE r'[",\r\n]' THEN {quoted} ELSE {text} END""")
+def csv_line(fields: Sequence[str]) -> Column:
+    """Text ``fields`` as one comma-separated line; null ones are left out.
+
+    A field is quoted, with its own quotes doubled, only if it holds a comma, a quote or a line break.
+    """
+    needs_quotes = r"""RLIKE r'[",\r\n]'"""
+    plain = ", ".join(fields)
+    quoted = ", ".join(
+        f"""if({field} {needs_quotes}, concat('"', replace({field}, '"', '""'), '"'), {field})""" for field in fields
+    )
+    return F.expr(f"if(concat_ws('', {plain}) {needs_quotes}, concat_ws(',', {quoted}), concat_ws(',', {plain}))")
 
 
 def json_object(body: str, fields: str, as_text: bool = False) -> Column:

@@ -42,8 +42,9 @@ def load_feeds(
 
 
 def summary_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The three reports that follow every load, by name."""
-    prices, financials, companies = map(warehouse.read, (FACT_DAILY_STOCK, FACT_FINANCIALS, DIM_COMPANY))
+    """The three reports that follow every load, by name. They read none of the older periods."""
+    prices, financials = map(warehouse.read_newest, (FACT_DAILY_STOCK, FACT_FINANCIALS))
+    companies = warehouse.read(DIM_COMPANY)
     return {
         "market_cap_ranking": reports.market_cap_ranking(prices, companies),
         "sector_breakdown": reports.sector_breakdown(prices, companies),

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmart.functions.text import csv_line
 from tickmart.jobs import etl, extract, load, maintain
 from tickmart.jobs.publish import publish
 from tickmart.operators.joins import union_all
@@ -104,7 +105,7 @@ def build_financial_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_income_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the financial feed from income statements alone, and return the lines of the file."""
     rows = _exported(feeds.financial_rows(_listed_payloads(spark, data_dir), with_balance=False), FINANCIAL_FEED)
-    line = feeds.file_line(FINANCIAL_FEED).alias("line")
+    line = csv_line(FINANCIAL_FEED.fields).alias("line")
     return feeds.printed(rows, FINANCIAL_FEED).select("payload_id", "position", line)
 
 

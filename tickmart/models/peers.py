@@ -52,11 +52,14 @@ def nearest_peers(financials: DataFrame, companies: DataFrame, count: int = 5) -
 
 def peer_clusters(financials: DataFrame, companies: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
     """Group companies by margins and returns with k-means, and tell how far each is from its group's mean."""
-    points, totals = materialize_measured(profitability_points(financials, companies), points="count(*)")
-    if not totals["points"]:
+    points = materialize(profitability_points(financials, companies))
+    distinct = points.select("point").distinct().count()
+    if distinct < 2:
         return points.selectExpr("company_key", "ticker", "0 AS cluster", "0D AS distance")
     vectors = points.withColumn("features", array_to_vector("point"))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005, predictionCol="cluster").fit(vectors)
+    # MLlib fails unless its random start finds k distinct points, so among few it gets more draws.
+    start = {"k": min(clusters, distinct), "initSteps": clusters if distinct < 10 * clusters else 2, "seed": seed}
+    model = KMeans(**start, maxIter=50, tol=0.005, predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors)
     axes = range(len(STATEMENT_RATIOS))
     means = assigned.groupBy("cluster").agg(*[F.expr(f"avg(point[{axis}]) AS mean_{axis}") for axis in axes])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickmart.functions.finance import market_cap_tier, statement_ratios
 from tickmart.functions.numbers import is_number, lenient_double
 from tickmart.functions.printing import fixed_point
-from tickmart.functions.text import quote_field
 from tickmart.operators.joins import lookup
 from tickmart.operators.ordering import number_rows
 from tickmart.operators.selection import first_per_key
@@ -124,8 +123,3 @@ def printed(rows: DataFrame, feed: Feed, full_precision: bool = False) -> DataFr
         elif types[source] == "double":
             fields[field] = fixed_point(source, feed.target.scale(field) if full_precision else 1)
     return rows.withColumns(fields)
-
-
-def file_line(feed: Feed) -> Column:
-    """The line that a file holds for a ``printed`` row."""
-    return F.concat_ws(feed.separator, *[quote_field(f"string({field})") for field in feed.fields])

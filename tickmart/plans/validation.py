@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.dates import feed_date, to_date_key
 from tickmart.functions.numbers import NULL_TEXT, feed_number, feed_numbers
-from tickmart.functions.text import quote_field
+from tickmart.functions.text import csv_line
 from tickmart.operators.joins import lookup
 from tickmart.operators.selection import where_computed
 from tickmart.operators.sizing import spread
@@ -50,7 +50,7 @@ def _original_text(lines: DataFrame, feed: Feed) -> Column:
     if "raw_line" in lines.columns:
         return F.col("raw_line")
     surplus = ["surplus"] if "surplus" in lines.columns else []
-    return F.concat_ws(feed.separator, *map(quote_field, feed.fields), *surplus)
+    return F.concat_ws(",", csv_line(feed.fields), *surplus)
 
 
 def _verdicts(lines: DataFrame, feed: Feed, faults: dict[str, str], values: list[str]) -> DataFrame:

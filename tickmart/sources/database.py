@@ -17,6 +17,12 @@ from tickmart.session import is_local
 # ``batch_size``, and any connection properties.
 SETTINGS_PREFIX = "spark.tickmart.jdbc."
 
+# No log file in the working folder, and no futile attempts to lock a table that two tasks write to.
+_DERBY_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.locks.escalationThreshold": str(2**31 - 1),
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -104,10 +110,11 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
         return
     if not is_local(spark):
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    for name, value in _DERBY_PROPERTIES.items():
+        spark._jvm.System.setProperty(name, value)
     url = f"jdbc:derby:memory:tickmart{uuid.uuid4().hex}"
     try:
-        yield Database(spark, f"{url};create=true")
+        yield Database(spark, f"{url};create=true", connections=2)
     finally:
         # Derby reports a successful drop by raising an exception.
         with suppress(Py4JJavaError):

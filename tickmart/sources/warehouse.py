@@ -33,6 +33,10 @@ def _period(folder: str) -> str:
     return name.removeprefix("period=") if name.startswith("period=") else ""
 
 
+def _some_date_in(period: str) -> int:
+    return int(period.ljust(GRAINS["day"], "1"))
+
+
 class WriteConflict(Exception):
     """Two jobs changed the same table at once, and the later one was undone."""
 
@@ -102,10 +106,15 @@ class Warehouse:
         """The rows on exactly the date keys ``dates``."""
         return self.read(table, dates).where(f"date_key IN ({', '.join(map(str, sorted(dates))) or 'NULL'})")
 
+    def read_newest(self, table: Table) -> DataFrame:
+        """The newest period of each grain, which is all that a report on the newest day needs."""
+        newest = {len(period): period for period in sorted(map(_period, self.folders(table)))}
+        return self.read(table, [_some_date_in(period) for period in newest.values()])
+
     def scattered_dates(self, table: Table) -> list[int]:
         """One date key from each period that several writes have added to."""
         periods = Counter(map(_period, self.folders(table)))
-        return [int(period.ljust(8, "1")) for period, folders in periods.items() if folders > 1]
+        return [_some_date_in(period) for period, folders in periods.items() if folders > 1]
 
     def last_key(self, table: Table) -> int:
         """The largest surrogate key, 0 in an empty table. Only attached data has to be scanned for it."""
@@ -124,7 +133,7 @@ class Warehouse:
             self.read(table).select(*table.columns).createOrReplaceTempView(table.name)
 
     def unused_folders(self) -> list[str]:
-        """Folders that no table uses any more: replaced data, and what stopped jobs left behind."""
+        """Folders that no table uses: replaced data, and the writes of jobs that stopped or are still running."""
         used = {folder for entry in self._contents["tables"].values() for folder in entry["folders"]}
         divided = {folder.rpartition("/")[0] for folder in used if _period(folder)}
         writes = [folder for folder in self._folder.find("*/write-*") if folder not in divided]
