@@ -59,5 +59,6 @@ def test_mistakes_end_with_a_message_and_a_failure_status(run, warehouse, tmp_pa
     assert run("etl", "-w", warehouse.root, "--feeds", tmp_path) == 1
     assert run("report", "sector_list", "-w", warehouse.root, "--ticker", "A") == 1
     assert run("publish", "-w", warehouse.root) == 1
-    for message in ("no warehouse", "no file", "no option --ticker", "jdbc.url"):
+    assert run("query", "refetch_list", "--data", warehouse.root) == 1
+    for message in ("no warehouse", "no file", "no option --ticker", "jdbc.url", "no table api_payloads"):
         assert message in caplog.text

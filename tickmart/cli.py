@@ -35,7 +35,7 @@ from tickmart.schema import (
 )
 from tickmart.session import build_session
 from tickmart.sources.database import SETTINGS_PREFIX, configured_database
-from tickmart.sources.dataset import attach_tables
+from tickmart.sources.dataset import MissingTable, attach_tables
 from tickmart.sources.feed_files import read_feed, read_universe
 from tickmart.sources.records import FeedError
 from tickmart.sources.warehouse import GRAINS, Warehouse, WriteConflict
@@ -288,7 +288,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     settings = {name: value for name, _, value in (setting.partition("=") for setting in args.conf)}
     try:
         args.run(spark or build_session(settings=settings), args)
-    except (FeedError, UsageError, WriteConflict) as error:
+    except (FeedError, MissingTable, UsageError, WriteConflict) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -22,6 +22,7 @@ from tickmart.session import shuffle_partitions
 _ROW_BITS = 33
 _LAST = 2**63 - 1
 _MIN_BANDS, _MAX_BANDS = 16, 4096
+_SAMPLE_PER_BAND = 100
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 1) -> DataFrame:
@@ -37,6 +38,19 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, start
     return ordered.withColumn(name, F.expr(f"{first_number} + ({name} & {2**_ROW_BITS - 1})"))
 
 
+def _plan_bands(rows: DataFrame, key: str) -> tuple[int, list[int]]:
+    """How many bands the largest group needs to spread over its share of the tasks, and where to cut ``_value``.
+
+    The cuts come from a sample. They decide only how even the pieces are, never a rank.
+    """
+    total, largest = rows.groupBy(key).count().selectExpr("nvl(sum(count), 1)", "nvl(max(count), 0)").first()
+    bands = min(max(4 * shuffle_partitions(rows.sparkSession) * largest // total, _MIN_BANDS), _MAX_BANDS)
+    shares = ", ".join(f"{band / bands}D" for band in range(1, bands))
+    sample = rows.select("_value").sample(min(_SAMPLE_PER_BAND * bands / total, 1.0), seed=0)
+    quantiles = sample.selectExpr(f"percentile_approx(_value, array({shares}), {bands * 10})").first()[0]
+    return bands, sorted({*(quantiles or []), _LAST})
+
+
 def _with_band(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
     """Add ``_band``: twice the number of ``cuts`` below ``_value``, plus 1 if it equals one."""
     values = f"array({', '.join(f'{cut}L' for cut in cuts)})"
@@ -53,13 +67,10 @@ def rank_rows(rows: DataFrame, key: str, value: str, spread_by: str, name: str)
 
     The one shuffle of the rows is by range, so they come out by key descending and then by rank.
     """
-    bands = min(max(shuffle_partitions(rows.sparkSession), _MIN_BANDS), _MAX_BANDS)
     valued = rows.selectExpr("*", f"coalesce({value}, {_LAST}) AS _value")
-    shares = ", ".join(f"{band / bands}D" for band in range(1, bands))
-    quantiles = valued.selectExpr(f"percentile_approx(_value, array({shares}), {bands * 10})").first()[0]
+    bands, cuts = _plan_bands(valued, key)
     salt = f"if(_band % 2 = 1, pmod(xxhash64({spread_by}), {bands}), 0)"
-    banded = _with_band(valued, sorted({*(quantiles or []), _LAST}))
-    pieces = banded.selectExpr(*valued.columns, f"coalesce(_band * {bands}L + {salt}, 0) AS _piece")
+    pieces = _with_band(valued, cuts).selectExpr(*valued.columns, f"coalesce(_band * {bands}L + {salt}, 0) AS _piece")
     earlier_bands = f"PARTITION BY {key} ORDER BY _piece div {bands} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     ahead, totals = materialize_measured(
         pieces.groupBy(key, "_piece").count().selectExpr(key, "_piece", f"sum(count) OVER ({earlier_bands}) AS _ahead"),

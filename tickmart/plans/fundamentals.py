@@ -11,6 +11,7 @@ from tickmart.operators.joins import join_as_of, join_groups
 from tickmart.operators.materialize import materialize
 from tickmart.operators.ordering import rank_rows
 from tickmart.plans.star import BY_TICKER, cap_series, last_rows, latest_statements, statement_series
+from tickmart.session import run_together
 
 _FLOWS = ["revenue", "net_income", "ebitda"]
 
@@ -94,8 +95,11 @@ def industry_peer_ranks(financials: DataFrame, companies: DataFrame) -> DataFram
     """
     latest = latest_statements(financials, companies, ["revenue", "net_margin"], ["industry"])
     latest = materialize(latest.where("revenue IS NOT NULL AND net_margin IS NOT NULL"))
-    by_revenue = rank_rows(latest, "industry", "-bigint(revenue * 100)", "company_key", "revenue_rank")
-    by_margin = rank_rows(latest, "industry", "bigint(net_margin * 10000)", "company_key", "margin_rank")
+    by_revenue, by_margin = run_together(
+        latest.sparkSession,
+        lambda: rank_rows(latest, "industry", "-bigint(revenue * 100)", "company_key", "revenue_rank"),
+        lambda: rank_rows(latest, "industry", "bigint(net_margin * 10000)", "company_key", "margin_rank"),
+    )
     sizes = latest.groupBy("industry").agg(F.expr("count(*) AS peers"))
     lower, upper = (f"max(if(margin_rank <= (peers + {extra}) div 2, net_margin, NULL))" for extra in (1, 2))
     industries = (

@@ -7,25 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tickmart.operators.materialize import scratch_folder
 from tickmart.schema import Table
 from tickmart.sources.storage import Folder
-from tickmart.sources.warehouse import Warehouse
+from tickmart.sources.warehouse import Warehouse, read_parquet
 
 # The size in bytes from which each grain of folders pays for its extra files.
 _GRAIN_FROM_SIZE = {"day": 2**40, "month": 2**35, "year": 2**31, "none": 0}
 
 
+class MissingTable(LookupError):
+    """A warehouse was asked for a table that it does not hold."""
+
+
 def _table_paths(spark: SparkSession, data_dir: str, tables: tuple[Table, ...]) -> list[list[str]]:
     if not Warehouse.exists(spark, data_dir):
         return [[f"{data_dir}/{table.name}.parquet"] for table in tables]
     warehouse = Warehouse(spark, data_dir)
     if missing := [table.name for table in tables if table.name not in warehouse.table_names()]:
-        raise LookupError(f"The warehouse at {data_dir} has no table {missing[0]}.")
+        raise MissingTable(f"The warehouse at {data_dir} has no table {missing[0]}.")
     return [warehouse.paths(table) for table in tables]
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Read tables with their declared schemas, so that no file is opened to infer one."""
-    paths = _table_paths(spark, data_dir, tables)
-    return [spark.read.schema(table.ddl()).parquet(*table_paths) for table, table_paths in zip(tables, paths)]
+    return [read_parquet(spark, paths, table) for table, paths in zip(tables, _table_paths(spark, data_dir, tables))]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -37,6 +37,14 @@ def _some_date_in(period: str) -> int:
     return int(period.ljust(GRAINS["day"], "1"))
 
 
+def read_parquet(spark: SparkSession, paths: list[str], table: Table, with_lineage: bool = False) -> DataFrame:
+    """Read any number of paths with the table's declared schema, so that no file is opened to infer one."""
+    if paths:
+        return spark.read.schema(table.ddl(with_lineage)).parquet(*paths)
+    nulls = [f"cast(NULL AS {sql_type}) AS {column}" for column, sql_type in table.spark_types(with_lineage).items()]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 class WriteConflict(Exception):
     """Two jobs changed the same table at once, and the later one was undone."""
 
@@ -98,9 +106,7 @@ class Warehouse:
 
     def read(self, table: Table, dates: Collection[int] | None = None) -> DataFrame:
         """The rows of ``folders(table, dates)``, with the table's lineage columns."""
-        paths = self.paths(table, dates)
-        rows = self.spark.read.schema(table.ddl(with_lineage=True)).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        return read_parquet(self.spark, self.paths(table, dates), table, with_lineage=True)
 
     def read_days(self, table: Table, dates: Collection[int]) -> DataFrame:
         """The rows on exactly the date keys ``dates``."""
