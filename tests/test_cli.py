@@ -33,6 +33,8 @@ def test_extract_load_report_and_delete(run, warehouse, tmp_path, capsys):
     options = ["--ticker", ticker, "--limit", 1, "--follow-versions"]
     assert run("report", "recent_prices", "-w", warehouse.root, *options) == 0
     assert capsys.readouterr().out.count(ticker) == 1
+    assert run("change", "-w", warehouse.root, "--feeds", feeds) == 0
+    assert run("maintain", "retry", "-w", warehouse.root) == 0
     assert run("correct", "-w", warehouse.root, "--feeds", feeds) == 0
     assert run("etl", "-w", warehouse.root, "--delete") == 0
     assert warehouse.reopen().read(FACT_DAILY_STOCK).isEmpty()

@@ -109,6 +109,18 @@ def test_stored_rows_that_break_constraints_are_counted(spark, stocked):
     ]
 
 
+def test_rejected_lines_load_once_their_company_and_year_exist(spark, stocked):
+    load.load_facts(stocked, PRICE_FEED, lines(spark, quote("N", "2026-02-02", 1), quote("N", "2026-02-03", "x")))
+    load.load_facts(stocked, PRICE_FEED, lines(spark, quote("A", "2027-01-04", 2)))
+    load.load_companies(stocked, lines(spark, "N,New,S,I,C,1990,H,5,T", "short"), LOAD_DATE)
+    stocked.years = range(2020, 2028)
+    assert [counts(load.retry_rejected(stocked, PRICE_FEED)) for _ in range(2)] == [(2, 1, 0), (0, 1, 0)]
+    assert closes(stocked)[3:] == [(20260202, 4, 1), (20270104, 2, 2)]
+    assert rows_of(stocked.read(FACT_DAILY_STOCK), "count(DISTINCT stock_fact_key)") == [(5,)]
+    remaining = sorted_rows(stocked.read(REJECTED_LINES), "feed", "line_id", "status")
+    assert remaining == [("company_feed", 2, "short"), ("price_feed", 2, "bad_number")]
+
+
 def test_a_stepwise_load_keeps_its_progress_and_can_be_started_again(spark, stocked):
     feed = lines(spark, *[quote("A", f"2026-02-0{number % 3 + 1}", number) for number in range(4)])
     assert next(load.load_facts_in_steps(stocked, PRICE_FEED, feed, steps=2)).loaded == 2

@@ -21,6 +21,7 @@ from tickmart.schema import (
     API_PAYLOADS,
     CALENDAR_YEARS,
     COMPANY_CHANGES,
+    COMPANY_FEED,
     DIM_COMPANY,
     FACT_DAILY_STOCK,
     FACT_FEEDS,
@@ -66,6 +67,7 @@ _GROWING_TABLES = (
 )
 
 MAINTENANCE = {
+    "retry": lambda warehouse: [load.retry_rejected(warehouse, feed) for feed in FACT_FEEDS],
     "rekey": maintain.rekey_facts,
     "valuations": maintain.refresh_valuations,
     "indicators": maintain.refresh_indicators,
@@ -150,9 +152,12 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _change(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply requests to change company attributes, keeping the history."""
-    changes = _read(spark, args.changes, COMPANY_CHANGES)
-    maintain.apply_company_changes(_open(spark, args), changes, args.revise_history)
+    """Apply change requests, or what a company feed changes, keeping the history."""
+    warehouse = _open(spark, args)
+    if args.feeds:
+        maintain.sync_companies(warehouse, read_feed(spark, args.feeds, COMPANY_FEED, args.escaped_quotes))
+    else:
+        maintain.apply_company_changes(warehouse, _read(spark, args.changes, COMPANY_CHANGES), args.revise_history)
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,7 +167,7 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Repair fact keys, rebuild a derived table, compact tables, or list unused folders."""
+    """Retry rejected lines, repair fact keys, rebuild a derived table, compact tables, or list unused folders."""
     MAINTENANCE[args.task](_open(spark, args))
 
 
@@ -249,7 +254,10 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--single-line", action="store_true", help="end a record at every line end, even if quoted")
 
     added = command(_change, warehouse)
-    added.add_argument("--changes", required=True, help="the change requests, as Parquet")
+    source = added.add_mutually_exclusive_group(required=True)
+    source.add_argument("--changes", help="the change requests, as Parquet")
+    source.add_argument("--feeds", help="a folder whose company feed says what holds from today")
+    added.add_argument("--escaped-quotes", action="store_true", help="read a doubled quote as a quote")
     added.add_argument("--revise-history", action="store_true", help="let late changes reach later versions")
 
     added = command(_correct, warehouse)

@@ -2,6 +2,7 @@
 
 A load adds the first valid line of each key that is not stored yet and never changes a stored row, so
 running it again adds nothing. Invalid lines go to the table ``rejected_lines`` with their reason.
+Within one load, ``line_id`` must be unique and give the order of the lines.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from tickmart.schema import (
     DIM_EXCHANGE,
     DIM_SECTOR,
     FACT_DAILY_STOCK,
+    FACT_GRAIN,
     REJECTED_LINES,
     STAR_SCHEMA,
     Feed,
@@ -39,6 +41,7 @@ from tickmart.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 STARTER_DATE = date(2025, 1, 1)
+_REJECT_DETAILS = ["line_id", "status", "raw_line"]
 
 # Per kind of starter row: its dimension, and the columns that its fields go to. The code comes first.
 STARTER_TARGETS = {
@@ -94,6 +97,10 @@ class JudgedFeed:
     def valid(self) -> DataFrame:
         return self.lines.where("status IS NULL").drop("status", "raw_line")
 
+    @property
+    def rejected(self) -> DataFrame:
+        return self.lines.where("status IS NOT NULL").selectExpr(f"'{self.feed.name}' AS feed", *_REJECT_DETAILS)
+
     def new_key(self, warehouse: Warehouse) -> str:
         """SQL for an unused fact key. Keys rise with the line number, so handing them out needs no sort."""
         return f"line_id - ({self.first_line_id}L) + ({warehouse.last_key(self.feed.target) + 1}L)"
@@ -102,10 +109,8 @@ class JudgedFeed:
         """Store the invalid lines, except those that an earlier run on the same feed has stored."""
         if not self.rejected_count:
             return
-        columns = ["line_id", "status", "raw_line"]
-        rejected = self.lines.where("status IS NOT NULL").selectExpr(f"'{self.feed.name}' AS feed", *columns)
         kept = warehouse.read(REJECTED_LINES).where(f"feed = '{self.feed.name}' AND line_id >= {self.first_line_id}")
-        warehouse.append(REJECTED_LINES, rejected.join(kept, columns, "left_anti"))
+        warehouse.append(REJECTED_LINES, self.rejected.join(kept, _REJECT_DETAILS, "left_anti"))
 
     def report(self, loaded: int) -> LoadResult:
         result = LoadResult(self.feed.target, loaded, self.error_count, self.line_count - loaded - self.error_count)
@@ -113,9 +118,9 @@ class JudgedFeed:
         return result
 
 
-def _append_numbered(warehouse: Warehouse, table: Table, rows: DataFrame, order: str) -> int:
-    """Append dimension rows under consecutive new keys that follow the column ``order``."""
-    return warehouse.append(table, number_rows(rows, [order], table.key, start=warehouse.last_key(table) + 1))
+def _append_numbered(warehouse: Warehouse, table: Table, rows: DataFrame, *order: str) -> int:
+    """Append rows under consecutive new keys that follow the columns ``order``."""
+    return warehouse.append(table, number_rows(rows, order, table.key, start=warehouse.last_key(table) + 1))
 
 
 def _as_current(rows: DataFrame, since: date) -> DataFrame:
@@ -191,3 +196,23 @@ def load_facts_in_steps(warehouse: Warehouse, feed: Feed, lines: DataFrame, step
     """
     for condition in id_ranges(lines, "line_id", steps):
         yield load_facts(warehouse, feed, lines.where(condition))
+
+
+def retry_rejected(warehouse: Warehouse, feed: Feed) -> LoadResult:
+    """Judge a fact feed's rejected lines again, and load those that have become valid.
+
+    Prices often arrive before their company does, or before the calendar is extended. Lines that are
+    still invalid stay rejected, with the reason that applies now.
+    """
+    rejected, table = warehouse.read(REJECTED_LINES), feed.target
+    judged = JudgedFeed.of(feed, rejected.where(f"feed = '{feed.name}'").select("line_id", "raw_line"), warehouse)
+    new = new_facts(judged.valid, warehouse.read_days(table, judged.dates))
+    still_rejected = rejected.where(f"feed != '{feed.name}'").unionByName(judged.rejected)
+    with warehouse.transaction():
+        # Lines of different deliveries can share a number, so the keys cannot follow from it alone.
+        loaded, _ = run_together(
+            warehouse.spark,
+            partial(_append_numbered, warehouse, table, new, "line_id", *FACT_GRAIN),
+            partial(warehouse.replace, REJECTED_LINES, still_rejected),
+        )
+    return judged.report(loaded)

@@ -166,6 +166,17 @@ def load_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _added_facts(spark, data_dir, VALUATION_FEED)
 
 
+def retry_rejected_prices(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
+    """Load prices before their companies, retry the rejected lines, and return the rows that this recovers."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, FACT_DAILY_STOCK)
+    load.load_facts(warehouse, PRICE_FEED, read_table(spark, data_dir, PRICE_FEED.landing))
+    load.load_companies(warehouse, read_table(spark, data_dir, COMPANY_FEED.landing), load_date)
+    is_recovered = f"{FACT_DAILY_STOCK.key} > {warehouse.last_key(FACT_DAILY_STOCK)}"
+    load.retry_rejected(warehouse, PRICE_FEED)
+    recovered = warehouse.read(FACT_DAILY_STOCK).where(is_recovered)
+    return recovered.select(*FACT_GRAIN, "line_id", *FACT_DAILY_STOCK.measures)
+
+
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a stepwise price load after its first step, start it anew, and sum up the table by day."""
     warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, FACT_DAILY_STOCK)
@@ -222,6 +233,14 @@ def scd2_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DIM_COMPANY).drop(*DIM_COMPANY.lineage)
 
 
+def sync_companies(spark: SparkSession, data_dir: str, changed_on: date = LOAD_DATE) -> DataFrame:
+    """Apply what the company feed changes about stored companies, and return the new versions."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY)
+    maintain.sync_companies(warehouse, read_table(spark, data_dir, COMPANY_FEED.landing), changed_on)
+    added = warehouse.read(DIM_COMPANY).where("change_id IS NOT NULL")
+    return added.selectExpr("base_key AS replaced_key", *COMPANY_FEED.fields, "effective_date")
+
+
 def upsert_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the price feed so that corrections replace stored values, and return what changed."""
     warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, FACT_DAILY_STOCK)

@@ -105,8 +105,10 @@ def _search(visitors: pd.DataFrame, count: int) -> pd.DataFrame:
     indexes, visited = blocks.within(queries, reach)
     found = []
     for block, asking in pd.Series(indexes).groupby(visited):
-        asking = asking.to_numpy()
-        closest, distances = _closest(queries[asking], targets[members[block]], count)
+        asking, near = asking.to_numpy(), targets[members[block]]
+        to_box = queries[asking] - queries[asking].clip(near.min(axis=0), near.max(axis=0))
+        asking = asking[np.linalg.norm(to_box, axis=1) <= reach[asking]]
+        closest, distances = _closest(queries[asking], near, count)
         row, column = np.nonzero(distances <= reach[asking, None])
         found.append((asking[row], members[block][closest[row, column]], distances[row, column]))
     pairs = pd.DataFrame(dict(zip(["query", "target", "distance"], map(np.concatenate, zip(*found)))))
@@ -143,10 +145,13 @@ def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = POI
         return (batch.assign(cell=cells.home(np.stack(batch["point"]))) for batch in batches)
 
     settled = "point array<double>, ids array<bigint>, cell int"
+    # A cell is little data but much work, so the number of tasks is fixed rather than left to its size.
     candidates = (
         places.mapInPandas(settle, settled)
+        .repartition(2**cells.depth, "cell")
         .groupBy("cell")
         .applyInPandas(lambda rows: _visits(rows, cells, with_self), f"{settled}, is_home boolean, reach double")
+        .repartition(2**cells.depth, "cell")
         .groupBy("cell")
         .applyInPandas(lambda rows: _search(rows, with_self), "point array<double>, ids array<bigint>, distance double")
         .selectExpr("point", "distance", "explode(ids) AS neighbour_id")
