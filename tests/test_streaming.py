@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -9,10 +10,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.awkward import write_data_set
 from tests.support import assert_same_rows, duckdb_over, frame, rows_of, sorted_rows
+from tickmart.jobs.maintain import apply_company_changes
 from tickmart.jobs.queries import scd2_update
 from tickmart.plans.validation import closing_quotes
-from tickmart.schema import API_PAYLOADS, COMPANY_CHANGES, DIM_COMPANY, PRICE_FEED
+from tickmart.schema import API_PAYLOADS, COMPANY_CHANGES, DIM_COMPANY, FACT_DAILY_STOCK, PRICE_FEED
 from tickmart.session import run_together
 from tickmart.sources.dataset import read_table, trial_warehouse
 from tickmart.sources.storage import Folder
@@ -109,6 +112,36 @@ def test_alerts_do_not_depend_on_the_chunk_size(spark, awkward_data):
     assert_same_rows(alerts.toArrow(), expected.to_arrow_table())
 
 
+def test_late_quotes_revise_later_averages_and_repeats_do_not(spark, tmp_path):
+    """Every ticker has a close on each second day, and gets one quote that is late by another number of rows."""
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(520)]
+    lateness = [0, 1, 19, 20, 21, 22, 60, 249]
+    tables = {
+        DIM_COMPANY: [{"ticker": f"T{rows}", "is_current": True} for rows in lateness],
+        FACT_DAILY_STOCK: [
+            {"company_key": key, "date_key": int(f"{day:%Y%m%d}"), "close_price": day.day}
+            for key in range(1, len(lateness) + 1)
+            for day in days[:500:2]
+        ],
+        PRICE_FEED.landing: [
+            {"ticker": f"T{rows}", "trade_date": str(day), "close_price": str(1000 * delivery)}
+            for delivery in (1, 2, 3)
+            for rows in lateness
+            for day in [days[499 - 2 * rows] if delivery < 3 else days[510]]
+        ],
+    }
+    data_dir = write_data_set(tmp_path, tables)
+    expected = duckdb_over(data_dir).sql(equivalent_sql(queries.stream_moving_averages))
+    assert_same_rows(queries.stream_moving_averages(spark, data_dir).toArrow(), expected.to_arrow_table())
+
+
+def test_sector_caps_count_a_day_once_even_if_the_company_changes(spark, deliver, awkward_data):
+    before = deliver(prices.sector_caps, PRICE_FEED.landing, "true")
+    totals = sorted_rows(before.read(prices.SECTOR_CAPS))
+    assert apply_company_changes(before, read_table(spark, awkward_data, COMPANY_CHANGES)) > 0
+    assert sorted_rows(deliver(prices.sector_caps, PRICE_FEED.landing, "true").read(prices.SECTOR_CAPS)) == totals
+
+
 def test_a_live_table_folds_its_revisions(spark, warehouse, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_REVISIONS", 3)
     table = sinks.LiveTable("live", {"key": "int"}, {"value": "int"})

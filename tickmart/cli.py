@@ -40,7 +40,7 @@ from tickmart.sources.dataset import MissingTable, attach_tables
 from tickmart.sources.feed_files import read_feed, read_universe
 from tickmart.sources.records import FeedError
 from tickmart.sources.warehouse import GRAINS, Warehouse, WriteConflict
-from tickmart.streaming import downloads, loads, prices
+from tickmart.streaming import averages, downloads, loads, prices
 from tickmart.streaming import queries as stream_queries
 from tickmart.streaming.landing import arriving_files, catch_up
 
@@ -55,7 +55,7 @@ STREAMS = {
     "sector_caps": (prices.sector_caps, PRICE_FEED.landing),
     "feed_health": (prices.feed_health, PRICE_FEED.landing),
     "price_alerts": (prices.price_alerts, PRICE_FEED.landing),
-    "moving_averages": (prices.moving_averages, PRICE_FEED.landing),
+    "moving_averages": (averages.moving_averages, PRICE_FEED.landing),
 }
 
 _GROWING_TABLES = (

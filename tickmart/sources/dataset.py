@@ -27,10 +27,12 @@ def _table_paths(spark: SparkSession, data_dir: str, tables: tuple[Table, ...])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Several tables of a data set, in the order given; from a warehouse, all as of one moment."""
     return [read_parquet(spark, paths, table) for table, paths in zip(tables, _table_paths(spark, data_dir, tables))]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """One table of a data set."""
     return read_tables(spark, data_dir, table)[0]
 
 

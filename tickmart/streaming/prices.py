@@ -1,4 +1,4 @@
-"""Live views of the price feed: a quote board, sector totals, feed health, alerts and averages."""
+"""Live views of the price feed: a quote board, sector totals, feed health and alerts."""
 
 from __future__ import annotations
 
@@ -9,17 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickmart.functions.dates import feed_date, to_date_key, utc_date, utc_hour
+from tickmart.functions.dates import feed_date, utc_date, utc_hour
 from tickmart.jobs.load import JudgedFeed
-from tickmart.operators.joins import lookup, union_all
+from tickmart.operators.joins import lookup
 from tickmart.operators.materialize import materialize
 from tickmart.operators.ordering import over_earlier_rows
 from tickmart.operators.selection import first_per_key, last_per_key
-from tickmart.plans.facts import new_facts
-from tickmart.plans.indicators import AVERAGE_LENGTHS, with_moving_averages
-from tickmart.plans.star import TICKER_SO_FAR, current_keys, price_series
+from tickmart.plans.star import current_keys
 from tickmart.plans.validation import closing_quotes, is_short
-from tickmart.schema import DIM_COMPANY, FACT_DAILY_STOCK, FACT_GRAIN, PRICE, PRICE_FEED, Table
+from tickmart.schema import DIM_COMPANY, FACT_GRAIN, PRICE, PRICE_FEED, Table
 from tickmart.session import run_together
 from tickmart.sources.warehouse import Warehouse
 from tickmart.streaming.sinks import LiveTable, add_to_totals, exactly_once
@@ -33,7 +31,7 @@ QUOTE_BOARD = LiveTable("quote_board", {"ticker": "string"}, {**_QUOTE, "receive
 SECTOR_CAPS = Table(
     "sector_caps", {"date_key": "int", "sector": "string", "companies": "bigint", "market_cap": "decimal(38,2)"}
 )
-COUNTED_CAPS = Table("sector_caps_counted", {"date_key": "int", "company_key": "bigint"}, by_date=True)
+COUNTED_CAPS = Table("sector_caps_counted", {"date_key": "int", "ticker": "string"}, by_date=True)
 
 FEED_HEALTH = Table("feed_health", {"hour_start": "timestamp", **dict.fromkeys(["lines", *_FAULTS], "bigint")})
 
@@ -50,12 +48,6 @@ PRICE_ALERTS = Table(
 )
 _LAST_LIVE_QUOTES = LiveTable("price_alerts_last_quotes", {"ticker": "string"}, _QUOTE)
 
-LIVE_AVERAGES = LiveTable(
-    "live_moving_averages",
-    {"ticker": "string", "date_key": "int"},
-    dict.fromkeys(["close_price", *[f"moving_avg_{length}" for length in AVERAGE_LENGTHS]], PRICE),
-)
-
 
 def latest_quotes(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     """Keep ``QUOTE_BOARD`` at each ticker's newest quote. Lines may arrive in any order."""
@@ -70,15 +62,20 @@ def latest_quotes(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
 
 
 def sector_caps(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
-    """Keep ``SECTOR_CAPS`` at the totals over each company's first valid line of every day."""
+    """Keep ``SECTOR_CAPS`` at the totals over each ticker's first valid line of every day.
+
+    Lines must arrive in order. What has been counted is kept by ticker, so a company change doubles nothing.
+    """
 
     def store(batch: DataFrame) -> None:
         judged = JudgedFeed.of(PRICE_FEED, batch, warehouse)
-        caps = judged.valid.select(*FACT_GRAIN, "line_id", "market_cap")
-        uncounted = materialize(new_facts(caps, warehouse.read_days(COUNTED_CAPS, judged.dates)))
-        amounts = uncounted.join(warehouse.read(DIM_COMPANY), "company_key").selectExpr(
-            "date_key", "sector", "1L AS companies", "market_cap"
+        caps = first_per_key(judged.valid.select(*FACT_GRAIN, "line_id", "market_cap"), FACT_GRAIN, "line_id")
+        uncounted = materialize(
+            caps.join(warehouse.read(DIM_COMPANY), "company_key")
+            .select(*COUNTED_CAPS.columns, "sector", "market_cap")
+            .join(warehouse.read_days(COUNTED_CAPS, judged.dates), COUNTED_CAPS.columns, "left_anti")
         )
+        amounts = uncounted.selectExpr("date_key", "sector", "1L AS companies", "market_cap")
         run_together(
             warehouse.spark,
             partial(warehouse.append, COUNTED_CAPS, uncounted),
@@ -144,40 +141,3 @@ def price_alerts(warehouse: Warehouse, lines: DataFrame, threshold: Decimal = De
 
     quotes = closing_quotes(lines, warehouse.years).select("ticker", *_QUOTE)
     return exactly_once(quotes, warehouse, "price_alerts", store)
-
-
-def start_moving_averages(warehouse: Warehouse) -> None:
-    """Fill ``LIVE_AVERAGES`` from the stored prices, unless that has been done."""
-    if not warehouse.folders(LIVE_AVERAGES.table):
-        series = price_series(warehouse.read(FACT_DAILY_STOCK), warehouse.read(DIM_COMPANY))
-        LIVE_AVERAGES.update(warehouse, with_moving_averages(series))
-
-
-def moving_averages(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
-    """Extend ``LIVE_AVERAGES`` by the first quote of each missing day. Lines must arrive in order.
-
-    A batch reads the series of the tickers that it quotes, and rewrites each from its first new day.
-    """
-    start_moving_averages(warehouse)
-
-    def store(batch: DataFrame) -> None:
-        known = current_keys(warehouse.read(DIM_COMPANY))
-        offered = materialize(first_per_key(batch, LIVE_AVERAGES.keys, "line_id").join(known, "ticker", "left_semi"))
-        # A day's close never changes once it is in the series, so any revision of the row tells it.
-        held = warehouse.read(LIVE_AVERAGES.table).join(offered.select("ticker").distinct(), "ticker", "left_semi")
-        series = (
-            union_all([offered, held.selectExpr(*LIVE_AVERAGES.keys, "close_price AS held_close")])
-            .repartition("ticker")
-            .groupBy(*LIVE_AVERAGES.keys)
-            .agg(
-                F.expr("coalesce(max(held_close), max(close_price)) AS close_price"),
-                F.expr("max(held_close) IS NULL AS is_new"),
-            )
-        )
-        averages = with_moving_averages(series).selectExpr("*", f"max(is_new) OVER ({TICKER_SO_FAR}) AS is_revised")
-        LIVE_AVERAGES.update(warehouse, averages.where("is_revised"))
-
-    quotes = closing_quotes(lines, warehouse.years).select(
-        "ticker", to_date_key("trade_date").alias("date_key"), "close_price", "line_id"
-    )
-    return exactly_once(quotes, warehouse, "moving_averages", store)

@@ -12,7 +12,7 @@ from tickmart.functions.finance import in_trillions
 from tickmart.schema import API_PAYLOADS, COMPANY_CHANGES, DIM_COMPANY, FACT_DAILY_STOCK, FACT_GRAIN, PRICE_FEED, Table
 from tickmart.sources.dataset import read_table, trial_warehouse
 from tickmart.sources.warehouse import Warehouse
-from tickmart.streaming import downloads, loads, prices
+from tickmart.streaming import averages, downloads, loads, prices
 from tickmart.streaming.landing import StreamingJob, replay
 
 
@@ -67,5 +67,5 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50-day and 200-day averages over the stored prices and all that the feed adds to them."""
-    warehouse = _replayed(spark, data_dir, prices.moving_averages, PRICE_FEED.landing, DIM_COMPANY, FACT_DAILY_STOCK)
-    return prices.LIVE_AVERAGES.read(warehouse)
+    warehouse = _replayed(spark, data_dir, averages.moving_averages, PRICE_FEED.landing, DIM_COMPANY, FACT_DAILY_STOCK)
+    return averages.LIVE_AVERAGES.read(warehouse)
