@@ -8,12 +8,22 @@ from tests.awkward import awkward_tables, write_data_set
 from tickmart.session import build_session
 from tickmart.sources.warehouse import Warehouse
 
+# The tests are thousands of tiny jobs, which end before the optimising compiler or a large heap would pay off.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:+UseParallelGC",
+    "-Xms2g",
+    "-Xmn768m",
+]
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        # The tests are thousands of tiny jobs, which end before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "4",

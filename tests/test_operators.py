@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from bisect import bisect_right
 from types import SimpleNamespace
+from unittest.mock import Mock, call
 
 import numpy as np
 import pytest
@@ -169,6 +170,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "trial").startswith(f"{spark.sparkContext.getCheckpointDir()}/trial-")
 
 
+@pytest.mark.parametrize("in_use", [None, "file:/somewhere/else", "hdfs://cluster/shared/earlier"])
+def test_the_sessions_setting_decides_where_checkpoints_go(in_use):
+    context = Mock(master="yarn", **{"getCheckpointDir.return_value": in_use})
+    checkpoint_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"}))
+    is_in_place = in_use == "hdfs://cluster/shared/earlier"
+    assert context.setCheckpointDir.call_args_list == ([] if is_in_place else [call("hdfs:///shared/")])
+
+
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from posixpath import normpath
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,15 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
     A local session without that setting gets a temporary folder. A cluster must name a shared one.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not is_local(spark):
+    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir()
+    if shared:
+        if f"{normpath(urlparse(shared).path).rstrip('/')}/" not in (in_use or ""):
+            context.setCheckpointDir(shared)
+    elif in_use is None:
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tickmart-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickmart-"))
     return context.getCheckpointDir()
 
 
