@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from bisect import bisect_right
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock, call
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -15,7 +18,7 @@ from tests.support import frame, rows_of, settings, sorted_rows
 from tickmart.operators.components import connected_components
 from tickmart.operators.intervals import count_leading, lowest_covering
 from tickmart.operators.joins import join_as_of, join_groups, lookup, union_all
-from tickmart.operators.materialize import checkpoint_folder, scratch_folder
+from tickmart.operators.materialize import checkpoint_folder, scratch_folder, store, working_tables
 from tickmart.operators.neighbours import nearest_neighbours
 from tickmart.operators.ordering import id_ranges, number_rows, over_earlier_rows, rank_rows, trailing_extremes
 from tickmart.operators.regression import least_squares
@@ -61,7 +64,16 @@ def test_lookup_spreads_a_hot_key_and_broadcasts_only_small_tables(spark, cluste
     assert largest_share(skewed.join(table, "key", "left")) > 0.5
     assert largest_share(lookup(skewed, table, ["key"], "id")) < 0.35
     plans = [lookup(spark.range(5), spark.range(size), ["id"], "id")._jdf.queryExecution() for size in (5, 10**9)]
-    assert ["Broadcast" in plan.sparkPlan().toString().partition("\n")[2] for plan in plans] == [True, False]
+    joins = [re.search(r"\w+Join", plan.sparkPlan().toString())[0] for plan in plans]
+    assert joins == ["BroadcastHashJoin", "SortMergeJoin"]
+
+
+def test_working_tables_go_with_their_block_and_stored_ones_stay(spark):
+    with working_tables(spark) as keep:
+        working = keep(spark.range(3))
+        files, stored = [Path(urlparse(file).path) for file in working.inputFiles()], store(working)
+    assert files and not any(file.exists() for file in files)
+    assert sorted_rows(stored) == [(0,), (1,), (2,)]
 
 
 def test_join_groups_matches_null_keys(skewed):

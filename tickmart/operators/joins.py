@@ -11,9 +11,24 @@ from pyspark.sql import functions as F
 from tickmart.operators.sizing import fits_broadcast
 from tickmart.session import shuffle_partitions
 
-# A key with at least this share of the rows is spread over many tasks, so there are at most 200 of them.
-HOT_KEY_SHARE = 0.005
-_LEAST_SALTS = 256
+# So many of the most frequent keys are spread, which leaves none with over a 2,000th of the rows.
+_MOST_HOT_KEYS = 2000
+_ROWS_PER_SALT = 128
+# Salts are hashed to tasks, so it takes several per task for them to come out even.
+_SALTS_PER_TASK, _LEAST_SALTS = 4, 256
+
+
+def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame:
+    """The hashes of the most frequent keys, and how many salts each needs."""
+    most_salts = max(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), _LEAST_SALTS)
+    return (
+        rows.groupBy(F.expr(key_hash).alias("_hot_key"))
+        .count()
+        .where(f"count > {_ROWS_PER_SALT}")
+        .orderBy(F.desc("count"), "_hot_key")
+        .limit(_MOST_HOT_KEYS)
+        .selectExpr("_hot_key", f"least(ceil(count / {_ROWS_PER_SALT}), {most_salts}) AS _salts")
+    )
 
 
 def lookup(
@@ -23,23 +38,27 @@ def lookup(
     spread_by: str,
     how: str = "left",
     as_large_as: DataFrame | None = None,
+    as_skewed_as: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` with one row per key.
 
     A small table is broadcast; ``as_large_as`` stands in for one whose size Spark cannot tell.
-    Otherwise one pass finds the frequent keys. Their rows are spread over all tasks by the column
-    ``spread_by``, and only their table rows are copied to each.
+    Otherwise one pass counts the keys, in ``as_skewed_as`` if that is cheaper to read than ``rows``.
+    The rows of frequent keys are spread over many tasks by the SQL value ``spread_by``, and only
+    their table rows are copied to each.
     """
     if fits_broadcast(table if as_large_as is None else as_large_as):
         return rows.join(F.broadcast(table), list(keys), how)
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})" if hot_hashes else "false"
-    # Salts are hashed to tasks, so it takes several per task for them to come out even.
-    shares = f"if({is_hot}, {max(4 * shuffle_partitions(rows.sparkSession), _LEAST_SALTS)}L, 1L)"
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {shares}) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0L, {shares} - 1)) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    hot_keys = F.broadcast(_hot_keys(rows if as_skewed_as is None else as_skewed_as, key_hash))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hot_keys, F.expr(f"{key_hash} = _hot_key"), "left")
+        return marked.selectExpr("* EXCEPT (_hot_key, _salts)", f"{salt} AS _salt")
+
+    spread_rows = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
+    copies = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    return spread_rows.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

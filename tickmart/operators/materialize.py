@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from posixpath import normpath
 from typing import Any
 from urllib.parse import urlparse
@@ -11,7 +13,9 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.session import is_local
+from tickmart.session import changed_settings, is_local
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -52,3 +56,28 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     """Materialize ``rows`` and compute SQL ``aggregates`` over them in the same pass."""
     rows, observation = measured(rows, **aggregates)
     return materialize(rows), observation.get
+
+
+def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+    with changed_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, into a Parquet table, and free the shuffle files that led to them.
+
+    Unlike a checkpoint, the table is read by column and Spark knows its size.
+    """
+    return _write_and_reread(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``store`` whose tables go to a new folder that is removed when the block ends."""
+    folder = scratch_folder(spark, "working")
+    try:
+        yield lambda rows: _write_and_reread(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
