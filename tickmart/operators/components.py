@@ -9,29 +9,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.operators.joins import join_groups
+from tickmart.operators.joins import lookup
 from tickmart.operators.materialize import materialize_measured
-from tickmart.operators.sizing import broadcast_if_few
+from tickmart.operators.sizing import are_few
 
 _SKIPS_PER_PASS = 3
 
 
-def _lowest_parents(links: DataFrame, link_count: int) -> DataFrame:
-    return broadcast_if_few(links.groupBy("node").agg(F.expr("min(parent) AS lowest")), link_count)
+def _with_lowest_parent(rows: DataFrame, end: str, links: DataFrame, is_small: bool) -> DataFrame:
+    """Add the ``lowest`` parent that ``links`` give to one ``end`` of each row. The rows of a hub are salted."""
+    lowest = links.groupBy(F.col("node").alias(end)).agg(F.expr("min(parent) AS lowest"))
+    if is_small:
+        return rows.join(F.broadcast(lowest), end, "left")
+    return lookup(rows, lowest, [end], "node, parent", as_skewed_as=links)
 
 
-def _large_star(links: DataFrame, link_count: int) -> DataFrame:
+def _large_star(links: DataFrame, is_small: bool) -> DataFrame:
     """Let every link skip ahead along the lowest parents, several at a time to save passes."""
-    above = _lowest_parents(links, link_count).withColumnRenamed("node", "parent")
+    moved = links
     for _ in range(_SKIPS_PER_PASS):
-        links = join_groups(links, above, ["parent"], "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
-    return links
+        moved = _with_lowest_parent(moved, "parent", links, is_small)
+        moved = moved.selectExpr("node", "coalesce(lowest, parent) AS parent")
+    return moved
 
 
-def _small_star(links: DataFrame, link_count: int) -> DataFrame:
+def _small_star(links: DataFrame, is_small: bool) -> DataFrame:
     """Leave every node its lowest parent, and hang its other parents under that one."""
     return (
-        join_groups(links, _lowest_parents(links, link_count), ["node"])
+        _with_lowest_parent(links, "node", links, is_small)
         .selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
         .distinct()
     )
@@ -44,13 +49,19 @@ def _is_settled(links: DataFrame) -> bool:
     return degrees.where("is_open").isEmpty()
 
 
+def _saved(links: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize the links, and tell whether they are few enough to broadcast; then they need no shuffle."""
+    links, totals = materialize_measured(links, count="count(*)")
+    return (links.coalesce(1), True) if are_few(links, totals["count"]) else (links, False)
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(node, component)`` for every node but the smallest of each component, which names it."""
     links = edges.where(f"{left} != {right}").selectExpr(
         f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS parent"
     )
-    links, totals = materialize_measured(links.distinct(), links="count(*)")
+    links, is_small = _saved(links.distinct())
     while not _is_settled(links):
-        count = totals["links"]
-        links, totals = materialize_measured(_small_star(_large_star(links, count), count), links="count(*)")
+        for step in (_large_star, _small_star):
+            links, is_small = _saved(step(links, is_small))
     return links.withColumnRenamed("parent", "component")

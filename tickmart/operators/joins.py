@@ -13,7 +13,7 @@ from tickmart.session import shuffle_partitions
 
 # So many of the most frequent keys are spread, which leaves none with over a 2,000th of the rows.
 _MOST_HOT_KEYS = 2000
-_ROWS_PER_SALT = 128
+_ROWS_PER_SALT = 32
 # Salts are hashed to tasks, so it takes several per task for them to come out even.
 _SALTS_PER_TASK, _LEAST_SALTS = 4, 256
 
@@ -61,15 +61,18 @@ def lookup(
     return spread_rows.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
     """Join ``rows`` to figures of their group, with null as a key like any other.
 
-    The keys are joined as one struct. That makes nulls match, and it gives an aggregated ``groups``
-    a shuffle of its own, without which adaptive execution could not split a skewed partition.
+    Where one group may hold many of the rows, ``spread_by`` salts it as in ``lookup``.
     """
     group = f"struct({', '.join(keys)}) AS _group"
+    keyed = rows.selectExpr("*", group)
     figures = groups.selectExpr(group, *[column for column in groups.columns if column not in keys])
-    return rows.selectExpr("*", group).join(figures, "_group", how).drop("_group")
+    joined = lookup(keyed, figures, ["_group"], spread_by, how) if spread_by else keyed.join(figures, "_group", how)
+    return joined.drop("_group")
 
 
 def join_as_of(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:

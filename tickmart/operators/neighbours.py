@@ -163,7 +163,7 @@ def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = POI
     )
     others = f"slice(filter(_closest, near -> near.neighbour_id != id), 1, {count})"
     return (
-        join_groups(points, closest, ["point"])
+        join_groups(points, closest, ["point"], spread_by="id")
         .selectExpr(*points.columns, f"posexplode({others}) AS (_place, _near)")
         .selectExpr(*points.columns, "_place + 1 AS position", "_near.neighbour_id", "_near.distance")
     )

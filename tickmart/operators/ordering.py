@@ -41,14 +41,17 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, start
 def _plan_bands(rows: DataFrame, key: str) -> tuple[int, list[int]]:
     """How many bands the largest group needs to spread over its share of the tasks, and where to cut ``_value``.
 
-    The cuts come from a sample. They decide only how even the pieces are, never a rank.
+    Both come from sketches, in one pass. They decide only how even the pieces are, never a rank.
     """
-    total, largest = rows.groupBy(key).count().selectExpr("nvl(sum(count), 1)", "nvl(max(count), 0)").first()
-    bands = min(max(4 * shuffle_partitions(rows.sparkSession) * largest // total, _MIN_BANDS), _MAX_BANDS)
-    shares = ", ".join(f"{band / bands}D" for band in range(1, bands))
-    sample = rows.select("_value").sample(min(_SAMPLE_PER_BAND * bands / total, 1.0), seed=0)
-    quantiles = sample.selectExpr(f"percentile_approx(_value, array({shares}), {bands * 10})").first()[0]
-    return bands, sorted({*(quantiles or []), _LAST})
+    finest = min(max(4 * shuffle_partitions(rows.sparkSession), _MIN_BANDS), _MAX_BANDS)
+    shares = ", ".join(f"{band / finest}D" for band in range(1, finest))
+    total, largest, quantiles = rows.selectExpr(
+        "greatest(count(*), 1)",
+        f"coalesce(get(approx_top_k(xxhash64({key}), 1), 0).count, 0)",
+        f"percentile_approx(_value, array({shares}), {finest * 10})",
+    ).first()
+    stride = finest // min(max(finest * largest // total, _MIN_BANDS), finest)
+    return finest // stride, sorted({*(quantiles or [])[stride - 1 :: stride], _LAST})
 
 
 def _with_band(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
@@ -58,6 +61,16 @@ def _with_band(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
     return rows.selectExpr("* EXCEPT (_below)", f"_below * 2 + if(get({values}, _below) = _value, 1, 0) AS _band")
 
 
+def _plan_pieces(pieces: DataFrame, key: str, bands: int, tasks: int) -> DataFrame:
+    """Per piece, the rows ``_ahead`` of its band, and a ``_task``: tasks take equal shares of the rows in order."""
+    earlier_bands = f"PARTITION BY {key} ORDER BY _piece div {bands} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    rows_before = f"sum(count) OVER (ORDER BY {key} DESC, _piece) - count"
+    counts = pieces.groupBy(key, "_piece").count()
+    return counts.selectExpr("*", f"int(({rows_before}) * {tasks} div sum(count) OVER ()) AS _task").selectExpr(
+        key, "_piece", "_task", f"coalesce(sum(count) OVER ({earlier_bands}), 0) AS _ahead"
+    )
+
+
 def rank_rows(rows: DataFrame, key: str, value: str, spread_by: str, name: str) -> DataFrame:
     """Rank the rows of each key by the integer SQL ``value``, smallest first and nulls last.
 
@@ -65,21 +78,19 @@ def rank_rows(rows: DataFrame, key: str, value: str, spread_by: str, name: str)
     that are ranked separately. A value frequent enough to fill a task is itself a quantile and gets
     a band of its own, whose rows all tie and can be spread freely by the column ``spread_by``.
 
-    The one shuffle of the rows is by range, so they come out by key descending and then by rank.
+    The rows are read three times and shuffled once, and come out by key descending and then by rank. The
+    pieces are planned in one task, so the keys must be few beside the rows, as days and industries are.
     """
     valued = rows.selectExpr("*", f"coalesce({value}, {_LAST}) AS _value")
     bands, cuts = _plan_bands(valued, key)
     salt = f"if(_band % 2 = 1, pmod(xxhash64({spread_by}), {bands}), 0)"
     pieces = _with_band(valued, cuts).selectExpr(*valued.columns, f"coalesce(_band * {bands}L + {salt}, 0) AS _piece")
-    earlier_bands = f"PARTITION BY {key} ORDER BY _piece div {bands} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    ahead, totals = materialize_measured(
-        pieces.groupBy(key, "_piece").count().selectExpr(key, "_piece", f"sum(count) OVER ({earlier_bands}) AS _ahead"),
-        row_count="count(*)",
-    )
-    rank = f"coalesce(_ahead, 0) + rank() OVER (PARTITION BY {key}, _piece ORDER BY _value)"
+    tasks = shuffle_partitions(rows.sparkSession)
+    plan, totals = materialize_measured(_plan_pieces(pieces, key, bands, tasks), row_count="count(*)")
+    rank = f"_ahead + rank() OVER (PARTITION BY _task, {key}, _piece ORDER BY _value)"
     return (
-        join_groups(pieces, broadcast_if_few(ahead, **totals), [key, "_piece"])
-        .repartitionByRange(F.desc(key), "_piece")
+        join_groups(pieces, broadcast_if_few(plan, **totals), [key, "_piece"])
+        .repartitionById(tasks, "_task")
         .selectExpr(*rows.columns, f"{rank} AS {name}")
         .sortWithinPartitions(F.desc(key), name)
     )

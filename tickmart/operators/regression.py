@@ -24,9 +24,10 @@ class LinearFit:
         return " + ".join([f"{self.intercept!r}D", *[f"{slope!r}D * {name}" for name, slope in self.slopes.items()]])
 
 
-def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> LinearFit:
-    """Fit ``target`` on ``features``, none of which may be null, with an intercept and no penalty.
+def least_squares(rows: DataFrame, features: Sequence[str], target: str, penalty: float = 0.0) -> LinearFit:
+    """Fit ``target`` on ``features``, none of which may be null, with an intercept.
 
+    A ridge ``penalty`` draws the slopes and the intercept towards 0, the more so the fewer rows there are.
     Constant or collinear features are no error: the fitted values are unique even where slopes are not.
     """
     columns = [*features, target]
@@ -37,5 +38,7 @@ def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> Line
     matrix = np.zeros((len(columns), len(columns)))
     for (row, column), moment in zip(pairs, moments):
         matrix[row, column] = matrix[column, row] = moment
-    slopes = np.linalg.pinv(matrix[:-1, :-1], rcond=1e-12, hermitian=True) @ matrix[:-1, -1]
-    return LinearFit(float(centre[-1] - slopes @ centre[:-1]), dict(zip(features, slopes.tolist())), row_count)
+    ridge = penalty / max(row_count, 1)
+    slopes = np.linalg.pinv(matrix[:-1, :-1] + ridge * np.eye(len(features)), 1e-12, hermitian=True) @ matrix[:-1, -1]
+    intercept = (centre[-1] - slopes @ centre[:-1]) / (1 + ridge)
+    return LinearFit(float(intercept), dict(zip(features, slopes.tolist())), row_count)

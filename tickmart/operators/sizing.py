@@ -25,9 +25,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= _broadcast_limit(table)
 
 
+def are_few(table: DataFrame, row_count: int) -> bool:
+    """Whether ``row_count`` of a table's short rows are within that threshold."""
+    return row_count * table._jdf.schema().defaultSize() <= _broadcast_limit(table)
+
+
 def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a ``table`` of short rows if ``row_count`` of them are within that threshold."""
-    return F.broadcast(table) if row_count * table._jdf.schema().defaultSize() <= _broadcast_limit(table) else table
+    """Broadcast a ``table`` if its ``row_count`` rows ``are_few``."""
+    return F.broadcast(table) if are_few(table, row_count) else table
 
 
 def broadcast_if_small(table: DataFrame, as_large_as: DataFrame) -> DataFrame:

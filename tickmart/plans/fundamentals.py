@@ -97,18 +97,18 @@ def industry_peer_ranks(financials: DataFrame, companies: DataFrame) -> DataFram
     latest = materialize(latest.where("revenue IS NOT NULL AND net_margin IS NOT NULL"))
     by_revenue, by_margin = run_together(
         latest.sparkSession,
-        lambda: rank_rows(latest, "industry", "-bigint(revenue * 100)", "company_key", "revenue_rank"),
-        lambda: rank_rows(latest, "industry", "bigint(net_margin * 10000)", "company_key", "margin_rank"),
+        lambda: materialize(rank_rows(latest, "industry", "-bigint(revenue * 100)", "company_key", "revenue_rank")),
+        lambda: materialize(rank_rows(latest, "industry", "bigint(net_margin * 10000)", "company_key", "margin_rank")),
     )
     sizes = latest.groupBy("industry").agg(F.expr("count(*) AS peers"))
     lower, upper = (f"max(if(margin_rank <= (peers + {extra}) div 2, net_margin, NULL))" for extra in (1, 2))
     industries = (
-        join_groups(by_margin, sizes, ["industry"])
+        join_groups(by_margin, sizes, ["industry"], spread_by="company_key")
         .groupBy("industry", "peers")
         .agg(F.expr(f"double({lower} + {upper}) / 2 AS median_net_margin"))
     )
     ranked = by_revenue.join(by_margin.select("company_key", "margin_rank"), "company_key")
-    return join_groups(ranked, industries, ["industry"]).selectExpr(
+    return join_groups(ranked, industries, ["industry"], spread_by="company_key").selectExpr(
         "company_key",
         "ticker",
         "industry",

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.operators.joins import join_groups
+from tickmart.operators.joins import lookup
 from tickmart.operators.selection import first_per_key, last_per_key
 from tickmart.operators.sizing import broadcast_if_small
 
@@ -35,6 +35,12 @@ def current_keys(companies: DataFrame) -> DataFrame:
     return companies.where("is_current").groupBy("ticker").agg(F.expr("min(company_key) AS company_key"))
 
 
+def standing_versions(companies: DataFrame) -> DataFrame:
+    """One version per ticker, marked as current: that of ``current_keys``, or the newest if none is current."""
+    order = ["is_current", "if(is_current, -company_key, unix_date(effective_date))", "company_key"]
+    return last_per_key(companies, ["ticker"], *order).withColumn("is_current", F.lit(True))
+
+
 def where_chosen(rows: DataFrame, column: str, value: str | None) -> DataFrame:
     """The rows whose ``column`` equals ``value``, or all rows if no value is chosen."""
     return rows if value is None else rows.where(F.col(column) == value)
@@ -68,7 +74,7 @@ def latest_statements(
 def with_current_key(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Facts with their ``ticker`` and its ``current_key``; their own key if no version is current."""
     newest = current_keys(companies).withColumnRenamed("company_key", "current_key")
-    versions = join_groups(companies.select("company_key", "ticker"), newest, ["ticker"], "left")
+    versions = lookup(companies.select("company_key", "ticker"), newest, ["ticker"], "company_key")
     versions = versions.selectExpr("company_key", "ticker", "coalesce(current_key, company_key) AS current_key")
     return facts.join(broadcast_if_small(versions, as_large_as=companies), "company_key")
 
