@@ -8,9 +8,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import frame, rows_of, settings, sorted_rows
+from tests.support import frame, rows_of, sorted_rows
 from tickmart.schema import VALUATION_FEED
-from tickmart.sources import records
+from tickmart.session import changed_settings
 from tickmart.sources.feed_files import export_csv, read_export, read_feed, read_universe
 from tickmart.sources.records import FeedError, read_records
 
@@ -31,22 +31,25 @@ def test_records_keep_their_order_across_splits_and_files(spark, tmp_path):
     parts = {2: random.Random(1).choices(RECORDS, k=60), 9: ["plain"] * 60, 10: ['"' + "long\n" * 60 + '"', "end"]}
     for number, part in parts.items():
         (tmp_path / f"part-{number}.csv").write_bytes("\n".join(["header", *part, ""]).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 90, "spark.sql.files.openCostInBytes": 1}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 90, "spark.sql.files.openCostInBytes": 1}):
         assert texts(spark, tmp_path) == [record for part in parts.values() for record in part]
 
 
-def test_a_stray_quote_stays_within_its_file_or_line(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('header\n5" disk\nnext\n')
-    (tmp_path / "b.csv").write_text("header\nother\n")
-    assert texts(spark, tmp_path) == ['5" disk\nnext', "other"]
-    assert texts(spark, tmp_path, multiline=False) == ['5" disk', "next", "other"]
+@pytest.mark.parametrize("split_bytes", [100, 2**27])
+def test_a_file_that_ends_inside_a_quote_fails_at_any_split_size(spark, tmp_path, split_bytes):
+    (tmp_path / "a.csv").write_text('header\n5" disk\n' + "line\n" * 80)
+    (tmp_path / "b.csv").write_text('header\n3" disk\n')
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        with pytest.raises(FeedError, match="A quote in a.csv is never closed"):
+            read_records(spark, str(tmp_path))
+        assert texts(spark, tmp_path, multiline=False) == ['5" disk', *["line"] * 80, '3" disk']
 
 
-def test_a_quote_that_swallows_whole_splits_fails(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(records, "MAX_QUOTED_LINES", 20)
-    (tmp_path / "a.csv").write_text('header\n"open\n' + "line\n" * 80)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}), pytest.raises(FeedError, match="never closed"):
-        read_records(spark, str(tmp_path))
+def test_a_quoted_field_may_have_any_number_of_lines(spark, tmp_path):
+    record = '"' + "x\n" * 150_000 + '"'
+    (tmp_path / "a.csv").write_text(f"header\n{record}\nlast\n")
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        assert texts(spark, tmp_path) == [record, "last"]
 
 
 def test_missing_and_empty_files_fail(spark, tmp_path):

@@ -2,25 +2,23 @@
 
 The loads need three things that Spark's CSV source does not give: the order of the records, their
 original text, and blank or short records as what they are. Nor can that source split a file in which
-a quoted field may hold a line break. So the files are read as text, in splits, and only the lines
-between an opening and a closing quote are put back together.
+a quoted field may hold a line break. So the files are read as text, and running totals over a summary of
+the splits give every line its number and tell whether it lies inside quotes.
 """
 
 from __future__ import annotations
 
-import re
-from itertools import groupby
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.operators.joins import union_all
-from tickmart.operators.materialize import materialize
+from tickmart.operators.materialize import materialize_measured
+from tickmart.operators.sizing import broadcast_if_few
 from tickmart.sources.storage import Folder
 
-# A quote that stays open through whole splits with more lines than this is taken for damage.
-MAX_QUOTED_LINES = 100_000
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+# A file's name with its numbers padded, so that ``part-9`` sorts before ``part-10``.
+_NATURAL_NAME = rf"regexp_replace(regexp_replace(file, r'\d+', '{'0' * 20}$0'), r'0*(\d{{20}})', '$1')"
 
 
 class FeedError(Exception):
@@ -37,83 +35,75 @@ def require_files(spark: SparkSession, path: str) -> None:
         raise FeedError(f"The file {empty[0]} at {path} is empty.")
 
 
-def _reading_order(split: Row) -> tuple:
-    """Files by name, with ``part-9`` before ``part-10``, and then their splits."""
-    return re.sub(r"\d+", lambda digits: digits[0].zfill(20), split.file), split.file, split.start
+def _read_lines(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    # Unless this is set, splits follow the number of live cores, which may change between two scans.
+    spark.conf.set(_LEAST_SPLITS, spark.conf.get(_LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism)
+    unpaired = """(octet_length(value) - octet_length(replace(value, '"'))) % 2""" if multiline else "0"
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_name AS file",
+        "_metadata.file_block_start AS start",
+        "monotonically_increasing_id() AS place",
+        f"{unpaired} AS unpaired",
+        "value",
+    )
 
 
-def _place_splits(splits: list[Row]) -> list[dict]:
+def _summarize_splits(lines: DataFrame) -> DataFrame:
     """For each split, what precedes it: lines in all files, and unpaired quotes in its own."""
-    placed, lines_before = [], 0
-    for file, parts in groupby(sorted(splits, key=_reading_order), key=lambda split: split.file):
-        header_id, quotes_before, quoted_lines = lines_before + 1, 0, 0
-        for split in parts:
-            starts_quoted = quotes_before % 2 == 1
-            quoted_lines = quoted_lines + split.lines if starts_quoted and not split.unpaired else 0
-            if quoted_lines > MAX_QUOTED_LINES:
-                raise FeedError(f"A quote in {file} is never closed; repair it or read one record per line.")
-            placed.append(
-                {
-                    "file": file,
-                    "start": split.start,
-                    "shift": lines_before + 1 - split.first_place,
-                    "header_id": header_id,
-                    "quotes_before": quotes_before,
-                    "is_plain": not (starts_quoted or split.unpaired),
-                }
-            )
-            lines_before += split.lines
-            quotes_before += split.unpaired
-    return placed
+    lines_before = f"sum(lines) OVER (ORDER BY {_NATURAL_NAME}, file, start) - lines"
+    return (
+        lines.groupBy("file", "start")
+        .agg(F.expr("min(place) AS first_place"), F.expr("count(*) AS lines"), F.expr("sum(unpaired) AS quotes"))
+        .withColumn("first_id", F.expr(f"{lines_before} + 1"))
+        .withColumn("quotes_before", F.expr("sum(quotes) OVER (PARTITION BY file ORDER BY start) - quotes"))
+        .selectExpr(
+            "file",
+            "start",
+            "quotes_before",
+            "first_id - first_place AS shift",
+            "min(first_id) OVER (PARTITION BY file) AS header_id",
+            "quotes = 0 AND quotes_before % 2 = 0 AS is_plain",
+            "sum(quotes) OVER (PARTITION BY file) % 2 = 1 AS ends_quoted",
+        )
+    )
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Make one record of the lines from each unpaired quote up to the next."""
     so_far = "PARTITION BY header_id, start ORDER BY line_id ROWS UNBOUNDED PRECEDING"
-    counted = lines.selectExpr("*", f"quotes_before + sum(unpaired) OVER ({so_far}) - unpaired AS quotes")
-    is_whole = "unpaired = 0 AND quotes % 2 = 0"
-    joined = (
-        counted.where(f"NOT ({is_whole})")
-        .groupBy("header_id", F.expr("quotes div 2"))
+    return (
+        lines.selectExpr("*", f"quotes_before + sum(unpaired) OVER ({so_far}) - unpaired AS quotes")
+        .groupBy("header_id", F.expr("if(unpaired = 0 AND quotes % 2 = 0, -line_id, quotes div 2)"))
         .agg(
             F.expr("min(line_id) AS line_id"),
             F.expr(r"array_join(sort_array(collect_list(struct(line_id, value))).value, '\n') AS value"),
         )
     )
-    return union_all(part.select("header_id", "line_id", "value") for part in (counted.where(is_whole), joined))
 
 
 def read_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """``(line_id, raw_line)`` for every record of a file or folder, without each file's first one.
 
     ``line_id`` is the number of the line on which the record starts, counted through the files in
-    name order. Records end in LF or CRLF. Without ``multiline`` every line is a record, so that a
-    stray quote spoils only its own line.
+    name order. Records end in LF or CRLF. A file that ends inside a quote fails, whatever its size.
+    Without ``multiline`` every line is a record, so that a stray quote spoils only its own line.
     """
     require_files(spark, path)
-    unpaired = """(octet_length(value) - octet_length(replace(value, '"'))) % 2""" if multiline else "0"
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").selectExpr(
-            "_metadata.file_name AS file",
-            "_metadata.file_block_start AS start",
-            "monotonically_increasing_id() AS place",
-            f"{unpaired} AS unpaired",
-            "value",
-        )
-    )
-    # One row per input split: no more than Spark has just listed to plan the scan.
-    summary = lines.groupBy("file", "start").agg(
-        F.expr("min(place) AS first_place"), F.expr("count(*) AS lines"), F.expr("sum(unpaired) AS unpaired")
+    lines = _read_lines(spark, path, multiline)
+    splits, totals = materialize_measured(
+        _summarize_splits(lines),
+        splits="count(*)",
+        plain="count_if(is_plain)",
+        damaged="min(if(ends_quoted, file, NULL))",
     )
-    splits = _place_splits(summary.collect())
-    if not splits:
+    if not totals["splits"]:
         raise FeedError(f"The files at {path} hold no line.")
-    numbered = lines.join(spark.createDataFrame(pa.Table.from_pylist(splits)), ["file", "start"])
-    numbered = numbered.selectExpr("*", "place + shift AS line_id")
-    parts = []
-    if any(split["is_plain"] for split in splits):
-        parts.append(numbered.where("is_plain").select("header_id", "line_id", "value"))
-    if not all(split["is_plain"] for split in splits):
+    if totals["damaged"]:
+        raise FeedError(f"A quote in {totals['damaged']} is never closed; repair it or read one record per line.")
+    placed = lines.join(broadcast_if_few(splits, totals["splits"]), ["file", "start"])
+    numbered = placed.selectExpr("*", "place + shift AS line_id")
+    parts = [numbered.where("is_plain")] if totals["plain"] else []
+    if totals["plain"] < totals["splits"]:
         parts.append(_join_quoted_lines(numbered.where("NOT is_plain")))
     without_cr = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
     return union_all(parts).where("line_id != header_id").selectExpr("line_id", f"{without_cr} AS raw_line")
