@@ -49,15 +49,15 @@ def csv_line(fields: Sequence[str]) -> Column:
     return F.expr(f"if(concat_ws('', {plain}) {needs_quotes}, concat_ws(',', {quoted}), concat_ws(',', {plain}))")
 
 
-def json_object(body: str, fields: str, as_text: bool = False) -> Column:
+def json_object(body: str, fields: str, as_text: str = "true") -> Column:
     """The ``fields`` (a DDL string) of a body, or null unless it is exactly one JSON object.
 
     Spark stops reading at the end of the first value, so the body is parsed inside an envelope whose
-    last member is reached only if nothing is missing or left over. With ``as_text``, one more pass
-    keeps a bare number's spelling and reads null as empty text, so that only an absent key is null.
+    last member is reached only if nothing is missing or left over. Where the SQL condition ``as_text``
+    holds, one more pass keeps a bare number's spelling and reads null as empty text, so that only an absent
+    key is null.
     """
-    if as_text:
-        body = f"""regexp_replace({body}, r'{_BARE_JSON_VALUE}', '$1"$2"')"""
+    body = f"""if({as_text}, regexp_replace({body}, r'{_BARE_JSON_VALUE}', '$1"$2"'), {body})"""
     envelope = f"""concat('{{"items":[', {body}, '],"closed":true}}')"""
     parsed = f"from_json({envelope}, 'items array<struct<{fields}>>, closed boolean', {_STRICT_JSON})"
     return F.expr(f"get(filter(array({parsed}), whole -> whole.closed AND size(whole.items) = 1), 0).items[0]")

@@ -46,6 +46,8 @@ _BALANCE_KEYS = {
 }
 _REPORTS_KEY = "quarterlyReports"
 _DATE_KEY = "fiscalDateEnding"
+# A date that is a bare number must keep its spelling, also under a key written with escapes.
+_MAY_HAVE_BARE_DATE = rf"""body RLIKE r'"{_DATE_KEY}"\s*:\s*[-\d]' OR contains(body, r'\u00')"""
 
 QUOTE_PRICES = ["open_price", "high_price", "low_price", "close_price"]
 
@@ -62,16 +64,16 @@ def _text_fields(keys: Iterable[str]) -> str:
 
 def _usable_overviews() -> Column:
     """An array that holds the parsed body if it has at least one of the expected keys."""
-    overview = json_object("body", _text_fields(_OVERVIEW_KEYS.values()), as_text=True)
+    overview = json_object("body", _text_fields(_OVERVIEW_KEYS.values()))
     return F.filter(F.array(overview), lambda parsed: F.to_json(parsed, {"ignoreNullFields": "true"}) != "{}")
 
 
 def _dated_reports(keys: Iterable[str] = ()) -> Column:
     """The quarterly reports that have a date, in the order of the body."""
     report = f"struct<{_text_fields([_DATE_KEY, *keys])}>"
-    at_once = json_object("body", f"{_REPORTS_KEY} array<{report}>")[_REPORTS_KEY]
+    at_once = json_object("body", f"{_REPORTS_KEY} array<{report}>", _MAY_HAVE_BARE_DATE)[_REPORTS_KEY]
     # One element that is no object voids the typed array, so such a body is read element by element.
-    elements = json_object("body", f"{_REPORTS_KEY} array<string>")[_REPORTS_KEY]
+    elements = json_object("body", f"{_REPORTS_KEY} array<string>", _MAY_HAVE_BARE_DATE)[_REPORTS_KEY]
     one_by_one = F.transform(elements, lambda element: F.from_json(element, report))
     return F.filter(F.coalesce(at_once, one_by_one), lambda parsed: parsed[_DATE_KEY] != "")
 
