@@ -15,6 +15,7 @@ from tickmart.cli import public_functions
 from tickmart.functions.finance import STATEMENT_RATIOS
 from tickmart.models import anomalies, peers, queries, regressions
 from tickmart.models.factors import fit_factor_model
+from tickmart.operators.regression import least_squares
 from tickmart.schema import DIM_COMPANY, FACT_DAILY_STOCK, FACT_FINANCIALS, PRICE_FEED
 from tickmart.sources.dataset import read_tables
 from tickmart.sources.payloads import QUOTE_PRICES
@@ -157,13 +158,45 @@ def test_the_factor_model_recovers_planted_factors_from_ragged_histories(spark):
 def test_anomaly_scores_catch_planted_supplier_errors(spark):
     data_dir = sample_data("sf0.01")
     lines, prices, companies = read_tables(spark, data_dir, PRICE_FEED.landing, FACT_DAILY_STOCK, DIM_COMPANY)
-    # Made-up errors: one line in fifty has its prices in cents, another its volume, a third its cap inflated.
-    planted = {0: [*QUOTE_PRICES, "market_cap"], 1: ["volume"], 2: ["market_cap"]}
-    for remainder, columns in planted.items():
+    # Made-up errors, each in one line of fifty: the reason that it should get, and the factor for some fields.
+    planted = [
+        ("price", 100, [*QUOTE_PRICES, "market_cap"]),
+        ("volume", 10**4, ["volume"]),
+        ("shares", 100, ["market_cap"]),
+        ("price_not_positive", -1, ["close_price"]),
+        ("high_below_low", 0.5, ["high_price"]),
+        ("outside_range", 100, ["open_price"]),
+        ("volume_not_positive", 0, ["volume"]),
+        ("market_cap_not_positive", 0, ["market_cap"]),
+    ]
+    for remainder, (_, factor, columns) in enumerate(planted):
         for column in columns:
-            inflated = f"string(try_cast(try_cast({column} AS double) * {10**4 if remainder == 1 else 100} AS bigint))"
-            lines = lines.withColumn(column, F.expr(f"if(line_id % 50 = {remainder}, {inflated}, {column})"))
-    scores = anomalies.score_price_lines(lines, prices, companies).dropna().toPandas()
-    kinds = scores.groupby((scores["line_id"] % 50).clip(upper=3))
-    assert list(kinds["is_suspect"].mean()) == pytest.approx([1, 1, 1, 0], abs=0.05)
-    assert list(kinds["reason"].agg(lambda reasons: reasons.mode()[0]))[:3] == ["price", "volume", "shares"]
+            wrong = f"string(try_cast(try_cast({column} AS double) * {factor} AS {FACT_DAILY_STOCK.types[column]}))"
+            lines = lines.withColumn(column, F.expr(f"if(line_id % 50 = {remainder}, {wrong}, {column})"))
+    lines = lines.withColumn("daily_return", F.expr(f"if(line_id % 50 = {len(planted)}, '0.9', daily_return)"))
+    scores = anomalies.score_price_lines(lines, prices, companies).toPandas()
+    assert sorted(scores["line_id"]) == [line_id for (line_id,) in sorted_rows(lines, "line_id")]
+    assert scores["anomaly_score"].notna().all()
+    kinds = scores[scores["has_history"]].groupby((scores["line_id"] % 50).clip(upper=len(planted) + 1))
+    assert list(kinds["is_suspect"].mean())[:-1] == pytest.approx([1] * (len(planted) + 1), abs=0.05)
+    usual_reasons = list(kinds["reason"].agg(lambda reasons: reasons.mode()[0]))
+    assert usual_reasons[:-1] == [*(reason for reason, *_ in planted), "stated_return"]
+    clean = scores[(scores["line_id"] % 50 > len(planted)) & (scores["anomaly_score"] != anomalies.CERTAIN)]
+    assert len(clean) > 0.7 * len(scores) and clean["is_suspect"].mean() < 0.03
+    assert clean["price_score"][~clean["has_history"]].notna().mean() > 0.9
+
+
+def test_every_ticker_with_a_return_has_exposures_measured_on_its_real_returns(spark, data_dir):
+    statement = "SELECT ticker, count(*), sqrt(avg(move * move)) FROM moves WHERE move IS NOT NULL GROUP BY 1 ORDER BY 1"
+    moves = """SELECT ticker, close_price::DOUBLE / lag(close_price) OVER (PARTITION BY ticker ORDER BY date_key) - 1 AS move
+        FROM ({{price_series}})"""
+    expected = duckdb_over(data_dir).sql(f"WITH moves AS ({expand(moves)}) {statement}").fetchall()
+    size = "specific_volatility / sqrt(1 - explained_share)"
+    found = sorted_rows(queries.return_factor_model(spark, data_dir), "ticker", "observations", size)
+    assert found == [pytest.approx(row) for row in expected]
+
+
+def test_a_ridge_fit_grows_out_of_zero_as_rows_come_in(spark):
+    rows = spark.range(1000).selectExpr("id", "double(id % 2 * 2 - 1) AS x").withColumn("y", F.expr("3 + 2 * x"))
+    fits = [least_squares(rows.where(f"id < {count}"), ["x"], "y", penalty=10) for count in (0, 10, 990)]
+    assert [(fit.intercept, fit.slopes["x"]) for fit in fits] == [(0, 0), pytest.approx((1.5, 1)), pytest.approx((2.97, 1.98))]

@@ -1,33 +1,37 @@
-"""Scoring incoming price lines against what is normal for their ticker.
+"""Scoring incoming price lines for likely supplier errors.
 
-Four signs are watched, all on a logarithmic scale: the price, the volume, the day's high-low range, and
-the number of shares that the market cap implies. Their usual level and spread come from quartiles, so
-the errors that are already stored do not hide new ones.
+A line that cannot be right, such as one with a high below its low, is flagged outright. All others are measured
+against what is normal for their ticker, on six signs: the price, the volume, the day's range, the move from the
+open, the number of shares that the market cap implies, and the error of the stated return. Their usual level
+and spread come from quartiles, so the errors that are already stored do not hide new ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickmart.functions.dates import from_date_key
-from tickmart.functions.numbers import feed_numbers
+from tickmart.functions.dates import feed_date, from_date_key
+from tickmart.functions.numbers import NULL_TEXT, feed_numbers
 from tickmart.operators.joins import lookup
+from tickmart.operators.materialize import store
 from tickmart.operators.sizing import spread
 from tickmart.plans.star import BY_TICKER, price_series
-from tickmart.plans.validation import closing_quotes
-from tickmart.schema import CALENDAR_YEARS, FACT_DAILY_STOCK
-
-_MEASURES = ["high_price", "low_price", "volume", "market_cap"]
+from tickmart.plans.validation import is_short
+from tickmart.schema import CALENDAR_YEARS, FACT_DAILY_STOCK, PRICE_FEED
 
 # Each sign in SQL, and the least spread assumed for it, which keeps very calm tickers from crying wolf.
 _SIGNS = {
     "price": ("ln(close_price)", 0.01),
     "volume": ("ln(volume)", 0.3),
     "range": ("ln(high_price) - ln(low_price)", 0.01),
+    "open": ("ln(open_price) - ln(close_price)", 0.015),
     "shares": ("ln(market_cap) - ln(close_price)", 0.05),
+    "stated_return": ("daily_return - try_divide(double(close_price), open_price) + 1", 0.01),
 }
 
+# The score of a line that cannot be right.
+CERTAIN = 1000.0
 _QUARTILE_GAP_IN_DEVIATIONS = 1.349
 _TRADING_DAYS_PER_DAY = 5 / 7
 _RECENT_DAYS = 5
@@ -37,12 +41,21 @@ def _with_signs(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *[f"{sql} AS {sign}_sign" for sign, (sql, _) in _SIGNS.items()])
 
 
+def _quartile(value: str, number: int) -> str:
+    return f"percentile_approx({value}, array(0.25, 0.5, 0.75), 100)[{number - 1}]"
+
+
+def _deviation(value: str) -> str:
+    return f"({_quartile(value, 3)} - {_quartile(value, 1)}) / {_QUARTILE_GAP_IN_DEVIATIONS}"
+
+
 def ticker_profiles(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """Per ticker, the usual ``<sign>_level`` and ``<sign>_spread``, and the ``last_day`` of its history.
 
     A price wanders, so its level is that of the last few days and its spread that of the daily moves.
     """
-    days = _with_signs(price_series(prices, companies, *_MEASURES)).selectExpr(
+    measures = [measure for measure in FACT_DAILY_STOCK.measures if measure != "close_price"]
+    days = _with_signs(price_series(prices, companies, *measures)).selectExpr(
         "*",
         f"price_sign - lag(price_sign) OVER ({BY_TICKER}) AS price_move",
         f"if(lead(date_key, {_RECENT_DAYS}) OVER ({BY_TICKER}) IS NULL, price_sign, NULL) AS recent_price",
@@ -50,13 +63,43 @@ def ticker_profiles(prices: DataFrame, companies: DataFrame) -> DataFrame:
     figures = []
     for sign, (_, least_spread) in _SIGNS.items():
         level, varying = ("recent_price", "price_move") if sign == "price" else (f"{sign}_sign", f"{sign}_sign")
-        quartiles = f"percentile_approx({varying}, array(0.25, 0.5, 0.75), 100)"
-        deviation = f"({quartiles}[2] - {quartiles}[0]) / {_QUARTILE_GAP_IN_DEVIATIONS}"
-        figures.append(f"percentile_approx({level}, array(0.25, 0.5, 0.75), 100)[1] AS {sign}_level")
-        figures.append(f"greatest({deviation}, {least_spread}) AS {sign}_spread")
+        figures.append(f"{_quartile(level, 2)} AS {sign}_level")
+        figures.append(f"greatest({_deviation(varying)}, {least_spread}) AS {sign}_spread")
     return days.groupBy("ticker").agg(from_date_key("max(date_key)").alias("last_day"), *map(F.expr, figures))
 
 
+def _market_profile(profiles: DataFrame) -> Row:
+    """Per sign, the ``(level, spread)`` of a ticker without history: tickers vary among and within themselves."""
+    figures = [
+        f"array({_quartile(f'{sign}_level', 2)}, hypot({_deviation(f'{sign}_level')}, {_quartile(f'{sign}_spread', 2)}))"
+        for sign in _SIGNS
+    ]
+    return profiles.selectExpr(*figures).toDF(*_SIGNS).first()
+
+
+def _parse_lines(price_lines: DataFrame, years: range) -> DataFrame:
+    """Every line with its date and measures typed, and as ``fault`` the first reason why it cannot be right."""
+    measures = {measure: FACT_DAILY_STOCK.types[measure] for measure in FACT_DAILY_STOCK.measures}
+    faults = {
+        "short_line": "is_short",
+        "no_ticker": "ticker = ''",
+        "bad_date": "trade_date IS NULL",
+        "bad_number": " OR ".join(f"{name} IS NULL AND trim(stated.{name}) != '{NULL_TEXT}'" for name in measures),
+        "price_not_positive": "least(open_price, high_price, low_price, close_price) <= 0",
+        "high_below_low": "high_price < low_price",
+        "outside_range": "greatest(open_price, close_price) > high_price OR least(open_price, close_price) < low_price",
+        "volume_not_positive": "volume <= 0",
+        "market_cap_not_positive": "market_cap <= 0",
+    }
+    first_fault = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in faults.items())
+    return (
+        spread(price_lines, "line_id")
+        .selectExpr("*", f"{is_short(PRICE_FEED)} AS is_short", f"struct({', '.join(measures)}) AS stated")
+        .withColumns({"trade_date": feed_date("trade_date", years), **feed_numbers(measures)})
+        .selectExpr("line_id", "ticker", "trade_date", *measures, f"CASE {first_fault} END AS fault")
+    )
+
+
 def score_price_lines(
     price_lines: DataFrame,
     prices: DataFrame,
@@ -64,25 +107,35 @@ def score_price_lines(
     threshold: float = 8.0,
     years: range = CALENDAR_YEARS,
 ) -> DataFrame:
-    """Score every line that has a ticker, a date and a close, in spreads from its ticker's usual level.
+    """One row per feed line, with a score per sign: its distance, in spreads, from the usual level.
 
-    The price may drift with the square root of the time since the history ends. ``anomaly_score`` is the
-    highest of the four scores and ``reason`` names its sign. Tickers without history get null scores.
+    The price may drift with the square root of the time since the ticker's history ends. A ticker without
+    history is measured against the whole market. ``anomaly_score`` is the highest score and ``reason`` names
+    its sign, except that a line which cannot be right scores ``CERTAIN`` and has its fault as the reason.
     """
-    quotes = closing_quotes(spread(price_lines, "line_id"), years).withColumns(
-        feed_numbers({measure: FACT_DAILY_STOCK.types[measure] for measure in _MEASURES})
-    )
-    signs = _with_signs(quotes).select("line_id", "ticker", "trade_date", *[f"{sign}_sign" for sign in _SIGNS])
+    profiles = store(ticker_profiles(prices, companies))
     drift = f"sqrt({_RECENT_DAYS} + abs(datediff(trade_date, last_day)) * {_TRADING_DAYS_PER_DAY}D)"
-    scores = [
-        f"abs({sign}_sign - {sign}_level) / {sign}_spread / {drift if sign == 'price' else 1} AS {sign}_score"
-        for sign in _SIGNS
-    ]
-    reason = " ".join(f"WHEN {sign}_score THEN '{sign}'" for sign in _SIGNS)
+    scores = {
+        f"{sign}_score": F.coalesce(
+            F.expr(f"abs({sign}_sign - {sign}_level) / {sign}_spread / {drift if sign == 'price' else 1}"),
+            F.abs(F.col(f"{sign}_sign") - F.lit(market_level)) / F.lit(market_spread),
+        )
+        for sign, (market_level, market_spread) in _market_profile(profiles).asDict().items()
+    }
+    signs = _with_signs(_parse_lines(price_lines, years))
+    highest = " ".join(f"WHEN {sign}_score THEN '{sign}'" for sign in _SIGNS)
     return (
-        lookup(signs, ticker_profiles(prices, companies), ["ticker"], "line_id", as_large_as=companies)
-        .selectExpr("line_id", "ticker", "trade_date", *scores)
-        .selectExpr("*", f"greatest({', '.join(f'{sign}_score' for sign in _SIGNS)}) AS anomaly_score")
-        .selectExpr("*", f"CASE anomaly_score {reason} END AS reason")
-        .selectExpr("*", f"coalesce(anomaly_score >= {threshold}, false) AS is_suspect")
+        lookup(signs, profiles, ["ticker"], "line_id", as_skewed_as=price_lines)
+        .withColumns(scores)
+        .withColumn("anomaly_score", F.expr(f"if(fault IS NULL, greatest({', '.join(scores)}, 0), {CERTAIN}D)"))
+        .selectExpr(
+            "line_id",
+            "ticker",
+            "trade_date",
+            "last_day IS NOT NULL AS has_history",
+            *scores,
+            "anomaly_score",
+            f"coalesce(fault, CASE anomaly_score {highest} END) AS reason",
+            f"anomaly_score >= {threshold} AS is_suspect",
+        )
     )

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from tickmart.operators.materialize import materialize
 from tickmart.plans.star import price_series, with_returns
 
-# Returns are clipped to this size, so that one misprinted price cannot become a factor.
-_LARGEST_RETURN = 0.25
-_SMALLEST_VARIANCE = 1e-5
+# Beyond this size a return weighs ever less in the fit, so that one misprinted price cannot become a factor.
+_LARGE_RETURN = 0.25
+# A ticker's variance starts from a few days of a typical one, so that a short history gets no undue weight.
+_TYPICAL_VARIANCE, _TYPICAL_DAYS = 0.02**2, 3
 
 
 @dataclass(frozen=True)
@@ -45,11 +46,14 @@ class _TickerFit:
         self.day = np.searchsorted(days, batch["days"].flatten().to_numpy())
         self.ticker = np.repeat(np.arange(len(self.lengths)), self.lengths)
         moves = factors[self.day]
-        # A volatile ticker tells less about the factors, so each is weighed by its own variance.
-        self.weights = 1 / np.maximum(self.per_ticker(self.returns**2) / self.lengths, _SMALLEST_VARIANCE)
-        precision = self.per_ticker(moves[:, :, None] * moves[:, None, :]) * self.weights[:, None, None]
+        trust = (_LARGE_RETURN / np.maximum(np.abs(self.returns), _LARGE_RETURN)) ** 2
+        squares = self.per_ticker(trust * self.returns**2) + _TYPICAL_DAYS * _TYPICAL_VARIANCE
+        # A volatile ticker tells less about the factors, so each return is weighed by its ticker's variance.
+        self.weights = trust * ((self.lengths + _TYPICAL_DAYS) / squares)[self.ticker]
+        weighted_moves = moves * self.weights[:, None]
+        precision = self.per_ticker(weighted_moves[:, :, None] * moves[:, None, :])
         uncertainty = np.linalg.inv(precision + np.eye(factors.shape[1]))
-        evidence = self.per_ticker(moves * self.returns[:, None]) * self.weights[:, None]
+        evidence = self.per_ticker(weighted_moves * self.returns[:, None])
         self.exposures = np.einsum("tij,tj->ti", uncertainty, evidence)
         self.second_moments = uncertainty + self.exposures[:, :, None] * self.exposures[:, None, :]
         self.residuals = self.returns - (moves * self.exposures[self.ticker]).sum(axis=1)
@@ -70,7 +74,7 @@ def _day_sums(histories: DataFrame, days: np.ndarray, factors: np.ndarray) -> tu
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fit = _TickerFit(batch, days, factors)
-            weights = fit.weights[fit.ticker]
+            weights = fit.weights
             plain = [*fit.second_moments.reshape(-1, count * count).T, *fit.exposures.T, np.ones(len(fit.lengths))]
             terms = [(term, weights) for term in plain] + [(term, weights * fit.returns) for term in fit.exposures.T]
             sums = [np.bincount(fit.day, term[fit.ticker] * scale, len(days)) for term, scale in terms]
@@ -86,7 +90,7 @@ def _improve(histories: DataFrame, days: np.ndarray, factors: np.ndarray) -> np.
     """One pass: solve each day's factor returns, then bring the factors into their standard form."""
     moments, exposures, weights, evidence = _day_sums(histories, days, factors)
     # On a day with few tickers, this keeps the factors within the size that returns can have.
-    restraint = np.eye(factors.shape[1]) / _LARGEST_RETURN**2
+    restraint = np.eye(factors.shape[1]) / _LARGE_RETURN**2
     solved = np.linalg.solve(moments + restraint, evidence[:, :, None])[:, :, 0]
     scaling = np.linalg.cholesky(moments.sum(axis=0) / weights.sum())
     scaled = solved @ scaling
@@ -96,26 +100,25 @@ def _improve(histories: DataFrame, days: np.ndarray, factors: np.ndarray) -> np.
 
 
 def fit_factor_model(
-    prices: DataFrame, companies: DataFrame, count: int = 3, passes: int = 8, least_days: int = 20, seed: int = 1
+    prices: DataFrame, companies: DataFrame, count: int = 3, passes: int = 8, seed: int = 1
 ) -> FactorModel:
-    """Learn ``count`` factors from all tickers that have at least ``least_days`` returns.
+    """Learn ``count`` factors from all returns. The shorter a ticker's history, the nearer to 0 its exposures.
 
     ``explained_share`` is the part of a ticker's squared returns that the factors account for, and
     ``specific_volatility`` the daily size of the rest.
     """
-    clipped = f"least(greatest(close_return, -{_LARGEST_RETURN}), {_LARGEST_RETURN})"
     histories = materialize(
         with_returns(price_series(prices, companies))
         .where("close_return IS NOT NULL")
-        .selectExpr("ticker", "date_key", f"{clipped} AS move")
+        .selectExpr("ticker", "date_key", "close_return AS move")
         .groupBy("ticker")
         .agg(F.expr("collect_list(struct(date_key, move)) AS history"))
-        .where(f"size(history) >= {least_days}")
         .selectExpr("ticker", "history.date_key AS days", "history.move AS returns")
     )
-    market = histories.selectExpr("inline(arrays_zip(days, returns))").groupBy("days").avg("returns")
-    days, mean_returns = (column.to_numpy() for column in market.toArrow().sort_by("days").columns)
-    factors = np.column_stack([mean_returns, np.random.default_rng(seed).normal(0, 0.005, (len(days), count - 1))])
+    by_date = histories.selectExpr("inline(arrays_zip(days, returns))").groupBy("days")
+    market = by_date.agg(F.expr(f"avg({_LARGE_RETURN} * tanh(returns / {_LARGE_RETURN}))"))
+    days, first_guess = (column.to_numpy() for column in market.toArrow().sort_by("days").columns)
+    factors = np.column_stack([first_guess, np.random.default_rng(seed).normal(0, 0.005, (len(days), count - 1))])
     for _ in range(passes if len(days) else 0):
         factors = _improve(histories, days, factors)
     numbers = range(1, count + 1)

@@ -57,8 +57,8 @@ def peer_clusters(financials: DataFrame, companies: DataFrame, clusters: int = 8
     if distinct < 2:
         return points.selectExpr("company_key", "ticker", "0 AS cluster", "0D AS distance")
     vectors = points.withColumn("features", array_to_vector("point"))
-    # MLlib fails unless its random start finds k distinct points, so among few it gets more draws.
-    start = {"k": min(clusters, distinct), "initSteps": clusters if distinct < 10 * clusters else 2, "seed": seed}
+    # MLlib fails unless its random start finds k distinct points, so it gets a draw for each.
+    start = {"k": min(clusters, distinct), "initSteps": clusters, "seed": seed}
     model = KMeans(**start, maxIter=50, tol=0.005, predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors)
     axes = range(len(STATEMENT_RATIOS))

@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 # Keeps the logarithm of a trading range finite on days without any movement.
 _RANGE_FLOOR = 0.001
-_LEAST_TRAINING_ROWS = 100
+_RANGE_PENALTY = 10.0
 
 
 def market_beta(prices: DataFrame, companies: DataFrame, least_days: int = 20) -> DataFrame:
@@ -82,7 +82,7 @@ def fair_values(prices: DataFrame, financials: DataFrame, companies: DataFrame)
     # A sector whose values are all equal must measure exactly 0, which a rounded mean would not give.
     means = [f"if(min({amount}) = max({amount}), ln(min({amount})), avg(ln({amount})))" for amount in amounts]
     sectors = rows.groupBy("sector").agg(*[F.expr(f"{mean} AS mean_{amount}") for amount, mean in zip(amounts, means)])
-    relative = join_groups(rows, sectors, ["sector"]).selectExpr(
+    relative = join_groups(rows, sectors, ["sector"], spread_by="company_key").selectExpr(
         "*", *[f"ln({amount}) - mean_{amount} AS relative_{amount}" for amount in amounts]
     )
     fit = least_squares(relative, ["relative_revenue", "relative_total_assets"], "relative_market_cap")
@@ -94,9 +94,9 @@ def fair_values(prices: DataFrame, financials: DataFrame, companies: DataFrame)
 def range_forecast(prices: DataFrame, companies: DataFrame, history: int = 20) -> DataFrame:
     """Forecast each day's trading range in the newest year from the ticker's earlier ranges.
 
-    The model weighs the means over several look-backs and is trained on the earlier years only. It
-    works on logarithms, so it aims at the median, which is what keeps absolute errors small. The
-    mean absolute errors of the model and of repeating the previous range are logged.
+    The model is the last month's mean plus a ridge fit of how the other look-backs depart from it, trained
+    on the earlier years only. It works on logarithms, so it aims at the median, which keeps absolute errors
+    small. The mean absolute errors of the model and of repeating the previous range are logged.
     """
     look_backs = {"last_day": 1, "last_week": 5, "last_month": history, "all_time": "UNBOUNDED"}
     days = materialize(
@@ -117,15 +117,15 @@ def range_forecast(prices: DataFrame, companies: DataFrame, history: int = 20) -
         .withColumn("newest_date", newest_date(prices))
     )
     is_newest_year = "date_key div 10000 = newest_date div 10000"
-    fit = least_squares(days.where(f"NOT {is_newest_year}"), list(look_backs), "level")
-    level = fit.prediction if fit.row_count >= _LEAST_TRAINING_ROWS else "last_month"
+    departures = [f"({name} - last_month)" for name in look_backs if name != "last_month"]
+    fit = least_squares(days.where(f"NOT {is_newest_year}"), departures, "level - last_month", _RANGE_PENALTY)
     forecasts, errors = materialize_measured(
         days.where(is_newest_year).selectExpr(
             "ticker",
             "date_key",
             "actual_range",
             "naive_range",
-            f"greatest(exp({level}) - {_RANGE_FLOOR}, 0) AS predicted_range",
+            f"greatest(exp(last_month + {fit.prediction}) - {_RANGE_FLOOR}, 0) AS predicted_range",
         ),
         model="avg(abs(predicted_range - actual_range))",
         naive="avg(abs(naive_range - actual_range))",
