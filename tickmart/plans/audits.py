@@ -9,8 +9,8 @@ from tickmart.functions.dates import feed_date, utc_date
 from tickmart.functions.finance import STATEMENT_RATIOS, ratio_or_zero
 from tickmart.functions.numbers import NULL_TEXT, feed_numbers, is_feed_number
 from tickmart.operators.joins import join_groups, lookup, union_all
-from tickmart.operators.materialize import materialize, materialize_measured
-from tickmart.operators.selection import top_per_key, where_computed
+from tickmart.operators.materialize import materialize, materialize_measured, store
+from tickmart.operators.selection import top_per_key
 from tickmart.operators.sizing import spread
 from tickmart.plans.star import current_keys
 from tickmart.plans.validation import COMPANY_NUMBER_DEFAULTS, is_unknown
@@ -123,8 +123,8 @@ def line_outcomes(judged: DataFrame, stored: DataFrame) -> DataFrame:
     return counted.union(repeats.selectExpr("'repeat'", "0L", "line_id")).groupBy("status").agg(*totals)
 
 
-def _field_violations(lines: DataFrame, feed: Feed, orphan_tests: dict[str, str]) -> DataFrame:
-    """Violations of the rules that concern one field; ``orphan_tests`` are the foreign keys, as SQL."""
+def _test_fields(lines: DataFrame, feed: Feed, orphan_tests: dict[str, str]) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Add ``broken``, and name the field and rule of each of its bits. ``orphan_tests`` are foreign keys, as SQL."""
     numbers = {
         field: sql_type
         for field, sql_type in feed.target.spark_types().items()
@@ -149,11 +149,15 @@ def _field_violations(lines: DataFrame, feed: Feed, orphan_tests: dict[str, str]
             rules["overflow"] = f"{field}_is_number AND {field}_value IS NULL AND trim({field}) != '{NULL_TEXT}'"
         checks.append((field, "missing", missing))
         checks += [(field, rule, f"NOT {missing} AND {condition}") for rule, condition in rules.items()]
-    # Lines are counted per combination of broken rules, of which few occur, and only then unpacked.
     combination = " + ".join(f"if({condition}, {2**bit}L, 0L)" for bit, (_, _, condition) in enumerate(checks))
-    bits = ", ".join(f"'{field}', '{rule}', {2**bit}L" for bit, (field, rule, _) in enumerate(checks))
+    return typed.withColumn("broken", F.expr(combination)), [(field, rule) for field, rule, _ in checks]
+
+
+def _count_broken(lines: DataFrame, checks: list[tuple[str, str]], feed: Feed) -> DataFrame:
+    """Lines are counted per combination of broken rules, of which few occur, and only then unpacked."""
+    bits = ", ".join(f"'{field}', '{rule}', {2**bit}L" for bit, (field, rule) in enumerate(checks))
     return (
-        typed.groupBy(F.expr(f"{combination} AS broken"))
+        lines.groupBy("broken")
         .agg(F.expr("count(*) AS lines"), F.expr("min(line_id) AS line_id"))
         .selectExpr("*", f"'{feed.name}' AS feed", f"stack({len(checks)}, {bits}) AS (column_name, rule, bit)")
         .where("broken & bit != 0")
@@ -164,7 +168,7 @@ def _field_violations(lines: DataFrame, feed: Feed, orphan_tests: dict[str, str]
 def _duplicate_keys(dated_lines: DataFrame) -> DataFrame:
     """The number of price lines that repeat the ticker and day of an earlier one, and the first of them."""
     key = ["ticker", "day"]
-    lines = where_computed(dated_lines.where("ticker != ''").select(*key, "line_id"), "day IS NOT NULL")
+    lines = dated_lines.where("ticker != '' AND day IS NOT NULL").select(*key, "line_id")
     repeated = lines.groupBy(*key).agg(F.expr("count(*) - 1 AS repeats"), F.expr("max(line_id) AS last_id"))
     count, known_repeat = repeated.where("repeats > 0").selectExpr("coalesce(sum(repeats), 0)", "min(last_id)").first()
     first = _early_repeats(lines, key, known_repeat).selectExpr(
@@ -186,10 +190,12 @@ def constraint_violations(
     """
     dated = with_fields(spread(price_lines, "line_id"), PRICE_FEED).withColumn("day", feed_date("trade_date", years))
     keyed = lookup(dated, current_keys(companies), ["ticker"], "line_id")
+    tested, checks = _test_fields(keyed, PRICE_FEED, {"ticker": "company_key IS NULL", "trade_date": "day IS NULL"})
+    parsed = store(tested.select("line_id", "ticker", "day", "broken"))
     violations = [
-        _field_violations(with_fields(company_lines, COMPANY_FEED), COMPANY_FEED, {}),
-        _field_violations(keyed, PRICE_FEED, {"ticker": "company_key IS NULL", "trade_date": "day IS NULL"}),
-        _duplicate_keys(dated),
+        _count_broken(*_test_fields(with_fields(company_lines, COMPANY_FEED), COMPANY_FEED, {}), COMPANY_FEED),
+        _count_broken(parsed, checks, PRICE_FEED),
+        _duplicate_keys(parsed),
     ]
     return (
         union_all(violations)

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.finance import in_trillions, market_cap_tier
-from tickmart.operators.joins import join_groups
-from tickmart.operators.materialize import materialize
-from tickmart.operators.ordering import number_rows
-from tickmart.operators.selection import first_per_key, top_per_key
+from tickmart.operators.intervals import count_leading
+from tickmart.operators.joins import join_groups, lookup
+from tickmart.operators.materialize import materialize, store
+from tickmart.operators.selection import first_per_key, last_per_key, top_per_key
 from tickmart.plans.history import issuer_groups
 from tickmart.plans.star import (
     BY_TICKER,
@@ -152,12 +152,12 @@ def capped_index_weights(prices: DataFrame, companies: DataFrame, limit: float =
     one with the highest factor. So only a sector's total and its few largest caps are needed.
     """
     most_capped = math.floor(1 / limit)
-    caps = cap_series(prices, companies, "sector")
+    caps = store(cap_series(prices, companies, "sector"))
     factor = f"(1 - capped * {limit}D) / double(total - {_sum_of('slice(leaders, 1, capped)')})"
     sectors = _sector_days(caps, most_capped + 1).selectExpr(
         "date_key", "sector", "companies", "total", f"array_max(transform(leaders, (_, capped) -> {factor})) AS factor"
     )
-    return join_groups(caps, sectors, ["date_key", "sector"]).selectExpr(
+    return join_groups(caps, sectors, ["date_key", "sector"], spread_by="ticker").selectExpr(
         "date_key",
         "ticker",
         "sector",
@@ -166,34 +166,47 @@ def capped_index_weights(prices: DataFrame, companies: DataFrame, limit: float =
     )
 
 
+def _positions_of(wanted: DataFrame, caps: DataFrame, most_per_day: int) -> DataFrame:
+    """The ``place`` by cap of a few ``wanted`` tickers per day, from counting the rows ahead and with no sort."""
+    standing = "struct(-market_cap AS smallness, ticker)"
+    marks = caps.join(F.broadcast(wanted), ["date_key", "ticker"], "left_semi").groupBy("date_key")
+    marked = caps.join(F.broadcast(marks.agg(F.expr(f"sort_array(collect_list({standing})) AS marks"))), "date_key")
+    # Each row counts for the first wanted ticker that is not ahead of it, and so for all after that one.
+    return (
+        count_leading(marked, "marks", lambda mark: f"{mark} < {standing}", most_per_day, "passed")
+        .groupBy("date_key", "passed", F.expr("get(marks, passed).ticker AS ticker"))
+        .count()
+        .selectExpr("date_key", "ticker", "sum(count) OVER (PARTITION BY date_key ORDER BY passed) AS place")
+    )
+
+
 def top_rank_turnover(prices: DataFrame, companies: DataFrame, top: int = 50) -> DataFrame:
     """The tickers that enter or leave the ``top`` by market cap from one trading day to the next."""
-    numbered = number_rows(cap_series(prices, companies), ["date_key", F.desc("market_cap"), "ticker"], "row_no")
-    days = (
-        numbered.groupBy("date_key")
-        .agg(F.expr("min(row_no) - 1 AS rows_before"))
-        .selectExpr(
-            "*",
-            "lag(date_key) OVER (ORDER BY date_key) AS day_before",
-            "lead(date_key) OVER (ORDER BY date_key) AS day_after",
-        )
-    )
-    places = numbered.join(F.broadcast(days), "date_key").selectExpr("*", "row_no - rows_before AS place")
-    around_the_top = places.where(f"place <= {top}").selectExpr(
-        "ticker", "explode(array(day_before, date_key, day_after)) AS date_key"
+    caps = cap_series(prices, companies)
+    leaders = materialize(top_per_key(caps, ["date_key"], "market_cap DESC, ticker", top))
+    days = leaders.where("position = 1").selectExpr(
+        "date_key",
+        "lag(date_key) OVER (ORDER BY date_key) AS day_before",
+        "lead(date_key) OVER (ORDER BY date_key) AS day_after",
     )
-    # Each place is compared on its own day, unless that is the first, and on the day after.
-    roles = """stack(2, if(day_before IS NULL, NULL, date_key), place, NULL, day_after, NULL, place)
-        AS (compared_on, today, before)"""
-    is_in, was_in = (f"coalesce({column} <= {top}, false)" for column in ("position", "previous_position"))
-    return (
-        places.join(F.broadcast(around_the_top), ["ticker", "date_key"], "left_semi")
+    # Each place is compared with the day before and with the day after.
+    roles = """stack(2, day_before, date_key, NULL, position, date_key, day_after, position, NULL)
+        AS (earlier, later, before, after)"""
+    movers = (
+        leaders.join(F.broadcast(days), "date_key")
         .selectExpr("ticker", roles)
-        .groupBy(F.expr("compared_on AS date_key"), "ticker")
-        .agg(F.expr("max(today) AS position"), F.expr("max(before) AS previous_position"))
-        .where(f"date_key IS NOT NULL AND {is_in} != {was_in}")
-        .withColumn("movement", F.expr(f"if({is_in}, 'entered', 'left')"))
-        .select("date_key", "ticker", "movement", "position", "previous_position")
+        .groupBy("ticker", "earlier", "later")
+        .agg(F.expr("max(before) AS before"), F.expr("max(after) AS after"))
+        .where("earlier < later AND (before IS NULL OR after IS NULL)")
+        .withColumn("date_key", F.expr("if(before IS NULL, earlier, later)"))
+    )
+    outside = _positions_of(movers.select("date_key", "ticker"), caps, 2 * top)
+    return movers.join(outside, ["date_key", "ticker"], "left").selectExpr(
+        "later AS date_key",
+        "ticker",
+        "if(before IS NULL, 'entered', 'left') AS movement",
+        "coalesce(after, place) AS position",
+        "coalesce(before, place) AS previous_position",
     )
 
 
@@ -229,17 +242,18 @@ def issuer_sector_caps(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """The sector breakdown with each issuer counted once, next to the total over all tickers.
 
     Every share class is quoted with the cap of the whole company, so a plain sum counts it twice.
-    An issuer counts here with the largest cap among its tickers in the sector.
+    An issuer counts here with its largest ticker, in that ticker's sector, wherever the others are.
     """
-    versions = join_groups(current_versions(companies, "ticker", "sector"), issuer_groups(companies), ["ticker"])
+    current = current_versions(companies, "ticker", "sector")
+    versions = lookup(current, issuer_groups(companies), ["ticker"], "company_key")
+    caps = materialize(newest_snapshot(prices).select("company_key", "market_cap").join(versions, "company_key"))
+    largest = last_per_key(caps, ["issuer"], "market_cap", "-company_key")
     return (
-        newest_snapshot(prices)
-        .join(versions, "company_key")
-        .groupBy("sector", "issuer")
-        .agg(F.expr("max(market_cap) AS issuer_cap"), F.expr("sum(market_cap) AS ticker_caps"))
+        largest.selectExpr("sector", "issuer", "market_cap AS issuer_cap")
+        .unionByName(caps.selectExpr("sector", "market_cap AS ticker_caps"), allowMissingColumns=True)
         .groupBy("sector")
         .agg(
-            F.expr("count(*) AS issuers"),
+            F.expr("count(issuer) AS issuers"),
             in_trillions("sum(issuer_cap)").alias("issuer_market_cap_t"),
             in_trillions("sum(ticker_caps)").alias("total_market_cap_t"),
         )

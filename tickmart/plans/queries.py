@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.operators.joins import union_all
-from tickmart.plans import audits, facts, feeds, fundamentals, history, indicators, market, reports, sketches
-from tickmart.plans.star import price_series
+from tickmart.plans import audits, backtest, feeds, fundamentals, history, indicators, market, reports, sketches
+from tickmart.plans.star import price_series, standing_versions, statement_series
 from tickmart.schema import (
     API_PAYLOADS,
     COMPANY_FEED,
@@ -20,6 +20,7 @@ from tickmart.schema import (
     FACT_VALUATION,
     PRICE_FEED,
     TICKER_UNIVERSE,
+    Table,
 )
 from tickmart.sources import payloads
 from tickmart.sources.dataset import read_table, read_tables
@@ -29,6 +30,10 @@ def _series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return price_series(*read_tables(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY), *columns)
 
 
+def _with_newest(spark: SparkSession, data_dir: str, facts: Table, *others: Table) -> list[DataFrame]:
+    return read_tables(spark, data_dir, facts, *others, newest=facts)
+
+
 def select_universe(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
     """The tickers that an extract of the largest ``top`` symbols would cover."""
     return feeds.chosen_tickers(read_table(spark, data_dir, TICKER_UNIVERSE), top)
@@ -66,22 +71,22 @@ def payload_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_cap_ranking(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """The largest companies on the newest trading day."""
-    return reports.market_cap_ranking(*read_tables(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY), limit)
+    return reports.market_cap_ranking(*_with_newest(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY), limit)
 
 
 def sector_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies and total market cap per sector on the newest trading day."""
-    return reports.sector_breakdown(*read_tables(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY))
+    return reports.sector_breakdown(*_with_newest(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY))
 
 
 def top_revenue(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The highest revenues at the newest quarter end."""
-    return reports.top_revenue(*read_tables(spark, data_dir, FACT_FINANCIALS, DIM_COMPANY), limit)
+    return reports.top_revenue(*_with_newest(spark, data_dir, FACT_FINANCIALS, DIM_COMPANY), limit)
 
 
 def company_market_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current company, numbered by ticker, with its newest market cap."""
-    return reports.company_market_caps(*read_tables(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY))
+    return reports.company_market_caps(*_with_newest(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY))
 
 
 def sector_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +115,11 @@ def latest_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_financials_across_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's newest quarter, also where it was loaded before the company last changed."""
+    """Each ticker's newest quarter, also where it was loaded under a version that has expired since."""
     financials, companies = read_tables(spark, data_dir, FACT_FINANCIALS, DIM_COMPANY)
-    return reports.latest_financials(facts.follow_versions(financials, companies, FACT_FINANCIALS), companies)
+    versions = standing_versions(companies)
+    statements = statement_series(financials, companies, *FACT_FINANCIALS.measures)
+    return reports.latest_financials(statements.join(versions.select("ticker", "company_key"), "ticker"), versions)
 
 
 def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +129,7 @@ def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectors by market cap, with their companies' mean newest revenue and margins."""
-    return reports.sector_analysis(*read_tables(spark, data_dir, FACT_DAILY_STOCK, FACT_FINANCIALS, DIM_COMPANY))
+    return reports.sector_analysis(*_with_newest(spark, data_dir, FACT_DAILY_STOCK, FACT_FINANCIALS, DIM_COMPANY))
 
 
 def market_cap_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +198,7 @@ def issuer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issuer_sector_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market cap per sector on the newest trading day, with each issuer counted once."""
-    return market.issuer_sector_caps(*read_tables(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY))
+    return market.issuer_sector_caps(*_with_newest(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY))
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,3 +314,8 @@ def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tails and median of daily returns per sector and year."""
     return sketches.return_quantiles(*read_tables(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY))
+
+
+def valuation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether cheap shares beat dear ones: the monthly returns of five portfolios by price-earnings ratio."""
+    return backtest.valuation_backtest(*read_tables(spark, data_dir, FACT_VALUATION, FACT_DAILY_STOCK, DIM_COMPANY))

@@ -16,6 +16,7 @@ from tickmart.functions.numbers import percent_change
 from tickmart.functions.printing import currency_label, percent_label, shorten
 from tickmart.operators.ordering import number_rows, rank_rows
 from tickmart.plans.star import current_versions, latest_statements, newest_per_version, newest_snapshot, where_chosen
+from tickmart.schema import FACT_DAILY_STOCK, FACT_FINANCIALS
 
 _AMOUNTS = ["revenue", "net_income"]
 _RATIOS = ["gross_margin", "net_margin", "roe", "roa"]
@@ -211,3 +212,13 @@ def yoy_revenue_growth(financials: DataFrame, companies: DataFrame) -> DataFrame
         )
         .orderBy(F.desc("year"), F.desc_nulls_last("yoy_growth_pct"), "ticker")
     )
+
+
+# The reports that look only at the newest date of a fact table, which spares reading its older periods.
+NEWEST_ONLY = {
+    market_cap_ranking: FACT_DAILY_STOCK,
+    sector_breakdown: FACT_DAILY_STOCK,
+    sector_analysis: FACT_DAILY_STOCK,
+    company_market_caps: FACT_DAILY_STOCK,
+    top_revenue: FACT_FINANCIALS,
+}
