@@ -13,17 +13,21 @@ from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickmart.schema import Table
+from tickmart.sources.warehouse import Warehouse
 
 TOLERANCE = 1e-9
 
 
 def sample_data(scale: str) -> str:
     """The folder of one sample data set, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -109,13 +113,15 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 @contextmanager
-def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
-    """Run a block with some session settings changed."""
-    before = {name: spark.conf.get(name) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
+def unreadable(warehouse: Warehouse, folders: list[str]) -> Iterator[None]:
+    """Fill the files of some warehouse folders with made-up bytes for a while, so that a job which opens one fails."""
+    root = Path(urlparse(warehouse.root).path)
+    contents = {file: file.read_bytes() for folder in folders for file in (root / folder).glob("part-*")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        for file, content in contents.items():
+            file.write_bytes(content)

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, settings, sorted_rows
+from tests.support import frame, rows_of, sorted_rows
 from tickmart.operators.components import connected_components
 from tickmart.operators.intervals import count_leading, lowest_covering
 from tickmart.operators.joins import join_as_of, join_groups, lookup, union_all
@@ -23,6 +23,7 @@ from tickmart.operators.neighbours import nearest_neighbours
 from tickmart.operators.ordering import id_ranges, number_rows, over_earlier_rows, rank_rows, trailing_extremes
 from tickmart.operators.regression import least_squares
 from tickmart.operators.selection import first_per_key, last_per_key, top_per_key
+from tickmart.session import changed_settings
 
 
 @pytest.fixture
@@ -106,7 +107,7 @@ def test_rank_rows_equals_the_rank_window(skewed):
 
 def test_rank_rows_splits_one_group_in_which_most_rows_tie(cluster_like):
     rows = cluster_like.range(4000).selectExpr("id", "id div 9999 AS key", "if(id % 4 = 0, id, 7) AS value")
-    with settings(cluster_like, {"spark.sql.shuffle.partitions": 16}):
+    with changed_settings(cluster_like, {"spark.sql.shuffle.partitions": 16}):
         assert largest_share(rank_rows(rows, "key", "value", "id", "rank").where("rank > 0")) < 0.25
 
 

@@ -11,30 +11,44 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import write_data_set
-from tests.support import assert_same_rows, duckdb_over, frame, rows_of, sorted_rows
-from tickmart.jobs.maintain import apply_company_changes
+from tests.support import assert_same_rows, duckdb_over, frame, rows_of, sorted_rows, table_of, unreadable
+from tickmart.cli import STREAMS
+from tickmart.jobs.maintain import apply_company_changes, reset
 from tickmart.jobs.queries import scd2_update
+from tickmart.operators.ordering import id_ranges
 from tickmart.plans.validation import closing_quotes
-from tickmart.schema import API_PAYLOADS, COMPANY_CHANGES, DIM_COMPANY, FACT_DAILY_STOCK, PRICE_FEED
+from tickmart.schema import API_PAYLOADS, COMPANY_CHANGES, DIM_COMPANY, FACT_DAILY_STOCK, PRICE, PRICE_FEED
 from tickmart.session import run_together
 from tickmart.sources.dataset import read_table, trial_warehouse
 from tickmart.sources.storage import Folder
 from tickmart.sql_files import equivalent_sql, expand
-from tickmart.streaming import downloads, loads, prices, queries, sinks
+from tickmart.streaming import averages, downloads, loads, prices, queries
 from tickmart.streaming.landing import arriving_files, catch_up
 
-# The jobs that accept any order, by their query: the job, its source, and how to read what it wrote.
-UNORDERED = {
-    queries.stream_payload_quotes: (downloads.payload_quotes, API_PAYLOADS, downloads.QUOTES.read),
-    queries.stream_statement_merge: (downloads.statement_merge, API_PAYLOADS, downloads.MERGED_STATEMENTS.read),
-    queries.stream_latest_quotes: (prices.latest_quotes, PRICE_FEED.landing, prices.QUOTE_BOARD.read),
-    queries.stream_feed_health: (prices.feed_health, PRICE_FEED.landing, lambda held: held.read(prices.FEED_HEALTH)),
-}
+# The jobs that accept any order, and those whose lines must come in order, by their names on the command line.
+UNORDERED = ["payload_quotes", "statement_merge", "latest_quotes", "feed_health", "company_history"]
+ORDERED = ["price_load", "sector_caps", "price_alerts", "moving_averages"]
+VERSIONS_SQL = expand((Path(queries.__file__).parent / "sql" / "company_versions_without_keys.sql").read_text())
 
 
 @pytest.fixture
 def stored(spark, awkward_data):
-    return trial_warehouse(spark, awkward_data, DIM_COMPANY)
+    return trial_warehouse(spark, awkward_data, DIM_COMPANY, FACT_DAILY_STOCK)
+
+
+@pytest.fixture
+def assert_complete(spark, stored, awkward_data, monkeypatch):
+    """Check that the warehouse holds what a job's query would have left in it."""
+
+    def check(name):
+        monkeypatch.setattr(queries, "_replayed", lambda *_: stored.reopen())
+        query = getattr(queries, f"stream_{name}")
+        written, statement = query(spark, awkward_data), equivalent_sql(query)
+        if query is queries.stream_company_history:
+            written, statement = written.drop("company_key"), VERSIONS_SQL
+        assert_same_rows(written.toArrow(), duckdb_over(awkward_data).sql(statement).to_arrow_table())
+
+    return check
 
 
 @pytest.fixture
@@ -50,9 +64,12 @@ def deliver(spark, awkward_data, stored, tmp_path):
     return run
 
 
-@pytest.mark.parametrize("query", UNORDERED, ids=lambda query: query.__name__)
-def test_disorder_and_stops_around_a_commit_change_nothing(query, deliver, awkward_data, monkeypatch):
-    job, table, read = UNORDERED[query]
+@pytest.mark.parametrize("name", UNORDERED + ORDERED)
+def test_disorder_and_stops_around_a_commit_change_nothing(spark, name, deliver, assert_complete, awkward_data, monkeypatch):
+    job, table = STREAMS[name]
+    first, second, third = [f"pmod({table.key}, 3) = {remainder}" for remainder in (2, 1, 0)]
+    if name in ORDERED:
+        first, second, third = id_ranges(read_table(spark, awkward_data, table), table.key, 3)
     commit = Folder.write_text
 
     def stop_before(*_):
@@ -62,23 +79,35 @@ def test_disorder_and_stops_around_a_commit_change_nothing(query, deliver, awkwa
         commit(*arguments)
         raise OSError("stopped")
 
-    deliver(job, table, f"pmod({table.key}, 3) = 2")
-    for stop, condition in ((stop_before, f"pmod({table.key}, 3) = 1"), (stop_after, None)):
+    deliver(job, table, first)
+    for stop, condition in ((stop_before, second), (stop_after, None)):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
             patch.setattr(Folder, "write_text", stop)
             deliver(job, table, condition)
-    written = read(deliver(job, table, f"pmod({table.key}, 3) = 0"))
-    assert_same_rows(written.toArrow(), duckdb_over(awkward_data).sql(equivalent_sql(query)).to_arrow_table())
+    deliver(job, table, third)
+    assert_complete(name)
 
 
-def test_streams_can_share_a_warehouse(spark, stored, awkward_data, tmp_path):
+def test_streams_can_share_a_warehouse(spark, stored, assert_complete, awkward_data, tmp_path):
     read_table(spark, awkward_data, PRICE_FEED.landing).write.parquet(str(tmp_path), "append")
-    lines = arriving_files(spark, str(tmp_path), PRICE_FEED.landing)
-    shared = {query: parts for query, parts in UNORDERED.items() if parts[1] is PRICE_FEED.landing}
-    run_together(spark, *[partial(catch_up, job(stored.reopen(), lines)) for job, _, _ in shared.values()])
-    for query, (_, _, read) in shared.items():
-        expected = duckdb_over(awkward_data).sql(equivalent_sql(query))
-        assert_same_rows(read(stored.reopen()).toArrow(), expected.to_arrow_table())
+    lines, names = arriving_files(spark, str(tmp_path), PRICE_FEED.landing), ["latest_quotes", "feed_health"]
+    run_together(spark, *[partial(catch_up, STREAMS[name][0](stored.reopen(), lines)) for name in names])
+    for name in names:
+        assert_complete(name)
+
+
+def test_no_table_outlives_a_reset_and_streams_then_start_over(spark, deliver, assert_complete):
+    filled = deliver(prices.latest_quotes, PRICE_FEED.landing, "true")
+    averages.start_moving_averages(filled)
+    reset(filled)
+    for table in (prices.QUOTE_BOARD, averages.LIVE_AVERAGES, averages.RECENT_CLOSES):
+        assert filled.reopen().read(table).isEmpty()
+    filled.append(DIM_COMPANY, table_of(spark, DIM_COMPANY, [{"ticker": "A"}]))
+    filled.append(FACT_DAILY_STOCK, table_of(spark, FACT_DAILY_STOCK, [{"company_key": 1, "date_key": 20260102, "close_price": 5}]))
+    averages.start_moving_averages(filled)
+    assert rows_of(filled.read(averages.LIVE_AVERAGES), "ticker", "close_price") == [("A", 5)]
+    deliver(prices.latest_quotes, PRICE_FEED.landing)
+    assert_complete("latest_quotes")
 
 
 def test_company_history_takes_late_and_repeated_changes_and_keeps_its_keys(deliver, awkward_data):
@@ -94,9 +123,8 @@ def test_company_history_takes_late_and_repeated_changes_and_keeps_its_keys(deli
 
 
 def test_the_company_history_query_returns_the_added_versions(spark, awkward_data):
-    statement = expand((Path(queries.__file__).parent / "sql" / "company_versions_without_keys.sql").read_text())
     added = queries.stream_company_history(spark, awkward_data).drop("company_key")
-    assert_same_rows(added.toArrow(), duckdb_over(awkward_data).sql(statement).to_arrow_table())
+    assert_same_rows(added.toArrow(), duckdb_over(awkward_data).sql(VERSIONS_SQL).to_arrow_table())
 
 
 def test_bodies_without_quotes_are_set_aside(deliver, awkward_data):
@@ -142,10 +170,50 @@ def test_sector_caps_count_a_day_once_even_if_the_company_changes(spark, deliver
     assert sorted_rows(deliver(prices.sector_caps, PRICE_FEED.landing, "true").read(prices.SECTOR_CAPS)) == totals
 
 
-def test_a_live_table_folds_its_revisions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_REVISIONS", 3)
-    table = sinks.LiveTable("live", {"key": "int"}, {"value": "int"})
-    for rows in ([(1, 1), (2, 1), (3, 1)], [(1, 2)], [(2, None)], [(1, 4)]):
-        table.update(warehouse, frame(spark, "key int, value int", rows))
-    assert sorted_rows(table.read(warehouse)) == [(1, 4), (2, None), (3, 1)]
-    assert len(warehouse.folders(table.table)) == 2
+def test_a_quote_on_time_touches_no_average_and_one_years_late_revises_them(spark, warehouse):
+    weeks = [int(f"{date(2022, 1, 3) + timedelta(weeks=number):%Y%m%d}") for number in range(210)]
+    days = [{"company_key": 1, "date_key": day, "close_price": 10} for day in weeks]
+    warehouse.append(DIM_COMPANY, table_of(spark, DIM_COMPANY, [{"ticker": "A", "is_current": True}]))
+    warehouse.append(FACT_DAILY_STOCK, table_of(spark, FACT_DAILY_STOCK, days))
+    averages.start_moving_averages(warehouse)
+    before = warehouse.folders(averages.LIVE_AVERAGES)
+
+    def add(*dates):
+        quotes = [("A", day, Decimal(210), day) for day in dates]
+        averages.add_quotes(warehouse, frame(spark, f"ticker string, date_key int, close_price {PRICE}, line_id long", quotes))
+
+    def newest_averages():
+        return rows_of(warehouse.read_days(averages.LIVE_AVERAGES, [20260112]), "moving_avg_50", "moving_avg_200")
+
+    with unreadable(warehouse, before):
+        add(weeks[-1], 20260112)
+    assert warehouse.folders(averages.LIVE_AVERAGES)[:-1] == before
+    assert newest_averages() == [(14, 11)]
+    add(20230104)
+    assert newest_averages() == [(14, 12)]
+    assert [folder for folder in warehouse.folders(averages.LIVE_AVERAGES) if folder in before] == before[:12]
+
+
+def test_downloads_rewrite_only_the_months_that_they_change(spark, warehouse, tmp_path):
+    def download(payload_id, *days):
+        body = "header\n" + "".join(f"{day},1,1,1,{payload_id}\n" for day in days)
+        payload = {"payload_id": payload_id, "ticker": "A", "endpoint": "daily", "body": body}
+        table_of(spark, API_PAYLOADS, [payload]).write.parquet(f"{tmp_path}/landing", "append")
+        catch_up(downloads.payload_quotes(warehouse, arriving_files(spark, f"{tmp_path}/landing", API_PAYLOADS)))
+
+    download(1, "2026-01-05", "2026-02-05", "2026-03-05")
+    january, february, _ = warehouse.folders(downloads.QUOTES)
+    with unreadable(warehouse, [january]):
+        download(2, "2026-02-05", "2026-03-05", "2026-03-06")
+    assert warehouse.folders(downloads.QUOTES)[:-1] == [january, february]
+    assert [close for _, close in sorted_rows(warehouse.read(downloads.QUOTES), "trade_date", "close_price")] == [1, 1, 1, 2]
+
+
+def test_a_change_rewrites_only_the_bucket_of_its_ticker(spark, warehouse):
+    versions = [{"ticker": f"T{number}", "effective_date": "2026-01-01", "is_current": True} for number in range(99)]
+    warehouse.append(DIM_COMPANY, table_of(spark, DIM_COMPANY, versions))
+    before = set(warehouse.folders(DIM_COMPANY))
+    change = {"ticker": "T7", "field_name": "CEO", "new_value": "Bo", "changed_on": "2026-02-02"}
+    apply_company_changes(warehouse, table_of(spark, COMPANY_CHANGES, [change]), revise_history=True)
+    assert len(before) > 10 and len(before - set(warehouse.folders(DIM_COMPANY))) == 1
+    assert rows_of(warehouse.read(DIM_COMPANY), "count(*)", "count_if(is_current)") == [(100, 99)]

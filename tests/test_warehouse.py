@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import rows_of, sample_data, sorted_rows, table_of
+from tests.support import rows_of, sample_data, sorted_rows, table_of, unreadable
+from tickmart import cli
 from tickmart.jobs.maintain import compact
 from tickmart.schema import DIM_COMPANY, DIM_SECTOR, FACT_DAILY_STOCK
 from tickmart.sources.dataset import read_table, trial_warehouse
@@ -16,38 +19,55 @@ def prices(spark, *dates):
     return table_of(spark, FACT_DAILY_STOCK, [{"stock_fact_key": day, "date_key": day} for day in dates])
 
 
-def stored_dates(warehouse, dates=None):
-    return [day for (day,) in sorted_rows(warehouse.reopen().read(FACT_DAILY_STOCK, dates), "date_key")]
+def stored_dates(warehouse, periods=None):
+    return [day for (day,) in sorted_rows(warehouse.reopen().read(FACT_DAILY_STOCK, periods), "date_key")]
 
 
 def test_only_the_periods_asked_for_are_read_or_replaced(spark, warehouse):
     warehouse.append(FACT_DAILY_STOCK, prices(spark, 20250102, 20250103, 20250203))
-    before, february = warehouse.read(FACT_DAILY_STOCK), warehouse.folders(FACT_DAILY_STOCK, [20250203])
-    assert stored_dates(warehouse, [20250131]) == [20250102, 20250103]
-    warehouse.replace(FACT_DAILY_STOCK, prices(spark, 20250109), dates=[20250102])
+    before, (_, february) = warehouse.read(FACT_DAILY_STOCK), warehouse.folders(FACT_DAILY_STOCK)
+    with unreadable(warehouse, [february]):
+        assert stored_dates(warehouse, [202501]) == [20250102, 20250103]
+        warehouse.replace(FACT_DAILY_STOCK, prices(spark, 20250109), [202501])
     assert stored_dates(warehouse) == [20250109, 20250203]
-    assert warehouse.folders(FACT_DAILY_STOCK, [20250203]) == february
+    assert february in warehouse.folders(FACT_DAILY_STOCK)
     assert before.count() == 3
     assert rows_of(warehouse.read_newest(FACT_DAILY_STOCK), "date_key") == [(20250203,)]
     assert [folder.rpartition("/")[2] for folder in warehouse.unused_folders()] == ["period=202501"]
 
 
-def test_grains_can_be_mixed(spark, warehouse):
-    for grain, day in (("day", 20250102), ("year", 20250304), ("none", 20240506)):
-        Warehouse(spark, warehouse.root, grain).append(FACT_DAILY_STOCK, prices(spark, day))
-    assert stored_dates(warehouse, [20250103]) == [20240506, 20250304]
-    assert stored_dates(warehouse) == [20240506, 20250102, 20250304]
+def test_the_sector_report_reads_only_the_newest_period(spark, warehouse, capsys):
+    warehouse.append(DIM_COMPANY, table_of(spark, DIM_COMPANY, [{"ticker": "A", "sector": "Toys", "is_current": True}]))
+    days = [{"date_key": day, "company_key": 1} for day in (20241231, 20250102, 20250203)]
+    warehouse.append(FACT_DAILY_STOCK, table_of(spark, FACT_DAILY_STOCK, days))
+    with unreadable(warehouse, warehouse.folders(FACT_DAILY_STOCK)[:-1]):
+        assert cli.main(["report", "sector_breakdown", "-w", warehouse.root], spark) == 0
+        assert cli.main(["query", "sector_breakdown", "--data", warehouse.root], spark) == 0
+    assert capsys.readouterr().out.count("Toys") == 2
+    warehouse.register_views()
+    spark.sql("SELECT * FROM fact_daily_stock WHERE period = 202501").explain("formatted")
+    assert re.search(r"PartitionFilters: .*period#\d+ = 202501", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize(("grain", "folders"), [("month", 2), ("none", 1)])
-def test_compaction_rewrites_only_scattered_periods(spark, warehouse, grain, folders):
-    warehouse.grain = grain
-    warehouse.append(FACT_DAILY_STOCK, prices(spark, 20250102, 20250203))
+def test_attached_data_is_divided_when_a_part_of_it_is_first_replaced(spark, warehouse, tmp_path):
+    prices(spark, 20240506, 20250102, 20250304).write.parquet(f"{tmp_path}/outside")
+    warehouse.attach(FACT_DAILY_STOCK, f"{tmp_path}/outside")
     warehouse.append(FACT_DAILY_STOCK, prices(spark, 20250103))
+    assert stored_dates(warehouse, [202501]) == [20250102, 20250103]
+    assert rows_of(warehouse.read_newest(FACT_DAILY_STOCK), "max(date_key)") == [(20250304,)]
+    warehouse.replace(FACT_DAILY_STOCK, prices(spark, 20250109), [202501])
+    assert stored_dates(warehouse) == [20240506, 20250109, 20250304]
+    assert sorted(warehouse.writes_per_partition(FACT_DAILY_STOCK)) == [202405, 202501, 202503]
+
+
+def test_compaction_rewrites_only_what_is_scattered(spark, warehouse):
+    for days in ([20250102, 20250203], [20250103]):
+        warehouse.append(FACT_DAILY_STOCK, prices(spark, *days))
+        warehouse.append(DIM_SECTOR, table_of(spark, DIM_SECTOR, [{}]))
     before = warehouse.folders(FACT_DAILY_STOCK)
-    compact(warehouse)
+    compact(warehouse, [FACT_DAILY_STOCK, DIM_SECTOR])
     after = warehouse.folders(FACT_DAILY_STOCK)
-    assert (len(after), len(set(after) - set(before))) == (folders, 1)
+    assert (len(after), len(set(after) - set(before)), len(warehouse.folders(DIM_SECTOR))) == (2, 1, 1)
     assert stored_dates(warehouse) == [20250102, 20250103, 20250203]
 
 
@@ -60,15 +80,15 @@ def test_a_failed_transaction_changes_nothing(spark, warehouse):
     assert warehouse.last_key(FACT_DAILY_STOCK) == 20250102
 
 
-def test_two_jobs_may_write_at_once_but_not_to_the_same_table(spark, warehouse):
-    beside, rival = warehouse.reopen(), warehouse.reopen()
+def test_of_two_jobs_at_once_the_later_fails_and_can_run_again(spark, warehouse):
+    rival = warehouse.reopen()
     warehouse.append(FACT_DAILY_STOCK, prices(spark, 20250102))
-    beside.create(DIM_COMPANY)
-    with pytest.raises(WriteConflict, match="fact_daily_stock"), rival.transaction():
+    with pytest.raises(WriteConflict), rival.transaction():
         rival.create(DIM_SECTOR)
         rival.append(FACT_DAILY_STOCK, prices(spark, 20250103))
-    assert rival.table_names() == ["dim_company", "fact_daily_stock"]
-    assert stored_dates(warehouse) == [20250102]
+    assert (rival.reopen().table_names(), stored_dates(warehouse)) == (["fact_daily_stock"], [20250102])
+    rival.reopen().append(FACT_DAILY_STOCK, prices(spark, 20250103))
+    assert stored_dates(warehouse) == [20250102, 20250103]
 
 
 def test_the_newest_of_many_changes_is_found(warehouse):

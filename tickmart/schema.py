@@ -21,12 +21,25 @@ _VARCHAR = re.compile(r"varchar\((\d+)\)")
 _DECIMAL = re.compile(r"decimal\(\d+,(\d+)\)")
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """How a table is divided: its partition column, that column's integer SQL, and the order within a partition."""
+
+    column: str
+    sql: str
+    order: str
+
+
+BY_MONTH = Partitioning("period", "date_key div 100", "date_key")
+BY_TICKER_HASH = Partitioning("bucket", "pmod(xxhash64(ticker), 16)", "ticker")
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and its columns with their SQL types.
 
     ``varchar(n)`` columns are stored as strings; the loads enforce the limit. If ``numbered``, the
-    first column is a surrogate key. ``by_date`` tables are stored in folders by ``date_key``.
+    first column is a surrogate key. A ``divided`` table is stored in partitions.
     ``lineage`` columns exist only inside the warehouse and record where a row came from. The first
     column and the ``required`` ones are never null.
     """
@@ -34,7 +47,7 @@ class Table:
     name: str
     types: dict[str, str]
     numbered: bool = False
-    by_date: bool = False
+    divided: Partitioning | None = None
     lineage: dict[str, str] = field(default_factory=dict)
     required: tuple[str, ...] = ()
 
@@ -71,7 +84,7 @@ class FactTable(Table):
     def __init__(self, name: str, key: str, measures: dict[str, str]):
         types = {key: "bigint", "date_key": "int", "company_key": "bigint", **measures}
         lineage = {"line_id": "bigint"}
-        super().__init__(name, types, numbered=True, by_date=True, lineage=lineage, required=tuple(FACT_GRAIN))
+        super().__init__(name, types, numbered=True, divided=BY_MONTH, lineage=lineage, required=tuple(FACT_GRAIN))
 
     @property
     def measures(self) -> list[str]:
@@ -118,6 +131,7 @@ DIM_COMPANY = Table(
         "is_current": "boolean",
     },
     numbered=True,
+    divided=BY_TICKER_HASH,
     lineage={"base_key": "bigint", "change_id": "bigint"},
     required=("ticker", "effective_date", "is_current"),
 )
@@ -212,9 +226,11 @@ STAR_SCHEMA = (DIM_DATE, DIM_COMPANY, DIM_SECTOR, DIM_EXCHANGE, DIM_METRIC_TYPE,
 
 # What the loads keep about their own work.
 
+# Line numbers start again with every delivery, so deliveries are numbered too.
 REJECTED_LINES = Table(
     "rejected_lines",
-    {"feed": "string", "line_id": "bigint", "status": "string", "raw_line": "string"},
+    {"delivery": "bigint", "feed": "string", "line_id": "bigint", "status": "string", "raw_line": "string"},
+    numbered=True,
 )
 
 _CHANGE = {"ticker": "string", "field_name": "string", "new_value": "string", "changed_on": "date"}

@@ -6,29 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.operators.materialize import scratch_folder
 from tickmart.schema import Table
-from tickmart.sources.storage import Folder
-from tickmart.sources.warehouse import Warehouse, read_parquet
-
-# The size in bytes from which each grain of folders pays for its extra files.
-_GRAIN_FROM_SIZE = {"day": 2**40, "month": 2**35, "year": 2**31, "none": 0}
+from tickmart.sources.warehouse import Warehouse
 
 
 class MissingTable(LookupError):
     """A warehouse was asked for a table that it does not hold."""
 
 
-def _table_paths(spark: SparkSession, data_dir: str, tables: tuple[Table, ...]) -> list[list[str]]:
+def _warehouse_with(spark: SparkSession, data_dir: str, tables: tuple[Table, ...]) -> Warehouse | None:
     if not Warehouse.exists(spark, data_dir):
-        return [[f"{data_dir}/{table.name}.parquet"] for table in tables]
+        return None
     warehouse = Warehouse(spark, data_dir)
     if missing := [table.name for table in tables if table.name not in warehouse.table_names()]:
         raise MissingTable(f"The warehouse at {data_dir} has no table {missing[0]}.")
-    return [warehouse.paths(table) for table in tables]
+    return warehouse
+
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table, newest: Table | None = None) -> list[DataFrame]:
+    """Several tables of a data set, in the order given; from a warehouse, all as of one moment.
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Several tables of a data set, in the order given; from a warehouse, all as of one moment."""
-    return [read_parquet(spark, paths, table) for table, paths in zip(tables, _table_paths(spark, data_dir, tables))]
+    Of the table ``newest`` only the newest day is needed, so a warehouse leaves its older periods unread.
+    """
+    if warehouse := _warehouse_with(spark, data_dir, tables):
+        held = [warehouse.read_newest(table) if table is newest else warehouse.read(table) for table in tables]
+        return [rows.select(*table.columns) for rows, table in zip(held, tables)]
+    return [spark.read.schema(table.ddl()).parquet(f"{data_dir}/{table.name}.parquet") for table in tables]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -38,16 +40,15 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def attach_tables(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
     """Make ``tables`` of a data set part of a warehouse, without copying them."""
+    source = _warehouse_with(warehouse.spark, data_dir, tables)
     with warehouse.transaction():
-        for table, paths in zip(tables, _table_paths(warehouse.spark, data_dir, tables)):
-            for path in paths:
-                warehouse.attach(table, path)
+        for table in tables:
+            for folder in source.folders(table) if source else [f"{table.name}.parquet"]:
+                warehouse.attach(table, folder if ":/" in folder else f"{data_dir}/{folder}")
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse in scratch space that starts from ``tables`` of a data set and leaves it untouched."""
-    size = Folder(spark, data_dir).size()
-    grain = next(grain for grain, least in _GRAIN_FROM_SIZE.items() if size >= least)
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), grain)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     attach_tables(warehouse, data_dir, *tables)
     return warehouse

@@ -1,14 +1,13 @@
-"""The warehouse: Parquet folders, and a short list that says which folders make up each table.
+"""The warehouse: partitioned Parquet folders, and one atomic switch that says which of them are live.
 
 Plain Parquet cannot be changed in place, and overwriting a table loses it if the job stops midway.
-So every write goes to a new folder and takes effect only when the next list is saved. A stopped job
-leaves the tables as they were, and a DataFrame that was read earlier keeps its meaning. A table may
-have one writer at a time. Nothing is deleted; ``unused_folders`` tells what an operator may clear away.
+So every write goes to a new folder and takes effect only when the next list of live folders is saved.
+A stopped job leaves the tables as they were, and a DataFrame that was read earlier keeps its meaning.
+Nothing is deleted; ``unused_folders`` tells what an operator may clear away.
 """
 
 from __future__ import annotations
 
-import copy
 import json
 import uuid
 from collections import Counter
@@ -17,36 +16,35 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmart.operators.joins import union_all
 from tickmart.operators.materialize import measured
 from tickmart.schema import CALENDAR_YEARS, STAR_SCHEMA, Table
 from tickmart.sources.storage import Folder
 
-# How finely dated tables are divided into folders, as the number of leading digits of ``date_key``.
-GRAINS = {"none": 0, "year": 4, "month": 6, "day": 8}
-
 _LISTS = "_contents"
 
 
-def _period(folder: str) -> str:
-    """The digits that every date key in a folder starts with."""
-    name = folder.rpartition("/")[2]
-    return name.removeprefix("period=") if name.startswith("period=") else ""
+def _is_in(column: str, values: Collection[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, sorted(values)))})" if values else "false"
 
 
-def _some_date_in(period: str) -> int:
-    return int(period.ljust(GRAINS["day"], "1"))
+def _partition_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
-def read_parquet(spark: SparkSession, paths: list[str], table: Table, with_lineage: bool = False) -> DataFrame:
-    """Read any number of paths with the table's declared schema, so that no file is opened to infer one."""
-    if paths:
-        return spark.read.schema(table.ddl(with_lineage)).parquet(*paths)
-    nulls = [f"cast(NULL AS {sql_type}) AS {column}" for column, sql_type in table.spark_types(with_lineage).items()]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+def _conformed(rows: DataFrame, table: Table) -> DataFrame:
+    """``rows`` with the table's columns and types, and its partition column. Absent columns are null."""
+    given = set(rows.columns)
+    columns = [
+        f"cast({column if column in given else 'NULL'} AS {sql_type}) AS {column}"
+        for column, sql_type in table.spark_types(with_lineage=True).items()
+    ]
+    rows = rows.selectExpr(*columns)
+    return rows.selectExpr("*", f"int({table.divided.sql}) AS {table.divided.column}") if table.divided else rows
 
 
 class WriteConflict(Exception):
-    """Two jobs changed the same table at once, and the later one was undone."""
+    """Another job changed the warehouse while this one ran, so this one's changes were not saved."""
 
 
 class Warehouse:
@@ -55,9 +53,8 @@ class Warehouse:
     ``years`` is the span of the calendar; facts dated outside it are rejected.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: str = "month", years: range = CALENDAR_YEARS):
+    def __init__(self, spark: SparkSession, root: str, years: range = CALENDAR_YEARS):
         self.spark = spark
-        self.grain = grain
         self.years = years
         self._folder = Folder(spark, root)
         self._lists = Folder(spark, f"{self.root}/{_LISTS}")
@@ -80,47 +77,72 @@ class Warehouse:
     def refresh(self) -> None:
         """Take in what other jobs have stored meanwhile."""
         self._version = self._lists.last_number(self._list_name)
-        self._saved = {"tables": {}, "batches": {}}
+        self._contents = {"tables": {}, "batches": {}, "resets": 0}
         if self._version:
-            self._saved = json.loads(self._lists.read_text(self._list_name(self._version)))
-        self._contents = copy.deepcopy(self._saved)
+            self._contents = json.loads(self._lists.read_text(self._list_name(self._version)))
 
     def reopen(self) -> Warehouse:
         """The warehouse as storage has it now, as a newly started job would see it."""
-        return Warehouse(self.spark, self.root, self.grain, self.years)
+        return Warehouse(self.spark, self.root, self.years)
 
-    def table_names(self) -> list[str]:
-        return sorted(self._contents["tables"])
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Let all changes inside the block take effect together, or none of them."""
+        if self._in_transaction:
+            yield
+            return
+        self._in_transaction, saved = True, json.dumps(self._contents)
+        try:
+            yield
+            if (changed := json.dumps(self._contents)) != saved:
+                self._save(changed)
+                saved = changed
+        finally:
+            self._in_transaction, self._contents = False, json.loads(saved)
 
-    def folders(self, table: Table, dates: Collection[int] | None = None) -> list[str]:
-        """The folders of a table, or only those that may hold one of the date keys ``dates``."""
-        folders = self._contents["tables"].get(table.name, {}).get("folders", [])
-        if dates is None:
-            return list(folders)
-        periods = {str(date)[:digits] for date in dates for digits in GRAINS.values()}
-        return [folder for folder in folders if _period(folder) in periods]
+    def _save(self, contents: str) -> None:
+        try:
+            self._lists.write_text(self._list_name(self._version + 1), contents)
+        except FileExistsError:
+            raise WriteConflict("Another job has changed the warehouse meanwhile; run this one again.") from None
+        self._version += 1
 
-    def paths(self, table: Table, dates: Collection[int] | None = None) -> list[str]:
-        """The same folders as full paths, which any Parquet reader can open."""
-        return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in self.folders(table, dates)]
+    def table_names(self) -> list[str]:
+        return sorted(self._contents["tables"])
 
-    def read(self, table: Table, dates: Collection[int] | None = None) -> DataFrame:
-        """The rows of ``folders(table, dates)``, with the table's lineage columns."""
-        return read_parquet(self.spark, self.paths(table, dates), table, with_lineage=True)
+    def folders(self, table: Table) -> list[str]:
+        """The live folders of a table: its own, relative to the root, and attached ones in full."""
+        entry = self._contents["tables"].get(table.name)
+        return entry["folders"] + entry["attached"] if entry else []
+
+    def scan(self, table: Table) -> DataFrame:
+        """A table with its lineage columns and its partition column, by which Spark prunes."""
+        entry, schema, parts = self._contents["tables"].get(table.name, {}), table.ddl(with_lineage=True), []
+        if folders := entry.get("folders"):
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
+            parts.append(reader.parquet(*[f"{self.root}/{folder}" for folder in folders]).drop("write"))
+        if attached := entry.get("attached"):
+            parts.append(_conformed(self.spark.read.schema(schema).parquet(*attached), table))
+        return union_all(parts or [_conformed(self.spark.range(0), table).limit(0)])
+
+    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its partitions, with its lineage columns."""
+        rows = self.scan(table)
+        if partitions is not None:
+            rows = rows.where(_is_in(table.divided.column, partitions))
+        return rows.drop(table.divided.column) if table.divided else rows
 
     def read_days(self, table: Table, dates: Collection[int]) -> DataFrame:
-        """The rows on exactly the date keys ``dates``."""
-        return self.read(table, dates).where(f"date_key IN ({', '.join(map(str, sorted(dates))) or 'NULL'})")
+        """The rows of a table divided by month on exactly the date keys ``dates``."""
+        return self.read(table, {date // 100 for date in dates}).where(_is_in("date_key", dates))
 
     def read_newest(self, table: Table) -> DataFrame:
-        """The newest period of each grain, which is all that a report on the newest day needs."""
-        newest = {len(period): period for period in sorted(map(_period, self.folders(table)))}
-        return self.read(table, [_some_date_in(period) for period in newest.values()])
+        """The rows from the newest written period on, which is all that a report on the newest day needs."""
+        return self.scan(table).where(f"period >= {max(self.writes_per_partition(table), default=0)}").drop("period")
 
-    def scattered_dates(self, table: Table) -> list[int]:
-        """One date key from each period that several writes have added to."""
-        periods = Counter(map(_period, self.folders(table)))
-        return [_some_date_in(period) for period, folders in periods.items() if folders > 1]
+    def writes_per_partition(self, table: Table) -> Counter[int]:
+        """How many writes have added to each partition of a divided table."""
+        return Counter(map(_partition_of, self._contents["tables"].get(table.name, {}).get("folders", [])))
 
     def last_key(self, table: Table) -> int:
         """The largest surrogate key, 0 in an empty table. Only attached data has to be scanned for it."""
@@ -129,36 +151,30 @@ class Warehouse:
             entry["last_key"] = self.read(table).selectExpr(f"coalesce(max({table.key}), 0)").first()[0]
         return entry["last_key"]
 
+    def stream_name(self, name: str) -> str:
+        """The name under which a stream saves its progress, which changes with every reset."""
+        return f"{name}-{self._contents['resets']}"
+
     def last_batch(self, stream: str) -> int:
         """The number of the last batch of a stream that is stored, -1 before the first."""
         return self._contents["batches"].get(stream, -1)
 
+    def record_batch(self, stream: str, batch_id: int) -> None:
+        with self.transaction():
+            self._contents["batches"][stream] = batch_id
+
     def register_views(self) -> None:
-        """Make the star schema available to ``spark.sql`` under its table names."""
+        """Make the star schema available to ``spark.sql`` under its table names, with the partition columns."""
         for table in STAR_SCHEMA:
-            self.read(table).select(*table.columns).createOrReplaceTempView(table.name)
+            self.scan(table).drop(*table.lineage).createOrReplaceTempView(table.name)
 
     def unused_folders(self) -> list[str]:
         """Folders that no table uses: replaced data, and the writes of jobs that stopped or are still running."""
         used = {folder for entry in self._contents["tables"].values() for folder in entry["folders"]}
-        divided = {folder.rpartition("/")[0] for folder in used if _period(folder)}
-        writes = [folder for folder in self._folder.find("*/write-*") if folder not in divided]
-        periods = [folder for folder in self._folder.find("*/write-*/period=*") if folder.rpartition("/")[0] in divided]
-        return sorted(f"{self.root}/{folder}" for folder in writes + periods if folder not in used)
-
-    @contextmanager
-    def transaction(self) -> Iterator[None]:
-        """Let all changes inside the block take effect together, or none of them."""
-        if self._in_transaction:
-            yield
-            return
-        self._in_transaction = True
-        try:
-            yield
-            self._save()
-        finally:
-            self._in_transaction = False
-            self._contents = copy.deepcopy(self._saved)
+        divided = {folder.rpartition("/")[0] for folder in used}
+        writes = [folder for folder in self._folder.find("*/write=*") if folder not in divided]
+        partitions = [folder for folder in self._folder.find("*/write=*/*=*") if folder.rpartition("/")[0] in divided]
+        return sorted(f"{self.root}/{folder}" for folder in writes + partitions if folder not in used)
 
     def create(self, *tables: Table) -> None:
         """Define those of ``tables`` that are absent, empty; existing ones are left alone."""
@@ -170,74 +186,61 @@ class Warehouse:
         """Make existing Parquet data part of a table, without copying it or ever writing to it."""
         location = Folder(self.spark, path).path
         with self.transaction():
-            if location not in self.folders(table):
-                self._entry(table).update(folders=[*self.folders(table), location], last_key=None)
+            if location not in (entry := self._entry(table))["attached"]:
+                entry.update(attached=[*entry["attached"], location], last_key=None)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return how many there were. Columns that ``rows`` lack are null."""
         with self.transaction():
-            return self._write(table, rows)
+            return self._write(table, _conformed(rows, table))
 
-    def replace(self, table: Table, rows: DataFrame, dates: Collection[int] | None = None) -> int:
-        """Put ``rows`` in the place of all that ``read(table, dates)`` returns."""
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None) -> int:
+        """Take out all that ``read(table, partitions)`` returns, add ``rows``, and return how many were written.
+
+        Attached data has no partitions to take out, so the first replacement copies the rest of it in.
+        """
+        rows = _conformed(rows, table)
         with self.transaction():
-            self.clear(table, dates)
+            entry = self._entry(table)
+            if partitions is None:
+                self.clear(table)
+            elif partitions:
+                if entry["attached"]:
+                    attached = self.spark.read.schema(table.ddl(with_lineage=True)).parquet(*entry["attached"])
+                    is_replaced = _is_in(table.divided.column, partitions)
+                    rows = rows.union(_conformed(attached, table).where(f"NOT {is_replaced}"))
+                kept = [folder for folder in entry["folders"] if _partition_of(folder) not in partitions]
+                entry.update(folders=kept, attached=[])
             return self._write(table, rows)
 
-    def clear(self, table: Table, dates: Collection[int] | None = None) -> None:
-        """Take out all that ``read(table, dates)`` returns, and keep the table's definition."""
+    def clear(self, table: Table) -> None:
+        """Empty a table, and keep its definition."""
         with self.transaction():
-            entry, dropped = self._entry(table), set(self.folders(table, dates))
-            entry["folders"] = [folder for folder in entry["folders"] if folder not in dropped]
-            if not entry["folders"]:
-                entry["last_key"] = 0
+            self._entry(table).update(folders=[], attached=[], last_key=0)
 
-    def record_batch(self, stream: str, batch_id: int) -> None:
+    def reset(self, keep: Collection[Table]) -> None:
+        """Empty every table but those to ``keep``, and let the streams start over."""
         with self.transaction():
-            self._contents["batches"][stream] = batch_id
-
-    def _save(self) -> None:
-        """Save the next list. If another job got there first, keep its changes unless they meet ours."""
-        changes = [
-            (section, name, self._saved[section].get(name), new)
-            for section, entries in self._contents.items()
-            for name, new in entries.items()
-            if new != self._saved[section].get(name)
-        ]
-        while changes:
-            try:
-                self._lists.write_text(self._list_name(self._version + 1), json.dumps(self._contents, indent=1))
-                self._version, self._saved = self._version + 1, self._contents
-                return
-            except FileExistsError:
-                self.refresh()
-            for section, name, old, new in changes:
-                if self._saved[section].get(name) != old:
-                    raise WriteConflict(f"Another job has changed {name} meanwhile; run this one again.")
-                self._contents[section][name] = new
+            for name in self._contents["tables"].keys() - {table.name for table in keep}:
+                self._contents["tables"][name].update(folders=[], attached=[], last_key=0)
+            self._contents.update(batches={}, resets=self._contents["resets"] + 1)
 
     def _entry(self, table: Table) -> dict:
-        empty = {"columns": table.ddl(with_lineage=True), "folders": [], "last_key": 0}
+        empty = {"columns": table.ddl(with_lineage=True), "folders": [], "attached": [], "last_key": 0}
         return self._contents["tables"].setdefault(table.name, empty)
 
     def _write(self, table: Table, rows: DataFrame) -> int:
-        given = set(rows.columns)
-        columns = [
-            f"cast({column if column in given else 'NULL'} AS {sql_type}) AS {column}"
-            for column, sql_type in table.spark_types(with_lineage=True).items()
-        ]
-        rows = rows.selectExpr(*columns)
-        digits = GRAINS[self.grain] if table.by_date else 0
-        if digits:
-            # Rebalancing gathers a quiet period in one file and still splits a busy one over many tasks.
-            rows = rows.selectExpr("*", f"date_key div {10 ** (8 - digits)} AS period").hint("rebalance", "period")
-            rows = rows.sortWithinPartitions("period", "date_key")
-        rows, written = measured(rows, row_count="count(*)", last_key=f"max({table.key if table.numbered else 0})")
-        folder = f"{table.name}/write-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy="period" if digits else None)
+        column = table.divided and table.divided.column
+        if column:
+            # Rebalancing gathers a quiet partition in one file and still splits a busy one over many tasks.
+            rows = rows.hint("rebalance", column).sortWithinPartitions(column, table.divided.order)
+        last_key = f"coalesce(max({table.key}), 0)" if table.numbered else "max(0)"
+        rows, written = measured(rows, row_count="count(*)", last_key=last_key)
+        folder = f"{table.name}/write=w{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=column)
         totals, entry = written.get, self._entry(table)
         if totals["row_count"]:
-            entry["folders"] += self._folder.find(f"{folder}/period=*") if digits else [folder]
+            entry["folders"] += self._folder.find(f"{folder}/{column}=*") if column else [folder]
             if entry["last_key"] is not None:
                 entry["last_key"] = max(entry["last_key"], totals["last_key"])
         return totals["row_count"]

@@ -13,17 +13,19 @@ from tickmart.functions.finance import statement_ratios
 from tickmart.operators.joins import union_all
 from tickmart.operators.selection import first_per_key, where_computed
 from tickmart.operators.sizing import spread
-from tickmart.schema import API_PAYLOADS, Table
+from tickmart.schema import API_PAYLOADS, BY_TICKER_HASH, Partitioning, Table
 from tickmart.session import run_together
 from tickmart.sources.payloads import QUOTE_PRICES, balance_sheets, daily_quotes, has_quote_line, income_statements
 from tickmart.sources.warehouse import Warehouse
-from tickmart.streaming.sinks import LiveTable, exactly_once
+from tickmart.streaming.sinks import exactly_once, upsert, with_partitions
 
-QUOTES = LiveTable(
+_DAY, _QUARTER = ["ticker", "trade_date"], ["ticker", "quarter_end"]
+
+QUOTES = Table(
     "payload_quotes",
-    {"ticker": "string", "trade_date": "date"},
-    {"payload_id": "bigint", **dict.fromkeys(QUOTE_PRICES, "double"), "volume": "bigint", "daily_return": "double"},
-    prefer_lowest="payload_id",
+    {"ticker": "string", "trade_date": "date", "payload_id": "bigint"}
+    | {**dict.fromkeys(QUOTE_PRICES, "double"), "volume": "bigint", "daily_return": "double"},
+    divided=Partitioning("period", "year(trade_date) * 100 + month(trade_date)", "trade_date"),
 )
 
 BODIES_WITHOUT_QUOTES = Table("bodies_without_quotes", API_PAYLOADS.types)
@@ -33,29 +35,37 @@ _STATEMENT_SIDES = {
     "balance": (balance_sheets, ["total_assets", "total_liabilities"]),
 }
 
-MERGED_STATEMENTS = LiveTable(
+MERGED_STATEMENTS = Table(
     "merged_statements",
-    {"ticker": "string", "quarter_end": "string"},
     {
+        **dict.fromkeys(_QUARTER, "string"),
         **dict.fromkeys(["income_payload_id", "balance_payload_id"], "bigint"),
         **dict.fromkeys(["revenue", "net_income", "total_assets", "total_liabilities", "roe", "roa"], "double"),
     },
+    divided=BY_TICKER_HASH,
 )
 
 
+def _keep_earliest(warehouse: Warehouse, quotes: DataFrame) -> None:
+    quotes, months = with_partitions(quotes, QUOTES)
+    held = warehouse.read(QUOTES, months).selectExpr(*_DAY, "payload_id AS held_id")
+    upsert(warehouse, QUOTES, _DAY, quotes.join(held, _DAY, "left").where("held_id IS NULL OR payload_id < held_id"))
+
+
 def payload_quotes(warehouse: Warehouse, payloads: DataFrame) -> DataStreamWriter:
     """Keep ``QUOTES`` at one row per ticker and day, and set aside the bodies that hold no quote.
 
-    State would be as large as the table, so there is none: the table itself prefers the earliest download.
+    State would be as large as the table, so there is none. A batch reads the months that it quotes, and
+    rewrites those in which it has a new day or an earlier download.
     """
 
     def store(batch: DataFrame) -> None:
         quotes = daily_quotes(spread(batch, "payload_id"))
         dated = quotes.withColumn("trade_date", feed_date("trade_date", warehouse.years))
-        earliest = first_per_key(where_computed(dated, "trade_date IS NOT NULL"), QUOTES.keys, "payload_id", "position")
+        earliest = first_per_key(where_computed(dated, "trade_date IS NOT NULL"), _DAY, "payload_id", "position")
         run_together(
             warehouse.spark,
-            partial(QUOTES.update, warehouse, earliest),
+            partial(_keep_earliest, warehouse, earliest),
             partial(warehouse.append, BODIES_WITHOUT_QUOTES, batch.where(~has_quote_line())),
         )
 
@@ -76,10 +86,10 @@ def statement_merge(warehouse: Warehouse, payloads: DataFrame) -> DataStreamWrit
         for side, (parse, amounts) in _STATEMENT_SIDES.items()
     )
     merged = (
-        reports.groupBy(*MERGED_STATEMENTS.keys)
+        reports.groupBy(*_QUARTER)
         .agg(F.expr("min(income) AS income"), F.expr("min(balance) AS balance"))
         .where("income IS NOT NULL AND balance IS NOT NULL")
-        .select(*MERGED_STATEMENTS.keys, "income.*", "balance.*")
+        .select(*_QUARTER, "income.*", "balance.*")
         .withColumns(statement_ratios("roe", "roa"))
     )
-    return exactly_once(merged, warehouse, "statement_merge", partial(MERGED_STATEMENTS.update, warehouse))
+    return exactly_once(merged, warehouse, "statement_merge", partial(upsert, warehouse, MERGED_STATEMENTS, _QUARTER))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickmart.operators.materialize import scratch_folder
 from tickmart.operators.ordering import id_ranges
 from tickmart.schema import Table
-from tickmart.session import run_together
+from tickmart.session import changed_settings
 from tickmart.sources.storage import Folder
 from tickmart.sources.warehouse import Warehouse
 
@@ -42,12 +41,16 @@ def replay(job: StreamingJob, warehouse: Warehouse, table: Table, rows: DataFram
     """
     spark = warehouse.spark
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    parts = [rows.where(condition) for condition in id_ranges(rows, table.key, deliveries)]
-    writers = [part.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP) for part in parts]
-    run_together(spark, *[partial(writer.parquet, f"{folder.path}/{number}") for number, writer in enumerate(writers)])
+    ranges = id_ranges(rows, table.key, deliveries)
+    delivery = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(ranges))
+    writer = rows.selectExpr("*", f"CASE {delivery} END AS delivery").write.partitionBy("delivery")
+    # With a file open per delivery, the rows need no sorting.
+    with changed_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": deliveries + 1}):
+        writer.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(folder.path)
     folder.make("landed")
     stream = arriving_files(spark, f"{folder.path}/landed", table)
     for number in range(deliveries):
-        folder.rename(f"{number}", f"landed/{number}")
+        if folder.exists(f"delivery={number}"):
+            folder.rename(f"delivery={number}", f"landed/{number}")
         catch_up(job(warehouse, stream))
     return warehouse

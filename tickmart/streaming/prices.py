@@ -17,21 +17,25 @@ from tickmart.operators.ordering import over_earlier_rows
 from tickmart.operators.selection import first_per_key, last_per_key
 from tickmart.plans.star import current_keys
 from tickmart.plans.validation import closing_quotes, is_short
-from tickmart.schema import DIM_COMPANY, FACT_GRAIN, PRICE, PRICE_FEED, Table
+from tickmart.schema import BY_MONTH, BY_TICKER_HASH, DIM_COMPANY, FACT_GRAIN, PRICE, PRICE_FEED, Table
 from tickmart.session import run_together
 from tickmart.sources.warehouse import Warehouse
-from tickmart.streaming.sinks import LiveTable, add_to_totals, exactly_once
+from tickmart.streaming.sinks import add_to_totals, exactly_once, upsert, with_partitions
 
 _QUOTE = {"trade_date": "date", "close_price": PRICE, "line_id": "bigint"}
 _FAULTS = ["short_lines", "unknown_tickers", "bad_dates", "late_lines"]
 _LINES_PER_CHUNK = 50_000
 
-QUOTE_BOARD = LiveTable("quote_board", {"ticker": "string"}, {**_QUOTE, "received_at": "timestamp", "quotes": "bigint"})
+QUOTE_BOARD = Table(
+    "quote_board",
+    {"ticker": "string", **_QUOTE, "received_at": "timestamp", "quotes": "bigint"},
+    divided=BY_TICKER_HASH,
+)
 
 SECTOR_CAPS = Table(
     "sector_caps", {"date_key": "int", "sector": "string", "companies": "bigint", "market_cap": "decimal(38,2)"}
 )
-COUNTED_CAPS = Table("sector_caps_counted", {"date_key": "int", "ticker": "string"}, by_date=True)
+COUNTED_CAPS = Table("sector_caps_counted", {"date_key": "int", "ticker": "string"}, divided=BY_MONTH)
 
 FEED_HEALTH = Table("feed_health", {"hour_start": "timestamp", **dict.fromkeys(["lines", *_FAULTS], "bigint")})
 
@@ -46,7 +50,7 @@ PRICE_ALERTS = Table(
         "move": "double",
     },
 )
-_LAST_LIVE_QUOTES = LiveTable("price_alerts_last_quotes", {"ticker": "string"}, _QUOTE)
+_LAST_LIVE_QUOTES = Table("price_alerts_last_quotes", {"ticker": "string", **_QUOTE}, divided=BY_TICKER_HASH)
 
 
 def latest_quotes(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
@@ -58,7 +62,7 @@ def latest_quotes(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
         .agg(F.expr(f"{newest} AS newest"), F.expr("count(*) AS quotes"))
         .select("ticker", "newest.*", "quotes")
     )
-    return exactly_once(board, warehouse, "latest_quotes", partial(QUOTE_BOARD.update, warehouse))
+    return exactly_once(board, warehouse, "latest_quotes", partial(upsert, warehouse, QUOTE_BOARD, ["ticker"]))
 
 
 def sector_caps(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
@@ -129,14 +133,15 @@ def price_alerts(warehouse: Warehouse, lines: DataFrame, threshold: Decimal = De
     """Append to ``PRICE_ALERTS`` when a ticker's price jumps. Lines must arrive in order."""
 
     def store(batch: DataFrame) -> None:
-        arrived = materialize(batch)
+        arrived, buckets = with_partitions(batch, _LAST_LIVE_QUOTES)
         # A ticker's last live quote stands in for all its earlier lines, and being first raises nothing.
-        carried = _LAST_LIVE_QUOTES.read(warehouse).join(arrived.select("ticker").distinct(), "ticker", "left_semi")
+        carried = warehouse.read(_LAST_LIVE_QUOTES, buckets).join(arrived.select("ticker").distinct(), "ticker", "semi")
         quotes = arrived.unionByName(carried)
+        last_live = last_per_key(quotes, ["ticker"], "trade_date", "line_id")
         run_together(
             warehouse.spark,
             partial(warehouse.append, PRICE_ALERTS, price_jumps(quotes, threshold)),
-            partial(_LAST_LIVE_QUOTES.update, warehouse, last_per_key(quotes, ["ticker"], "trade_date", "line_id")),
+            partial(upsert, warehouse, _LAST_LIVE_QUOTES, ["ticker"], last_live),
         )
 
     quotes = closing_quotes(lines, warehouse.years).select("ticker", *_QUOTE)

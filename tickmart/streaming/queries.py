@@ -35,17 +35,17 @@ def stream_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payload_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quote per ticker and day, from the earliest download that has it."""
-    return downloads.QUOTES.read(_replayed(spark, data_dir, downloads.payload_quotes, API_PAYLOADS))
+    return _replayed(spark, data_dir, downloads.payload_quotes, API_PAYLOADS).read(downloads.QUOTES)
 
 
 def stream_statement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarters for which both an income statement and a balance sheet have been downloaded."""
-    return downloads.MERGED_STATEMENTS.read(_replayed(spark, data_dir, downloads.statement_merge, API_PAYLOADS))
+    return _replayed(spark, data_dir, downloads.statement_merge, API_PAYLOADS).read(downloads.MERGED_STATEMENTS)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board with each ticker's newest quote."""
-    return prices.QUOTE_BOARD.read(_replayed(spark, data_dir, prices.latest_quotes, PRICE_FEED.landing))
+    return _replayed(spark, data_dir, prices.latest_quotes, PRICE_FEED.landing).read(prices.QUOTE_BOARD)
 
 
 def stream_sector_caps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +68,4 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50-day and 200-day averages over the stored prices and all that the feed adds to them."""
     warehouse = _replayed(spark, data_dir, averages.moving_averages, PRICE_FEED.landing, DIM_COMPANY, FACT_DAILY_STOCK)
-    return averages.LIVE_AVERAGES.read(warehouse)
+    return warehouse.read(averages.LIVE_AVERAGES)

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickmart.operators.selection import first_per_key
+from tickmart.operators.joins import union_all
+from tickmart.operators.materialize import materialize_measured
 from tickmart.schema import Table
-from tickmart.sources.warehouse import Warehouse
-
-# A live table is folded into one write once it consists of this many.
-MAX_REVISIONS = 16
+from tickmart.sources.warehouse import Warehouse, WriteConflict
 
 
 def exactly_once(
@@ -22,46 +21,37 @@ def exactly_once(
     """A writer that calls ``store`` on each batch and commits its writes together with the batch number.
 
     After a stop Spark hands the last batch over again. If its number is committed it is only read
-    through, which lets a stateful query save its state. Progress is kept inside the warehouse.
+    through, which lets a stateful query save its state. If another job commits first, the batch is
+    stored again on top of that. Progress is kept inside the warehouse.
     """
+    name = warehouse.stream_name(name)
 
     def store_once(batch: DataFrame, batch_id: int) -> None:
         warehouse.refresh()
         if batch_id <= warehouse.last_batch(name):
             batch.write.format("noop").mode("append").save()
-            return
-        with warehouse.transaction():
-            store(batch)
-            warehouse.record_batch(name, batch_id)
+        while batch_id > warehouse.last_batch(name):
+            with suppress(WriteConflict), warehouse.transaction():
+                store(batch)
+                warehouse.record_batch(name, batch_id)
+            warehouse.refresh()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store_once)
     return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
 
 
-class LiveTable:
-    """A table with one row per key, whose rows a stream keeps replacing.
-
-    An update writes only its own rows, as a new revision, so a batch costs what it brings and not what
-    the table holds. Reading picks each key's newest row, or the one that is lowest in ``prefer_lowest``.
-    """
-
-    def __init__(self, name: str, keys: dict[str, str], values: dict[str, str], prefer_lowest: str = "-revision"):
-        self.keys = list(keys)
-        self.prefer_lowest = prefer_lowest
-        self.table = Table(name, {"revision": "bigint", **keys, **values}, numbered=True)
-
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        return self._winners(warehouse).drop("revision")
+def with_partitions(rows: DataFrame, table: Table) -> tuple[DataFrame, list[int]]:
+    """Materialize ``rows``, and tell which partitions of ``table`` they belong to."""
+    rows, totals = materialize_measured(rows, partitions=f"collect_set({table.divided.sql})")
+    return rows, totals["partitions"]
 
-    def _winners(self, warehouse: Warehouse) -> DataFrame:
-        return first_per_key(warehouse.read(self.table), self.keys, self.prefer_lowest)
 
-    def update(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which hold each key once."""
-        with warehouse.transaction():
-            warehouse.append(self.table, rows.selectExpr("*", f"{warehouse.last_key(self.table) + 1} AS revision"))
-            if len(warehouse.folders(self.table)) >= MAX_REVISIONS:
-                warehouse.replace(self.table, self._winners(warehouse))
+def upsert(warehouse: Warehouse, table: Table, keys: Sequence[str], rows: DataFrame) -> None:
+    """Insert or replace ``rows``, which hold each key once. Only their partitions are read and rewritten."""
+    rows, partitions = with_partitions(rows.select(*table.columns), table)
+    if partitions:
+        others = warehouse.read(table, partitions).join(rows, list(keys), "left_anti")
+        warehouse.replace(table, union_all([rows, others]), partitions)
 
 
 def add_to_totals(warehouse: Warehouse, table: Table, keys: Sequence[str], amounts: DataFrame) -> None:
