@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support import rows_of, sorted_rows, table_of
-from tickmart.jobs.publish import publish
-from tickmart.schema import DIM_SECTOR, FACT_VALUATION
+from tickmart.jobs.load import load_calendar
+from tickmart.jobs.maintain import apply_company_changes
+from tickmart.jobs.publish import REFUSED_ROWS, publish, publish_changes
+from tickmart.schema import COMPANY_CHANGES, DIM_COMPANY, DIM_SECTOR, FACT_VALUATION
 from tickmart.sources.database import SETTINGS_PREFIX, Database, configured_database, trial_database
 
 NAMES = ["O'Neil \"x\"  ", "", None, "😀é"]
@@ -44,6 +49,30 @@ def test_a_task_that_runs_twice_doubles_nothing_and_dimensions_go_first(spark, d
     assert sorted_rows(database.read_table(DIM_SECTOR)) == sorted_rows(sectors)
 
 
+def test_changes_reach_a_database_that_enforces_the_constraints(spark, database, warehouse, monkeypatch):
+    current = {"effective_date": "2026-01-01", "is_current": True}
+    versions = [current | {"ticker": "A", "company_name": "😀" * 100}, current | {"ticker": "B", "sector": "x" * 101}]
+    ratios = table_of(spark, FACT_VALUATION, [{"company_key": key, "date_key": 20260130} for key in (1, 2)])
+    warehouse.append(DIM_COMPANY, table_of(spark, DIM_COMPANY, versions))
+    warehouse.append(FACT_VALUATION, ratios)
+    load_calendar(warehouse, range(2026, 2027))
+    assert publish_changes(database, warehouse, [FACT_VALUATION]) == 2
+    refused = [("dim_company", 2, "sector_too_long"), ("fact_valuation", 2, "no_company")]
+    assert sorted_rows(warehouse.read(REFUSED_ROWS)) == refused
+    for table in (DIM_COMPANY, FACT_VALUATION):
+        with pytest.raises(Py4JJavaError):
+            database.append(table, warehouse.read(table).where("company_key = 2"))
+
+    change = {"ticker": "A", "field_name": "CEO", "new_value": "Bo", "changed_on": "2026-02-02"}
+    apply_company_changes(warehouse, table_of(spark, COMPANY_CHANGES, [change]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Database, "update", Mock(side_effect=OSError("stopped")))
+        publish_changes(database, warehouse, [])
+    publish_changes(database, warehouse, [])
+    held = sorted_rows(database.read_table(DIM_COMPANY), "company_key", "ceo", "day(expiry_date)", "is_current")
+    assert held == [(1, None, 2, False), (3, "Bo", None, True)]
+
+
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark):
     assert configured_database(spark) is None
     session = spark.newSession()

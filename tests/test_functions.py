@@ -13,8 +13,9 @@ from hypothesis import given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of
 from tickmart.functions import dates, finance, numbers, printing, text
+from tickmart.session import changed_settings
 
 few_batches = search_settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
@@ -53,7 +54,7 @@ def test_feed_decimals_are_rounded_and_checked(spark, ansi):
     valid = {" 1.005 ": "1.01", "-1.005": "-1.01", "1e2": "100", "+.5": "0.5", "999.994": "999.99"}
     vanishing = dict.fromkeys(["0e999", "-0.0e12345", "7e-999999999999"], "0")
     invalid = [None, "", "NULL", "999.995", "1e999999999", "1,5", "\t1", "1\n", "nan", "1d", "١"]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         expected = {field: Decimal(value) for field, value in (valid | vanishing).items()} | dict.fromkeys(invalid)
         check(spark, numbers.feed_number("x", "decimal(5,2)"), expected)
         check(spark, numbers.feed_numbers({"x": "decimal(5,2)"})["x"], expected)
@@ -121,7 +122,7 @@ def test_fiscal_periods(spark):
 
 
 def test_utc_days_and_hours_ignore_the_session_time_zone(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
         late = spark.sql("SELECT TIMESTAMP '1970-01-02 23:59:59.9Z' AS x")
         parts = late.withColumns({"day": dates.utc_date("x"), "hour": dates.utc_hour("x")})
         assert rows_of(parts, "day", "unix_seconds(hour)") == [(date(1970, 1, 2), 47 * 3600)]

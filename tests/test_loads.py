@@ -10,7 +10,7 @@ from io import StringIO
 
 import pytest
 
-from tests.support import frame, rows_of, sample_data, settings, sorted_rows, table_of, written_lines
+from tests.support import frame, rows_of, sample_data, sorted_rows, table_of, written_lines
 from tickmart.jobs import etl, load, maintain
 from tickmart.plans.audits import table_violations
 from tickmart.plans.validation import judge_fact_lines
@@ -28,6 +28,7 @@ from tickmart.schema import (
     STAR_SCHEMA,
     STARTER_ROWS,
 )
+from tickmart.session import changed_settings
 from tickmart.sources.dataset import read_tables
 from tickmart.sources.feed_files import current_files
 from tickmart.sources.records import FeedError
@@ -79,14 +80,14 @@ def test_a_fact_load_accounts_for_every_line_and_a_rerun_adds_nothing(spark, sto
     assert closes(stocked) == [(20200102, 2, None), *stored, (20260105, 2, 7.01)]
     assert rows_of(stocked.read(FACT_DAILY_STOCK), "count(DISTINCT stock_fact_key)") == [(5,)]
     reasons = {1: "bad_number", 6: "unknown_ticker", 7: "bad_date", 8: "short"}
-    expected = [("price_feed", line_id, reason, texts[line_id - 1]) for line_id, reason in reasons.items()]
+    expected = [(1, "price_feed", line_id, reason, texts[line_id - 1]) for line_id, reason in reasons.items()]
     assert sorted_rows(stocked.read(REJECTED_LINES)) == expected
 
 
 @pytest.mark.parametrize("feed", FACT_FEEDS, ids=lambda feed: feed.name)
 def test_the_code_that_judges_lines_is_short_enough_for_the_jvm_to_compile(spark, feed):
     feed_lines, companies = read_tables(spark, sample_data("sf0.001"), feed.landing, DIM_COMPANY)
-    with settings(spark, {"spark.sql.adaptive.enabled": False}), redirect_stdout(StringIO()) as printed:
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": False}), redirect_stdout(StringIO()) as printed:
         judge_fact_lines(feed_lines, feed, companies).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue()))) < 8000
 
@@ -121,6 +122,15 @@ def test_rejected_lines_load_once_their_company_and_year_exist(spark, stocked):
     assert remaining == [("company_feed", 2, "short"), ("price_feed", 2, "bad_number")]
 
 
+def test_a_retry_takes_the_line_of_the_earliest_delivery(spark, stocked):
+    load.load_facts(stocked, PRICE_FEED, lines(spark, "short", "short too", quote("N", "2026-02-02", 111)))
+    load.load_facts(stocked, PRICE_FEED, lines(spark, quote("N", "2026-02-02", 222)))
+    assert load.retry_rejected(stocked, PRICE_FEED).loaded == 0
+    load.load_companies(stocked, lines(spark, "N,New,S,I,C,1990,H,5,T"), LOAD_DATE)
+    assert load.retry_rejected(stocked, PRICE_FEED).loaded == 1
+    assert closes(stocked)[3:] == [(20260202, 4, 111)]
+
+
 def test_a_stepwise_load_keeps_its_progress_and_can_be_started_again(spark, stocked):
     feed = lines(spark, *[quote("A", f"2026-02-0{number % 3 + 1}", number) for number in range(4)])
     assert next(load.load_facts_in_steps(stocked, PRICE_FEED, feed, steps=2)).loaded == 2
@@ -130,12 +140,12 @@ def test_a_stepwise_load_keeps_its_progress_and_can_be_started_again(spark, stoc
 
 def test_corrections_keep_keys_and_leave_other_periods_alone(spark, stocked):
     feed = lines(spark, quote("A", "2026-01-02", 6), quote("A", "2026-01-02", 7), quote("A", "2026-03-02", 8))
-    december = stocked.folders(FACT_DAILY_STOCK, [20251201])
+    december = stocked.folders(FACT_DAILY_STOCK)[0]
     changed = maintain.merge_corrections(stocked, PRICE_FEED, feed)
     assert sorted_rows(changed, "action", "old.close_price") == [("inserted", None), ("updated", Decimal(5))]
     assert closes(stocked) == [(20251201, 2, 5), (20260102, 2, 7), (20260105, 1, 5), (20260302, 2, 8)]
     assert rows_of(stocked.read(FACT_DAILY_STOCK).where("date_key = 20260102"), "stock_fact_key") == [(2,)]
-    assert stocked.folders(FACT_DAILY_STOCK, [20251201]) == december
+    assert december.endswith("period=202512") and december in stocked.folders(FACT_DAILY_STOCK)
     assert maintain.merge_corrections(stocked, PRICE_FEED, feed).isEmpty()
 
 

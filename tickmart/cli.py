@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.jobs import etl, extract, load, maintain
 from tickmart.jobs import queries as job_queries
-from tickmart.jobs.publish import publish
+from tickmart.jobs.publish import publish, publish_changes
 from tickmart.models import queries as model_queries
 from tickmart.plans import queries as plan_queries
 from tickmart.plans import reports
@@ -39,7 +39,7 @@ from tickmart.sources.database import SETTINGS_PREFIX, configured_database
 from tickmart.sources.dataset import MissingTable, attach_tables
 from tickmart.sources.feed_files import read_feed, read_universe
 from tickmart.sources.records import FeedError
-from tickmart.sources.warehouse import GRAINS, Warehouse, WriteConflict
+from tickmart.sources.warehouse import Warehouse, WriteConflict
 from tickmart.streaming import averages, downloads, loads, prices
 from tickmart.streaming import queries as stream_queries
 from tickmart.streaming.landing import arriving_files, catch_up
@@ -61,6 +61,7 @@ STREAMS = {
 _GROWING_TABLES = (
     *STAR_SCHEMA,
     *LOAD_RECORDS,
+    averages.LIVE_AVERAGES,
     downloads.BODIES_WITHOUT_QUOTES,
     prices.COUNTED_CAPS,
     prices.PRICE_ALERTS,
@@ -69,6 +70,7 @@ _GROWING_TABLES = (
 MAINTENANCE = {
     "retry": lambda warehouse: [load.retry_rejected(warehouse, feed) for feed in FACT_FEEDS],
     "rekey": maintain.rekey_facts,
+    "history": maintain.repair_history,
     "valuations": maintain.refresh_valuations,
     "indicators": maintain.refresh_indicators,
     "holidays": maintain.refresh_holidays,
@@ -102,7 +104,7 @@ QUERIES = public_functions(plan_queries, job_queries, stream_queries, model_quer
 def _open(spark: SparkSession, args: argparse.Namespace, must_exist: bool = True) -> Warehouse:
     if must_exist and not Warehouse.exists(spark, args.warehouse):
         raise UsageError(f"There is no warehouse at {args.warehouse}.")
-    return Warehouse(spark, args.warehouse, args.grain, range(args.years[0], args.years[1] + 1))
+    return Warehouse(spark, args.warehouse, range(args.years[0], args.years[1] + 1))
 
 
 def _read(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -167,7 +169,7 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Retry rejected lines, repair fact keys, rebuild a derived table, compact tables, or list unused folders."""
+    """Retry rejected lines, repair fact keys or history, rebuild derived tables, compact, or list unused folders."""
     MAINTENANCE[args.task](_open(spark, args))
 
 
@@ -176,7 +178,11 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     database, warehouse = configured_database(spark), _open(spark, args)
     if database is None:
         raise UsageError(f"Set {SETTINGS_PREFIX}url to the database to publish to.")
-    publish(database, {table: warehouse.read(table) for table in STAR_SCHEMA if table.name in args.tables})
+    tables = [table for table in STAR_SCHEMA if table.name in args.tables]
+    if args.changes:
+        publish_changes(database, warehouse, [table for table in tables if table in FACT_TABLES])
+    else:
+        publish(database, {table: warehouse.read(table) for table in tables})
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -198,7 +204,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = {"companies": warehouse.read(DIM_COMPANY)}
     for name, table in _REPORT_FACTS.items():
         if name in parameters:
-            facts = warehouse.read(table)
+            needs_newest = reports.NEWEST_ONLY.get(REPORTS[args.name]) is table
+            facts = warehouse.read_newest(table) if needs_newest else warehouse.read(table)
             inputs[name] = follow_versions(facts, inputs["companies"], table) if args.follow_versions else facts
     _deliver(REPORTS[args.name](**inputs, **options), args)
 
@@ -211,7 +218,6 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("-w", "--warehouse", required=True, help="the warehouse's root folder")
-    warehouse.add_argument("--grain", choices=GRAINS, default="month", help="how new facts are divided into folders")
     years = (CALENDAR_YEARS[0], CALENDAR_YEARS[-1])
     warehouse.add_argument("--years", nargs=2, type=int, default=years, help="the calendar's first and last year")
     output = argparse.ArgumentParser(add_help=False)
@@ -267,7 +273,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_maintain, warehouse).add_argument("task", choices=MAINTENANCE)
 
     tables = [table.name for table in STAR_SCHEMA]
-    command(_publish, warehouse).add_argument("--tables", nargs="+", choices=tables, default=tables, metavar="TABLE")
+    added = command(_publish, warehouse)
+    added.add_argument("--tables", nargs="+", choices=tables, default=tables, metavar="TABLE")
+    added.add_argument("--changes", action="store_true", help="enforce all constraints and expire changed companies")
 
     added = command(_stream, warehouse)
     added.add_argument("name", choices=STREAMS)

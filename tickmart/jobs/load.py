@@ -29,7 +29,6 @@ from tickmart.schema import (
     DIM_EXCHANGE,
     DIM_SECTOR,
     FACT_DAILY_STOCK,
-    FACT_GRAIN,
     REJECTED_LINES,
     STAR_SCHEMA,
     Feed,
@@ -110,7 +109,8 @@ class JudgedFeed:
         if not self.rejected_count:
             return
         kept = warehouse.read(REJECTED_LINES).where(f"feed = '{self.feed.name}' AND line_id >= {self.first_line_id}")
-        warehouse.append(REJECTED_LINES, self.rejected.join(kept, _REJECT_DETAILS, "left_anti"))
+        new = self.rejected.join(kept, _REJECT_DETAILS, "left_anti")
+        warehouse.append(REJECTED_LINES, new.selectExpr("*", f"{warehouse.last_key(REJECTED_LINES) + 1} AS delivery"))
 
     def report(self, loaded: int) -> LoadResult:
         result = LoadResult(self.feed.target, loaded, self.error_count, self.line_count - loaded - self.error_count)
@@ -202,17 +202,19 @@ def retry_rejected(warehouse: Warehouse, feed: Feed) -> LoadResult:
     """Judge a fact feed's rejected lines again, and load those that have become valid.
 
     Prices often arrive before their company does, or before the calendar is extended. Lines that are
-    still invalid stay rejected, with the reason that applies now.
+    still invalid stay rejected, with the reason that applies now. Of several lines for one day and company,
+    that of the earliest delivery wins.
     """
     rejected, table = warehouse.read(REJECTED_LINES), feed.target
-    judged = JudgedFeed.of(feed, rejected.where(f"feed = '{feed.name}'").select("line_id", "raw_line"), warehouse)
+    queue = number_rows(rejected.where(f"feed = '{feed.name}'").drop("status"), ["delivery", "line_id"], "turn")
+    judged = JudgedFeed.of(feed, queue.selectExpr("turn AS line_id", "raw_line"), warehouse)
     new = new_facts(judged.valid, warehouse.read_days(table, judged.dates))
-    still_rejected = rejected.where(f"feed != '{feed.name}'").unionByName(judged.rejected)
+    still_invalid = queue.join(judged.rejected.selectExpr("line_id AS turn", "status"), "turn").drop("turn")
+    still_rejected = rejected.where(f"feed != '{feed.name}'").unionByName(still_invalid)
     with warehouse.transaction():
-        # Lines of different deliveries can share a number, so the keys cannot follow from it alone.
         loaded, _ = run_together(
             warehouse.spark,
-            partial(_append_numbered, warehouse, table, new, "line_id", *FACT_GRAIN),
+            partial(warehouse.append, table, new.selectExpr("*", f"{judged.new_key(warehouse)} AS {table.key}")),
             partial(warehouse.replace, REJECTED_LINES, still_rejected),
         )
     return judged.report(loaded)

@@ -2,7 +2,7 @@
 
 A function runs its job in scratch space, on a warehouse that starts from the data set's stored tables,
 and returns what the job wrote. So it shows what a run would do and leaves the data set as it is.
-The two database functions do write to the session's configured database, if there is one.
+The database functions do write to the session's configured database, if there is one.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.text import csv_line
 from tickmart.jobs import etl, extract, load, maintain
-from tickmart.jobs.publish import publish
+from tickmart.jobs.publish import publish, publish_changes
 from tickmart.operators.joins import union_all
 from tickmart.operators.materialize import materialize, scratch_folder
 from tickmart.plans import feeds, reports
@@ -255,6 +255,19 @@ def rekey_facts_to_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.rekey_facts(trial_warehouse(spark, data_dir, DIM_COMPANY, *FACT_TABLES))
 
 
+def repair_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the company history, and list the surviving versions with the versions and facts that they stand for."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, *FACT_TABLES)
+    maintain.repair_history(warehouse)
+    survivors = warehouse.read(DIM_COMPANY).select("company_key", "ticker", "effective_date", "expiry_date", "is_current")
+    counted = {
+        "versions": survivors.select("company_key").union(warehouse.read(maintain.DROPPED_VERSIONS).drop("company_key")),
+        **dict(zip(["price_rows", "financial_rows", "valuation_rows"], map(warehouse.read, FACT_TABLES))),
+    }
+    marked = union_all(rows.selectExpr("company_key", f"true AS {name}") for name, rows in counted.items())
+    return survivors.join(marked.groupBy("company_key").agg(*[F.count(name).alias(name) for name in counted]), "company_key")
+
+
 def derive_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily valuation ratios derived from caps and statements, and return them."""
     warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, FACT_DAILY_STOCK, FACT_FINANCIALS)
@@ -286,6 +299,22 @@ def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(held.selectExpr(*version, "coalesce(statements, 0) AS statements", "revenue_total"))
 
 
+def publish_company_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish companies and statements, apply the company changes, update the database twice, and list its versions."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, FACT_FINANCIALS)
+    load.load_calendar(warehouse)
+    with trial_database(spark) as database:
+        publish_changes(database, warehouse, [FACT_FINANCIALS])
+        before = materialize(database.read_table(DIM_COMPANY).selectExpr("company_key", "is_current AS was_current"))
+        maintain.apply_company_changes(warehouse, read_table(spark, data_dir, COMPANY_CHANGES))
+        for _ in range(2):
+            publish_changes(database, warehouse, [FACT_FINANCIALS])
+        counts = database.read_table(FACT_FINANCIALS).groupBy("company_key").count()
+        held = database.read_table(DIM_COMPANY).join(before, "company_key", "left").join(counts, "company_key", "left")
+        action = "CASE WHEN was_current IS NULL THEN 'inserted' WHEN was_current > is_current THEN 'expired' ELSE 'kept' END"
+        return materialize(held.selectExpr(*DIM_COMPANY.columns, f"{action} AS action", "nvl(count, 0) AS statements"))
+
+
 def read_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish companies and valuations, and let the database itself select the current companies' ratios."""
     columns = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.operators.joins import lookup
 from tickmart.operators.selection import first_per_key, last_per_key
 from tickmart.plans.star import with_current_key
 from tickmart.schema import FACT_GRAIN, FactTable
@@ -54,3 +55,10 @@ def follow_versions(facts: DataFrame, companies: DataFrame, table: FactTable) ->
         )
     )
     return survivors.selectExpr(*facts.columns, "old_company_key", "copies")
+
+
+def pass_to_survivors(facts: DataFrame, dropped: DataFrame, table: FactTable) -> DataFrame:
+    """The facts with each ``dropped`` key replaced by its survivor's; of those that then share a day, the first."""
+    heirs = lookup(facts, dropped, ["company_key"], table.key)
+    moved = heirs.withColumn("company_key", F.coalesce("survivor_key", "company_key")).drop("survivor_key")
+    return first_per_key(moved, FACT_GRAIN, table.key)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
@@ -36,8 +36,7 @@ class Database:
 
     def quote(self, column: str) -> str:
         """A column name as this database's SQL must spell it."""
-        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self.url).quoteIdentifier(column)
+        return self._dialect().quoteIdentifier(column)
 
     def read(self, query: str, split_by: str | None = None) -> DataFrame:
         """The typed result of a query; read in parallel ranges of the integer column ``split_by``."""
@@ -61,28 +60,69 @@ class Database:
         spread = rows.selectExpr(*table.columns).repartition(self.connections, table.key)
         spread.sortWithinPartitions(table.key).write.jdbc(self.url, table.name, "append", properties)
 
-    def create(self, table: Table) -> None:
-        """Create a table, in the database's own types and with its primary key, unless it exists."""
-        columns = [
-            f"cast({0 if column == table.key else 'NULL'} AS {sql_type}) AS {column}"
-            for column, sql_type in table.spark_types().items()
-        ]
-        no_rows = self.spark.range(0).selectExpr(*columns)
-        no_rows.write.jdbc(self.url, table.name, "ignore", dict(self.properties))
+    def create(self, table: Table, parents: Sequence[Table] | None = None) -> None:
+        """Create a table, in the database's own types and with its primary key, unless it exists.
+
+        Given its ``parents``, even none, it also gets its length limits, required columns and foreign keys.
+        """
         with closing(self._connect()) as connection:
             catalog = connection.getMetaData()
             stored_name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
-            with closing(catalog.getPrimaryKeys(connection.getCatalog(), connection.getSchema(), stored_name)) as keys:
-                has_key = keys.next()
-            if not has_key:
-                with closing(connection.createStatement()) as statement:
-                    statement.execute(f"ALTER TABLE {table.name} ADD PRIMARY KEY ({self.quote(table.key)})")
+            with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)) as found:
+                if found.next():
+                    return
+        limits, required = ({}, ()) if parents is None else (table.length_limits, table.required)
+        parts = [
+            f"{self.quote(column)} {self._own_type(sql_type, limits.get(column))}"
+            + (" NOT NULL" if column in (table.key, *required) else "")
+            for column, sql_type in table.spark_types().items()
+        ]
+        parts.append(f"PRIMARY KEY ({self.quote(table.key)})")
+        for parent in parents or ():
+            parts.append(f"FOREIGN KEY ({self.quote(parent.key)}) REFERENCES {parent.name} ({self.quote(parent.key)})")
+        self._execute(f"CREATE TABLE {table.name} ({', '.join(parts)})")
+
+    def update(self, table: Table, staged: Table) -> None:
+        """Set, in one statement, the columns that the table ``staged`` has, in the rows whose key it has."""
+        key = self.quote(table.key)
+        settings = [
+            f"{column} = (SELECT {column} FROM {staged.name} WHERE {staged.name}.{key} = {table.name}.{key})"
+            for column in map(self.quote, staged.columns[1:])
+        ]
+        self._execute(f"UPDATE {table.name} SET {', '.join(settings)} WHERE {key} IN (SELECT {key} FROM {staged.name})")
+
+    @contextmanager
+    def staging_table(self, table: Table, *columns: str) -> Iterator[Table]:
+        """A new table with the key and ``columns`` of another, which lasts until the block ends."""
+        staged = Table(f"staged_{uuid.uuid4().hex[:20]}", {name: table.types[name] for name in (table.key, *columns)})
+        self.create(staged)
+        try:
+            yield staged
+        finally:
+            self._execute(f"DROP TABLE {staged.name}")
+
+    def _dialect(self):
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _own_type(self, sql_type: str, length_limit: int | None) -> str:
+        types = getattr(self.spark._jvm, "org.apache.spark.sql.types.DataType")
+        jdbc = getattr(self.spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils")
+        own = jdbc.getJdbcType(types.fromDDL(sql_type), self._dialect()).databaseTypeDefinition()
+        if length_limit is None:
+            return own
+        # Derby takes Spark's text only as a CLOB, and measures it in UTF-16 units, of which a character has two at most.
+        return f"CLOB({2 * length_limit})" if self.url.startswith("jdbc:derby:") else f"VARCHAR({length_limit})"
+
+    def _execute(self, sql: str) -> None:
+        with closing(self._connect()) as connection, closing(connection.createStatement()) as statement:
+            statement.execute(sql)
 
     def _connect(self):
-        properties = self.spark._jvm.java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        return self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        """A connection made as Spark makes its own, so that it finds the same JDBC libraries."""
+        jvm = self.spark._jvm
+        options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
+        settings = options(self.url, "unused", jvm.PythonUtils.toScalaMap(dict(self.properties)))
+        return self._dialect().createConnectionFactory(settings).apply(-1)
 
 
 def configured_database(spark: SparkSession) -> Database | None:
