@@ -17,6 +17,9 @@ from tickmart.session import changed_settings, is_local
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Computes rows into a table, and returns that table.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -73,7 +76,7 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_tables(spark: SparkSession) -> Iterator[Keep]:
     """A function like ``store`` whose tables go to a new folder that is removed when the block ends."""
     folder = scratch_folder(spark, "working")
     try:
