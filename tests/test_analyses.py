@@ -16,7 +16,7 @@ DAY = "date_key % 100"
 
 
 def series(spark, **closes):
-    rows = [(name, 20260101 + day, Decimal(str(close))) for name, own in closes.items() for day, close in enumerate(own)]
+    rows = [(name, 20260101 + day, Decimal(close)) for name, own in closes.items() for day, close in enumerate(own)]
     return frame(spark, f"ticker string, date_key int, close_price {PRICE}", rows)
 
 
@@ -100,14 +100,19 @@ def test_the_version_as_of_a_day(spark):
 
 def test_an_issuer_with_tickers_in_two_sectors_counts_once(spark):
     listed = [("A", "Acme", "Tools"), ("A.B", "Acme", "Toys"), ("C", "Crown", "Tools"), ("C.B", "Crown", "Hats")]
-    versions = [{"ticker": ticker, "company_name": name, "sector": sector, "is_current": True} for ticker, name, sector in listed]
+    versions = [dict(zip(["ticker", "company_name", "sector"], row), is_current=True) for row in listed]
     caps = facts(spark, "market_cap", {20260101: [4e12, 5e12, 2e12, 1e12]})
     totals = market.issuer_sector_caps(caps, table_of(spark, DIM_COMPANY, versions))
     assert sorted(rows_of(totals)) == [("Hats", 0, None, 1), ("Tools", 1, 2, 6), ("Toys", 1, 5, 5)]
 
 
 def test_a_ticker_without_a_current_version_still_shows_its_newest_quarter(spark, tmp_path):
-    versions = [("A", "2024-01-01", False), ("A", "2020-01-01", False), ("B", "2020-01-01", True), ("B", "2025-01-01", False)]
+    versions = [
+        ("A", "2024-01-01", False),
+        ("A", "2020-01-01", False),
+        ("B", "2020-01-01", True),
+        ("B", "2025-01-01", False),
+    ]
     statements = [(2, 20260331, 3e9), (1, 20251231, 2e9), (4, 20250630, 7e9)]
     tables = {
         DIM_COMPANY: [dict(zip(["ticker", "effective_date", "is_current"], row)) for row in versions],

@@ -187,10 +187,12 @@ def test_anomaly_scores_catch_planted_supplier_errors(spark):
 
 
 def test_every_ticker_with_a_return_has_exposures_measured_on_its_real_returns(spark, data_dir):
-    statement = "SELECT ticker, count(*), sqrt(avg(move * move)) FROM moves WHERE move IS NOT NULL GROUP BY 1 ORDER BY 1"
-    moves = """SELECT ticker, close_price::DOUBLE / lag(close_price) OVER (PARTITION BY ticker ORDER BY date_key) - 1 AS move
-        FROM ({{price_series}})"""
-    expected = duckdb_over(data_dir).sql(f"WITH moves AS ({expand(moves)}) {statement}").fetchall()
+    statement = """WITH moves AS (
+            SELECT ticker, close_price::DOUBLE / lag(close_price) OVER (PARTITION BY ticker ORDER BY date_key) AS growth
+            FROM ({{price_series}})
+        )
+        SELECT ticker, count(*), sqrt(avg((growth - 1) ** 2)) FROM moves WHERE growth IS NOT NULL GROUP BY ticker"""
+    expected = sorted(duckdb_over(data_dir).sql(expand(statement)).fetchall())
     size = "specific_volatility / sqrt(1 - explained_share)"
     found = sorted_rows(queries.return_factor_model(spark, data_dir), "ticker", "observations", size)
     assert found == [pytest.approx(row) for row in expected]
@@ -199,4 +201,5 @@ def test_every_ticker_with_a_return_has_exposures_measured_on_its_real_returns(s
 def test_a_ridge_fit_grows_out_of_zero_as_rows_come_in(spark):
     rows = spark.range(1000).selectExpr("id", "double(id % 2 * 2 - 1) AS x").withColumn("y", F.expr("3 + 2 * x"))
     fits = [least_squares(rows.where(f"id < {count}"), ["x"], "y", penalty=10) for count in (0, 10, 990)]
-    assert [(fit.intercept, fit.slopes["x"]) for fit in fits] == [(0, 0), pytest.approx((1.5, 1)), pytest.approx((2.97, 1.98))]
+    assert [fit.intercept for fit in fits] == pytest.approx([0, 1.5, 2.97])
+    assert [fit.slopes["x"] for fit in fits] == pytest.approx([0, 1, 1.98])

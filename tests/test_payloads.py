@@ -50,7 +50,8 @@ def test_a_date_that_is_a_bare_number_keeps_its_spelling(spark):
     reports = '{"fiscalDateEnding": 2026.10, "totalRevenue": 1e3}, {"fiscalDateEnding":1e3}, {"fiscalDateEnding": null}'
     bodies = [f'{{"quarterlyReports": [{reports}]}}', '{"quarterlyReports": [7, {"\\u0066iscalDateEnding": -0.50}]}']
     for endpoint, parse in (("income", payloads.income_statements), ("balance", payloads.balance_sheets)):
-        assert rows_of(parse(downloads(spark, endpoint, *bodies)), "fiscal_date") == [("2026.10",), ("1e3",), ("-0.50",)]
+        parsed = parse(downloads(spark, endpoint, *bodies))
+        assert rows_of(parsed, "fiscal_date") == [("2026.10",), ("1e3",), ("-0.50",)]
 
 
 def test_cash_and_debt_fall_back_when_zero(spark):

@@ -65,7 +65,7 @@ def deliver(spark, awkward_data, stored, tmp_path):
 
 
 @pytest.mark.parametrize("name", UNORDERED + ORDERED)
-def test_disorder_and_stops_around_a_commit_change_nothing(spark, name, deliver, assert_complete, awkward_data, monkeypatch):
+def test_disorder_and_stops_change_nothing(spark, name, deliver, assert_complete, awkward_data, monkeypatch):
     job, table = STREAMS[name]
     first, second, third = [f"pmod({table.key}, 3) = {remainder}" for remainder in (2, 1, 0)]
     if name in ORDERED:
@@ -103,7 +103,8 @@ def test_no_table_outlives_a_reset_and_streams_then_start_over(spark, deliver, a
     for table in (prices.QUOTE_BOARD, averages.LIVE_AVERAGES, averages.RECENT_CLOSES):
         assert filled.reopen().read(table).isEmpty()
     filled.append(DIM_COMPANY, table_of(spark, DIM_COMPANY, [{"ticker": "A"}]))
-    filled.append(FACT_DAILY_STOCK, table_of(spark, FACT_DAILY_STOCK, [{"company_key": 1, "date_key": 20260102, "close_price": 5}]))
+    day = {"company_key": 1, "date_key": 20260102, "close_price": 5}
+    filled.append(FACT_DAILY_STOCK, table_of(spark, FACT_DAILY_STOCK, [day]))
     averages.start_moving_averages(filled)
     assert rows_of(filled.read(averages.LIVE_AVERAGES), "ticker", "close_price") == [("A", 5)]
     deliver(prices.latest_quotes, PRICE_FEED.landing)
@@ -179,8 +180,8 @@ def test_a_quote_on_time_touches_no_average_and_one_years_late_revises_them(spar
     before = warehouse.folders(averages.LIVE_AVERAGES)
 
     def add(*dates):
-        quotes = [("A", day, Decimal(210), day) for day in dates]
-        averages.add_quotes(warehouse, frame(spark, f"ticker string, date_key int, close_price {PRICE}, line_id long", quotes))
+        columns = f"ticker string, date_key int, close_price {PRICE}, line_id long"
+        averages.add_quotes(warehouse, frame(spark, columns, [("A", day, Decimal(210), day) for day in dates]))
 
     def newest_averages():
         return rows_of(warehouse.read_days(averages.LIVE_AVERAGES, [20260112]), "moving_avg_50", "moving_avg_200")
@@ -206,7 +207,8 @@ def test_downloads_rewrite_only_the_months_that_they_change(spark, warehouse, tm
     with unreadable(warehouse, [january]):
         download(2, "2026-02-05", "2026-03-05", "2026-03-06")
     assert warehouse.folders(downloads.QUOTES)[:-1] == [january, february]
-    assert [close for _, close in sorted_rows(warehouse.read(downloads.QUOTES), "trade_date", "close_price")] == [1, 1, 1, 2]
+    closes = sorted_rows(warehouse.read(downloads.QUOTES), "trade_date", "close_price")
+    assert [close for _, close in closes] == [1, 1, 1, 2]
 
 
 def test_a_change_rewrites_only_the_bucket_of_its_ticker(spark, warehouse):

@@ -208,13 +208,17 @@ def retry_rejected(warehouse: Warehouse, feed: Feed) -> LoadResult:
     rejected, table = warehouse.read(REJECTED_LINES), feed.target
     queue = number_rows(rejected.where(f"feed = '{feed.name}'").drop("status"), ["delivery", "line_id"], "turn")
     judged = JudgedFeed.of(feed, queue.selectExpr("turn AS line_id", "raw_line"), warehouse)
-    new = new_facts(judged.valid, warehouse.read_days(table, judged.dates))
+    new = (
+        new_facts(judged.valid, warehouse.read_days(table, judged.dates))
+        .selectExpr("* EXCEPT (line_id)", "line_id AS turn", f"{judged.new_key(warehouse)} AS {table.key}")
+        .join(queue.select("turn", "line_id"), "turn")
+    )
     still_invalid = queue.join(judged.rejected.selectExpr("line_id AS turn", "status"), "turn").drop("turn")
     still_rejected = rejected.where(f"feed != '{feed.name}'").unionByName(still_invalid)
     with warehouse.transaction():
         loaded, _ = run_together(
             warehouse.spark,
-            partial(warehouse.append, table, new.selectExpr("*", f"{judged.new_key(warehouse)} AS {table.key}")),
+            partial(warehouse.append, table, new),
             partial(warehouse.replace, REJECTED_LINES, still_rejected),
         )
     return judged.report(loaded)

@@ -259,13 +259,15 @@ def repair_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the company history, and list the surviving versions with the versions and facts that they stand for."""
     warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, *FACT_TABLES)
     maintain.repair_history(warehouse)
-    survivors = warehouse.read(DIM_COMPANY).select("company_key", "ticker", "effective_date", "expiry_date", "is_current")
+    survivors, dropped = warehouse.read(DIM_COMPANY), warehouse.read(maintain.DROPPED_VERSIONS)
     counted = {
-        "versions": survivors.select("company_key").union(warehouse.read(maintain.DROPPED_VERSIONS).drop("company_key")),
+        "versions": survivors.select("company_key").union(dropped.select("survivor_key")),
         **dict(zip(["price_rows", "financial_rows", "valuation_rows"], map(warehouse.read, FACT_TABLES))),
     }
     marked = union_all(rows.selectExpr("company_key", f"true AS {name}") for name, rows in counted.items())
-    return survivors.join(marked.groupBy("company_key").agg(*[F.count(name).alias(name) for name in counted]), "company_key")
+    counts = marked.groupBy("company_key").agg(*[F.count(name).alias(name) for name in counted])
+    version = ["company_key", "ticker", "effective_date", "expiry_date", "is_current"]
+    return survivors.select(*version).join(counts, "company_key")
 
 
 def derive_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +313,7 @@ def publish_company_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             publish_changes(database, warehouse, [FACT_FINANCIALS])
         counts = database.read_table(FACT_FINANCIALS).groupBy("company_key").count()
         held = database.read_table(DIM_COMPANY).join(before, "company_key", "left").join(counts, "company_key", "left")
-        action = "CASE WHEN was_current IS NULL THEN 'inserted' WHEN was_current > is_current THEN 'expired' ELSE 'kept' END"
+        action = "if(was_current IS NULL, 'inserted', if(was_current AND NOT is_current, 'expired', 'kept'))"
         return materialize(held.selectExpr(*DIM_COMPANY.columns, f"{action} AS action", "nvl(count, 0) AS statements"))
 
 

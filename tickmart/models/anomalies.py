@@ -70,10 +70,10 @@ def ticker_profiles(prices: DataFrame, companies: DataFrame) -> DataFrame:
 
 def _market_profile(profiles: DataFrame) -> Row:
     """Per sign, the ``(level, spread)`` of a ticker without history: tickers vary among and within themselves."""
-    figures = [
-        f"array({_quartile(f'{sign}_level', 2)}, hypot({_deviation(f'{sign}_level')}, {_quartile(f'{sign}_spread', 2)}))"
-        for sign in _SIGNS
-    ]
+    figures = []
+    for sign in _SIGNS:
+        among, within = _deviation(f"{sign}_level"), _quartile(f"{sign}_spread", 2)
+        figures.append(f"array({_quartile(f'{sign}_level', 2)}, hypot({among}, {within}))")
     return profiles.selectExpr(*figures).toDF(*_SIGNS).first()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.operators.joins import lookup
-from tickmart.operators.materialize import materialize_measured
+from tickmart.operators.materialize import Keep, measured, store, working_tables
 from tickmart.operators.sizing import are_few
 
 _SKIPS_PER_PASS = 3
@@ -49,10 +49,14 @@ def _is_settled(links: DataFrame) -> bool:
     return degrees.where("is_open").isEmpty()
 
 
-def _saved(links: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize the links, and tell whether they are few enough to broadcast; then they need no shuffle."""
-    links, totals = materialize_measured(links, count="count(*)")
-    return (links.coalesce(1), True) if are_few(links, totals["count"]) else (links, False)
+def _saved(links: DataFrame, keep: Keep) -> tuple[DataFrame, bool]:
+    """Write the links to a table, and tell whether they are few enough to broadcast; then they need no shuffle.
+
+    A checkpoint would hand Spark's size estimate on from pass to pass, and every join multiplies it.
+    """
+    links, totals = measured(links, count="count(*)")
+    links = keep(links)
+    return (links.coalesce(1), True) if are_few(links, totals.get["count"]) else (links, False)
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -60,8 +64,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = edges.where(f"{left} != {right}").selectExpr(
         f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS parent"
     )
-    links, is_small = _saved(links.distinct())
-    while not _is_settled(links):
-        for step in (_large_star, _small_star):
-            links, is_small = _saved(step(links, is_small))
-    return links.withColumnRenamed("parent", "component")
+    with working_tables(edges.sparkSession) as keep:
+        links, is_small = _saved(links.distinct(), keep)
+        while not _is_settled(links):
+            for step in (_large_star, _small_star):
+                links, is_small = _saved(step(links, is_small), keep)
+        return store(links.withColumnRenamed("parent", "component"))

@@ -68,7 +68,8 @@ class Database:
         with closing(self._connect()) as connection:
             catalog = connection.getMetaData()
             stored_name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
-            with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)) as found:
+            found = catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)
+            with closing(found):
                 if found.next():
                     return
         limits, required = ({}, ()) if parents is None else (table.length_limits, table.required)
@@ -110,7 +111,7 @@ class Database:
         own = jdbc.getJdbcType(types.fromDDL(sql_type), self._dialect()).databaseTypeDefinition()
         if length_limit is None:
             return own
-        # Derby takes Spark's text only as a CLOB, and measures it in UTF-16 units, of which a character has two at most.
+        # Derby takes Spark's text only as a CLOB, and counts UTF-16 units, of which a character may have two.
         return f"CLOB({2 * length_limit})" if self.url.startswith("jdbc:derby:") else f"VARCHAR({length_limit})"
 
     def _execute(self, sql: str) -> None:
