@@ -7,6 +7,7 @@
 ``jobs``        batch jobs that write: extract, load, maintain, publish
 ``streaming``   the same work, continuously
 ``models``      fitted models over the warehouse
+``llm``         optional: preparing a text corpus for training language models
 """
 
 import sys
