@@ -63,9 +63,11 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library, packed):
 
 
 def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, vocabulary, library):
-    lists = [library_ids(library, "東京🙂")[1:-1], [50256, 10**6, 262], *np.random.default_rng(0).integers(256, size=(50, 9))]
-    encoded = frame(spark, "ids array<int>", [(list(ids),) for ids in lists] + [(None,), ([None, -1],)])
-    expected = [(library.decode(list(ids), skip_special_tokens=False),) for ids in lists] + [("",), ("",)]
+    # Made-up ids that cut characters apart.
+    lists = [library_ids(library, "東京🙂")[1:-1], [50256, 10**6, 262]]
+    lists += np.random.default_rng(0).integers(256, size=(50, 9)).tolist()
+    encoded = frame(spark, "ids array<int>", [(ids,) for ids in lists] + [(None,), ([None, -1],)])
+    expected = [(library.decode(ids, skip_special_tokens=False),) for ids in lists] + [("",), ("",)]
     assert rows_of(bpe.decode_documents(encoded, vocabulary), "text") == expected
 
 

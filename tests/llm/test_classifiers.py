@@ -21,7 +21,8 @@ def is_held_out(doc_id: int) -> bool:
 
 def held_out_accuracy(predictions: list[tuple], truth: dict) -> float:
     assert all(held_out == is_held_out(doc_id) and 0 <= score <= 1 for doc_id, held_out, score, _ in predictions)
-    return np.mean([truth[doc_id] == guess for doc_id, held_out, _, guess in predictions if held_out and doc_id in truth])
+    guesses = {doc_id: guess for doc_id, held_out, _, guess in predictions if held_out and doc_id in truth}
+    return np.mean([truth[doc_id] == guess for doc_id, guess in guesses.items()])
 
 
 @pytest.fixture(scope="module")
@@ -41,15 +42,19 @@ def tampered_data(spark, sample_docs, tmp_path_factory):
     docs = sample_docs.withColumns({"lang": F.expr(f"if({held_out}, 'xx', lang)"), "source": F.lit("other")})
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = read_corpus_table(spark, sample_data("sf0.01"), "labels")
-    labels.withColumn("quality", F.expr(f"if({held_out}, 1 - quality, quality)")).write.parquet(f"{folder}/labels.parquet")
+    flipped = labels.withColumn("quality", F.expr(f"if({held_out}, 1 - quality, quality)"))
+    flipped.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
 @pytest.mark.parametrize(
     ("query", "guess", "table", "label", "least"),
-    [(queries.language_ids, "lang_pred", "documents", "lang", 0.98), (queries.quality_scores, "predicted", "labels", "quality", 0.93)],
+    [
+        (queries.language_ids, "lang_pred", "documents", "lang", 0.98),
+        (queries.quality_scores, "predicted", "labels", "quality", 0.93),
+    ],
 )
-def test_held_out_documents_are_predicted_well_without_their_labels(spark, tampered_data, query, guess, table, label, least):
+def test_held_out_labels_are_predicted_but_never_used(spark, tampered_data, query, guess, table, label, least):
     columns = ["doc_id", "held_out", "round(score, 6)", guess]
     predictions = sorted_rows(query(spark, sample_data("sf0.01")), *columns)
     assert held_out_accuracy(predictions, dict(sample_rows(table, "doc_id", label))) >= least
@@ -62,7 +67,10 @@ def test_languages_of_odd_rows(spark, model):
     predicted = rows_of(language.identify_languages(docs, model), "doc_id", "text", "lang_pred", "score")
     assert [row[:2] for row in predicted] == rows
     for _, text, guess, score in predicted:
-        assert guess in model.languages and score >= 0.25 if any(map(str.isalpha, text or "")) else (guess, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert guess in model.languages and score >= 0.25
+        else:
+            assert (guess, score) == ("und", 0)
     kept = language.keep_identified(docs, model)
     assert set(rows_of(kept, "score")) == {("mine",)} and kept.where("doc_id IN (1, 2, 3, 20, 21)").count() == 0
 
@@ -72,10 +80,13 @@ def test_only_the_wanted_languages_are_kept(sample_docs, model):
     assert kept["de",] >= 0.97 * max(kept.total(), sample_docs.where("lang = 'de'").count())
 
 
-@pytest.mark.parametrize(("labelled", "expected"), [([], ("und", 0)), ([(None, "a", "en"), (2, None, "fr"), (3, "b", None)], ("en", 1))])
+@pytest.mark.parametrize(
+    ("labelled", "expected"), [([], ("und", 0)), ([(None, "a", "en"), (2, None, "fr"), (3, "b", None)], ("en", 1))]
+)
 def test_models_with_no_language_or_one(spark, labelled, expected):
     model = language.fit_language_model(with_clashes(frame(spark, "doc_id long, text string, lang string", labelled)))
-    assert rows_of(language.identify_languages(documents(spark, [(1, "word")]), model), "lang_pred", "score") == [expected]
+    predicted = language.identify_languages(documents(spark, [(1, "word")]), model)
+    assert rows_of(predicted, "lang_pred", "score") == [expected]
     assert language.identify_languages(documents(spark, []), model).collect() == []
 
 

@@ -23,7 +23,9 @@ def brute_force(rows: Documents, size: int = 5, percent: int = 80) -> Counter:
             groups = [groups[one] if group == groups[other] else group for group in groups]
     members = {group: [row[0] for row, own in zip(rows, groups) if own == group] for group in groups}
     smallest = {group: min(set(ids) - {None}, default=None) for group, ids in members.items()}
-    return Counter((row[0], len(own), smallest[group], len(members[group])) for row, own, group in zip(rows, sets, groups))
+    return Counter(
+        (row[0], len(own), smallest[group], len(members[group])) for row, own, group in zip(rows, sets, groups)
+    )
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -71,7 +73,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = with_clashes(documents(spark, odd_documents()))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [doc_id for (doc_id,) in sorted_rows(kept, "doc_id")] == [None, -(2**62), 1, 2, 3, 4, 6, 7, 9, 9, 10, 11, 2**62]
+    kept_ids = [doc_id for (doc_id,) in sorted_rows(kept, "doc_id")]
+    assert kept_ids == [None, -(2**62), 1, 2, 3, 4, 6, 7, 9, 9, 10, 11, 2**62]
 
 
 def test_an_empty_table_and_a_senseless_threshold(spark):

@@ -14,14 +14,19 @@ from tickmart.sql_files import equivalent_sql
 
 
 def as_corpus(docs):
-    described = {"lang": "if(doc_id % 5 = 0, NULL, 'en')", "source": "string(doc_id % 2)", "n_chars": "bigint(length(text))"}
+    described = {
+        "lang": "if(doc_id % 5 = 0, NULL, 'en')",
+        "source": "string(doc_id % 2)",
+        "n_chars": "bigint(length(text))",
+    }
     return docs.withColumns({name: F.expr(value) for name, value in described.items()})
 
 
 @pytest.mark.parametrize("query", [queries.url_verdicts, queries.substring_dedup])
 def test_queries_match_their_sql(spark, query):
     data_dir = sample_data("sf0.01")
-    assert_same_rows(query(spark, data_dir).toArrow(), duckdb_over(data_dir).sql(equivalent_sql(query)).to_arrow_table())
+    expected = duckdb_over(data_dir).sql(equivalent_sql(query))
+    assert_same_rows(query(spark, data_dir).toArrow(), expected.to_arrow_table())
 
 
 def test_the_decisions_of_every_stage_take_effect(spark):

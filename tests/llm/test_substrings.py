@@ -36,13 +36,13 @@ def outcome(cleaned) -> Counter:
 def test_odd_rows_and_clashing_columns(spark):
     cleaned = remove_repeated_passages(with_clashes(documents(spark, odd_documents())))
     assert outcome(cleaned) == brute_force(odd_documents(), 13)
-    assert rows_of(cleaned.where("doc_id = 1"), "text", "spans", "row", "`odd.name`") == [(None, "mine", "mine", "mine")]
+    assert rows_of(cleaned.where("doc_id = 1"), "text", "spans", "row", "`odd.name`") == [(None, *["mine"] * 3)]
 
 
 @pytest.mark.parametrize(("window", "vocabulary"), [(1, 3000), (4, 7), (13, 2)])
 def test_tangled_repeats_in_tiny_groups_equal_brute_force(cluster_like, window, vocabulary):
     rows = [(doc_id, prose(doc_id, doc_id % 70, vocabulary)) for doc_id in random.Random(0).sample(range(999), 150)]
-    cleaned = remove_repeated_passages(documents(cluster_like, rows), window, group_bytes=40_000)
+    cleaned = remove_repeated_passages(documents(cluster_like, rows), window, group_bytes=2000)
     assert outcome(cleaned) == brute_force(rows, window)
 
 
@@ -72,5 +72,12 @@ def test_the_census_marks_frequency_and_left_context(spark):
     assert marks == {"1": [0, 1 | census.LEFT_DIVERSE, 1], "2": [0, 1 | census.LEFT_DIVERSE, 1, 0]}
 
 
+def test_relays_between_blocks_and_buckets_change_nothing(cluster_like, monkeypatch):
+    monkeypatch.setattr(census, "_TEXT_BYTES_PER_BUCKET", 400)
+    monkeypatch.setattr(census, "_FAN_OUT", 4)
+    rows = [(doc_id, prose(doc_id, doc_id % 70, vocabulary=7)) for doc_id in range(150)]
+    assert outcome(remove_repeated_passages(documents(cluster_like, rows), window=4)) == brute_force(rows, 4)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0

@@ -41,7 +41,7 @@ def test_the_bytes_of_a_block_with_one_outlier():
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_odd_rows_come_back_in_order(spark, tmp_path, name):
-    rows = [*odd_documents(), (12, "ΟΔΟΣ e \u0301a It'S <|endoftext|>x <|startoftext|> <|END oftext|>")]
+    rows = [*odd_documents(), (12, "ΟΔΟΣ e \u0301a It'S ^ 2^3 <|endoftext|>x <|startoftext|> <|END oftext|>")]
     folder = str(tmp_path / "with space")
     write_token_files(with_clashes(documents(spark, rows)), folder, tokenizer_path(name), end_id=1)
     assert rows_of(read_token_files(spark, folder).orderBy("start")) == brute_force(rows, name)

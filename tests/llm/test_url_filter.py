@@ -58,7 +58,8 @@ def test_colliding_hash_prefixes_are_told_apart_by_their_digests(cluster_like):
 
     pages = frame(cluster_like, "url string", [(f"http://{host}{path}",) for host, path in addresses])
     judged = judge_urls(pages, frame(cluster_like, RULE, rules), default="block", prefix_bytes=1)
-    assert Counter(rows_of(judged, "host", "path", "verdict", "rule")) == Counter(brute_force(*own) for own in addresses)
+    expected = Counter(brute_force(*own) for own in addresses)
+    assert Counter(rows_of(judged, "host", "path", "verdict", "rule")) == expected
 
 
 def test_empty_tables(spark):

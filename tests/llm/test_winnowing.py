@@ -38,7 +38,10 @@ def test_ties_go_to_the_rightmost_position(spark):
 
 
 def test_a_shared_run_of_the_guaranteed_length_is_always_found(spark):
-    pairs = [(f"{prose(n + 500, n)} {prose(n, 11)} a", f"b {prose(n, 11).upper()} {prose(n + 900, 30)}") for n in range(99)]
+    pairs = [
+        (f"{prose(seed + 500, seed)} {prose(seed, 11)} a", f"b {prose(seed, 11).upper()} {prose(seed + 900, 30)}")
+        for seed in range(99)
+    ]
     texts = frame(spark, "one string, other string", pairs)
     assert texts.where(likeness(winnow("one"), winnow("other")) == 0).count() == 0
 
@@ -46,7 +49,8 @@ def test_a_shared_run_of_the_guaranteed_length_is_always_found(spark):
 def test_likeness_and_printing(spark):
     pairs = [(None, ""), (None, "東京"), ("東京の株価は上がった", "東京の株価 は上がった")]
     texts = frame(spark, "one string, other string", pairs)
-    assert rows_of(texts.select(likeness(*[winnow(name, token=CHARACTER) for name in texts.columns]))) == [(1,), (0,), (1,)]
+    by_characters = [winnow(name, token=CHARACTER) for name in texts.columns]
+    assert rows_of(texts.select(likeness(*by_characters))) == [(1,), (0,), (1,)]
     listed = F.expr("array(struct(255L AS hash, 0 AS position), struct(16L AS hash, 12 AS position))")
     assert rows_of(spark.range(1).select(as_text(listed))) == [("FF@0 10@12",)]
 

@@ -62,7 +62,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 
 def sample_rows(table: str, *columns: str, scale: str = "sf0.01") -> list[tuple]:
-    return list(zip(*pq.read_table(f"{sample_data(scale)}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+    rows = pq.read_table(f"{sample_data(scale)}/{table}.parquet", columns=list(columns))
+    return list(zip(*rows.to_pydict().values()))
 
 
 def runs_python(rows: DataFrame) -> bool:

@@ -3,21 +3,28 @@
 A row per window would shuffle many times the corpus. Instead a block of documents counts its own windows
 and sends a record of 8 or 12 bytes per distinct one, packed into one parcel per hash bucket. A bucket adds
 up its records and answers only for the windows that repeat, and each block spreads the answers over its
-documents. However common a window is, its bucket gets one record per block.
+documents.
+
+With more buckets than ``_FAN_OUT``, the sums are formed as a tree: a relay combines the parcels of some blocks
+for a range of buckets, just as a block combines its documents. So parcels stay large, and however common a
+window is, no group holds more than some ten thousand records of it.
 
 Windows are told apart by their bucket and 32 more bits, so about one in 4,000 is counted together with
-another. A mark can therefore overstate; equal windows always get equal marks.
+another. A window that repeats is always marked, and equal windows always get equal marks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickmart.llm import arrays
 from tickmart.session import shuffle_partitions
@@ -28,97 +35,177 @@ FREQUENCY = 0x7F
 LEFT_DIVERSE = 0x80
 
 _TEXT_BYTES_PER_BUCKET = 6 * 2**20
-# A record's tally is the window's first place in its block, and below that log2 of its count there.
-_COUNT_BITS = 3
+_FAN_OUT = 2**14
+# A record's tally is the window's first place at its sender, and below that log2 of its count there.
+_COUNT_BITS = 4
 _COUNT_MASK = 2**_COUNT_BITS - 1
-_PLAIN_RECORD = np.dtype([("check", "<u4"), ("tally", "<u4")])
-_CONTEXT_RECORD = np.dtype([*_PLAIN_RECORD.descr, ("context", "<u4")])
 _ANSWER = np.dtype([("place", "<u4"), ("mark", "u1")])
-# A parcel of a negative bucket is a block's roster. It lists the documents and is handed on as it is.
-_ANSWERS = "block long, payload binary, row_keys array<string>, offsets array<long>"
-
-
-def _common_context(contexts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The context that all members of each run share, or 0."""
-    lowest = np.minimum.reduceat(contexts, bounds[:-1])
-    return np.where(lowest == np.maximum.reduceat(contexts, bounds[:-1]), lowest, 0)
-
-
-def _contexts(hashes: np.ndarray, windows: arrays.Windows) -> np.ndarray:
-    """A non-zero hash of the word before each window, or 0 at the start of a text."""
-    contexts = np.append(hashes[windows.first_words - 1].astype(np.uint32) | 1, np.uint32(0))
-    contexts[windows.offsets] = 0
-    return contexts[:-1]
-
-
-def _without_roster(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    count = len(columns["block"])
-    blanks = {"row_keys": pa.nulls(count, pa.list_(pa.string())), "offsets": pa.nulls(count, pa.list_(pa.int64()))}
-    return pa.record_batch(columns | blanks)
-
-
-def _send_parcels(
-    batches: Iterable[pa.RecordBatch], size: int, fold_case: bool, record: np.dtype, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    for number, block in enumerate(arrays.blocks(batches, "text"), start=TaskContext.get().partitionId() << 32):
+# A parcel goes to a node of a level; the blocks are level 0. Each sender also addresses its roster to itself.
+_PARCEL = pa.schema(
+    {
+        "level": pa.int64(),
+        "node": pa.int64(),
+        "sender": pa.int64(),
+        "payload": pa.binary(),
+        "members": pa.list_(pa.string()),
+        "offsets": pa.list_(pa.int64()),
+    }
+)
+
+
+class _Roster(NamedTuple):
+    """A node's documents or senders, ``offsets`` that divide its windows among them, and their ``places`` there."""
+
+    members: pa.Array
+    offsets: np.ndarray
+    places: np.ndarray = np.empty(0, "<u4")
+
+
+class _Counted(NamedTuple):
+    """A node's windows as ``bucket << 32 | check``, with their counts and the hashes of the words before them."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    contexts: np.ndarray | None
+    roster: _Roster
+
+
+class _Tree(NamedTuple):
+    """For each level that sends, how many buckets a node of the level above it ``spans``; the last is 1."""
+
+    buckets: int
+    spans: list[int]
+    with_context: bool
+
+    def record(self, level: int) -> np.dtype:
+        fields = {"check": True, "tally": True, "context": self.with_context, "bucket": self.spans[level] > 1}
+        return np.dtype([(name, "<u4") for name, is_needed in fields.items() if is_needed])
+
+
+def _parcels(level: int, **columns: list | np.ndarray | pa.Array) -> pa.Table:
+    count = len(columns["node"])
+    blanks = {field.name: pa.nulls(count, field.type) for field in _PARCEL}
+    return pa.table(blanks | columns | {"level": np.full(count, level)}, _PARCEL)
+
+
+def _add_up(counted: _Counted) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]:
+    """The order that sorts the keys, the bounds of its runs, and each run's total and shared context or 0."""
+    order = np.argsort(counted.keys)
+    bounds = arrays.run_bounds(counted.keys[order])
+    totals = np.add.reduceat(counted.counts[order], bounds[:-1], dtype=np.int64)
+    if counted.contexts is None:
+        return order, bounds, totals, None
+    lowest, highest = (extreme.reduceat(counted.contexts[order], bounds[:-1]) for extreme in (np.minimum, np.maximum))
+    return order, bounds, totals, np.where(lowest == highest, lowest, 0)
+
+
+def _send_up(counted: _Counted, level: int, node: int, tree: _Tree) -> pa.Table:
+    """One record per distinct window, in parcels for the next level, and the sender's roster."""
+    order, bounds, totals, contexts = _add_up(counted)
+    places = np.minimum.reduceat(order, bounds[:-1])
+    buckets, span = counted.keys[places] >> 32, tree.spans[level]
+    tallies = places << _COUNT_BITS | np.minimum(np.frexp(totals)[1] - 1, _COUNT_MASK)
+    fields = {"check": counted.keys[places], "tally": tallies, "context": contexts, "bucket": buckets}
+    records = np.empty(len(places), tree.record(level))
+    for name in records.dtype.names:
+        records[name] = fields[name]
+    # A range of buckets has as many relays as buckets, and each sender uses one of them.
+    receivers = buckets // span * span + int(arrays.scramble(np.array([node], np.uint64))[0] % span)
+    cuts = arrays.run_bounds(receivers)
+    payloads = arrays.binaries(records, cuts)
+    sent = _parcels(level + 1, node=receivers[cuts[:-1]], sender=np.full(len(payloads), node), payload=payloads)
+
+    steps_back = np.empty(len(order), "<u4")
+    steps_back[order] = order - np.repeat(places, np.diff(bounds))
+    members, offsets, places_below = counted.roster
+    payload = steps_back.tobytes() + places_below.tobytes()
+    listed = _parcels(level, node=[node], payload=[payload], members=[members.to_pylist()], offsets=[offsets])
+    return pa.concat_tables([sent, listed])
+
+
+def _count_blocks(batches: Iterable[pa.RecordBatch], size: int, fold_case: bool, tree: _Tree) -> Iterator:
+    for node, block in enumerate(arrays.blocks(batches, "text"), start=TaskContext.get().partitionId() << 32):
         words = arrays.split_words(pc.ascii_lower(block["text"]) if fold_case else block["text"])
         hashes = arrays.word_hashes(words)
         windows = arrays.word_windows(hashes, words.offsets, size)
         if not len(windows.hashes):
             continue
-        order = np.argsort(windows.hashes)
-        bounds = arrays.run_bounds(windows.hashes[order])
-        places, counts = np.minimum.reduceat(order, bounds[:-1]), np.diff(bounds)
-        distinct = windows.hashes[places]
-
-        records = np.empty(len(places), record)
-        records["check"] = distinct
-        records["tally"] = places << _COUNT_BITS | np.minimum(np.frexp(counts)[1] - 1, _COUNT_MASK)
-        if "context" in record.names:
-            records["context"] = _common_context(_contexts(hashes, windows)[order], bounds)
-        bucket = ((distinct >> 32) * buckets >> 32).astype(np.int64)
-        cuts = arrays.run_bounds(bucket)
-        payloads = arrays.binaries(records, cuts)
-        yield _without_roster(bucket=bucket[cuts[:-1]], block=np.full(len(payloads), number), payload=payloads)
-
-        steps_back = np.empty(len(order), "<u4")
-        steps_back[order] = order - np.repeat(places, counts)
-        roster = {"payload": [steps_back.tobytes()], "row_keys": [block["row_key"].to_pylist()]}
-        yield pa.record_batch({"bucket": [~number], "block": [number], **roster, "offsets": [windows.offsets]})
-
-
-def _answer_bucket(parcels: pa.Table, record: np.dtype) -> pa.Table:
-    if parcels["bucket"][0].as_py() < 0:
-        return parcels.drop_columns("bucket")
+        buckets = (windows.hashes >> 32) * tree.buckets >> 32
+        keys = (buckets << 32 | windows.hashes.astype(np.uint32)).view(np.int64)
+        contexts = None
+        if tree.with_context:
+            # A hash of the word before that is never 0, and 0 at the start of a text.
+            contexts = hashes[windows.first_words - 1].astype(np.uint32) | 1
+            contexts[windows.offsets[windows.offsets < len(contexts)]] = 0
+        counted = _Counted(keys, np.ones(len(keys), np.uint8), contexts, _Roster(block["row_key"], windows.offsets))
+        yield from _send_up(counted, 0, node, tree).to_batches()
+
+
+def _receive(parcels: pa.Table, level: int, tree: _Tree) -> _Counted:
+    # In a fixed order, so that a task that runs again gives the records the same places.
+    parcels, record = parcels.sort_by("sender"), tree.record(level - 1)
     data, offsets = arrays.flat_bytes(parcels["payload"].combine_chunks())
     records = data.view(record)
-    ordered = np.sort(records["check"].astype(np.uint64) << 32 | np.arange(len(records), dtype=np.uint64))
-    order, bounds = ordered.astype(np.uint32), arrays.run_bounds(ordered >> 32)
-    totals = np.add.reduceat(1 << (records["tally"][order] & _COUNT_MASK), bounds[:-1], dtype=np.int64)
-    window_marks = np.frexp(totals - 1)[1].astype(np.uint8)
-    if "context" in record.names:
-        window_marks[(totals > 1) & (_common_context(records["context"][order], bounds) == 0)] |= LEFT_DIVERSE
-    marks = np.empty(len(records), np.uint8)
-    marks[order] = np.repeat(window_marks, np.diff(bounds))
+    keys = records["check"].astype(np.int64)
+    if "bucket" in record.names:
+        keys |= records["bucket"].astype(np.int64) << 32
+    senders, tallies = parcels["sender"].combine_chunks().cast(pa.string()), records["tally"]
+    roster = _Roster(senders, offsets // record.itemsize, tallies >> _COUNT_BITS)
+    return _Counted(keys, 1 << (tallies & _COUNT_MASK), records["context"] if tree.with_context else None, roster)
+
+
+def _relay(parcels: pa.Table, level: int, tree: _Tree) -> pa.Table:
+    return _send_up(_receive(parcels, level, tree), level, parcels["node"][0].as_py(), tree)
 
+
+def _send_down(roster: _Roster, marks: np.ndarray, level: int) -> pa.Table:
+    """To each sender, the marks of those of its windows that repeat."""
     repeated = np.flatnonzero(marks)
     answers = np.empty(len(repeated), _ANSWER)
-    answers["place"], answers["mark"] = records["tally"][repeated] >> _COUNT_BITS, marks[repeated]
-    cuts = np.searchsorted(repeated, offsets // record.itemsize)
-    replies = _without_roster(block=parcels["block"].to_numpy(), payload=arrays.binaries(answers, cuts))
-    return pa.table(replies.filter(np.diff(cuts) > 0))
+    answers["place"], answers["mark"] = roster.places[repeated], marks[repeated]
+    cuts = np.searchsorted(repeated, roster.offsets)
+    replies = _parcels(level - 1, node=roster.members.cast(pa.int64()), payload=arrays.binaries(answers, cuts))
+    return replies.filter(np.diff(cuts) > 0)
+
 
+def _answer(parcels: pa.Table, level: int, tree: _Tree) -> pa.Table:
+    counted = _receive(parcels, level, tree)
+    order, bounds, totals, contexts = _add_up(counted)
+    window_marks = np.frexp(totals - 1)[1].astype(np.uint8)
+    if tree.with_context:
+        window_marks[(totals > 1) & (contexts == 0)] |= LEFT_DIVERSE
+    marks = np.empty(len(order), np.uint8)
+    marks[order] = np.repeat(window_marks, np.diff(bounds))
+    return _send_down(counted.roster, marks, level)
 
-def _mark_block(parcels: pa.Table) -> pa.Table:
-    is_roster = parcels["row_keys"].is_valid()
-    (roster,) = parcels.filter(is_roster).to_pylist()
+
+def _read_answers(parcels: pa.Table) -> tuple[_Roster, np.ndarray]:
+    """A sender's roster, and the mark of every window of its members."""
+    is_roster = parcels["members"].is_valid()
+    (listed,) = parcels.filter(is_roster).to_pylist()
     answers = np.frombuffer(b"".join(parcels["payload"].filter(pc.invert(is_roster)).to_pylist()), _ANSWER)
-    steps_back, offsets = np.frombuffer(roster["payload"], "<u4"), np.array(roster["offsets"])
+    steps_back, places = np.split(np.frombuffer(listed["payload"], "<u4"), [listed["offsets"][-1]])
     marks = np.zeros(len(steps_back), np.uint8)
     marks[answers["place"]] = answers["mark"]
-    marks = marks[np.arange(len(marks)) - steps_back]
+    roster = _Roster(pa.array(listed["members"]), np.array(listed["offsets"]), places)
+    return roster, marks[np.arange(len(marks)) - steps_back]
+
+
+def _relay_back(parcels: pa.Table, level: int, tree: _Tree) -> pa.Table:
+    return _send_down(*_read_answers(parcels), level)
+
+
+def _mark_documents(parcels: pa.Table) -> pa.Table:
+    (row_keys, offsets, _), marks = _read_answers(parcels)
     has_repeats = np.diff(np.searchsorted(np.flatnonzero(marks), offsets)) > 0
-    return pa.table({"row_key": roster["row_keys"], "marks": arrays.binaries(marks, offsets)}).filter(has_repeats)
+    return pa.table({"row_key": row_keys, "marks": arrays.binaries(marks, offsets)}).filter(has_repeats)
+
+
+def _deliver(parcels: DataFrame, step: Callable[..., pa.Table], level: int, tree: _Tree) -> DataFrame:
+    """Let every node of a level take its ``step``; the rosters of lower levels travel on."""
+    return parcels.groupBy("level", "node").applyInArrow(
+        lambda own: step(own, level, tree) if own["level"][0].as_py() == level else own, parcels.schema
+    )
 
 
 def mark_windows(texts: DataFrame, size: int, fold_case: bool = False, with_context: bool = False) -> DataFrame:
@@ -128,11 +215,18 @@ def mark_windows(texts: DataFrame, size: int, fold_case: bool = False, with_cont
     """
     text_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, shuffle_partitions(texts.sparkSession))
-    record = _CONTEXT_RECORD if with_context else _PLAIN_RECORD
+    top = max(math.ceil(math.log(buckets, _FAN_OUT)), 1)
+    fan_out = math.ceil(buckets ** (1 / top))
+    tree = _Tree(buckets, [fan_out**above for above in reversed(range(top))], with_context)
+
     # In a fixed order, so that a task that runs again forms the same blocks.
     ordered = texts.select("row_key", "text").sortWithinPartitions("row_key")
     parcels = arrays.map_batches(
-        ordered, lambda batches: _send_parcels(batches, size, fold_case, record, buckets), f"bucket long, {_ANSWERS}"
+        ordered, lambda batches: _count_blocks(batches, size, fold_case, tree), from_arrow_schema(_PARCEL)
     )
-    answers = parcels.groupBy("bucket").applyInArrow(lambda bucket: _answer_bucket(bucket, record), _ANSWERS)
-    return answers.groupBy("block").applyInArrow(_mark_block, "row_key string, marks binary").distinct()
+    for level in range(1, top):
+        parcels = _deliver(parcels, _relay, level, tree)
+    parcels = _deliver(parcels, _answer, top, tree)
+    for level in reversed(range(1, top)):
+        parcels = _deliver(parcels, _relay_back, level, tree)
+    return parcels.groupBy("node").applyInArrow(_mark_documents, "row_key string, marks binary").distinct()
