@@ -12,7 +12,7 @@ from tickmart import cli
 from tickmart.jobs.maintain import compact
 from tickmart.schema import DIM_COMPANY, DIM_SECTOR, FACT_DAILY_STOCK
 from tickmart.sources.dataset import read_table, trial_warehouse
-from tickmart.sources.warehouse import Warehouse, WriteConflict
+from tickmart.sources.warehouse import WriteConflict
 
 
 def prices(spark, *dates):

@@ -22,7 +22,6 @@ from tickmart.session import shuffle_partitions
 _ROW_BITS = 33
 _LAST = 2**63 - 1
 _MIN_BANDS, _MAX_BANDS = 16, 4096
-_SAMPLE_PER_BAND = 100
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 1) -> DataFrame:
