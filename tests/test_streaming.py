@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import gc
+import time
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +18,7 @@ from tests.support import assert_same_rows, duckdb_over, frame, rows_of, sorted_
 from tickmart.cli import STREAMS
 from tickmart.jobs.maintain import apply_company_changes, reset
 from tickmart.jobs.queries import scd2_update
+from tickmart.operators.materialize import checkpoint_folder
 from tickmart.operators.ordering import id_ranges
 from tickmart.plans.validation import closing_quotes
 from tickmart.schema import API_PAYLOADS, COMPANY_CHANGES, DIM_COMPANY, FACT_DAILY_STOCK, PRICE, PRICE_FEED
@@ -96,6 +100,18 @@ def test_streams_can_share_a_warehouse(spark, stored, assert_complete, awkward_d
         assert_complete(name)
 
 
+def test_the_checkpoints_of_a_batch_are_released(spark, deliver):
+    folder = Path(urlparse(checkpoint_folder(spark)).path)
+    before = set(folder.glob("rdd-*"))
+    deliver(loads.fact_load, PRICE_FEED.landing, "true")
+    deadline = time.monotonic() + 60
+    while set(folder.glob("rdd-*")) - before and time.monotonic() < deadline:
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.5)
+    assert set(folder.glob("rdd-*")) <= before
+
+
 def test_no_table_outlives_a_reset_and_streams_then_start_over(spark, deliver, assert_complete):
     filled = deliver(prices.latest_quotes, PRICE_FEED.landing, "true")
     averages.start_moving_averages(filled)

@@ -13,7 +13,7 @@ from tickmart.functions.finance import statement_ratios
 from tickmart.operators.joins import union_all
 from tickmart.operators.selection import first_per_key, where_computed
 from tickmart.operators.sizing import spread
-from tickmart.schema import API_PAYLOADS, BY_TICKER_HASH, Partitioning, Table
+from tickmart.schema import API_PAYLOADS, Partitioning, Table
 from tickmart.session import run_together
 from tickmart.sources.payloads import QUOTE_PRICES, balance_sheets, daily_quotes, has_quote_line, income_statements
 from tickmart.sources.warehouse import Warehouse
@@ -42,7 +42,7 @@ MERGED_STATEMENTS = Table(
         **dict.fromkeys(["income_payload_id", "balance_payload_id"], "bigint"),
         **dict.fromkeys(["revenue", "net_income", "total_assets", "total_liabilities", "roe", "roa"], "double"),
     },
-    divided=BY_TICKER_HASH,
+    divided=Partitioning("year", "coalesce(try_cast(left(quarter_end, 4) AS int), 0)", "quarter_end"),
 )
 
 
