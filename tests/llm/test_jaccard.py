@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.llm.texts import Documents, documents, odd_documents, prose, sample_rows, with_clashes, words_of
@@ -61,6 +62,18 @@ def test_crowded_lists_lose_no_link(spark, similarity):
     assert Counter(rows_of(similarity_components(documents(spark, rows), similarity))) == expected
 
 
+def test_further_orders_rule_out_chance_candidates_but_no_link():
+    def meetings(seed: int, overlap: int) -> list[bool]:
+        shingles = np.random.default_rng(seed).integers(2**63, size=180 - overlap, dtype=np.uint64)
+        sets = [jaccard._describe_set(own, b"\1" * 90, Similarity()) for own in (shingles[:90], shingles[-90:])]
+        ours, theirs = ([own["prefix"], *own["other_prefixes"]] for own in sets)
+        return [bool(set(one) & set(other)) for one, other in zip(ours, theirs)]
+
+    assert all(all(meetings(seed, overlap=80)) for seed in range(200))
+    by_chance = np.array([meetings(seed, overlap=2) for seed in range(200)])
+    assert by_chance.all(axis=1).sum() < by_chance[:, 0].sum() / 4
+
+
 def test_a_large_group_of_near_copies_is_not_expanded_into_all_pairs(cluster_like, monkeypatch):
     verified, verify = [], jaccard._verify
     monkeypatch.setattr(jaccard, "_verify", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
