@@ -14,6 +14,7 @@ Hashes only choose the suffixes. The trees compare the words themselves.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -31,11 +32,21 @@ from tickmart.session import shuffle_partitions
 # A window with about 2 ** this many occurrences is a suffix by itself, so that no prefix has many distinct ones.
 _CROWDED = 11
 _PREFIXES_PER_GROUP = 4
-_MOST_HEAVY_PREFIXES = 2**16
-_SUFFIX_DDL = "row_key string, doc_id long, start long, length long, words binary"
-_SUFFIX = pa.schema(
-    {"row_key": pa.string(), "doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "words": pa.binary()}
+_MOST_HEAVY_PREFIXES = 2**20
+# The suffix text that is sampled of a prefix which is just too heavy.
+_SAMPLED_BYTES = 2**16
+_REMEMBERED_BYTES = 2**24
+_SUFFIX_DDL = "row_key string, doc_id long, starts array<long>, length long, words binary"
+_SUFFIX = pa.struct(
+    {
+        "row_key": pa.string(),
+        "doc_id": pa.int64(),
+        "starts": pa.list_(pa.int64()),
+        "length": pa.int64(),
+        "words": pa.binary(),
+    }
 )
+_REPEAT = pa.struct([_SUFFIX.field(name) for name in ("row_key", "starts", "length")])
 _SPAN = pa.struct({"start": pa.int64(), "length": pa.int64()})
 _SPANS_DDL = "array<struct<start: long, length: long>>"
 
@@ -62,55 +73,75 @@ def _suffix_bounds(marks: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
     return np.flatnonzero(is_cut & (after > 0)), np.flatnonzero(is_cut & (before > 0)) + window - 1
 
 
+def _own_suffixes(text: bytes, marks: bytes, window: int) -> dict[bytes, list[int]]:
+    """A document's distinct suffixes, each word followed by one space, and the words at which they start."""
+    spelled = b" ".join(text.split()) + b" "
+    places = np.concatenate([[0], np.flatnonzero(np.frombuffer(spelled, np.uint8) == 0x20) + 1])
+    starts, ends = _suffix_bounds(np.frombuffer(marks, np.uint8), window)
+    suffixes = defaultdict(list)
+    for start, first, beyond in zip(starts.tolist(), places[starts].tolist(), places[ends].tolist()):
+        suffixes[spelled[first:beyond]].append(start)
+    return suffixes
+
+
 def _spell_suffixes(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The suffixes of marked documents, each word followed by one space.
+    """The suffixes of marked documents.
 
-    Equal suffixes are one leaf of the tree, so a block sends only those of its earliest document.
-    The others are repeats already, and come out without words.
+    Equal suffixes are one leaf of the tree, so a task does not send a suffix that it remembers sending for an
+    earlier document. That one is a repeat already, and comes out without its words.
     """
+    earliest: dict[bytes, int] = {}
     for block in arrays.blocks(batches, "text"):
-        earliest: dict[bytes, int] = {}
+        if sum(map(len, earliest)) > _REMEMBERED_BYTES:
+            earliest.clear()
         rows = []
         for document in block.sort_by("doc_id").to_pylist():
-            key, doc_id = document["row_key"], document["doc_id"]
-            spelled = b" ".join(document["text"].encode().split()) + b" "
-            places = np.concatenate([[0], np.flatnonzero(np.frombuffer(spelled, np.uint8) == 0x20) + 1])
-            starts, ends = _suffix_bounds(np.frombuffer(document["marks"], np.uint8), window)
-            settled = []
-            for start, length, first, beyond in np.c_[starts, ends - starts, places[starts], places[ends]].tolist():
-                words = spelled[first:beyond]
-                if earliest.setdefault(words, doc_id) < doc_id:
-                    settled.append((start, length))
+            key, doc_id, settled = document["row_key"], document["doc_id"], []
+            for words, starts in _own_suffixes(document["text"], document["marks"], window).items():
+                length = words.count(b" ")
+                if earliest.get(words, doc_id) < doc_id:
+                    settled += [(start, length) for start in starts]
                 else:
-                    rows.append((key, doc_id, start, length, words))
-            rows += [(key, doc_id, *span, None) for span in _merge_spans(settled)]
-        yield pa.RecordBatch.from_struct_array(pa.array(dict.fromkeys(rows).keys(), pa.struct(_SUFFIX)))
+                    earliest[words] = doc_id
+                    rows.append((key, doc_id, starts, length, words))
+            rows += [(key, doc_id, [start], length, None) for start, length in _merge_spans(sorted(settled))]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _SUFFIX))
+
+
+def _prefix_hashes(longest: int) -> Column:
+    words = F.col("words").cast("string")
+    return F.array(*[F.xxhash64(F.substring_index(words, " ", length)) for length in range(1, longest + 1)])
 
 
-def _prefix(length: int) -> Column:
-    return F.xxhash64(F.substring_index(F.col("words").cast("string"), " ", length))
+def _heavy_prefixes(suffixes: DataFrame, window: int, most_bytes: float) -> tuple[np.ndarray, int]:
+    """The sorted hashes of the prefixes, shorter than a window, with too much text below; and the longest's words."""
+    share = min(_SAMPLED_BYTES / most_bytes, 1.0)
+    sample = suffixes.sample(share, seed=0).select("words", F.posexplode(_prefix_hashes(window)).alias("last", "hash"))
+    weighed = sample.where(f"last + 1 < {window}").groupBy("last", "hash").agg(F.expr("sum(length(words)) AS size"))
+    heaviest = weighed.where(F.col("size") > share * most_bytes).orderBy(F.desc("size"), "last", "hash")
+    heavy = heaviest.limit(_MOST_HEAVY_PREFIXES).toArrow()
+    return np.sort(heavy["hash"].to_numpy()), int(heavy["last"].to_numpy().max(initial=-1)) + 1
 
 
 def partition_by_prefix(suffixes: DataFrame, window: int, group_bytes: int) -> DataFrame:
     """Add ``prefix``, a hash of the shortest prefix whose suffixes are few enough, and the ``group`` that builds it.
 
-    No prefix is longer than a window, so every deep node lies inside one subtree.
+    No prefix is longer than a window, so every deep node lies inside one subtree. The prefixes are weighed on a
+    sample, which decides only how even the groups are.
     """
-    size = F.sum(F.octet_length("words"))
-    total = suffixes.select(size).first()[0] or 0
-    groups = max(math.ceil(total / group_bytes), shuffle_partitions(suffixes.sparkSession))
-    prefixed = suffixes.withColumn("prefix", _prefix(1))
-    for length in range(2, window + 1):
-        sizes = prefixed.groupBy("prefix").agg(size.alias("size"))
-        heavy = store(sizes.where(F.col("size") * _PREFIXES_PER_GROUP > group_bytes))
-        if not (count := heavy.count()):
-            break
-        if count > _MOST_HEAVY_PREFIXES:
-            prefixed = suffixes.withColumn("prefix", _prefix(length))
-        else:
-            longer = F.when(F.col("size").isNull(), F.col("prefix")).otherwise(_prefix(length))
-            prefixed = prefixed.join(F.broadcast(heavy), "prefix", "left").withColumn("prefix", longer).drop("size")
-    return prefixed.withColumn("group", F.pmod("prefix", F.lit(groups)))
+    spark, total = suffixes.sparkSession, suffixes.selectExpr("coalesce(sum(length(words)), 0)").first()[0]
+    groups = max(math.ceil(total / group_bytes), shuffle_partitions(spark))
+    hashes, longest = _heavy_prefixes(suffixes, window, max(total / groups / _PREFIXES_PER_GROUP, 1))
+    heavy = spark.sparkContext.broadcast(hashes)
+
+    def choose(prefixes: pa.ListArray) -> list[np.ndarray]:
+        own = prefixes.flatten().to_numpy().reshape(-1, longest + 1)
+        is_heavy = np.searchsorted(heavy.value, own, "right") > np.searchsorted(heavy.value, own)
+        chosen = own[np.arange(len(own)), is_heavy.argmin(axis=1)]
+        return [chosen, chosen % groups]
+
+    hashed = suffixes.withColumn("prefixes", _prefix_hashes(longest + 1))
+    return arrays.with_computed(hashed, "prefixes", "prefix long, group long", choose)
 
 
 @dataclass
@@ -119,9 +150,9 @@ class _Node:
 
     depth: float
     earliest: int
-    leaves: list[tuple[str, int]]
+    leaves: list[tuple[str, list[int]]]
 
-    def adopt(self, child: _Node) -> list[tuple[str, int, int]]:
+    def adopt(self, child: _Node) -> list[tuple[str, list[int], int]]:
         """Take in a finished child, and return the leaves that thereby meet an earlier document."""
         if child.earliest == self.earliest:
             self.leaves += child.leaves
@@ -129,7 +160,7 @@ class _Node:
         later = child.leaves
         if child.earliest < self.earliest:
             later, self.leaves, self.earliest = self.leaves, child.leaves, child.earliest
-        return [(key, start, self.depth) for key, start in later]
+        return [(key, starts, self.depth) for key, starts in later]
 
 
 def _common_words(one: bytes, other: bytes) -> int:
@@ -140,9 +171,9 @@ def _common_words(one: bytes, other: bytes) -> int:
 
 def _repeats_in_subtrees(suffixes: pa.Table, window: int) -> pa.Table:
     """For each suffix, its deepest node of at least ``window`` words that an earlier document lies below."""
-    columns = suffixes.sort_by("words").select(["words", "doc_id", "row_key", "start"]).to_pydict().values()
+    columns = suffixes.sort_by("words").select(["words", "doc_id", "row_key", "starts"]).to_pydict().values()
     repeats, path, previous = [], [], b""
-    for words, doc_id, key, start in chain(zip(*columns), [(b"", 0, "", 0)]):
+    for words, doc_id, key, starts in chain(zip(*columns), [(b"", 0, "", [])]):
         branching = _common_words(previous, words)
         while path and path[-1].depth > branching:
             finished = path.pop()
@@ -150,24 +181,23 @@ def _repeats_in_subtrees(suffixes: pa.Table, window: int) -> pa.Table:
                 repeats += path[-1].adopt(finished)
             elif branching >= window:
                 path.append(_Node(branching, finished.earliest, finished.leaves))
-        path.append(_Node(math.inf, doc_id, [(key, start)]))
+        path.append(_Node(math.inf, doc_id, [(key, starts)]))
         previous = words
-    return pa.Table.from_struct_array(pa.array(repeats, pa.struct([("row_key", pa.string()), *_SPAN])))
+    return pa.Table.from_struct_array(pa.array(repeats, _REPEAT))
 
 
 def _find_repeats(docs: DataFrame, window: int, group_bytes: int) -> DataFrame:
     """``(row_key, spans)`` for the documents that lose words; the spans are sorted and may overlap."""
     texts = docs.where("doc_id IS NOT NULL").select(row_key(), "doc_id", "text")
     with working_tables(docs.sparkSession) as keep:
-        marked = texts.join(keep(census.mark_windows(texts, window, with_context=True)).hint("merge"), "row_key")
+        marks = keep(census.mark_windows(texts, window, with_context=True))
+        marked = texts.join(marks.hint("merge"), "row_key").withColumn("text", F.col("text").cast("binary"))
         spelled = keep(arrays.map_batches(marked, lambda batches: _spell_suffixes(batches, window), _SUFFIX_DDL))
-        found = (
-            partition_by_prefix(spelled.where("words IS NOT NULL"), window, group_bytes)
-            .groupBy("group")
-            .applyInArrow(lambda group: _repeats_in_subtrees(group, window), "row_key string, start long, length long")
-        )
-        repeats = found.union(spelled.where("words IS NULL").select(*found.columns))
-        return store(repeats.groupBy("row_key").agg(F.expr("sort_array(collect_set(struct(start, length))) AS spans")))
+        settled = spelled.where("words IS NULL").select(*_REPEAT.names)
+        groups = partition_by_prefix(spelled.where("words IS NOT NULL"), window, group_bytes).groupBy("group")
+        repeats = groups.applyInArrow(lambda group: _repeats_in_subtrees(group, window), settled.schema).union(settled)
+        spans = repeats.withColumn("start", F.explode("starts")).groupBy("row_key")
+        return store(spans.agg(F.expr("sort_array(collect_set(struct(start, length))) AS spans")))
 
 
 def _cut_spans(documents: pa.StructArray) -> list[pa.Array]:
