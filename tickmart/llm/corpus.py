@@ -12,10 +12,13 @@ from tickmart.operators.sizing import spread
 # The weights that the sources take in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+_TEXT_COLUMNS = {"text", "lang", "source", "url"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table of a data set. Its text columns are strings, even where a file holds only untyped nulls."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return table.withColumns({column: F.col(column).cast("string") for column in _TEXT_COLUMNS & set(table.columns)})
 
 
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
