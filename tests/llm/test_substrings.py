@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.texts import Documents, documents, odd_documents, prose, with_clashes, words_of
 from tests.support import frame, rows_of
-from tickmart.llm import census
+from tickmart.llm import census, substrings
 from tickmart.llm.substrings import partition_by_prefix, remove_repeated_passages
 
 
@@ -61,7 +61,8 @@ def test_spans_and_spacing(spark):
 def test_prefixes_grow_only_until_their_suffixes_fit(spark):
     common = [f"of the w{number} end ".encode() for number in range(400)]
     suffixes = frame(spark, "words binary", [(words,) for words in [*common, b"rare a b c ", b"rare x y z "]])
-    prefixes = dict(rows_of(partition_by_prefix(suffixes, window=4, group_bytes=1000), "string(words)", "prefix"))
+    grouped = partition_by_prefix(suffixes, window=4, group_bytes=250 * substrings._PREFIXES_PER_GROUP)
+    prefixes = dict(rows_of(grouped, "string(words)", "prefix"))
     assert prefixes["rare a b c "] == prefixes["rare x y z "]
     assert len(set(prefixes.values())) == 401
 

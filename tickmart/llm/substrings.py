@@ -31,10 +31,11 @@ from tickmart.session import shuffle_partitions
 
 # A window with about 2 ** this many occurrences is a suffix by itself, so that no prefix has many distinct ones.
 _CROWDED = 11
-_PREFIXES_PER_GROUP = 4
+# Prefixes are hashed to groups, so it takes many per group for them to come out even.
+_PREFIXES_PER_GROUP = 64
 _MOST_HEAVY_PREFIXES = 2**20
 # The suffix text that is sampled of a prefix which is just too heavy.
-_SAMPLED_BYTES = 2**16
+_SAMPLED_BYTES = 2**13
 _REMEMBERED_BYTES = 2**24
 _SUFFIX_DDL = "row_key string, doc_id long, starts array<long>, length long, words binary"
 _SUFFIX = pa.struct(
@@ -131,7 +132,7 @@ def partition_by_prefix(suffixes: DataFrame, window: int, group_bytes: int) -> D
     """
     spark, total = suffixes.sparkSession, suffixes.selectExpr("coalesce(sum(length(words)), 0)").first()[0]
     groups = max(math.ceil(total / group_bytes), shuffle_partitions(spark))
-    hashes, longest = _heavy_prefixes(suffixes, window, max(total / groups / _PREFIXES_PER_GROUP, 1))
+    hashes, longest = _heavy_prefixes(suffixes, window, group_bytes / _PREFIXES_PER_GROUP)
     heavy = spark.sparkContext.broadcast(hashes)
 
     def choose(prefixes: pa.ListArray) -> list[np.ndarray]:
