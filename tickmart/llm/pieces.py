@@ -12,8 +12,10 @@ from tokenizers import Tokenizer
 from tickmart.llm import arrays
 
 _CACHE_BYTES = 48 * 2**20
-_WORDS_PER_CALL = 2**12
-_SPACING_SAMPLE = " It's  a\tsample,\n\nwith 12 words (or so) .\r\nÉté\x0bfin\x0c"
+_WORDS_PER_CALL = 2**9
+_SEPARATOR = "^"
+_IDS = pa.list_(pa.int32())
+_SAMPLE = " It's  a\tsample,\n\nwith 12 words... (or so) .\r\nÉté\x0bfin\x0c"
 
 # The ids of a block of texts end to end, and the offsets of each text.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -34,7 +36,7 @@ class PieceCache:
 
     def __init__(self, encode_new: Callable[[pa.Array], pa.ListArray], capacity: int = _CACHE_BYTES):
         self._encode_new, self._capacity = encode_new, capacity
-        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
     def _slots(self, distinct: pa.Array) -> np.ndarray:
         places = pc.index_in(self._pieces, value_set=distinct).fill_null(-1).to_numpy()
@@ -61,34 +63,49 @@ class PieceCache:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)].astype(np.int64)
 
 
+def _cut_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts without their white space, cut before each word and between a letter and a full stop or comma."""
+    words = arrays.split_words(texts)
+    data, word_offsets = words.data[~arrays.is_space(words.data)], arrays.offsets_of(words.ends - words.starts)
+    is_cut = (data == ord(".")) | (data == ord(","))
+    is_cut[1:] &= data[:-1] - ord("a") <= ord("z") - ord("a")
+    is_cut[word_offsets[:-1]] = True
+    return data, is_cut, word_offsets[words.offsets]
+
+
 class LibraryEncoder:
-    """Any tokenizer of the ``tokenizers`` library. One that drops white space is asked once per distinct word."""
+    """Any tokenizer of the ``tokenizers`` library.
+
+    One that drops white space and parts words from punctuation, as a sample shows, is asked once per distinct word.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._cache = PieceCache(self._encode_each) if self._ignores_spacing() else None
-
-    def _ignores_spacing(self) -> bool:
-        whole, *words = self._encode_each(pa.array([_SPACING_SAMPLE, *_SPACING_SAMPLE.split()])).to_pylist()
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        return whole == [own for word in words for own in word] and all(text.split() == [text] for text in added)
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = []
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            strings = texts.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
+        self._cache = PieceCache(self._encode_words)
+        samples = [_SAMPLE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
+        by_words = arrays.lists(*self._cache.encode(*_cut_words(pa.array(samples))))
+        self._goes_by_words = by_words.to_pylist() == self._encode_each(samples)
+
+    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Many words are cheapest as one text, parted by a rare word whose id then shows where each ends."""
+        parts, (separator_ids,) = [], self._encode_each([_SEPARATOR])
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            own = words.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            ids = np.array(self._encode_each([f" {_SEPARATOR} ".join([*own, ""])])[0], np.int32)
+            ends = np.flatnonzero(np.isin(ids, separator_ids))
+            if len(separator_ids) == 1 and len(ends) == len(own):
+                parts.append(arrays.lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))))
+            else:
+                parts.append(pa.array(self._encode_each(own), _IDS))
         return pa.concat_arrays(parts)
 
     def encode(self, texts: pa.Array) -> Encoded:
-        if self._cache is None:
-            ids = self._encode_each(texts.fill_null(""))
-            return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-        words = arrays.split_words(texts)
-        word_offsets = arrays.offsets_of(words.ends - words.starts)
-        is_cut = np.zeros(word_offsets[-1], bool)
-        is_cut[word_offsets[:-1]] = True
-        return self._cache.encode(words.data[~arrays.is_space(words.data)], is_cut, word_offsets[words.offsets])
+        if self._goes_by_words:
+            return self._cache.encode(*_cut_words(texts))
+        ids = pa.array(self._encode_each(texts.fill_null("").to_pylist()), _IDS)
+        return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
