@@ -13,7 +13,6 @@ done when the rest of it is connected. No link that could change a component is
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +26,8 @@ from tickmart.llm import arrays, census
 from tickmart.llm.text import row_key, unpack_row, whole_row
 from tickmart.operators.components import connected_components
 from tickmart.operators.joins import lookup
-from tickmart.operators.materialize import measured, store, working_tables
+from tickmart.operators.materialize import Keep, measured, store, working_tables
+from tickmart.operators.sizing import broadcast_if_few
 
 # Each pass lets this many times more nodes of a list probe it than the pass before.
 _PROBE_GROWTH = 32
@@ -47,8 +47,6 @@ _SET = pa.struct(
     }
 )
 
-Keep = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -177,26 +175,35 @@ def _probe_meetings(postings: DataFrame) -> DataFrame:
     return met.where("component != probe_component AND (NOT is_probe OR probe < node)")
 
 
-def _connect(nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """``(node, component)`` for every node that is linked to a smaller one, directly or not."""
+def _keep_counted(rows: DataFrame, keep: Keep) -> tuple[DataFrame, int]:
+    rows, observation = measured(rows, count="count(*)")
+    return keep(rows), observation.get["count"]
+
 
-    def keep_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-        rows, observation = measured(rows, count="count(*)")
-        return keep(rows), observation.get["count"]
+def _links_among(meetings: DataFrame, nodes: DataFrame, similarity: Similarity, keep: Keep) -> tuple[DataFrame, int]:
+    """The links between nodes that meet, and their number. Only the sets of those nodes are shuffled."""
+    pairs, count = _keep_counted(_worth_verifying(meetings, similarity), keep)
+    if not count:
+        return pairs, 0
+    ends = pairs.selectExpr("explode(array(probe, node)) AS node").distinct()
+    involved = keep(nodes.drop("prefix").join(broadcast_if_few(ends, 2 * count), "node", "left_semi"))
+    return _keep_counted(_verify(pairs, involved, similarity), keep)
 
+
+def _connect(nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """``(node, component)`` for every node that is linked to a smaller one, directly or not."""
     postings = nodes.selectExpr(
         "node", "n_shingles", "centrality", "n_shared", "posexplode(prefix) AS (place, shingle)"
     ).selectExpr("shingle", "node", "n_shingles", "centrality", "n_shared - place AS rest")
-    meetings = keep(_central_meetings(postings).where("node != probe"))
-    links = _verify(keep(_worth_verifying(meetings, similarity)), nodes, similarity)
-    postings, components, probes_per_list = meetings, connected_components(keep(links), "probe", "node"), 1
+    postings = keep(_central_meetings(postings).where("node != probe"))
+    links, _ = _links_among(postings, nodes, similarity, keep)
+    components, probes_per_list = connected_components(links, "probe", "node"), 1
     while True:
         probes_per_list *= _PROBE_GROWTH
-        postings, open_count = keep_counted(_open_postings(postings, components, probes_per_list, keep))
+        postings, open_count = _keep_counted(_open_postings(postings, components, probes_per_list, keep), keep)
         if not open_count:
             return components
-        pairs = keep(_worth_verifying(_probe_meetings(postings), similarity))
-        links, link_count = keep_counted(_verify(pairs, nodes, similarity))
+        links, link_count = _links_among(_probe_meetings(postings), nodes, similarity, keep)
         if link_count:
             components = connected_components(links.union(components), "probe", "node")
         postings = postings.where("NOT is_probe")
