@@ -10,7 +10,7 @@ import pytest
 from tests.llm.texts import Documents, documents, odd_documents, prose, sample_rows, with_clashes, words_of
 from tests.support import rows_of, sample_data, sorted_rows
 from tickmart.llm import jaccard, queries
-from tickmart.llm.jaccard import Similarity, drop_near_duplicates, similarity_components
+from tickmart.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_components
 
 
 def brute_force(rows: Documents, size: int = 5, percent: int = 80) -> Counter:
@@ -62,6 +62,18 @@ def test_crowded_lists_lose_no_link(spark, similarity):
     assert Counter(rows_of(similarity_components(documents(spark, rows), similarity))) == expected
 
 
+def test_the_pairs_are_all_links_between_distinct_sets(spark):
+    rows = [(doc_id, prose(doc_id, 3 + doc_id % 6, vocabulary=12)) for doc_id in range(150)]
+    sets = [frozenset(text.split()) for _, text in rows]
+    expected = [
+        (later, earlier, len(ours & theirs) / len(ours | theirs))
+        for (earlier, ours), (later, theirs) in combinations(enumerate(sets), 2)
+        if sets.index(ours) == earlier and sets.index(theirs) in (earlier, later)
+    ]
+    pairs = similar_pairs(documents(spark, [*rows, (None, rows[0][1]), (200, None), (201, "")]), Similarity(1, 75))
+    assert sorted_rows(pairs) == sorted(pair for pair in expected if pair[2] >= 0.75)
+
+
 def test_further_orders_rule_out_chance_candidates_but_no_link():
     def meetings(seed: int, overlap: int) -> list[bool]:
         shingles = np.random.default_rng(seed).integers(2**63, size=180 - overlap, dtype=np.uint64)

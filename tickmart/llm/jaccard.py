@@ -6,13 +6,14 @@ and a pair that misses under one needs no verification (Rong et al., "Efficient
 String Similarity Join", 2013). The first order, rarest first, lists the candidates. Each further order
 weighs frequency half as finely and breaks its ties with another hash.
 
-Groups of copies are never expanded into all pairs. Equal sets are one node. In each shingle's list a few
+Components need no group expanded into all pairs. Equal sets are one node. In each shingle's list a few
 nodes probe all others and then leave it; nodes that links already connect are not compared; and a list is
 done when the rest of it is connected. No link that could change a component is lost.
 """
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,7 @@ from tickmart.llm.text import row_key, unpack_row, whole_row
 from tickmart.operators.components import connected_components
 from tickmart.operators.joins import lookup
 from tickmart.operators.materialize import Keep, measured, store, working_tables
+from tickmart.operators.selection import where_computed
 from tickmart.operators.sizing import broadcast_if_few
 
 # Each pass lets this many times more nodes of a list probe it than the pass before.
@@ -117,6 +119,19 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity, keep: Keep) -> DataFr
     return keep(numbered.withColumn("digest", F.expr("coalesce(digest, unhex(hex(number)))")))
 
 
+def _nodes(sets: DataFrame) -> DataFrame:
+    """The distinct sets that could link with another, each under the lowest number of its rows."""
+    alike = [F.first(name).alias(name) for name in _SET.names if name != "digest"]
+    nodes = sets.where("shared IS NOT NULL").groupBy("digest").agg(F.min("number").alias("node"), *alike)
+    return nodes.withColumn("n_shared", F.size("shared"))
+
+
+def _postings(nodes: DataFrame) -> DataFrame:
+    """A row per shingle of each node's prefix under the first order, with the ``rest`` of its set from there."""
+    placed = nodes.selectExpr("*", "posexplode(prefix) AS (place, shingle)")
+    return placed.selectExpr("shingle", "node", "n_shingles", "centrality", "n_shared - place AS rest")
+
+
 def _worth_verifying(meetings: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs that have enough shingles left, from the one where they meet, to link."""
     can_link = similarity.is_reached("least(rest, probe_rest)")
@@ -133,8 +148,9 @@ def _verify(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
 
     all_meet = "forall(zip_with(other_prefixes, probe_other_prefixes, (a, b) -> arrays_overlap(a, b)), met -> met)"
     survivors = with_both(pairs, "other_prefixes").where(all_meet).select("probe", "node")
-    is_link = similarity.is_reached("size(array_intersect(shared, probe_shared))")
-    return with_both(survivors, "shared").where(is_link).select("probe", "node")
+    compared = with_both(survivors, "shared").withColumn("overlap", F.size(F.array_intersect("shared", "probe_shared")))
+    links = where_computed(compared, similarity.is_reached("overlap"))
+    return links.selectExpr("probe", "node", "overlap / (n_shingles + probe_shingles - overlap) AS jaccard")
 
 
 def _central_meetings(postings: DataFrame) -> DataFrame:
@@ -192,10 +208,7 @@ def _links_among(meetings: DataFrame, nodes: DataFrame, similarity: Similarity,
 
 def _connect(nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """``(node, component)`` for every node that is linked to a smaller one, directly or not."""
-    postings = nodes.selectExpr(
-        "node", "n_shingles", "centrality", "n_shared", "posexplode(prefix) AS (place, shingle)"
-    ).selectExpr("shingle", "node", "n_shingles", "centrality", "n_shared - place AS rest")
-    postings = keep(_central_meetings(postings).where("node != probe"))
+    postings = keep(_central_meetings(_postings(nodes)).where("node != probe"))
     links, _ = _links_among(postings, nodes, similarity, keep)
     components, probes_per_list = connected_components(links, "probe", "node"), 1
     while True:
@@ -205,7 +218,7 @@ def _connect(nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
             return components
         links, link_count = _links_among(_probe_meetings(postings), nodes, similarity, keep)
         if link_count:
-            components = connected_components(links.union(components), "probe", "node")
+            components = connected_components(links.drop("jaccard").union(components), "probe", "node")
         postings = postings.where("NOT is_probe")
 
 
@@ -213,13 +226,9 @@ def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's key, id and set size, and the first row and the size of its component."""
     with working_tables(docs.sparkSession) as keep:
         sets = _shingle_sets(docs, similarity, keep)
-        node = F.min("number").alias("node")
-        alike = [F.first(name).alias(name) for name in _SET.names if name != "digest"]
-        nodes = sets.where("shared IS NOT NULL").groupBy("digest").agg(node, *alike)
-        components = _connect(keep(nodes.withColumn("n_shared", F.size("shared"))), similarity, keep)
-
+        components = _connect(keep(_nodes(sets)), similarity, keep)
         first_row = F.expr("min(struct(doc_id IS NULL AS lacks_id, doc_id, row_key)) AS first")
-        classes = sets.groupBy("digest").agg(node, first_row, F.expr("count(*) AS copies"))
+        classes = sets.groupBy("digest").agg(F.min("number").alias("node"), first_row, F.expr("count(*) AS copies"))
         classes = keep(classes.join(components, "node", "left").withColumn("root", F.coalesce("component", "node")))
         groups = classes.groupBy("root").agg(F.expr("min(first) AS first"), F.expr("sum(copies) AS component_size"))
         placed = lookup(classes.select("digest", "root"), groups, ["root"], "digest")
@@ -227,6 +236,28 @@ def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return store(rows.select("row_key", "doc_id", "n_shingles", "first", "component_size"))
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """``(doc_id, other_id, jaccard)`` for every link, with the larger id first.
+
+    Of documents with equal sets, the one with the smallest id stands for all, and the others are paired only with
+    it. Near copies are all paired with each other, so prefer ``similarity_components`` where groups are enough;
+    odd rows are treated as there, but those without an id are left out.
+    """
+    with working_tables(docs.sparkSession) as keep:
+        sets = _shingle_sets(docs.where("doc_id IS NOT NULL"), similarity, keep)
+        nodes = keep(_nodes(sets))
+        unconnected = nodes.selectExpr("node", "node AS component").limit(0)
+        postings = keep(_open_postings(_postings(nodes), unconnected, sys.maxsize, keep))
+        links, _ = _links_among(_probe_meetings(postings), nodes, similarity, keep)
+        classes = keep(sets.groupBy("digest").agg(F.min("number").alias("node"), F.min("doc_id").alias("first_id")))
+        for end in ("probe", "node"):
+            ids = classes.selectExpr(f"node AS {end}", f"first_id AS {end}_id")
+            links = lookup(links, ids, [end], "probe, node")
+        copies = lookup(sets.select("doc_id", "digest"), classes, ["digest"], "doc_id").where("doc_id != first_id")
+        near = links.selectExpr("greatest(probe_id, node_id)", "least(probe_id, node_id)", "jaccard")
+        return store(copies.selectExpr("doc_id", "first_id AS other_id", "1D AS jaccard").union(near))
+
+
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, n_shingles, component_id, component_size)`` for every row.
 
