@@ -54,6 +54,13 @@ def test_top_per_key_limits_before_the_shuffle(skewed):
     assert "2, Partial" in top._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("table_bytes", "is_salted"), [(None, False), (2**10, False), (2**30, True)])
+def test_a_measured_size_counts_instead_of_the_estimate(spark, table_bytes, is_salted):
+    found = lookup(spark.range(9), spark.range(3), ["id"], "id", "inner", table_bytes=table_bytes)
+    assert sorted_rows(found) == [(0,), (1,), (2,)]
+    assert ("_salt" in found._jdf.queryExecution().executedPlan().toString()) == is_salted
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(cluster_like, skewed, how):
     table = cluster_like.range(300).selectExpr("id AS key", "id * 2 AS found")

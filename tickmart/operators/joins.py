@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.operators.sizing import fits_broadcast
+from tickmart.operators.sizing import broadcast_limit, estimated_bytes
 from tickmart.session import shuffle_partitions
 
 # So many of the most frequent keys are spread, which leaves none with over a 2,000th of the rows.
@@ -39,15 +39,19 @@ def lookup(
     how: str = "left",
     as_large_as: DataFrame | None = None,
     as_skewed_as: DataFrame | None = None,
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` with one row per key.
 
-    A small table is broadcast; ``as_large_as`` stands in for one whose size Spark cannot tell.
+    A small table is broadcast; ``as_large_as`` stands in for one whose size Spark cannot tell. Lists
+    can be many times larger in memory than in their files, so give their measured ``table_bytes``.
     Otherwise one pass counts the keys, in ``as_skewed_as`` if that is cheaper to read than ``rows``.
     The rows of frequent keys are spread over many tasks by the SQL value ``spread_by``, and only
     their table rows are copied to each.
     """
-    if fits_broadcast(table if as_large_as is None else as_large_as):
+    if table_bytes is None:
+        table_bytes = estimated_bytes(table if as_large_as is None else as_large_as)
+    if table_bytes <= broadcast_limit(table):
         return rows.join(F.broadcast(table), list(keys), how)
     key_hash = f"xxhash64({', '.join(keys)})"
     hot_keys = F.broadcast(_hot_keys(rows if as_skewed_as is None else as_skewed_as, key_hash))

@@ -16,18 +16,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _broadcast_limit(table: DataFrame) -> int:
+def broadcast_limit(table: DataFrame) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` of a table's session, in bytes."""
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= _broadcast_limit(table)
+    """Whether the estimated size is within that threshold."""
+    return estimated_bytes(table) <= broadcast_limit(table)
 
 
 def are_few(table: DataFrame, row_count: int) -> bool:
     """Whether ``row_count`` of a table's short rows are within that threshold."""
-    return row_count * table._jdf.schema().defaultSize() <= _broadcast_limit(table)
+    return row_count * table._jdf.schema().defaultSize() <= broadcast_limit(table)
 
 
 def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
