@@ -211,6 +211,21 @@ def test_a_quote_on_time_touches_no_average_and_one_years_late_revises_them(spar
     assert [folder for folder in warehouse.folders(averages.LIVE_AVERAGES) if folder in before] == before[:12]
 
 
+def test_a_late_quote_rewrites_no_month_beyond_the_longest_average(spark, warehouse):
+    days = [int(f"{date(2024, 1, 1) + timedelta(number):%Y%m%d}") for number in range(500)]
+    closes = [{"company_key": 1, "date_key": day, "close_price": 10} for day in days if day != 20240115]
+    warehouse.append(DIM_COMPANY, table_of(spark, DIM_COMPANY, [{"ticker": "A", "is_current": True}]))
+    warehouse.append(FACT_DAILY_STOCK, table_of(spark, FACT_DAILY_STOCK, closes))
+    averages.start_moving_averages(warehouse)
+    before = warehouse.folders(averages.LIVE_AVERAGES)
+    columns = f"ticker string, date_key int, close_price {PRICE}, line_id long"
+    averages.add_quotes(warehouse, frame(spark, columns, [("A", 20240115, Decimal(210), 1)]))
+    # 1 August is the 200th day from 15 January.
+    around_the_end = warehouse.read_days(averages.LIVE_AVERAGES, [20240801, 20240802])
+    assert sorted_rows(around_the_end, "date_key", "moving_avg_200") == [(20240801, 11), (20240802, 10)]
+    assert [folder for folder in warehouse.folders(averages.LIVE_AVERAGES) if folder in before] == before[8:]
+
+
 def test_downloads_rewrite_only_the_months_that_they_change(spark, warehouse, tmp_path):
     def download(payload_id, *days):
         body = "header\n" + "".join(f"{day},1,1,1,{payload_id}\n" for day in days)

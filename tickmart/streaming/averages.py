@@ -19,7 +19,7 @@ from tickmart.operators.materialize import materialize_measured
 from tickmart.operators.selection import first_per_key
 from tickmart.operators.sizing import broadcast_if_few
 from tickmart.plans.indicators import AVERAGE_LENGTHS, with_moving_averages
-from tickmart.plans.star import BY_TICKER, TICKER_SO_FAR, current_keys, price_series
+from tickmart.plans.star import BY_TICKER, current_keys, price_series
 from tickmart.plans.validation import closing_quotes
 from tickmart.schema import BY_MONTH, BY_TICKER_HASH, DIM_COMPANY, FACT_DAILY_STOCK, PRICE, Table
 from tickmart.session import run_together
@@ -44,10 +44,10 @@ RECENT_CLOSES = Table(
 
 
 def _store_series(warehouse: Warehouse, series: DataFrame) -> None:
-    """Write each ticker's averages from its first day that ``is_new`` on, and its last closes."""
+    """Write the averages whose span holds a day that ``is_new``, and each ticker's last closes."""
     marked = with_moving_averages(series).selectExpr(
         "*",
-        f"max(is_new) OVER ({TICKER_SO_FAR}) AS is_revised",
+        f"max(is_new) OVER ({BY_TICKER} ROWS {_RECENT_DAYS} PRECEDING) AS is_revised",
         f"lead(date_key, {_RECENT_DAYS}) OVER ({BY_TICKER}) IS NULL AS is_recent",
     )
     marked, totals = materialize_measured(
