@@ -11,6 +11,7 @@ from tests.llm.texts import Documents, documents, odd_documents, prose, sample_r
 from tests.support import rows_of, sample_data, sorted_rows
 from tickmart.llm import jaccard, queries
 from tickmart.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_components
+from tickmart.operators.sizing import broadcast_limit
 
 
 def brute_force(rows: Documents, size: int = 5, percent: int = 80) -> Counter:
@@ -94,6 +95,33 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_all_pairs(cluster_lik
     assert sum(verified) < 3 * len(rows)
 
 
+def broadcast_sizes(plan) -> list[int]:
+    """The bytes in memory of every broadcast below a physical plan that has run."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return broadcast_sizes(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return broadcast_sizes(plan.plan())
+    children = [plan.children().apply(place) for place in range(plan.children().size())]
+    own = [plan.metrics().apply("dataSize").value()] if name == "BroadcastExchange" else []
+    return own + [size for child in children for size in broadcast_sizes(child)]
+
+
+def test_sets_that_are_small_only_in_their_files_are_not_broadcast(spark, monkeypatch):
+    sizes, verify = [], jaccard._verify
+
+    def watched(*arguments):
+        links = verify(*arguments)
+        links.collect()
+        sizes.extend(broadcast_sizes(links._jdf.queryExecution().executedPlan()))
+        return links
+
+    monkeypatch.setattr(jaccard, "_verify", watched)
+    docs = spark.range(1000).selectExpr("id AS doc_id", f"'{prose(0, 2000)} end' || id AS text")
+    assert set(rows_of(similarity_components(docs), "component_id")) == {(0,)}
+    assert max(sizes) <= broadcast_limit(docs) < 1000 * 2000 * 8
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = with_clashes(documents(spark, odd_documents()))
     kept = drop_near_duplicates(docs)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,13 @@ from tickmart.operators.components import connected_components
 from tickmart.operators.joins import lookup
 from tickmart.operators.materialize import Keep, measured, store, working_tables
 from tickmart.operators.selection import where_computed
-from tickmart.operators.sizing import broadcast_if_few
+from tickmart.operators.sizing import are_few
 
 # Each pass lets this many times more nodes of a list probe it than the pass before.
 _PROBE_GROWTH = 32
 _NODES_PER_SALT = 128
+# What a row with either list takes in memory. In a file, the lists of near copies shrink to a twentieth of that.
+_ROW_BYTES = {"shared": "64 + 8L * size(shared)", "other_prefixes": "96 + 4L * size(flatten(other_prefixes))"}
 _SET_DDL = (
     "n_shingles long, digest binary, centrality float, "
     "shared array<long>, prefix array<long>, other_prefixes array<array<int>>"
@@ -138,13 +141,29 @@ def _worth_verifying(meetings: DataFrame, similarity: Similarity) -> DataFrame:
     return meetings.where(f"node != probe AND {can_link}").select("probe", "node").distinct()
 
 
-def _verify(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+class _Involved(NamedTuple):
+    """The sets of the nodes in ``pair_count`` pairs, and what each list of the probes among them takes in memory."""
+
+    sets: DataFrame
+    pair_count: int
+    probe_bytes: dict[str, int]
+
+
+def _with_sets(rows: DataFrame, row_count: int, sets: DataFrame) -> DataFrame:
+    """Short ``rows`` beside the set of their ``node``. The sets are not broadcast, however small their files are."""
+    return sets.join(rows.hint("broadcast" if are_few(rows, row_count) else "merge"), "node")
+
+
+def _verify(pairs: DataFrame, involved: _Involved, similarity: Similarity) -> DataFrame:
     """The pairs that link. Only those whose prefixes meet under every order have their sets fetched."""
+    sets, pair_count, probe_bytes = involved
 
     def with_both(rows: DataFrame, column: str) -> DataFrame:
-        probes = nodes.selectExpr("node AS probe", "n_shingles AS probe_shingles", f"{column} AS probe_{column}")
-        probed = lookup(rows, probes, ["probe"], "node", "inner", as_large_as=nodes, as_skewed_as=pairs)
-        return probed.join(nodes.select("node", "n_shingles", column), "node")
+        own = _with_sets(rows, pair_count, sets.select("node", "n_shingles", column))
+        probes = sets.where("is_probe").selectExpr(
+            "node AS probe", "n_shingles AS probe_shingles", f"{column} AS probe_{column}"
+        )
+        return lookup(own, probes, ["probe"], "node", "inner", as_skewed_as=pairs, table_bytes=probe_bytes[column])
 
     all_meet = "forall(zip_with(other_prefixes, probe_other_prefixes, (a, b) -> arrays_overlap(a, b)), met -> met)"
     survivors = with_both(pairs, "other_prefixes").where(all_meet).select("probe", "node")
@@ -201,9 +220,14 @@ def _links_among(meetings: DataFrame, nodes: DataFrame, similarity: Similarity,
     pairs, count = _keep_counted(_worth_verifying(meetings, similarity), keep)
     if not count:
         return pairs, 0
-    ends = pairs.selectExpr("explode(array(probe, node)) AS node").distinct()
-    involved = keep(nodes.drop("prefix").join(broadcast_if_few(ends, 2 * count), "node", "left_semi"))
-    return _keep_counted(_verify(pairs, involved, similarity), keep)
+    roles = pairs.selectExpr("stack(2, probe, true, node, false) AS (node, is_probe)")
+    ends = roles.groupBy("node").agg(F.max("is_probe").alias("is_probe"))
+    sets, probe_bytes = measured(
+        _with_sets(ends, 2 * count, nodes.select("node", "n_shingles", *_ROW_BYTES)),
+        **{column: f"sum(if(is_probe, {size}, 0))" for column, size in _ROW_BYTES.items()},
+    )
+    sets = keep(sets)
+    return _keep_counted(_verify(pairs, _Involved(sets, count, probe_bytes.get), similarity), keep)
 
 
 def _connect(nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
