@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Results never depend on these; they only save time and space.
 RECOMMENDED_SETTINGS = {
@@ -21,6 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    ARROW_BATCH_BYTES: str(2**21),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -37,6 +39,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def recommend_setting(spark: SparkSession, name: str) -> None:
+    """Give a session one of the recommended settings, unless it has a value of its own."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, RECOMMENDED_SETTINGS[name])
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, changed: Mapping[str, Any]) -> Iterator[None]:
     """Run a block with some session settings changed."""
