@@ -22,7 +22,7 @@ def as_corpus(docs):
     return docs.withColumns({name: F.expr(value) for name, value in described.items()})
 
 
-@pytest.mark.parametrize("query", [queries.url_verdicts, queries.substring_dedup])
+@pytest.mark.parametrize("query", [queries.url_verdicts, queries.substring_dedup, queries.infilled_texts])
 def test_queries_match_their_sql(spark, query):
     data_dir = sample_data("sf0.01")
     expected = duckdb_over(data_dir).sql(equivalent_sql(query))

@@ -15,6 +15,7 @@ from tests.support import frame, sample_data
 CLASHING_NAMES = (
     "row", "row_key", "marks", "spans", "kept", "size", "key", "origin", "host", "path", "digest", "node", "count",
     "ids", "n_tokens", "n_words", "features", "score", "taken", "epoch", "fingerprint", "_salt", "odd.name",
+    "n", "form", "document", "number", "rare",
 )
 
 Documents = list[tuple[int | None, str | None]]

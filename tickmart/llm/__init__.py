@@ -7,6 +7,9 @@
 ``jaccard``       the exact n-gram Jaccard join and near-duplicate removal
 ``substrings``    removal of repeated passages with partitioned suffix trees
 ``winnowing``     document fingerprints
+``spelling``      spelling variants, found by search schemes on bidirectional FM-indexes
+``likelihood``    document probabilities under a subword lattice model
+``infilling``     the fill-in-the-middle transformation
 ``mixing``        mixing sources to target weights
 ``bpe``           byte-level BPE encoding and decoding
 ``token_files``   token ids as patched frame-of-reference files

@@ -13,11 +13,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickmart.session import ARROW_BATCH_BYTES, recommend_setting
+
 T = TypeVar("T")
 
 BLOCK_BYTES = 2**21
 BLOCK_ROWS = 2**13
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHORT_WORD_BYTES = 32
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -39,8 +40,12 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYT
 
 
 def map_batches(rows: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for wide rows. It lowers the session's Arrow batches to one block, to bound memory."""
-    rows.sparkSession.conf.set(_BATCH_SETTING, BLOCK_BYTES)
+    """``mapInArrow`` for wide rows.
+
+    Spark can bound an Arrow batch only for a whole session. ``build_session`` does; a session that names no bound of
+    its own is given that one, since the default would let a task hold 64 MB of text several times over.
+    """
+    recommend_setting(rows.sparkSession, ARROW_BATCH_BYTES)
     return rows.mapInArrow(step, schema)
 
 
@@ -77,6 +82,11 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: Any) ->
     return built
 
 
+def one_batch(table: pa.Table) -> pa.RecordBatch:
+    """All rows of a table, which may have none."""
+    return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -143,6 +153,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, starts, np.flatnonzero(is_edge & ~space[:-1]), np.searchsorted(starts, offsets))
 
 
+def word_array(words: Words) -> pa.Array:
+    """The words as binaries."""
+    return binaries(words.data[~is_space(words.data)], offsets_of(words.ends - words.starts))
+
+
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each word. Short words are hashed together, eight bytes at a time."""
     eight_bytes = np.ndarray(len(words.data), "<u8", np.pad(words.data, (0, 8)), strides=(1,))

@@ -11,7 +11,7 @@ from tickmart.operators.sizing import spread
 
 # The weights that the sources take in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
-BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 _TEXT_COLUMNS = {"text", "lang", "source", "url"}
 
 
@@ -33,6 +33,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def is_held_out() -> Column:
-    """Whether a document is in the quarter that no model learns from; false without an id."""
-    return F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
+def is_held_out(folds: int = 4) -> Column:
+    """Whether a document is in the one of so many ``folds`` that no model learns from; false without an id."""
+    return F.expr(f"crc32(binary(string(doc_id))) % {folds} <=> 2")

@@ -6,8 +6,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm import bpe, corpus, host_rules, jaccard, language, mixing, quality, substrings, token_files
+from tickmart.llm import (
+    bpe,
+    corpus,
+    host_rules,
+    infilling,
+    jaccard,
+    language,
+    likelihood,
+    mixing,
+    quality,
+    substrings,
+    token_files,
+)
 from tickmart.llm.corpus import is_held_out, read_corpus_table, read_documents, tokenizer_path
+from tickmart.llm.lattice import read_piece_model
 from tickmart.llm.text import word_count, words
 from tickmart.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tickmart.operators.materialize import scratch_folder, store
@@ -20,6 +33,7 @@ URL_RULES = [
 ]
 END_ID = 1
 QUALITY_PASS_SCORE = 0.7
+LIKELIHOOD_FOLDS = 7
 
 
 def host_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,3 +99,34 @@ def language_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.fit_language_model(docs.where(~is_held_out()))
     predicted = language.identify_languages(docs.drop("lang"), model)
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def infilled_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document is cut for fill-in-the-middle, with digests of the result and of what that restores to."""
+    return infilling.fill_in_middle(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infilling.restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def lattice_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability by subword lattice and by word counts, learned from those not held out."""
+    docs, held_out = read_documents(spark, sf_dir), is_held_out(LIKELIHOOD_FOLDS)
+    vocabulary = read_piece_model(tokenizer_path(corpus.PIECE_VOCABULARY))
+    model = likelihood.fit_lattice_model(docs.where(~held_out), vocabulary)
+    return likelihood.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "vocabulary_score",
+        "surprise",
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,12 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def ascii_lower(word: str) -> Column:
+    """A short text with only A to Z in lower case. Most words have no capital, which is quicker to test for."""
+    lowered = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.col(word).rlike("[A-Z]"), lowered).otherwise(F.col(word))
+
+
 def words(text: Column | str) -> Column:
     """The words of a text; none for null."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
