@@ -7,8 +7,10 @@ import logging
 
 import pytest
 
-from tests.support import table_of, written_lines
+from tests.awkward import write_data_set
+from tests.support import rows_of, table_of, written_lines
 from tickmart.jobs.extract import build_feeds
+from tickmart.jobs.queries import payloads_to_sector_report
 from tickmart.schema import API_PAYLOADS, COMPANY_FEED, FINANCIAL_FEED, PRICE_FEED, TICKER_UNIVERSE
 from tickmart.sources.records import FeedError
 
@@ -78,3 +80,19 @@ def test_an_empty_feed_or_unknown_choice_fails(extract):
         extract("companies", ticker="NEVER")
     with pytest.raises(ValueError, match="Unknown choice"):
         extract("bonds")
+
+
+def test_a_value_must_fit_its_column_as_the_file_prints_it(spark, tmp_path):
+    closes = {"FITS": "100.94", "ROUNDS_UP": "100.96"}
+    overview = '{"Sector": "Toys", "MarketCapitalization": "2000000000000"}'
+    payloads = [
+        {"ticker": ticker, "endpoint": endpoint, "body": body}
+        for ticker, close in closes.items()
+        for endpoint, body in {
+            "overview": overview,
+            "daily": f"header\n2026-01-05,1,1,1,{close},1\n",
+            "income": '{"quarterlyReports": [{"fiscalDateEnding": "2025-12-31"}]}',
+        }.items()
+    ]
+    tables = {API_PAYLOADS: payloads, TICKER_UNIVERSE: [{"symbol": ticker} for ticker in closes]}
+    assert rows_of(payloads_to_sector_report(spark, write_data_set(tmp_path, tables))) == [("Toys", 1, 2.0)]

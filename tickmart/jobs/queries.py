@@ -112,7 +112,7 @@ def build_income_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def payloads_to_sector_report(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
     """Go from the downloads through feed files and an empty warehouse to the sector breakdown."""
     feed_dir, warehouse = scratch_folder(spark, "feeds"), trial_warehouse(spark, data_dir)
-    extract.build_feeds(*read_tables(spark, data_dir, API_PAYLOADS, TICKER_UNIVERSE), feed_dir, full_precision=True)
+    extract.build_feeds(*read_tables(spark, data_dir, API_PAYLOADS, TICKER_UNIVERSE), feed_dir)
     etl.run_etl(warehouse, feed_dir, load_date, escaped_quotes=True)
     return reports.sector_breakdown(warehouse.read(FACT_DAILY_STOCK), warehouse.read(DIM_COMPANY))
 

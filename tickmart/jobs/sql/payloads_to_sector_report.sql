@@ -7,8 +7,9 @@ WITH companies AS (
 ), loaded AS (
     SELECT DISTINCT ticker, sector, market_cap, {{feed_date}} AS day
     FROM (SELECT *, trade_date AS date_text FROM ({{capped_quotes}})) JOIN companies USING (ticker)
-    WHERE position = 1 AND abs(daily_return) < 99.9999995 AND try_cast(market_cap AS DECIMAL(18, 2)) IS NOT NULL
-        AND greatest(abs(open_price), abs(high_price), abs(low_price), abs(close_price)) < 9999999999.995
+    WHERE position = 1 AND try_cast(market_cap AS DECIMAL(18, 2)) IS NOT NULL
+        AND try_cast(printf('%.1f', daily_return) AS DECIMAL(8, 6)) IS NOT NULL
+        AND try_cast(printf('%.1f', COLUMNS('.*_price')) AS DECIMAL(12, 2)) IS NOT NULL
 )
 SELECT sector, count(*) AS companies, sum(market_cap) / 1e12 AS total_market_cap_t
 FROM loaded
