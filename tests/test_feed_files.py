@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import random
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -15,13 +17,15 @@ from tickmart.sources.feed_files import export_csv, read_export, read_feed, read
 from tickmart.sources.records import FeedError, read_records
 
 RECORDS = ["a,b", "", '"x,\ny",z', " ", '"one\n\ntwo","three\r\nfour"', 'mid"dle,qu"ote', 'é,"say ""hi"""', "last"]
+# What ends each record of a file, and what ends its last.
+LINE_ENDS = [("\n", "\n"), ("\r\n", "\r\n"), ("\r\n", ""), ("\r", "\r"), ("\r", "")]
 
 
 def texts(spark, path, **options):
     return [text for _, text in sorted_rows(read_records(spark, str(path), **options))]
 
 
-@pytest.mark.parametrize(("line_end", "final"), [("\n", "\n"), ("\r\n", "\r\n"), ("\r\n", "")])
+@pytest.mark.parametrize(("line_end", "final"), LINE_ENDS)
 def test_records_do_not_depend_on_line_ends(spark, tmp_path, line_end, final):
     (tmp_path / "feed.csv").write_bytes((line_end.join(['"a header\nof two lines"', *RECORDS]) + final).encode())
     assert texts(spark, tmp_path / "feed.csv") == RECORDS
@@ -35,6 +39,36 @@ def test_records_keep_their_order_across_splits_and_files(spark, tmp_path):
         assert texts(spark, tmp_path) == [record for part in parts.values() for record in part]
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_any_mixture_of_line_ends_gives_the_same_records_and_numbers(spark, tmp_path, multiline):
+    chooser, expected, lines_before = random.Random(2), [], 0
+    record = r'(?:[^"\r\n]|"[^"]*")*' if multiline else r"[^\r\n]*"
+    for number in range(24):
+        ends = ["\r", "\n", "\r\n", *["\r\n"[number % 2]] * 20]
+        records = chooser.choices([*RECORDS, '"cr\r\rcr"', *["plain"] * 9, ""], k=40)
+        last = ["end", "end\n", "end\r\n", "\r"][number // 2 % 4]
+        text = "".join(own + chooser.choice(ends) for own in records) + last
+        (tmp_path / f"part[{number}].csv").write_bytes(text.encode())
+        for found in list(re.finditer(rf"(?!\Z)({record})(?:\r\n|\r|\n|\Z)", text))[1:]:
+            expected.append((lines_before + len(text[: found.start()].splitlines()) + 1, found[1]))
+        lines_before += len(text.splitlines())
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 150, "spark.sql.files.openCostInBytes": 1}):
+        assert sorted_rows(read_records(spark, str(tmp_path), multiline)) == expected
+
+
+def test_a_file_of_bare_carriage_returns_is_spread_over_tasks(spark, tmp_path):
+    (tmp_path / "feed.csv").write_bytes(b"header\r" + b"a,line\r" * 5000)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 7000}):
+        per_task = read_records(spark, str(tmp_path)).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert rows_of(per_task, "sum(count)", "max(count) <= 1001") == [(5000, True)]
+
+
+def test_compressed_files_are_read_and_quoted_line_ends_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "feed.csv.gz").write_bytes(gzip.compress(b'header\r5" disk\r3" disk\rlast\r'))
+    assert texts(spark, tmp_path) == ['5" disk\r3" disk', "last"]
+    assert "1 records of" in caplog.text
+
+
 @pytest.mark.parametrize("split_bytes", [100, 2**27])
 def test_a_file_that_ends_inside_a_quote_fails_at_any_split_size(spark, tmp_path, split_bytes):
     (tmp_path / "a.csv").write_text('header\n5" disk\n' + "line\n" * 80)

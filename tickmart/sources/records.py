@@ -4,10 +4,22 @@ The loads need three things that Spark's CSV source does not give: the order of
 original text, and blank or short records as what they are. Nor can that source split a file in which
 a quoted field may hold a line break. So the files are read as text, and running totals over a summary of
 the splits give every line its number and tell whether it lies inside quotes.
+
+A line ends in LF, CRLF or a bare CR, and inside quotes that end is data. Spark can split at all three but does not
+tell which it met. So each file is split at the character that prevails in its first bytes, and those pieces are
+split at the other. The choice decides only how well a file spreads over tasks.
 """
 
 from __future__ import annotations
 
+import logging
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from posixpath import basename
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,94 +28,148 @@ from tickmart.operators.materialize import materialize_measured
 from tickmart.operators.sizing import broadcast_if_few
 from tickmart.sources.storage import Folder
 
+log = logging.getLogger(__name__)
+
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 # A file's name with its numbers padded, so that ``part-9`` sorts before ``part-10``.
 _NATURAL_NAME = rf"regexp_replace(regexp_replace(file, r'\d+', '{'0' * 20}$0'), r'0*(\d{{20}})', '$1')"
+_SAMPLED_BYTES, _FILES_AT_ONCE = 2**13, 16
+# The lines of a piece, each with its end. Where a file is split at CR, the LF of a CRLF begins the next line.
+_LINES_OF_PIECE = {
+    "\n": r"""if(instr(value, '\r') BETWEEN 1 AND length(value) - 1,
+        split(value || '\n', r'(?<=\r)(?!\n)'), array(value || '\n'))""",
+    "\r": r"if(contains(value, '\n'), split(value || '\r', r'(?s)(?<=.\n)'), array(value || '\r'))",
+}
 
 
 class FeedError(Exception):
     """A feed is missing, empty or unreadable as a whole."""
 
 
-def require_files(spark: SparkSession, path: str) -> None:
-    """Fail unless ``path`` is a file, or a folder of files, and none of them is empty."""
+class _Splitting(NamedTuple):
+    """The character at which a file is split, and how many blank lines too many that makes at its end."""
+
+    separator: str = "\n"
+    surplus: int = 0
+
+
+def require_files(spark: SparkSession, path: str) -> list[str]:
+    """The file at ``path``, or those in that folder. Fails if there is none, or if one is empty."""
     folder = Folder(spark, path)
     sizes = folder.data_files() if folder.exists() else {}
     if not sizes:
         raise FeedError(f"There is no file at {path}.")
-    if empty := sorted(name for name, size in sizes.items() if size == 0):
-        raise FeedError(f"The file {empty[0]} at {path} is empty.")
+    if empty := sorted(file for file, size in sizes.items() if size == 0):
+        raise FeedError(f"The file {basename(empty[0])} at {path} is empty.")
+    return sorted(sizes)
 
 
-def _read_lines(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    # Unless this is set, splits follow the number of live cores, which may change between two scans.
-    spark.conf.set(_LEAST_SPLITS, spark.conf.get(_LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism)
-    unpaired = """(octet_length(value) - octet_length(replace(value, '"'))) % 2""" if multiline else "0"
-    return spark.read.text(path, lineSep="\n").selectExpr(
+def _splitting(spark: SparkSession, file: str) -> _Splitting:
+    head, last = Folder(spark, file).plain_ends(_SAMPLED_BYTES)
+    if head.count(b"\r") > 2 * head.count(b"\n") and not head.removeprefix(b"\xef\xbb\xbf").startswith(b"\n"):
+        return _Splitting("\r", int(last == b"\n"))
+    return _Splitting()
+
+
+def _by_splitting(spark: SparkSession, paths: Sequence[str]) -> dict[_Splitting, list[str]]:
+    files, grouped = [file for path in paths for file in require_files(spark, path)], defaultdict(list)
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        for file, splitting in zip(files, pool.map(lambda file: _splitting(spark, file), files)):
+            grouped[splitting].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file))
+    return dict.fromkeys(grouped, list(paths)) if len(grouped) == 1 else grouped
+
+
+def _read_lines(spark: SparkSession, paths: list[str], splitting: _Splitting, multiline: bool) -> DataFrame:
+    unpaired = """(octet_length(line) - octet_length(replace(line, '"'))) % 2""" if multiline else "0"
+    lines = spark.read.text(paths, lineSep=splitting.separator).selectExpr(
+        "_metadata.file_path AS path",
         "_metadata.file_name AS file",
         "_metadata.file_block_start AS start",
-        "monotonically_increasing_id() AS place",
-        f"{unpaired} AS unpaired",
-        "value",
+        f"{splitting.surplus} AS surplus",
+        f"explode({_LINES_OF_PIECE[splitting.separator]}) AS line",
     )
+    return lines.selectExpr("*", "monotonically_increasing_id() AS place", f"{unpaired} AS unpaired")
 
 
-def _summarize_splits(lines: DataFrame) -> DataFrame:
-    """For each split, what precedes it: lines in all files, and unpaired quotes in its own."""
-    lines_before = f"sum(lines) OVER (ORDER BY {_NATURAL_NAME}, file, start) - lines"
+def _summarize_splits(lines: DataFrame, label_pattern: str) -> DataFrame:
+    """For each split, what precedes it: lines in all files of its label, and unpaired quotes in its own."""
+    lines_before = f"sum(lines) OVER (PARTITION BY label ORDER BY {_NATURAL_NAME}, path, start) - lines"
     return (
-        lines.groupBy("file", "start")
+        lines.groupBy("path", "file", "start", "surplus")
         .agg(F.expr("min(place) AS first_place"), F.expr("count(*) AS lines"), F.expr("sum(unpaired) AS quotes"))
+        .withColumn("label", F.regexp_extract("path", label_pattern, 1))
+        .withColumn("lines", F.expr("lines - if(start = max(start) OVER (PARTITION BY path), surplus, 0)"))
         .withColumn("first_id", F.expr(f"{lines_before} + 1"))
-        .withColumn("quotes_before", F.expr("sum(quotes) OVER (PARTITION BY file ORDER BY start) - quotes"))
+        .withColumn("quotes_before", F.expr("sum(quotes) OVER (PARTITION BY path ORDER BY start) - quotes"))
         .selectExpr(
-            "file",
+            "path",
             "start",
+            "label",
+            "quotes AS own_quotes",
             "quotes_before",
             "first_id - first_place AS shift",
-            "min(first_id) OVER (PARTITION BY file) AS header_id",
+            "first_place + lines AS end_place",
+            "min(first_id) OVER (PARTITION BY path) AS header_id",
             "quotes = 0 AND quotes_before % 2 = 0 AS is_plain",
-            "sum(quotes) OVER (PARTITION BY file) % 2 = 1 AS ends_quoted",
+            "if(sum(quotes) OVER (PARTITION BY path) % 2 = 1, file, NULL) AS ends_quoted",
         )
     )
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Make one record of the lines from each unpaired quote up to the next."""
-    so_far = "PARTITION BY header_id, start ORDER BY line_id ROWS UNBOUNDED PRECEDING"
+    so_far = "PARTITION BY label, header_id, start ORDER BY line_id ROWS UNBOUNDED PRECEDING"
     return (
         lines.selectExpr("*", f"quotes_before + sum(unpaired) OVER ({so_far}) - unpaired AS quotes")
-        .groupBy("header_id", F.expr("if(unpaired = 0 AND quotes % 2 = 0, -line_id, quotes div 2)"))
+        .groupBy("label", "header_id", F.expr("if(unpaired = 0 AND quotes % 2 = 0, -line_id, quotes div 2)"))
         .agg(
             F.expr("min(line_id) AS line_id"),
-            F.expr(r"array_join(sort_array(collect_list(struct(line_id, value))).value, '\n') AS value"),
+            F.expr("array_join(sort_array(collect_list(struct(line_id, line))).line, '') AS line"),
         )
     )
 
 
-def read_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """``(line_id, raw_line)`` for every record of a file or folder, without each file's first one.
+def read_labelled_records(
+    spark: SparkSession, paths: Sequence[str], label_pattern: str, multiline: bool = True
+) -> DataFrame:
+    """``read_records`` for many files or folders in one pass, as ``(label, line_id, raw_line)``.
 
-    ``line_id`` is the number of the line on which the record starts, counted through the files in
-    name order. Records end in LF or CRLF. A file that ends inside a quote fails, whatever its size.
-    Without ``multiline`` every line is a record, so that a stray quote spoils only its own line.
+    A file's ``label`` is what the first group of ``label_pattern`` finds in its path. Lines are numbered per label.
     """
-    require_files(spark, path)
-    lines = _read_lines(spark, path, multiline)
+    # Unless this is set, splits follow the number of live cores, which may change between two scans.
+    spark.conf.set(_LEAST_SPLITS, spark.conf.get(_LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism)
+    lines = union_all(_read_lines(spark, own, how, multiline) for how, own in _by_splitting(spark, paths).items())
     splits, totals = materialize_measured(
-        _summarize_splits(lines),
+        _summarize_splits(lines, label_pattern),
         splits="count(*)",
         plain="count_if(is_plain)",
-        damaged="min(if(ends_quoted, file, NULL))",
+        joined="sum(own_quotes) div 2",
+        damaged="min(if(label = '', ends_quoted, label || '/' || ends_quoted))",
     )
     if not totals["splits"]:
-        raise FeedError(f"The files at {path} hold no line.")
+        raise FeedError(f"The files at {paths[0]} hold no line.")
     if totals["damaged"]:
         raise FeedError(f"A quote in {totals['damaged']} is never closed; repair it or read one record per line.")
-    placed = lines.join(broadcast_if_few(splits, totals["splits"]), ["file", "start"])
-    numbered = placed.selectExpr("*", "place + shift AS line_id")
+    if totals["joined"]:
+        advice = "if those quotes are strays, read one record per line"
+        log.warning("%d records of %s hold a quoted line end; %s", totals["joined"], basename(paths[0]), advice)
+    placed = lines.join(broadcast_if_few(splits, totals["splits"]), ["path", "start"])
+    numbered = placed.where("place < end_place").selectExpr("*", "place + shift AS line_id")
     parts = [numbered.where("is_plain")] if totals["plain"] else []
     if totals["plain"] < totals["splits"]:
         parts.append(_join_quoted_lines(numbered.where("NOT is_plain")))
-    without_cr = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
-    return union_all(parts).where("line_id != header_id").selectExpr("line_id", f"{without_cr} AS raw_line")
+    records = union_all(parts).where("line_id != header_id")
+    return records.selectExpr("label", "line_id", r"btrim(line, '\r\n') AS raw_line")
+
+
+def read_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """``(line_id, raw_line)`` for every record of a file or folder, without each file's first one.
+
+    ``line_id`` is the number of the line on which the record starts, counted through the files in name order.
+    Records end in LF, CRLF or CR, in any mixture. A file that ends inside a quote fails, whatever its size.
+    Without ``multiline`` every line is a record, so that a stray quote spoils only its own line.
+
+    The files are scanned twice and must be split alike both times. So a session in which
+    ``spark.sql.files.minPartitionNum`` is unset has it fixed, for good, at the value that it then has by default.
+    """
+    return read_labelled_records(spark, [path], "()", multiline).drop("label")

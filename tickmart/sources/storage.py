@@ -6,6 +6,7 @@ import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +18,8 @@ class Folder:
     """A path on a Hadoop-compatible file system. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(given).toString()
@@ -38,10 +40,23 @@ class Folder:
         return sorted(match.getPath().toString().removeprefix(f"{self.path}/") for match in matches)
 
     def data_files(self) -> dict[str, int]:
-        """The name and size of this file, or of each file in this folder that Spark would read."""
+        """The full path and size of this file, or of each file in this folder that Spark would read."""
         entries = self._files.listStatus(self._resolve(""))
-        sizes = {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
-        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+        sizes = {entry.getPath().toString(): entry.getLen() for entry in entries if entry.isFile()}
+        return {path: size for path, size in sizes.items() if not basename(path).startswith(("_", "."))}
+
+    def plain_ends(self, count: int) -> tuple[bytes, bytes]:
+        """The first ``count`` bytes of this non-empty file, and its last; nothing if its name says it is compressed."""
+        path, codecs = self._resolve(""), getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        if codecs(self._files.getConf()).getCodec(path) is not None:
+            return b"", b""
+        stream = self._files.open(path)
+        try:
+            head = bytes(stream.readNBytes(count))
+            stream.seek(self._files.getFileStatus(path).getLen() - 1)
+            return head, bytes(stream.readNBytes(1))
+        finally:
+            stream.close()
 
     def last_number(self, name_of: Callable[[int], str]) -> int:
         """The highest of files that are numbered from 1 without gaps, found without listing them all."""
