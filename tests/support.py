@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -14,7 +14,7 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -125,3 +125,21 @@ def unreadable(warehouse: Warehouse, folders: list[str]) -> Iterator[None]:
     finally:
         for file, content in contents.items():
             file.write_bytes(content)
+
+
+def month_folders(warehouse: Warehouse, table: Table, months: Container[int]) -> list[str]:
+    return [folder for month, own in warehouse.folders_by_partition(table).items() if month in months for folder in own]
+
+
+@contextmanager
+def listed_partitions(table: Table) -> Iterator[set[int]]:
+    """Collect the partitions of a table whose folders are handed to Spark, and so listed, inside the block."""
+    listed, read = set(), DataFrameReader.parquet
+
+    def watched(reader: DataFrameReader, *paths: str) -> DataFrame:
+        listed.update(int(path.rpartition("=")[2]) for path in paths if f"/{table.name}/write=" in path)
+        return read(reader, *paths)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", watched)
+        yield listed

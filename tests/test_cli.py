@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import duckdb_over, rows_of, sample_data, sorted_rows
 from tickmart import cli
-from tickmart.jobs.maintain import DAILY_INDICATORS
+from tickmart.jobs.indicators import DAILY_INDICATORS
 from tickmart.plans import queries
 from tickmart.schema import DIM_COMPANY, DIM_DATE, FACT_DAILY_STOCK, PRICE_FEED
 from tickmart.sources.dataset import read_table
@@ -53,7 +53,7 @@ def test_a_warehouse_over_existing_data(spark, run, warehouse, tmp_path):
     stored = warehouse.reopen()
     assert rows_of(stored.read(FEED_HEALTH), "sum(lines)") == [(lines.count(),)]
     assert stored.read(DIM_COMPANY).count() > read_table(spark, data_dir, DIM_COMPANY).count()
-    assert not stored.read(DAILY_INDICATORS).isEmpty()
+    assert not stored.read(DAILY_INDICATORS.values).isEmpty()
 
 
 def test_mistakes_end_with_a_message_and_a_failure_status(run, warehouse, tmp_path, caplog):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import json
 import time
 from datetime import date, timedelta
 from decimal import Decimal
@@ -23,6 +24,7 @@ from tickmart.operators.ordering import id_ranges
 from tickmart.plans.validation import closing_quotes
 from tickmart.schema import API_PAYLOADS, COMPANY_CHANGES, DIM_COMPANY, FACT_DAILY_STOCK, PRICE, PRICE_FEED
 from tickmart.session import run_together
+from tickmart.sources import upserts
 from tickmart.sources.dataset import read_table, trial_warehouse
 from tickmart.sources.storage import Folder
 from tickmart.sql_files import equivalent_sql, expand
@@ -211,7 +213,7 @@ def test_a_quote_on_time_touches_no_average_and_one_years_late_revises_them(spar
     assert [folder for folder in warehouse.folders(averages.LIVE_AVERAGES) if folder in before] == before[:12]
 
 
-def test_a_late_quote_rewrites_no_month_beyond_the_longest_average(spark, warehouse):
+def test_a_repeated_quote_reads_no_month_and_a_late_one_none_beyond_the_longest_average(spark, warehouse):
     days = [int(f"{date(2024, 1, 1) + timedelta(number):%Y%m%d}") for number in range(500)]
     closes = [{"company_key": 1, "date_key": day, "close_price": 10} for day in days if day != 20240115]
     warehouse.append(DIM_COMPANY, table_of(spark, DIM_COMPANY, [{"ticker": "A", "is_current": True}]))
@@ -219,27 +221,59 @@ def test_a_late_quote_rewrites_no_month_beyond_the_longest_average(spark, wareho
     averages.start_moving_averages(warehouse)
     before = warehouse.folders(averages.LIVE_AVERAGES)
     columns = f"ticker string, date_key int, close_price {PRICE}, line_id long"
-    averages.add_quotes(warehouse, frame(spark, columns, [("A", 20240115, Decimal(210), 1)]))
+    with unreadable(warehouse, before):
+        averages.add_quotes(warehouse, frame(spark, columns, [("A", 20240116, Decimal(210), 1)]))
+    with unreadable(warehouse, before[8:]):
+        averages.add_quotes(warehouse, frame(spark, columns, [("A", 20240115, Decimal(210), 1)]))
     # 1 August is the 200th day from 15 January.
     around_the_end = warehouse.read_days(averages.LIVE_AVERAGES, [20240801, 20240802])
     assert sorted_rows(around_the_end, "date_key", "moving_avg_200") == [(20240801, 11), (20240802, 10)]
     assert [folder for folder in warehouse.folders(averages.LIVE_AVERAGES) if folder in before] == before[8:]
 
 
-def test_downloads_rewrite_only_the_months_that_they_change(spark, warehouse, tmp_path):
-    def download(payload_id, *days):
-        body = "header\n" + "".join(f"{day},1,1,1,{payload_id}\n" for day in days)
-        payload = {"payload_id": payload_id, "ticker": "A", "endpoint": "daily", "body": body}
-        table_of(spark, API_PAYLOADS, [payload]).write.parquet(f"{tmp_path}/landing", "append")
-        catch_up(downloads.payload_quotes(warehouse, arriving_files(spark, f"{tmp_path}/landing", API_PAYLOADS)))
+@pytest.fixture
+def download(spark, warehouse, tmp_path):
+    def run(job, *payloads):
+        rows = [dict(zip(["payload_id", "endpoint", "body"], payload), ticker="A") for payload in payloads]
+        table_of(spark, API_PAYLOADS, rows).write.parquet(f"{tmp_path}/landing", "append")
+        catch_up(job(warehouse, arriving_files(spark, f"{tmp_path}/landing", API_PAYLOADS)))
+
+    return run
+
+
+def daily(payload_id, *days):
+    return payload_id, "daily", "header\n" + "".join(f"{day},1,1,1,{payload_id}\n" for day in days)
 
-    download(1, "2026-01-05", "2026-02-05", "2026-03-05")
-    january, february, _ = warehouse.folders(downloads.QUOTES)
+
+def test_new_days_are_appended_and_only_an_earlier_download_rewrites_its_month(warehouse, download):
+    download(downloads.payload_quotes, daily(2, "2026-01-05", "2026-02-05", "2026-02-06", "2026-03-05"))
+    january, february, march = warehouse.folders(downloads.QUOTES)
     with unreadable(warehouse, [january]):
-        download(2, "2026-02-05", "2026-03-05", "2026-03-06")
-    assert warehouse.folders(downloads.QUOTES)[:-1] == [january, february]
+        download(downloads.payload_quotes, daily(3, "2026-02-05", "2026-03-05", "2026-03-06"))
+        assert warehouse.folders(downloads.QUOTES)[:-1] == [january, february, march]
+        download(downloads.payload_quotes, daily(1, "2026-02-05", "2026-03-09"))
+    assert {january, february, march} - set(warehouse.folders(downloads.QUOTES)) == {february}
     closes = sorted_rows(warehouse.read(downloads.QUOTES), "trade_date", "close_price")
-    assert [close for _, close in closes] == [1, 1, 1, 2]
+    assert [close for _, close in closes] == [2, 1, 2, 2, 3, 1]
+
+
+def test_a_new_or_repeated_quarter_rewrites_no_stored_statement(warehouse, download):
+    def reports(first_id, *quarters):
+        body = json.dumps({"quarterlyReports": [{"fiscalDateEnding": quarter} for quarter in quarters]})
+        return (first_id, "income", body), (first_id + 1, "balance", body)
+
+    download(downloads.statement_merge, *reports(1, "2026-03-31"))
+    before = warehouse.folders(downloads.MERGED_STATEMENTS)
+    download(downloads.statement_merge, *reports(3, "2026-06-30", "2026-03-31"))
+    assert warehouse.folders(downloads.MERGED_STATEMENTS)[:-1] == before
+    assert sorted_rows(warehouse.read(downloads.MERGED_STATEMENTS), "income_payload_id") == [(1,), (3,)]
+
+
+def test_a_stream_keeps_its_folders_few(warehouse, download, monkeypatch):
+    monkeypatch.setattr(upserts, "MOST_WRITES", 2)
+    for day in (1, 2, 3):
+        download(downloads.payload_quotes, daily(day, f"2026-03-0{day}"))
+    assert (len(warehouse.folders(downloads.QUOTES)), warehouse.read(downloads.QUOTES).count()) == (1, 3)
 
 
 def test_a_change_rewrites_only_the_bucket_of_its_ticker(spark, warehouse):

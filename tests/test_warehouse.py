@@ -7,12 +7,15 @@ import re
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import rows_of, sample_data, sorted_rows, table_of, unreadable
+from tests.support import frame, listed_partitions, rows_of, sample_data, sorted_rows, table_of, unreadable
 from tickmart import cli
-from tickmart.jobs.maintain import compact
-from tickmart.schema import DIM_COMPANY, DIM_SECTOR, FACT_DAILY_STOCK
+from tickmart.jobs.load import load_facts
+from tickmart.jobs.maintain import apply_company_changes, compact
+from tickmart.schema import COMPANY_CHANGES, DIM_COMPANY, DIM_SECTOR, FACT_DAILY_STOCK, PRICE_FEED
+from tickmart.sources import upserts
 from tickmart.sources.dataset import read_table, trial_warehouse
 from tickmart.sources.warehouse import WriteConflict
+from tickmart.streaming.prices import QUOTE_BOARD
 
 
 def prices(spark, *dates):
@@ -71,6 +74,41 @@ def test_compaction_rewrites_only_what_is_scattered(spark, warehouse):
     assert stored_dates(warehouse) == [20250102, 20250103, 20250203]
 
 
+def test_a_load_lists_no_folder_of_other_months(spark, warehouse):
+    warehouse.append(DIM_COMPANY, table_of(spark, DIM_COMPANY, [{"ticker": "A", "is_current": True}]))
+    warehouse.append(FACT_DAILY_STOCK, prices(spark, 20250102, 20250203, 20250304))
+    lines = frame(spark, "line_id long, raw_line string", [(1, "A,2025-02-04,1,1,1,1,1,1,0")])
+    with listed_partitions(FACT_DAILY_STOCK) as listed:
+        assert load_facts(warehouse, PRICE_FEED, lines).loaded == 1
+    assert listed == {202502}
+
+
+def test_small_writes_are_merged_but_not_with_a_large_one(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upserts, "MOST_WRITES", 2)
+    warehouse.append(FACT_DAILY_STOCK, spark.range(20_000).selectExpr("id AS stock_fact_key", "20250102 AS date_key"))
+    [large] = warehouse.folders(FACT_DAILY_STOCK)
+    for day in (20250103, 20250106):
+        warehouse.append(FACT_DAILY_STOCK, prices(spark, day))
+    upserts.merge_small_writes(warehouse, FACT_DAILY_STOCK)
+    first, merged = warehouse.folders(FACT_DAILY_STOCK)
+    assert first == large and warehouse.read_folders(FACT_DAILY_STOCK, [merged]).count() == 2
+
+
+def test_the_number_of_buckets_is_stored_and_holds_for_all_tables_by_ticker(spark, warehouse):
+    versions = [{"ticker": f"T{number}", "effective_date": "2026-01-01", "is_current": True} for number in range(60)]
+    for table in (DIM_COMPANY, QUOTE_BOARD):
+        warehouse.append(table, table_of(spark, table, versions))
+    assert cli.main(["create", "-w", warehouse.root, "--buckets", "40"], spark) == 0
+    divided = warehouse.reopen()
+    for table in (DIM_COMPANY, QUOTE_BOARD):
+        assert rows_of(divided.scan(table), "count_if(bucket = pmod(xxhash64(ticker), 40))") == [(60,)]
+    before = set(divided.folders(DIM_COMPANY))
+    change = {"ticker": "T7", "field_name": "CEO", "new_value": "Bo", "changed_on": "2026-02-02"}
+    apply_company_changes(divided, table_of(spark, COMPANY_CHANGES, [change]))
+    assert len(before) > 16 and len(before - set(divided.folders(DIM_COMPANY))) == 1
+    assert rows_of(divided.read(DIM_COMPANY), "count(*)", "count_if(is_current)", "max(company_key)") == [(61, 60, 61)]
+
+
 def test_a_failed_transaction_changes_nothing(spark, warehouse):
     warehouse.append(FACT_DAILY_STOCK, prices(spark, 20250102))
     with pytest.raises(PySparkException), warehouse.transaction():

@@ -7,13 +7,15 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmart.jobs import etl, extract, load, maintain
+from tickmart.jobs import backlog, etl, extract, indicators, load, maintain
 from tickmart.jobs import queries as job_queries
 from tickmart.jobs.publish import publish, publish_changes
 from tickmart.models import queries as model_queries
+from tickmart.operators.recency import Stretch
 from tickmart.plans import queries as plan_queries
 from tickmart.plans import reports
 from tickmart.plans.facts import follow_versions
@@ -36,7 +38,8 @@ from tickmart.schema import (
 )
 from tickmart.session import build_session
 from tickmart.sources.database import SETTINGS_PREFIX, configured_database
-from tickmart.sources.dataset import MissingTable, attach_tables
+from tickmart.sources.dataset import MissingTable, attach_tables, read_table
+from tickmart.sources.deliveries import DELIVERED_FEEDS, delivered_files, landed_deliveries
 from tickmart.sources.feed_files import read_feed, read_universe
 from tickmart.sources.records import FeedError
 from tickmart.sources.warehouse import Warehouse, WriteConflict
@@ -62,6 +65,9 @@ _GROWING_TABLES = (
     *STAR_SCHEMA,
     *LOAD_RECORDS,
     averages.LIVE_AVERAGES,
+    indicators.DAILY_INDICATORS.values,
+    downloads.QUOTES,
+    downloads.MERGED_STATEMENTS,
     downloads.BODIES_WITHOUT_QUOTES,
     prices.COUNTED_CAPS,
     prices.PRICE_ALERTS,
@@ -72,7 +78,7 @@ MAINTENANCE = {
     "rekey": maintain.rekey_facts,
     "history": maintain.repair_history,
     "valuations": maintain.refresh_valuations,
-    "indicators": maintain.refresh_indicators,
+    "indicators": indicators.refresh_indicators,
     "holidays": maintain.refresh_holidays,
     "compact": lambda warehouse: maintain.compact(warehouse, _GROWING_TABLES),
     "unused": lambda warehouse: print(*warehouse.unused_folders(), sep="\n"),
@@ -133,8 +139,10 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create the missing tables of a warehouse."""
+    """Create the missing tables of a warehouse, or set the number of its ticker buckets."""
     warehouse = _open(spark, args, must_exist=False)
+    if args.buckets:
+        warehouse.set_buckets(args.buckets)
     if args.attach:
         attach_tables(warehouse, args.attach, DIM_COMPANY, *FACT_TABLES)
     load.create_warehouse(warehouse, _read(spark, args.starter_rows, STARTER_ROWS) if args.starter_rows else None)
@@ -148,11 +156,25 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
         return
     fact_feeds = FACT_FEEDS if args.valuations else etl.DAILY_FACT_FEEDS
     etl.run_etl(warehouse, args.feeds, args.load_date, fact_feeds, args.escaped_quotes, not args.single_line)
+    if args.indicators:
+        indicators.refresh_indicators(warehouse)
     for name, report in etl.summary_reports(warehouse).items():
         print(name)
         report.show(100, truncate=False)
 
 
+def _backlog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Catch up on many days of deliveries as if each had been loaded that night, and show the counts by day."""
+    if args.deliveries:
+        deliveries = delivered_files(spark, args.deliveries, args.escaped_quotes, not args.single_line)
+    else:
+        deliveries = landed_deliveries({feed: read_table(spark, args.landed, feed.landing) for feed in DELIVERED_FEEDS})
+    warehouse = _open(spark, args, must_exist=False)
+    load.create_warehouse(warehouse)
+    load.load_calendar(warehouse)
+    _deliver(backlog.load_backlog(warehouse, deliveries, args.until, args.days_per_step), args)
+
+
 def _change(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply change requests, or what a company feed changes, keeping the history."""
     warehouse = _open(spark, args)
@@ -195,19 +217,23 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         catch_up(writer)
 
 
+def _report_facts(warehouse: Warehouse, table: Table, args: argparse.Namespace) -> DataFrame | list[Stretch]:
+    """No more of a fact table than the report needs."""
+    report, follow = REPORTS[args.name], partial(follow_versions, companies=warehouse.read(DIM_COMPANY), table=table)
+    if report is reports.recent_prices and not (args.follow_versions and warehouse.attached_folders(table)):
+        return [stretch.then(follow) if args.follow_versions else stretch for stretch in warehouse.stretches(table)]
+    facts = warehouse.read_newest(table) if reports.NEWEST_ONLY.get(report) is table else warehouse.read(table)
+    return follow(facts) if args.follow_versions else facts
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show one of the standard reports on a warehouse."""
     warehouse, parameters = _open(spark, args), inspect.signature(REPORTS[args.name]).parameters
     options = {option: value for option in _REPORT_OPTIONS if (value := getattr(args, option)) is not None}
     if unknown := [option for option in options if option not in parameters]:
         raise UsageError(f"The report {args.name} has no option --{unknown[0]}.")
-    inputs = {"companies": warehouse.read(DIM_COMPANY)}
-    for name, table in _REPORT_FACTS.items():
-        if name in parameters:
-            needs_newest = reports.NEWEST_ONLY.get(REPORTS[args.name]) is table
-            facts = warehouse.read_newest(table) if needs_newest else warehouse.read(table)
-            inputs[name] = follow_versions(facts, inputs["companies"], table) if args.follow_versions else facts
-    _deliver(REPORTS[args.name](**inputs, **options), args)
+    inputs = {name: _report_facts(warehouse, _REPORT_FACTS[name], args) for name in parameters if name in _REPORT_FACTS}
+    _deliver(REPORTS[args.name](**inputs, companies=warehouse.read(DIM_COMPANY), **options), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -215,6 +241,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.data), args)
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("-w", "--warehouse", required=True, help="the warehouse's root folder")
@@ -249,6 +281,7 @@ def _parser() -> argparse.ArgumentParser:
     added = command(_create, warehouse)
     added.add_argument("--starter-rows", help="first sectors, exchanges and companies, as Parquet")
     added.add_argument("--attach", metavar="DATA", help="start from the companies and facts of this data set")
+    added.add_argument("--buckets", type=_positive, help="divide the tables that go by ticker into so many parts")
 
     added = command(_etl, warehouse)
     source = added.add_mutually_exclusive_group(required=True)
@@ -258,6 +291,16 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--valuations", action="store_true", help="load the valuation feed too")
     added.add_argument("--escaped-quotes", action="store_true", help="read a doubled quote as a quote")
     added.add_argument("--single-line", action="store_true", help="end a record at every line end, even if quoted")
+    added.add_argument("--indicators", action="store_true", help="keep averages and relative strength from now on")
+
+    added = command(_backlog, warehouse, output)
+    source = added.add_mutually_exclusive_group(required=True)
+    source.add_argument("--deliveries", help="a folder of feed folders that are named after their day, as YYYY-MM-DD")
+    source.add_argument("--landed", metavar="DATA", help="a data set with the landing tables of feeds and changes")
+    added.add_argument("--until", type=date.fromisoformat, help="the last day to load")
+    added.add_argument("--days-per-step", type=_positive, help="save progress after so many days")
+    added.add_argument("--escaped-quotes", action="store_true", help="read a doubled quote as a quote")
+    added.add_argument("--single-line", action="store_true", help="end a record at every line end, even if quoted")
 
     added = command(_change, warehouse)
     source = added.add_mutually_exclusive_group(required=True)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.functions.text import csv_line
-from tickmart.jobs import etl, extract, load, maintain
+from tickmart.jobs import backlog, etl, extract, indicators, load, maintain
 from tickmart.jobs.publish import publish, publish_changes
 from tickmart.operators.joins import union_all
 from tickmart.operators.materialize import materialize, scratch_folder
@@ -22,6 +22,7 @@ from tickmart.schema import (
     API_PAYLOADS,
     COMPANY_CHANGES,
     COMPANY_FEED,
+    DELIVERY_DAY,
     DIM_COMPANY,
     DIM_DATE,
     FACT_DAILY_STOCK,
@@ -40,7 +41,9 @@ from tickmart.schema import (
 )
 from tickmart.sources.database import trial_database
 from tickmart.sources.dataset import read_table, read_tables, trial_warehouse
+from tickmart.sources.deliveries import DELIVERED_FEEDS, Deliveries, landed_deliveries
 from tickmart.sources.feed_files import read_export
+from tickmart.sources.warehouse import Warehouse
 
 # The day on which the waiting feeds count as loaded, unless the caller names another.
 LOAD_DATE = date(2026, 8, 20)
@@ -148,7 +151,7 @@ def load_companies(spark: SparkSession, data_dir: str, load_date: date = LOAD_DA
 def _added_facts(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, feed.target)
     load.load_facts(warehouse, feed, read_table(spark, data_dir, feed.landing))
-    return warehouse.read(feed.target).where("line_id IS NOT NULL").drop("line_id")
+    return warehouse.read(feed.target).where("line_id IS NOT NULL").drop(*feed.target.lineage)
 
 
 def load_daily_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,6 +223,42 @@ def reset_and_reload(spark: SparkSession, data_dir: str, load_date: date = LOAD_
     )
 
 
+def recent_prices_after_load(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
+    """Load the price feed, and list the most recent rows from as few of the written months as that takes."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, FACT_DAILY_STOCK)
+    load.load_facts(warehouse, PRICE_FEED, read_table(spark, data_dir, PRICE_FEED.landing))
+    return reports.recent_prices(warehouse.stretches(FACT_DAILY_STOCK), warehouse.read(DIM_COMPANY), ticker)
+
+
+def _with_backlog(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Deliveries]:
+    landed = {feed: read_table(spark, data_dir, feed.landing) for feed in DELIVERED_FEEDS}
+    return trial_warehouse(spark, data_dir, DIM_COMPANY, *FACT_TABLES), landed_deliveries(landed)
+
+
+def catch_up_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all waiting deliveries as if night by night, and list the added facts with the versions that they carry."""
+    warehouse, deliveries = _with_backlog(spark, data_dir)
+    backlog.load_backlog(warehouse, deliveries)
+    added = union_all(
+        warehouse.read(table).selectExpr(f"'{table.name}' AS fact_table", "line_id", DELIVERY_DAY, *FACT_GRAIN)
+        for table in FACT_TABLES
+    ).where(f"{DELIVERY_DAY} IS NOT NULL")
+    version = ["ticker", "effective_date", "expiry_date", "is_current"]
+    return added.join(warehouse.read(DIM_COMPANY), "company_key").select(*added.columns, *version)
+
+
+def catch_up_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all waiting deliveries as if night by night, and return the whole company dimension."""
+    warehouse, deliveries = _with_backlog(spark, data_dir)
+    backlog.load_backlog(warehouse, deliveries)
+    return warehouse.read(DIM_COMPANY).drop(*DIM_COMPANY.lineage)
+
+
+def catch_up_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all waiting deliveries as if night by night, and count what became of each day's lines of each feed."""
+    return backlog.load_backlog(*_with_backlog(spark, data_dir))
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load would do with every line of the three fact feeds, counted by feed and outcome."""
     warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, *FACT_TABLES)
@@ -280,8 +319,25 @@ def derive_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of moving averages and relative strength, and return it."""
     warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, FACT_DAILY_STOCK)
-    maintain.refresh_indicators(warehouse)
-    return warehouse.read(maintain.DAILY_INDICATORS)
+    indicators.refresh_indicators(warehouse)
+    return warehouse.read(indicators.DAILY_INDICATORS.values)
+
+
+def indicators_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the indicators, load the price feed, and return them as the load has extended and revised them."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, FACT_DAILY_STOCK)
+    indicators.refresh_indicators(warehouse)
+    load.load_facts(warehouse, PRICE_FEED, read_table(spark, data_dir, PRICE_FEED.landing))
+    return warehouse.read(indicators.DAILY_INDICATORS.values)
+
+
+def indicators_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the prices by month with their indicators, merge the feed as corrections, and return the indicators."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY)
+    warehouse.append(FACT_DAILY_STOCK, read_table(spark, data_dir, FACT_DAILY_STOCK))
+    indicators.refresh_indicators(warehouse)
+    maintain.merge_corrections(warehouse, PRICE_FEED, read_table(spark, data_dir, PRICE_FEED.landing))
+    return warehouse.read(indicators.DAILY_INDICATORS.values)
 
 
 def _stored(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:

@@ -22,7 +22,8 @@ def revenue_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fair_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's market cap against the one that its revenue, assets and sector suggest."""
-    return regressions.fair_values(*read_tables(spark, data_dir, FACT_DAILY_STOCK, FACT_FINANCIALS, DIM_COMPANY))
+    tables = read_tables(spark, data_dir, FACT_DAILY_STOCK, FACT_FINANCIALS, DIM_COMPANY, newest=FACT_DAILY_STOCK)
+    return regressions.fair_values(*tables)
 
 
 def range_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

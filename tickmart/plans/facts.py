@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,12 @@ from tickmart.plans.star import with_current_key
 from tickmart.schema import FACT_GRAIN, FactTable
 
 
-def new_facts(valid_lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first line of each day and company that is not stored yet.
+def new_facts(valid_lines: DataFrame, stored: DataFrame, order: Sequence[str] = ("line_id",)) -> DataFrame:
+    """The first line, by ``order``, of each day and company that is not stored yet.
 
     Repeats are removed before the join, so a ticker that floods the feed reaches it once per day.
     """
-    return first_per_key(valid_lines, FACT_GRAIN, "line_id").join(stored.select(*FACT_GRAIN), FACT_GRAIN, "left_anti")
+    return first_per_key(valid_lines, FACT_GRAIN, *order).join(stored.select(*FACT_GRAIN), FACT_GRAIN, "left_anti")
 
 
 def corrections(valid_lines: DataFrame, stored: DataFrame, table: FactTable) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.operators.joins import union_all
 from tickmart.plans import audits, backtest, feeds, fundamentals, history, indicators, market, reports, sketches
-from tickmart.plans.star import price_series, standing_versions, statement_series
+from tickmart.plans.star import current_versions, price_series, standing_versions, statement_series
 from tickmart.schema import (
     API_PAYLOADS,
     COMPANY_FEED,
@@ -23,7 +23,7 @@ from tickmart.schema import (
     Table,
 )
 from tickmart.sources import payloads
-from tickmart.sources.dataset import read_table, read_tables
+from tickmart.sources.dataset import read_backwards, read_table, read_tables
 
 
 def _series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -106,7 +106,15 @@ def company_directory(spark: SparkSession, data_dir: str, sector: str | None = "
 
 def recent_prices(spark: SparkSession, data_dir: str, ticker: str | None = None, limit: int = 100) -> DataFrame:
     """The most recent price rows of all current companies, or of one."""
-    return reports.recent_prices(*read_tables(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY), ticker, limit)
+    return reports.recent_prices(*read_backwards(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY), ticker, limit)
+
+
+def idle_ticker_prices(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+    """The last price rows of the current ticker that has gone longest without one, to judge whether it is delisted."""
+    prices, companies = read_tables(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY)
+    last_days = prices.join(current_versions(companies, "ticker"), "company_key").groupBy("ticker").max("date_key")
+    idlest = last_days.orderBy("max(date_key)", "ticker").first()
+    return recent_prices(spark, data_dir, idlest and idlest.ticker, limit)
 
 
 def latest_financials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ count them for the current version instead. Column suffixes: ``_t`` trillions, `
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,10 @@ from tickmart.functions.dates import from_date_key
 from tickmart.functions.finance import in_billions, in_percent, in_trillions
 from tickmart.functions.numbers import percent_change
 from tickmart.functions.printing import currency_label, percent_label, shorten
+from tickmart.operators.materialize import materialize_measured
 from tickmart.operators.ordering import number_rows, rank_rows
+from tickmart.operators.recency import Stretch, newest_days, stretches_of
+from tickmart.operators.sizing import broadcast_if_few
 from tickmart.plans.star import current_versions, latest_statements, newest_per_version, newest_snapshot, where_chosen
 from tickmart.schema import FACT_DAILY_STOCK, FACT_FINANCIALS
 
@@ -102,17 +107,27 @@ def company_directory(companies: DataFrame, sector: str | None = None) -> DataFr
     return where_chosen(current_versions(companies, *profile), "sector", sector).orderBy("ticker", "company_key")
 
 
-def recent_prices(prices: DataFrame, companies: DataFrame, ticker: str | None = None, limit: int = 100) -> DataFrame:
+def recent_prices(
+    prices: DataFrame | Sequence[Stretch], companies: DataFrame, ticker: str | None = None, limit: int = 100
+) -> DataFrame:
     """The most recent price rows, for one ticker if it is given. The limit is overall.
 
-    When the newest day alone fills the list, as it does in any large market, no other day is read.
+    Given ``Warehouse.stretches``, this reads the months from the newest backwards and stops when the list is full: at
+    once in any large market, and for a ticker that has long stopped trading as far back as its rows lie. A ticker
+    without a current version has no month opened. A plain table is searched by ranges of dates instead.
     """
-    versions = where_chosen(current_versions(companies, "ticker"), "ticker", ticker)
-    newest = newest_snapshot(prices).join(versions, "company_key")
-    first_day_needed = newest.selectExpr(f"if(count(ticker) >= {limit}, max(date_key), 0)").scalar()
+    stretches = stretches_of(prices) if isinstance(prices, DataFrame) else prices
+    versions, is_wanted = where_chosen(current_versions(companies, "ticker"), "ticker", ticker), "true"
+    if ticker is not None:
+        bounds = {"low": "min(company_key)", "high": "max(company_key)"}
+        versions, keys = materialize_measured(versions, count="count(*)", **bounds)
+        versions = broadcast_if_few(versions, keys["count"])
+        if keys["count"]:
+            is_wanted = f"company_key BETWEEN {keys['low']} AND {keys['high']}"
+        else:
+            stretches, is_wanted = stretches[:1], "false"
     return (
-        prices.where(F.col("date_key") >= first_day_needed)
-        .join(versions, "company_key")
+        newest_days(stretches, lambda rows: rows.where(is_wanted).join(versions, "company_key"), limit)
         .orderBy(F.desc("date_key"), "ticker", "company_key")
         .limit(limit)
         .select(

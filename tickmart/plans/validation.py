@@ -8,6 +8,8 @@ A line's ``status`` is the first of these that applies, and null if the line is
 ``unknown_ticker``  a fact's ticker has no current company version
 ``bad_date``        a fact's date is no day of the calendar
 ``bad_number``      a number is malformed or does not fit its column
+
+Lines that say on which day they were delivered keep that column.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from tickmart.operators.joins import lookup
 from tickmart.operators.selection import where_computed
 from tickmart.operators.sizing import spread
 from tickmart.plans.star import current_keys
-from tickmart.schema import CALENDAR_YEARS, COMPANY_FEED, DIM_COMPANY, PRICE, UNKNOWN, Feed
+from tickmart.schema import CALENDAR_YEARS, COMPANY_FEED, DELIVERY_DAY, DIM_COMPANY, PRICE, UNKNOWN, Feed
 from tickmart.sources.feed_files import with_fields
 
 SHORT = "short"
@@ -55,10 +57,11 @@ def _original_text(lines: DataFrame, feed: Feed) -> Column:
 
 def _verdicts(lines: DataFrame, feed: Feed, faults: dict[str, str], values: list[str]) -> DataFrame:
     status = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
+    origin = [column for column in ("line_id", DELIVERY_DAY) if column in lines.columns]
     return (
         lines.selectExpr("*", f"CASE {status} END AS status")
         .withColumn("raw_line", F.when(F.expr("status IS NOT NULL"), _original_text(lines, feed)))
-        .selectExpr("line_id", "status", "raw_line", *values)
+        .selectExpr(*origin, "status", "raw_line", *values)
     )
 
 
@@ -87,8 +90,13 @@ def judge_fact_lines(lines: DataFrame, feed: Feed, companies: DataFrame, years:
 
     A line takes its ticker's current key, whatever its date. Measures are rounded, never recomputed.
     """
-    table, date_field = feed.target, feed.fields[1]
     keyed = lookup(with_fields(spread(lines, "line_id"), feed), current_keys(companies), ["ticker"], "line_id")
+    return judge_keyed_lines(keyed, feed, years)
+
+
+def judge_keyed_lines(keyed: DataFrame, feed: Feed, years: range = CALENDAR_YEARS) -> DataFrame:
+    """``judge_fact_lines`` for lines that are split into fields and have their ``company_key``, or null, already."""
+    table, date_field = feed.target, feed.fields[1]
     numbers = feed_numbers({measure: table.types[measure] for measure in table.measures})
     typed = keyed.withColumns(
         {"_day": feed_date(date_field, years), **{f"_{measure}": number for measure, number in numbers.items()}}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # The years that the calendar covers unless a job is given others. Feed dates must lie within them.
 CALENDAR_YEARS = range(2020, 2027)
@@ -13,6 +13,9 @@ UNKNOWN = "Unknown"
 
 FACT_GRAIN = ["date_key", "company_key"]
 
+# The column with the day on which a row was delivered, where several days are loaded together.
+DELIVERY_DAY = "delivered_on"
+
 PRICE = "decimal(12,2)"
 MONEY = "decimal(18,2)"
 RATIO = "decimal(8,4)"
@@ -23,15 +26,18 @@ _DECIMAL = re.compile(r"decimal\(\d+,(\d+)\)")
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is divided: its partition column, that column's integer SQL, and the order within a partition."""
+    """How a table is divided: its partition column, that column's integer SQL, and the order within a partition.
+
+    In the SQL, ``{buckets}`` stands for the warehouse's number of ticker buckets.
+    """
 
     column: str
     sql: str
-    order: str
+    order: tuple[str, ...]
 
 
-BY_MONTH = Partitioning("period", "date_key div 100", "date_key")
-BY_TICKER_HASH = Partitioning("bucket", "pmod(xxhash64(ticker), 16)", "ticker")
+BY_MONTH = Partitioning("period", "date_key div 100", ("date_key",))
+BY_TICKER_HASH = Partitioning("bucket", "pmod(xxhash64(ticker), {buckets})", ("ticker",))
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,8 +89,10 @@ class FactTable(Table):
 
     def __init__(self, name: str, key: str, measures: dict[str, str]):
         types = {key: "bigint", "date_key": "int", "company_key": "bigint", **measures}
-        lineage = {"line_id": "bigint"}
-        super().__init__(name, types, numbered=True, divided=BY_MONTH, lineage=lineage, required=tuple(FACT_GRAIN))
+        lineage = {"line_id": "bigint", DELIVERY_DAY: "date"}
+        # In this order, Parquet's page index lets a search for one company skip most of every day.
+        divided = replace(BY_MONTH, order=tuple(FACT_GRAIN))
+        super().__init__(name, types, numbered=True, divided=divided, lineage=lineage, required=tuple(FACT_GRAIN))
 
     @property
     def measures(self) -> list[str]:
@@ -237,7 +245,12 @@ _CHANGE = {"ticker": "string", "field_name": "string", "new_value": "string", "c
 APPLIED_CHANGES = Table("applied_changes", {"change_id": "bigint", **_CHANGE, "base_key": "bigint"})
 REJECTED_CHANGES = Table("rejected_changes", {"change_id": "bigint", **_CHANGE, "status": "string"})
 
-LOAD_RECORDS = (REJECTED_LINES, APPLIED_CHANGES, REJECTED_CHANGES)
+DELIVERY_LOG = Table(
+    "delivery_log",
+    {DELIVERY_DAY: "date", "feed": "string", **dict.fromkeys(["lines", "loaded", "errors", "skipped"], "bigint")},
+)
+
+LOAD_RECORDS = (REJECTED_LINES, APPLIED_CHANGES, REJECTED_CHANGES, DELIVERY_LOG)
 
 # Landing tables: downloads and feeds as they were received. Their first column is the input order.
 
@@ -294,6 +307,14 @@ COMPANY_FEED = Feed(
     header="Ticker,CompanyName,Sector,Industry,CEO,Founded,Headquarters,Employees,MarketCapTier",
 )
 
+CHANGE_FEED = Feed(
+    landing=COMPANY_CHANGES,
+    target=DIM_COMPANY,
+    file_name="company_changes.csv",
+    fields=["change_id", *_CHANGE],
+    header="ChangeId,Ticker,Field,NewValue,ChangedOn",
+)
+
 PRICE_FEED = Feed(
     landing=Table("price_feed", {**_RECEIPT, **dict.fromkeys([*_PRICE_FIELDS, "surplus"], "string")}),
     target=FACT_DAILY_STOCK,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.operators.materialize import scratch_folder
+from tickmart.operators.recency import Stretch, stretches_of
 from tickmart.schema import Table
 from tickmart.sources.warehouse import Warehouse
 
@@ -38,6 +39,13 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_tables(spark, data_dir, table)[0]
 
 
+def read_backwards(spark: SparkSession, data_dir: str, facts: Table, other: Table) -> tuple[list[Stretch], DataFrame]:
+    """A fact table in stretches that are opened only when needed, and an ``other`` table as of the same moment."""
+    if warehouse := _warehouse_with(spark, data_dir, (facts, other)):
+        return warehouse.stretches(facts), warehouse.read(other)
+    return stretches_of(read_table(spark, data_dir, facts)), read_table(spark, data_dir, other)
+
+
 def attach_tables(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
     """Make ``tables`` of a data set part of a warehouse, without copying them."""
     source = _warehouse_with(warehouse.spark, data_dir, tables)

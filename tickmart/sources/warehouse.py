@@ -10,18 +10,23 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickmart.operators.joins import union_all
 from tickmart.operators.materialize import measured
-from tickmart.schema import CALENDAR_YEARS, STAR_SCHEMA, Table
+from tickmart.operators.recency import Stretch, stretches_of
+from tickmart.schema import BY_TICKER_HASH, CALENDAR_YEARS, STAR_SCHEMA, Table
 from tickmart.sources.storage import Folder
 
 _LISTS = "_contents"
+DEFAULT_BUCKETS = 16
 
 
 def _is_in(column: str, values: Collection[int]) -> str:
@@ -32,15 +37,15 @@ def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-def _conformed(rows: DataFrame, table: Table) -> DataFrame:
-    """``rows`` with the table's columns and types, and its partition column. Absent columns are null."""
-    given = set(rows.columns)
-    columns = [
-        f"cast({column if column in given else 'NULL'} AS {sql_type}) AS {column}"
-        for column, sql_type in table.spark_types(with_lineage=True).items()
-    ]
-    rows = rows.selectExpr(*columns)
-    return rows.selectExpr("*", f"int({table.divided.sql}) AS {table.divided.column}") if table.divided else rows
+def _is_attached(folder: str) -> bool:
+    return ":/" in folder
+
+
+class Changes(NamedTuple):
+    """What has happened to a table: the partitions that were ``rewritten``, and the folders ``appended`` to others."""
+
+    rewritten: set[int]
+    appended: list[str]
 
 
 class WriteConflict(Exception):
@@ -50,7 +55,8 @@ class WriteConflict(Exception):
 class Warehouse:
     """The tables under ``root``, as they stood when this object last opened, refreshed or changed them.
 
-    ``years`` is the span of the calendar; facts dated outside it are rejected.
+    ``years`` is the span of the calendar; facts dated outside it are rejected. ``written_tables`` are those
+    that have been written to through this object.
     """
 
     def __init__(self, spark: SparkSession, root: str, years: range = CALENDAR_YEARS):
@@ -59,6 +65,7 @@ class Warehouse:
         self._folder = Folder(spark, root)
         self._lists = Folder(spark, f"{self.root}/{_LISTS}")
         self._in_transaction = False
+        self.written_tables: set[Table] = set()
         self.refresh()
 
     @property
@@ -110,27 +117,59 @@ class Warehouse:
     def table_names(self) -> list[str]:
         return sorted(self._contents["tables"])
 
+    @property
+    def buckets(self) -> int:
+        """Into how many partitions the tables that go by ticker are divided."""
+        return self._contents.get("buckets", DEFAULT_BUCKETS)
+
+    def partition_sql(self, table: Table) -> str:
+        """SQL for the partition of a divided table that a row belongs to."""
+        return table.divided.sql.format(buckets=self.buckets)
+
     def folders(self, table: Table) -> list[str]:
         """The live folders of a table: its own, relative to the root, and attached ones in full."""
         entry = self._contents["tables"].get(table.name)
         return entry["folders"] + entry["attached"] if entry else []
 
-    def scan(self, table: Table) -> DataFrame:
-        """A table with its lineage columns and its partition column, by which Spark prunes."""
-        entry, schema, parts = self._contents["tables"].get(table.name, {}), table.ddl(with_lineage=True), []
-        if folders := entry.get("folders"):
+    def attached_folders(self, table: Table) -> list[str]:
+        """The folders of a table that lie outside the warehouse, and may hold rows of any partition."""
+        return list(filter(_is_attached, self.folders(table)))
+
+    def folders_by_partition(self, table: Table) -> dict[int, list[str]]:
+        """A table's own folders, oldest first. An undivided table has the one partition 0."""
+        grouped = defaultdict(list)
+        for folder in self.folders(table):
+            if not _is_attached(folder):
+                grouped[_partition_of(folder) if table.divided else 0].append(folder)
+        return dict(grouped)
+
+    def writes_per_partition(self, table: Table) -> Counter[int]:
+        """How many writes have added to each partition of a divided table."""
+        return Counter({partition: len(folders) for partition, folders in self.folders_by_partition(table).items()})
+
+    def scan(self, table: Table, folders: Collection[str] | None = None) -> DataFrame:
+        """A table, or some of its folders, with its lineage columns and its partition column, by which Spark prunes."""
+        folders, schema, parts = self.folders(table) if folders is None else folders, table.ddl(with_lineage=True), []
+        if own := [f"{self.root}/{folder}" for folder in folders if not _is_attached(folder)]:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
-            parts.append(reader.parquet(*[f"{self.root}/{folder}" for folder in folders]).drop("write"))
-        if attached := entry.get("attached"):
-            parts.append(_conformed(self.spark.read.schema(schema).parquet(*attached), table))
-        return union_all(parts or [_conformed(self.spark.range(0), table).limit(0)])
+            parts.append(reader.parquet(*own).drop("write"))
+        if attached := list(filter(_is_attached, folders)):
+            parts.append(self._conformed(self.spark.read.schema(schema).parquet(*attached), table))
+        return union_all(parts or [self._conformed(self.spark.range(0), table).limit(0)])
+
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders of a table, with its lineage columns. No other folder is even listed."""
+        rows = self.scan(table, folders)
+        return rows.drop(table.divided.column) if table.divided else rows
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions, with its lineage columns."""
-        rows = self.scan(table)
-        if partitions is not None:
-            rows = rows.where(_is_in(table.divided.column, partitions))
-        return rows.drop(table.divided.column) if table.divided else rows
+        folders = self.folders(table)
+        if partitions is None:
+            return self.read_folders(table, folders)
+        wanted = set(partitions)
+        folders = [folder for folder in folders if wanted and (_is_attached(folder) or _partition_of(folder) in wanted)]
+        return self.scan(table, folders).where(_is_in(table.divided.column, wanted)).drop(table.divided.column)
 
     def read_days(self, table: Table, dates: Collection[int]) -> DataFrame:
         """The rows of a table divided by month on exactly the date keys ``dates``."""
@@ -138,11 +177,28 @@ class Warehouse:
 
     def read_newest(self, table: Table) -> DataFrame:
         """The rows from the newest written period on, which is all that a report on the newest day needs."""
-        return self.scan(table).where(f"period >= {max(self.writes_per_partition(table), default=0)}").drop("period")
+        month, folders = max(self.folders_by_partition(table).items(), default=(0, []))
+        return self.read_folders(table, folders + self.attached_folders(table)).where(f"date_key > {100 * month}")
+
+    def stretches(self, table: Table) -> list[Stretch]:
+        """A table divided by month, in parts that can be read from the newest backwards: at least one."""
+        months = self.folders_by_partition(table)
+        own = [Stretch(100 * month + 31, partial(self.read_folders, table, months[month])) for month in months]
+        attached = self.attached_folders(table)
+        return own + stretches_of(self.read_folders(table, attached)) if attached or not own else own
+
+    def record_source(self, derived: Table, source: Table) -> None:
+        """Note that a ``derived`` table has taken in all that its ``source`` now holds."""
+        with self.transaction():
+            self._entry(derived)["source_folders"] = self.folders(source)
 
-    def writes_per_partition(self, table: Table) -> Counter[int]:
-        """How many writes have added to each partition of a divided table."""
-        return Counter(map(_partition_of, self._contents["tables"].get(table.name, {}).get("folders", [])))
+    def changes_since(self, derived: Table, source: Table) -> Changes | None:
+        """What has happened to a divided ``source`` since ``record_source``; None if anything may have."""
+        seen, live = self._contents["tables"].get(derived.name, {}).get("source_folders"), set(self.folders(source))
+        if seen is None or any(map(_is_attached, live.symmetric_difference(seen))):
+            return None
+        rewritten = set(map(_partition_of, set(seen) - live))
+        return Changes(rewritten, sorted(new for new in live.difference(seen) if _partition_of(new) not in rewritten))
 
     def last_key(self, table: Table) -> int:
         """The largest surrogate key, 0 in an empty table. Only attached data has to be scanned for it."""
@@ -192,27 +248,51 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return how many there were. Columns that ``rows`` lack are null."""
         with self.transaction():
-            return self._write(table, _conformed(rows, table))
+            return self._write(table, self._conformed(rows, table))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None) -> int:
         """Take out all that ``read(table, partitions)`` returns, add ``rows``, and return how many were written.
 
         Attached data has no partitions to take out, so the first replacement copies the rest of it in.
         """
-        rows = _conformed(rows, table)
+        rows = self._conformed(rows, table)
         with self.transaction():
             entry = self._entry(table)
             if partitions is None:
                 self.clear(table)
             elif partitions:
                 if entry["attached"]:
-                    attached = self.spark.read.schema(table.ddl(with_lineage=True)).parquet(*entry["attached"])
                     is_replaced = _is_in(table.divided.column, partitions)
-                    rows = rows.union(_conformed(attached, table).where(f"NOT {is_replaced}"))
+                    rows = rows.union(self.scan(table, entry["attached"]).where(f"NOT {is_replaced}"))
                 kept = [folder for folder in entry["folders"] if _partition_of(folder) not in partitions]
                 entry.update(folders=kept, attached=[])
             return self._write(table, rows)
 
+    def rewrite(self, table: Table, folders: Collection[str]) -> None:
+        """Store the rows of some of a table's own folders anew, in one folder per partition."""
+        rows, replaced = self._conformed(self.read_folders(table, folders), table), set(folders)
+        with self.transaction():
+            entry = self._entry(table)
+            entry["folders"] = [folder for folder in entry["folders"] if folder not in replaced]
+            self._write(table, rows if table.divided else rows.hint("rebalance"))
+
+    def set_buckets(self, count: int) -> None:
+        """Divide all tables that go by ticker into ``count`` buckets, now and for every later job.
+
+        A change to one ticker rewrites its bucket. So take many more buckets than a batch changes tickers, as far as
+        each still fills a file of some megabytes.
+        """
+        if count < 1:
+            raise ValueError("There must be at least one bucket.")
+        if count == self.buckets:
+            return
+        with self.transaction():
+            self._contents["buckets"] = count
+            for name, entry in self._contents["tables"].items():
+                if any(f"/{BY_TICKER_HASH.column}=" in folder for folder in entry["folders"]):
+                    types = {own.name: own.dataType.simpleString() for own in StructType.fromDDL(entry["columns"])}
+                    self.rewrite(Table(name, types, divided=BY_TICKER_HASH), entry["folders"])
+
     def clear(self, table: Table) -> None:
         """Empty a table, and keep its definition."""
         with self.transaction():
@@ -222,24 +302,35 @@ class Warehouse:
         """Empty every table but those to ``keep``, and let the streams start over."""
         with self.transaction():
             for name in self._contents["tables"].keys() - {table.name for table in keep}:
-                self._contents["tables"][name].update(folders=[], attached=[], last_key=0)
+                self._contents["tables"][name].update(folders=[], attached=[], last_key=0, source_folders=None)
             self._contents.update(batches={}, resets=self._contents["resets"] + 1)
 
     def _entry(self, table: Table) -> dict:
         empty = {"columns": table.ddl(with_lineage=True), "folders": [], "attached": [], "last_key": 0}
         return self._contents["tables"].setdefault(table.name, empty)
 
+    def _conformed(self, rows: DataFrame, table: Table) -> DataFrame:
+        """``rows`` with the table's columns and types, and its partition column. Absent columns are null."""
+        given = set(rows.columns)
+        columns = [
+            f"cast({column if column in given else 'NULL'} AS {sql_type}) AS {column}"
+            for column, sql_type in table.spark_types(with_lineage=True).items()
+        ]
+        partition = [f"int({self.partition_sql(table)}) AS {table.divided.column}"] if table.divided else []
+        return rows.selectExpr(*columns).selectExpr("*", *partition)
+
     def _write(self, table: Table, rows: DataFrame) -> int:
         column = table.divided and table.divided.column
         if column:
             # Rebalancing gathers a quiet partition in one file and still splits a busy one over many tasks.
-            rows = rows.hint("rebalance", column).sortWithinPartitions(column, table.divided.order)
+            rows = rows.hint("rebalance", column).sortWithinPartitions(column, *table.divided.order)
         last_key = f"coalesce(max({table.key}), 0)" if table.numbered else "max(0)"
         rows, written = measured(rows, row_count="count(*)", last_key=last_key)
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=column)
         totals, entry = written.get, self._entry(table)
         if totals["row_count"]:
+            self.written_tables.add(table)
             entry["folders"] += self._folder.find(f"{folder}/{column}=*") if column else [folder]
             if entry["last_key"] is not None:
                 entry["last_key"] = max(entry["last_key"], totals["last_key"])

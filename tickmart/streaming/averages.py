@@ -1,8 +1,7 @@
 """Moving averages that stay current as new and backfilled prices arrive.
 
-A new day needs only its ticker's last closes, which are kept in a table of their own. So a batch that is
-on time reads nothing of the averages and only appends to them. A late quote, however late, has its ticker's
-history read, and the months in which it revises an average rewritten.
+A batch that is on time, or repeats old days, reads nothing of the averages and at most appends to them. A late quote,
+however late, has only the closes around it read. ``jobs.indicators`` tells how.
 """
 
 from __future__ import annotations
@@ -10,88 +9,34 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickmart.functions.dates import to_date_key
-from tickmart.operators.joins import union_all
-from tickmart.operators.materialize import materialize_measured
+from tickmart.jobs.indicators import AVERAGE_TYPES, TICKER_DAY, IndicatorTable, rebuild, revise
 from tickmart.operators.selection import first_per_key
-from tickmart.operators.sizing import broadcast_if_few
-from tickmart.plans.indicators import AVERAGE_LENGTHS, with_moving_averages
-from tickmart.plans.star import BY_TICKER, current_keys, price_series
+from tickmart.plans.indicators import with_moving_averages
+from tickmart.plans.star import current_keys, price_series
 from tickmart.plans.validation import closing_quotes
-from tickmart.schema import BY_MONTH, BY_TICKER_HASH, DIM_COMPANY, FACT_DAILY_STOCK, PRICE, Table
-from tickmart.session import run_together
+from tickmart.schema import DIM_COMPANY, FACT_DAILY_STOCK
 from tickmart.sources.warehouse import Warehouse
-from tickmart.streaming.sinks import exactly_once, upsert, with_partitions
+from tickmart.streaming.sinks import exactly_once
 
-_DAY = ["ticker", "date_key"]
-_RECENT_DAYS = max(AVERAGE_LENGTHS) - 1
-_CLOSES = "collect_list(struct(date_key, close_price))"
-
-LIVE_AVERAGES = Table(
-    "live_moving_averages",
-    {"ticker": "string", "date_key": "int", "close_price": PRICE}
-    | {f"moving_avg_{length}": PRICE for length in AVERAGE_LENGTHS},
-    divided=BY_MONTH,
-)
-RECENT_CLOSES = Table(
-    "live_moving_averages_recent",
-    {"ticker": "string", "closes": f"array<struct<date_key: int, close_price: {PRICE}>>"},
-    divided=BY_TICKER_HASH,
-)
-
-
-def _store_series(warehouse: Warehouse, series: DataFrame) -> None:
-    """Write the averages whose span holds a day that ``is_new``, and each ticker's last closes."""
-    marked = with_moving_averages(series).selectExpr(
-        "*",
-        f"max(is_new) OVER ({BY_TICKER} ROWS {_RECENT_DAYS} PRECEDING) AS is_revised",
-        f"lead(date_key, {_RECENT_DAYS}) OVER ({BY_TICKER}) IS NULL AS is_recent",
-    )
-    marked, totals = materialize_measured(
-        marked.where("is_revised OR is_recent"),
-        months=f"collect_set(if(is_revised AND NOT is_new, {BY_MONTH.sql}, NULL))",
-    )
-    revised = marked.where("is_revised").select(*LIVE_AVERAGES.columns)
-    others = warehouse.read(LIVE_AVERAGES, totals["months"]).join(revised, _DAY, "left_anti")
-    recent = marked.where("is_recent").groupBy("ticker").agg(F.expr(f"{_CLOSES} AS closes"))
-    run_together(
-        warehouse.spark,
-        partial(warehouse.replace, LIVE_AVERAGES, union_all([revised, others]), totals["months"]),
-        partial(upsert, warehouse, RECENT_CLOSES, ["ticker"], recent),
-    )
+_LIVE = IndicatorTable.named("live_moving_averages", AVERAGE_TYPES, with_moving_averages)
+LIVE_AVERAGES, RECENT_CLOSES = _LIVE.values, _LIVE.state
 
 
 def start_moving_averages(warehouse: Warehouse) -> None:
-    """Fill ``LIVE_AVERAGES`` from the stored prices if it is empty, as it is at first and after a reset."""
+    """Fill ``LIVE_AVERAGES`` from the stored prices at first and after a reset, or from itself if it has no state."""
     if not warehouse.folders(LIVE_AVERAGES):
-        series = price_series(warehouse.read(FACT_DAILY_STOCK), warehouse.read(DIM_COMPANY))
-        with warehouse.transaction():
-            _store_series(warehouse, series.withColumn("is_new", F.lit(True)))
+        rebuild(warehouse, _LIVE, price_series(warehouse.read(FACT_DAILY_STOCK), warehouse.read(DIM_COMPANY)))
+    elif not warehouse.folders(RECENT_CLOSES):
+        rebuild(warehouse, _LIVE, warehouse.read(LIVE_AVERAGES).select(*TICKER_DAY, "close_price"))
 
 
 def add_quotes(warehouse: Warehouse, quotes: DataFrame) -> None:
     """Extend ``LIVE_AVERAGES`` by the first of the ``quotes`` for each day that a known ticker lacks."""
-    known = first_per_key(quotes, _DAY, "line_id").join(current_keys(warehouse.read(DIM_COMPANY)), "ticker", "semi")
-    offered, buckets = with_partitions(known.groupBy("ticker").agg(F.expr(f"{_CLOSES} AS quotes")), RECENT_CLOSES)
-    first_missing = "array_min(array_except(quotes.date_key, closes.date_key))"
-    is_late = f"size(closes) = {_RECENT_DAYS} AND {first_missing} < array_max(closes.date_key)"
-    tickers, totals = materialize_measured(
-        offered.join(warehouse.read(RECENT_CLOSES, buckets), "ticker", "left").selectExpr("*", f"{is_late} AS is_late"),
-        late="count_if(is_late)",
-    )
-    parts = [
-        tickers.selectExpr("ticker", "inline(quotes)"),
-        tickers.selectExpr("ticker", "inline(closes) AS (date_key, held_close)"),
-    ]
-    if totals["late"]:
-        late = broadcast_if_few(tickers.where("is_late").select("ticker"), totals["late"])
-        histories = warehouse.read(LIVE_AVERAGES).join(late, "ticker", "semi")
-        parts.append(histories.selectExpr(*_DAY, "close_price AS held_close"))
-    close, is_new = "coalesce(max(held_close), max(close_price)) AS close_price", "max(held_close) IS NULL AS is_new"
-    _store_series(warehouse, union_all(parts).repartition("ticker").groupBy(*_DAY).agg(F.expr(close), F.expr(is_new)))
+    known = current_keys(warehouse.read(DIM_COMPANY))
+    revise(warehouse, _LIVE, first_per_key(quotes, TICKER_DAY, "line_id").join(known, "ticker", "semi"))
 
 
 def moving_averages(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:

@@ -16,8 +16,9 @@ from tickmart.operators.sizing import spread
 from tickmart.schema import API_PAYLOADS, Partitioning, Table
 from tickmart.session import run_together
 from tickmart.sources.payloads import QUOTE_PRICES, balance_sheets, daily_quotes, has_quote_line, income_statements
+from tickmart.sources.upserts import upsert
 from tickmart.sources.warehouse import Warehouse
-from tickmart.streaming.sinks import exactly_once, upsert, with_partitions
+from tickmart.streaming.sinks import exactly_once
 
 _DAY, _QUARTER = ["ticker", "trade_date"], ["ticker", "quarter_end"]
 
@@ -25,7 +26,7 @@ QUOTES = Table(
     "payload_quotes",
     {"ticker": "string", "trade_date": "date", "payload_id": "bigint"}
     | {**dict.fromkeys(QUOTE_PRICES, "double"), "volume": "bigint", "daily_return": "double"},
-    divided=Partitioning("period", "year(trade_date) * 100 + month(trade_date)", "trade_date"),
+    divided=Partitioning("period", "year(trade_date) * 100 + month(trade_date)", ("trade_date",)),
 )
 
 BODIES_WITHOUT_QUOTES = Table("bodies_without_quotes", API_PAYLOADS.types)
@@ -42,21 +43,15 @@ MERGED_STATEMENTS = Table(
         **dict.fromkeys(["income_payload_id", "balance_payload_id"], "bigint"),
         **dict.fromkeys(["revenue", "net_income", "total_assets", "total_liabilities", "roe", "roa"], "double"),
     },
-    divided=Partitioning("year", "coalesce(try_cast(left(quarter_end, 4) AS int), 0)", "quarter_end"),
+    divided=Partitioning("year", "coalesce(try_cast(left(quarter_end, 4) AS int), 0)", ("quarter_end",)),
 )
 
 
-def _keep_earliest(warehouse: Warehouse, quotes: DataFrame) -> None:
-    quotes, months = with_partitions(quotes, QUOTES)
-    held = warehouse.read(QUOTES, months).selectExpr(*_DAY, "payload_id AS held_id")
-    upsert(warehouse, QUOTES, _DAY, quotes.join(held, _DAY, "left").where("held_id IS NULL OR payload_id < held_id"))
-
-
 def payload_quotes(warehouse: Warehouse, payloads: DataFrame) -> DataStreamWriter:
     """Keep ``QUOTES`` at one row per ticker and day, and set aside the bodies that hold no quote.
 
-    State would be as large as the table, so there is none. A batch reads the months that it quotes, and
-    rewrites those in which it has a new day or an earlier download.
+    State would be as large as the table, so there is none. A batch reads the months that it quotes and
+    appends its new days. It rewrites a month only to put an earlier download in the place of a later one.
     """
 
     def store(batch: DataFrame) -> None:
@@ -65,7 +60,7 @@ def payload_quotes(warehouse: Warehouse, payloads: DataFrame) -> DataStreamWrite
         earliest = first_per_key(where_computed(dated, "trade_date IS NOT NULL"), _DAY, "payload_id", "position")
         run_together(
             warehouse.spark,
-            partial(_keep_earliest, warehouse, earliest),
+            partial(upsert, warehouse, QUOTES, _DAY, earliest, replaces="payload_id < held.payload_id"),
             partial(warehouse.append, BODIES_WITHOUT_QUOTES, batch.where(~has_quote_line())),
         )
 
@@ -75,7 +70,8 @@ def payload_quotes(warehouse: Warehouse, payloads: DataFrame) -> DataStreamWrite
 def statement_merge(warehouse: Warehouse, payloads: DataFrame) -> DataStreamWriter:
     """Keep ``MERGED_STATEMENTS`` at one row per quarter for which both reports have arrived.
 
-    Each quarter's earliest report of either kind waits in Spark's state store for the other.
+    Each quarter's earliest report of either kind waits in Spark's state store for the other. A quarter
+    that is complete is appended, and its year is rewritten only if an earlier report of it turns up.
     """
     reports = union_all(
         parse(payloads).selectExpr(

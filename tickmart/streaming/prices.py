@@ -19,8 +19,9 @@ from tickmart.plans.star import current_keys
 from tickmart.plans.validation import closing_quotes, is_short
 from tickmart.schema import BY_MONTH, BY_TICKER_HASH, DIM_COMPANY, FACT_GRAIN, PRICE, PRICE_FEED, Table
 from tickmart.session import run_together
+from tickmart.sources.upserts import overwrite_keys, with_partitions
 from tickmart.sources.warehouse import Warehouse
-from tickmart.streaming.sinks import add_to_totals, exactly_once, upsert, with_partitions
+from tickmart.streaming.sinks import add_to_totals, exactly_once
 
 _QUOTE = {"trade_date": "date", "close_price": PRICE, "line_id": "bigint"}
 _FAULTS = ["short_lines", "unknown_tickers", "bad_dates", "late_lines"]
@@ -62,7 +63,7 @@ def latest_quotes(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
         .agg(F.expr(f"{newest} AS newest"), F.expr("count(*) AS quotes"))
         .select("ticker", "newest.*", "quotes")
     )
-    return exactly_once(board, warehouse, "latest_quotes", partial(upsert, warehouse, QUOTE_BOARD, ["ticker"]))
+    return exactly_once(board, warehouse, "latest_quotes", partial(overwrite_keys, warehouse, QUOTE_BOARD, ["ticker"]))
 
 
 def sector_caps(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
@@ -133,7 +134,7 @@ def price_alerts(warehouse: Warehouse, lines: DataFrame, threshold: Decimal = De
     """Append to ``PRICE_ALERTS`` when a ticker's price jumps. Lines must arrive in order."""
 
     def store(batch: DataFrame) -> None:
-        arrived, buckets = with_partitions(batch, _LAST_LIVE_QUOTES)
+        arrived, buckets = with_partitions(warehouse, _LAST_LIVE_QUOTES, batch)
         # A ticker's last live quote stands in for all its earlier lines, and being first raises nothing.
         carried = warehouse.read(_LAST_LIVE_QUOTES, buckets).join(arrived.select("ticker").distinct(), "ticker", "semi")
         quotes = arrived.unionByName(carried)
@@ -141,7 +142,7 @@ def price_alerts(warehouse: Warehouse, lines: DataFrame, threshold: Decimal = De
         run_together(
             warehouse.spark,
             partial(warehouse.append, PRICE_ALERTS, price_jumps(quotes, threshold)),
-            partial(upsert, warehouse, _LAST_LIVE_QUOTES, ["ticker"], last_live),
+            partial(overwrite_keys, warehouse, _LAST_LIVE_QUOTES, ["ticker"], last_live),
         )
 
     quotes = closing_quotes(lines, warehouse.years).select("ticker", *_QUOTE)

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickmart.operators.joins import union_all
-from tickmart.operators.materialize import materialize_measured
 from tickmart.schema import Table
+from tickmart.sources.upserts import merge_small_writes
 from tickmart.sources.warehouse import Warehouse, WriteConflict
 
 
@@ -22,7 +21,8 @@ def exactly_once(
 
     After a stop Spark hands the last batch over again. If its number is committed it is only read
     through, which lets a stateful query save its state. If another job commits first, the batch is
-    stored again on top of that. Progress is kept inside the warehouse.
+    stored again on top of that. Progress is kept inside the warehouse. Where a partition has gathered
+    many small writes, the batch also merges them.
     """
     name = warehouse.stream_name(name)
 
@@ -33,6 +33,8 @@ def exactly_once(
         while batch_id > warehouse.last_batch(name):
             with suppress(WriteConflict), warehouse.transaction():
                 store(batch)
+                for table in list(warehouse.written_tables):
+                    merge_small_writes(warehouse, table)
                 warehouse.record_batch(name, batch_id)
             warehouse.refresh()
 
@@ -40,20 +42,6 @@ def exactly_once(
     return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
 
 
-def with_partitions(rows: DataFrame, table: Table) -> tuple[DataFrame, list[int]]:
-    """Materialize ``rows``, and tell which partitions of ``table`` they belong to."""
-    rows, totals = materialize_measured(rows, partitions=f"collect_set({table.divided.sql})")
-    return rows, totals["partitions"]
-
-
-def upsert(warehouse: Warehouse, table: Table, keys: Sequence[str], rows: DataFrame) -> None:
-    """Insert or replace ``rows``, which hold each key once. Only their partitions are read and rewritten."""
-    rows, partitions = with_partitions(rows.select(*table.columns), table)
-    if partitions:
-        others = warehouse.read(table, partitions).join(rows, list(keys), "left_anti")
-        warehouse.replace(table, union_all([rows, others]), partitions)
-
-
 def add_to_totals(warehouse: Warehouse, table: Table, keys: Sequence[str], amounts: DataFrame) -> None:
     """Add ``amounts`` to a summary table, all of whose other columns are sums per ``keys``."""
     sums = [F.expr(f"sum({column}) AS {column}") for column in table.columns if column not in keys]
