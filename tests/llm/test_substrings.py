@@ -4,11 +4,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import Documents, documents, odd_documents, prose, with_clashes, words_of
 from tests.support import frame, rows_of
 from tickmart.llm import census, substrings
 from tickmart.llm.substrings import partition_by_prefix, remove_repeated_passages
+from tickmart.session import changed_settings
 
 
 def brute_force(rows: Documents, window: int) -> Counter:
@@ -51,6 +53,36 @@ def test_a_passage_in_thousands_of_documents(cluster_like):
     assert outcome(remove_repeated_passages(documents(cluster_like, rows))) == brute_force(rows, 13)
 
 
+def test_words_before_a_repeat_are_told_apart_even_if_their_hashes_nearly_agree(spark):
+    passage = [f"p{number}" for number in range(1, 14)]
+    rows = [
+        (doc_id, " ".join([before + tail, *(word + tail for word in passage[:length])]))
+        for tail in ("", "x" * 70)
+        for doc_id, before, length in [(1, "w290918", 13), (2, "w280183", 13), (3, "w290918", 12)]
+    ]
+    cleaned = remove_repeated_passages(documents(spark, rows))
+    assert outcome(cleaned) == brute_force(rows, 13)
+    assert rows_of(cleaned.where("doc_id = 2"), "n_removed") == [(13,), (13,)]
+
+
+def test_many_copies_of_a_long_text_in_many_tasks_overfill_no_group(cluster_like, monkeypatch):
+    sizes, group_bytes = [], 2**16
+
+    def watched(*arguments):
+        grouped = partition_by_prefix(*arguments)
+        sizes.extend(size for _, size in grouped.groupBy("group").agg(F.sum(F.length("words"))).collect())
+        return grouped
+
+    monkeypatch.setattr(substrings, "partition_by_prefix", watched)
+    # Half of the copies are whole, and the others end at different places.
+    text = f"substring_index('{prose(0, 20_000)}', ' ', int(20000 - id % 2 * id * 100))"
+    docs = cluster_like.range(100).selectExpr("id AS doc_id", f"{text} AS text")
+    with changed_settings(cluster_like, {"spark.sql.shuffle.partitions": 32}):
+        cleaned = remove_repeated_passages(docs, group_bytes=group_bytes)
+    assert rows_of(cleaned.where("n_removed != n_words"), "doc_id", "n_removed") == [(0, 0)]
+    assert max(sizes) <= group_bytes
+
+
 def test_spans_and_spacing(spark):
     rows = [(1, "a b c d"), (2, "x\ta b\nc  y\n\nb c d"), (3, "p q r p q r")]
     cleaned = remove_repeated_passages(documents(spark, rows), window=3).orderBy("doc_id")

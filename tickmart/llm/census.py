@@ -10,7 +10,8 @@ for a range of buckets, just as a block combines its documents. So parcels stay
 window is, no group holds more than some ten thousand records of it.
 
 Windows are told apart by their bucket and 32 more bits, so about one in 4,000 is counted together with
-another. A window that repeats is always marked, and equal windows always get equal marks.
+another. A window that repeats is always marked, and equal windows always get equal marks. The word before a
+window, where it is asked for, travels in full and is compared as it is, so no difference there is ever missed.
 """
 
 from __future__ import annotations
@@ -30,12 +31,17 @@ from tickmart.llm import arrays
 from tickmart.session import shuffle_partitions
 
 # A mark is one byte. 0: the window occurs once. Otherwise these bits hold about log2 of its occurrences.
-FREQUENCY = 0x7F
-# Set if the occurrences do not all follow the same word.
+FREQUENCY = 0x3F
+# Set for one in 256 windows that repeat, by their hash, so that all copies of a long text can be cut alike.
+ANCHOR = 0x40
+# Set unless the occurrences all follow the same word of a usual length.
 LEFT_DIVERSE = 0x80
 
 _TEXT_BYTES_PER_BUCKET = 6 * 2**20
 _FAN_OUT = 2**14
+_WINDOWS_PER_ANCHOR = 256
+# A context is a word and a space. The space alone stands for none, for several, and for a word that is too long.
+_NO_CONTEXT, _LONGEST_CONTEXT = b" ", 64
 # A record's tally is the window's first place at its sender, and below that log2 of its count there.
 _COUNT_BITS = 4
 _COUNT_MASK = 2**_COUNT_BITS - 1
@@ -47,6 +53,7 @@ _PARCEL = pa.schema(
         "node": pa.int64(),
         "sender": pa.int64(),
         "payload": pa.binary(),
+        "contexts": pa.binary(),
         "members": pa.list_(pa.string()),
         "offsets": pa.list_(pa.int64()),
     }
@@ -62,11 +69,11 @@ class _Roster(NamedTuple):
 
 
 class _Counted(NamedTuple):
-    """A node's windows as ``bucket << 32 | check``, with their counts and the hashes of the words before them."""
+    """A node's windows as ``bucket << 32 | check``, with their counts and the words before them."""
 
     keys: np.ndarray
     counts: np.ndarray
-    contexts: np.ndarray | None
+    contexts: pa.Array | None
     roster: _Roster
 
 
@@ -78,8 +85,8 @@ class _Tree(NamedTuple):
     with_context: bool
 
     def record(self, level: int) -> np.dtype:
-        fields = {"check": True, "tally": True, "context": self.with_context, "bucket": self.spans[level] > 1}
-        return np.dtype([(name, "<u4") for name, is_needed in fields.items() if is_needed])
+        names = ["check", "tally", "bucket"] if self.spans[level] > 1 else ["check", "tally"]
+        return np.dtype([(name, "<u4") for name in names])
 
 
 def _parcels(level: int, **columns: list | np.ndarray | pa.Array) -> pa.Table:
@@ -88,15 +95,18 @@ def _parcels(level: int, **columns: list | np.ndarray | pa.Array) -> pa.Table:
     return pa.table(blanks | columns | {"level": np.full(count, level)}, _PARCEL)
 
 
-def _add_up(counted: _Counted) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]:
-    """The order that sorts the keys, the bounds of its runs, and each run's total and shared context or 0."""
+def _add_up(counted: _Counted) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array | None]:
+    """The order that sorts the keys, the bounds of its runs, and each run's total and shared context."""
     order = np.argsort(counted.keys)
     bounds = arrays.run_bounds(counted.keys[order])
     totals = np.add.reduceat(counted.counts[order], bounds[:-1], dtype=np.int64)
     if counted.contexts is None:
         return order, bounds, totals, None
-    lowest, highest = (extreme.reduceat(counted.contexts[order], bounds[:-1]) for extreme in (np.minimum, np.maximum))
-    return order, bounds, totals, np.where(lowest == highest, lowest, 0)
+    later, is_diverse = np.delete(np.arange(len(order)), bounds[:-1]), np.zeros(len(totals), bool)
+    differs = pc.not_equal(counted.contexts.take(order[later]), counted.contexts.take(order[later - 1]))
+    is_diverse[np.searchsorted(bounds, later[differs.to_numpy(zero_copy_only=False)]) - 1] = True
+    shared = counted.contexts.take(pa.array(order[bounds[:-1]], mask=is_diverse))
+    return order, bounds, totals, shared.fill_null(_NO_CONTEXT)
 
 
 def _send_up(counted: _Counted, level: int, node: int, tree: _Tree) -> pa.Table:
@@ -105,15 +115,18 @@ def _send_up(counted: _Counted, level: int, node: int, tree: _Tree) -> pa.Table:
     places = np.minimum.reduceat(order, bounds[:-1])
     buckets, span = counted.keys[places] >> 32, tree.spans[level]
     tallies = places << _COUNT_BITS | np.minimum(np.frexp(totals)[1] - 1, _COUNT_MASK)
-    fields = {"check": counted.keys[places], "tally": tallies, "context": contexts, "bucket": buckets}
+    fields = {"check": counted.keys[places], "tally": tallies, "bucket": buckets}
     records = np.empty(len(places), tree.record(level))
     for name in records.dtype.names:
         records[name] = fields[name]
     # A range of buckets has as many relays as buckets, and each sender uses one of them.
     receivers = buckets // span * span + int(arrays.scramble(np.array([node], np.uint64))[0] % span)
     cuts = arrays.run_bounds(receivers)
-    payloads = arrays.binaries(records, cuts)
-    sent = _parcels(level + 1, node=receivers[cuts[:-1]], sender=np.full(len(payloads), node), payload=payloads)
+    contents = {"payload": arrays.binaries(records, cuts)}
+    if tree.with_context:
+        letters, context_offsets = arrays.flat_bytes(contexts)
+        contents["contexts"] = arrays.binaries(letters, context_offsets[cuts])
+    sent = _parcels(level + 1, node=receivers[cuts[:-1]], sender=np.full(len(cuts) - 1, node), **contents)
 
     steps_back = np.empty(len(order), "<u4")
     steps_back[order] = order - np.repeat(places, np.diff(bounds))
@@ -123,6 +136,14 @@ def _send_up(counted: _Counted, level: int, node: int, tree: _Tree) -> pa.Table:
     return pa.concat_tables([sent, listed])
 
 
+def _words_before(words: arrays.Words, windows: arrays.Windows) -> pa.Array:
+    before = windows.first_words - 1
+    has_none = (words.ends - words.starts)[before] > _LONGEST_CONTEXT
+    has_none[windows.offsets[windows.offsets < len(before)]] = True
+    spelled = arrays.word_array(words).take(pa.array(before, mask=has_none))
+    return pc.binary_join_element_wise(spelled, _NO_CONTEXT, b"", null_handling="replace")
+
+
 def _count_blocks(batches: Iterable[pa.RecordBatch], size: int, fold_case: bool, tree: _Tree) -> Iterator:
     for node, block in enumerate(arrays.blocks(batches, "text"), start=TaskContext.get().partitionId() << 32):
         words = arrays.split_words(pc.ascii_lower(block["text"]) if fold_case else block["text"])
@@ -132,11 +153,7 @@ def _count_blocks(batches: Iterable[pa.RecordBatch], size: int, fold_case: bool,
             continue
         buckets = (windows.hashes >> 32) * tree.buckets >> 32
         keys = (buckets << 32 | windows.hashes.astype(np.uint32)).view(np.int64)
-        contexts = None
-        if tree.with_context:
-            # A hash of the word before that is never 0, and 0 at the start of a text.
-            contexts = hashes[windows.first_words - 1].astype(np.uint32) | 1
-            contexts[windows.offsets[windows.offsets < len(contexts)]] = 0
+        contexts = _words_before(words, windows) if tree.with_context else None
         counted = _Counted(keys, np.ones(len(keys), np.uint8), contexts, _Roster(block["row_key"], windows.offsets))
         yield from _send_up(counted, 0, node, tree).to_batches()
 
@@ -151,7 +168,9 @@ def _receive(parcels: pa.Table, level: int, tree: _Tree) -> _Counted:
         keys |= records["bucket"].astype(np.int64) << 32
     senders, tallies = parcels["sender"].combine_chunks().cast(pa.string()), records["tally"]
     roster = _Roster(senders, offsets // record.itemsize, tallies >> _COUNT_BITS)
-    return _Counted(keys, 1 << (tallies & _COUNT_MASK), records["context"] if tree.with_context else None, roster)
+    letters, _ = arrays.flat_bytes(parcels["contexts"].combine_chunks())
+    contexts = arrays.binaries(letters, np.append(0, np.flatnonzero(letters == ord(_NO_CONTEXT)) + 1))
+    return _Counted(keys, 1 << (tallies & _COUNT_MASK), contexts if tree.with_context else None, roster)
 
 
 def _relay(parcels: pa.Table, level: int, tree: _Tree) -> pa.Table:
@@ -173,7 +192,8 @@ def _answer(parcels: pa.Table, level: int, tree: _Tree) -> pa.Table:
     order, bounds, totals, contexts = _add_up(counted)
     window_marks = np.frexp(totals - 1)[1].astype(np.uint8)
     if tree.with_context:
-        window_marks[(totals > 1) & (contexts == 0)] |= LEFT_DIVERSE
+        window_marks[(totals > 1) & pc.equal(contexts, _NO_CONTEXT).to_numpy(zero_copy_only=False)] |= LEFT_DIVERSE
+        window_marks[(totals > 1) & (counted.keys[order[bounds[:-1]]] % _WINDOWS_PER_ANCHOR == 0)] |= ANCHOR
     marks = np.empty(len(order), np.uint8)
     marks[order] = np.repeat(window_marks, np.diff(bounds))
     return _send_down(counted.roster, marks, level)
@@ -211,7 +231,8 @@ def _deliver(parcels: DataFrame, step: Callable[..., pa.Table], level: int, tree
 def mark_windows(texts: DataFrame, size: int, fold_case: bool = False, with_context: bool = False) -> DataFrame:
     """``(row_key, marks)`` for those ``(row_key, text)`` rows in which a window of ``size`` words repeats anywhere.
 
-    ``marks`` has one byte per window, in the order of the text. ``LEFT_DIVERSE`` is set only ``with_context``.
+    ``marks`` has one byte per window, in the order of the text. ``LEFT_DIVERSE`` and ``ANCHOR`` are set only
+    ``with_context``.
     """
     text_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, shuffle_partitions(texts.sparkSession))

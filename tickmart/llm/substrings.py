@@ -2,13 +2,15 @@
 
 1. Only suffixes that can begin a maximal repeat enter the trees: those whose first window occurs elsewhere
    after another word. Each is spelled out for as long as its windows repeat, or until the next such suffix
-   takes over, so together they are about as long as the repeated text.
-2. Prefixes are lengthened word by word until the suffixes under each fit in memory, and small subtrees share
+   takes over, so together they are about as long as the repeated text. A long repeat is also cut every few
+   hundred words, at windows that their content picks.
+2. Equal suffixes are one leaf, which belongs to the earliest of their documents; the others give it up whole.
+3. Prefixes are lengthened word by word until the leaves under each fit in memory, and small subtrees share
    a task, as in Mansour et al., "ERA: Efficient Serial and Parallel Suffix Tree Construction" (2011).
-3. A task builds its subtrees bottom-up from the sorted suffixes. An internal node at least a window deep is
+4. A task builds its subtrees bottom-up from the sorted leaves. An internal node at least a window deep is
    a repeat; below it, every leaf outside the earliest document gives up the node's words.
 
-Hashes only choose the suffixes. The trees compare the words themselves.
+A collision of window hashes can only add a suffix, never lose one. The trees compare the words themselves.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tickmart.llm import arrays, census
 from tickmart.llm.text import row_key, unpack_row, whole_row
+from tickmart.operators.joins import lookup
 from tickmart.operators.materialize import store, working_tables
 from tickmart.session import shuffle_partitions
 
@@ -47,7 +51,7 @@ _SUFFIX = pa.struct(
         "words": pa.binary(),
     }
 )
-_REPEAT = pa.struct([_SUFFIX.field(name) for name in ("row_key", "starts", "length")])
+_LEAF_DDL = "digest binary, earliest long, depth long"
 _SPAN = pa.struct({"start": pa.int64(), "length": pa.int64()})
 _SPANS_DDL = "array<struct<start: long, length: long>>"
 
@@ -70,7 +74,7 @@ def _suffix_bounds(marks: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
     padded = np.concatenate([[0], marks, [0]])
     before, after = padded[:-1], padded[1:]
     stands_alone = (padded == 0) | (padded & census.FREQUENCY >= _CROWDED)
-    is_cut = stands_alone[:-1] | stands_alone[1:] | (after >= census.LEFT_DIVERSE)
+    is_cut = stands_alone[:-1] | stands_alone[1:] | (after & (census.LEFT_DIVERSE | census.ANCHOR) > 0)
     return np.flatnonzero(is_cut & (after > 0)), np.flatnonzero(is_cut & (before > 0)) + window - 1
 
 
@@ -151,9 +155,9 @@ class _Node:
 
     depth: float
     earliest: int
-    leaves: list[tuple[str, list[int]]]
+    leaves: list[int]
 
-    def adopt(self, child: _Node) -> list[tuple[str, list[int], int]]:
+    def adopt(self, child: _Node) -> list[int]:
         """Take in a finished child, and return the leaves that thereby meet an earlier document."""
         if child.earliest == self.earliest:
             self.leaves += child.leaves
@@ -161,7 +165,7 @@ class _Node:
         later = child.leaves
         if child.earliest < self.earliest:
             later, self.leaves, self.earliest = self.leaves, child.leaves, child.earliest
-        return [(key, starts, self.depth) for key, starts in later]
+        return later
 
 
 def _common_words(one: bytes, other: bytes) -> int:
@@ -170,21 +174,22 @@ def _common_words(one: bytes, other: bytes) -> int:
     return one.count(b" ", 0, size - (differing_bits + 7) // 8)
 
 
-def _repeats_in_subtrees(suffixes: pa.Table, window: int) -> pa.Table:
-    """For each suffix, its deepest node of at least ``window`` words that an earlier document lies below."""
-    columns = suffixes.sort_by("words").select(["words", "doc_id", "row_key", "starts"]).to_pydict().values()
-    repeats, path, previous = [], [], b""
-    for words, doc_id, key, starts in chain(zip(*columns), [(b"", 0, "", [])]):
+def _repeats_in_subtrees(leaves: pa.Table, window: int) -> pa.Table:
+    """For each leaf, the depth of its deepest node of ``window`` words or more with an earlier document below; or 0."""
+    spelled, earliest = leaves.sort_by("words").select(["words", "earliest"]).to_pydict().values()
+    depths, path, previous = [0] * len(spelled), [], b""
+    for leaf, (words, doc_id) in enumerate(chain(zip(spelled, earliest), [(b"", 0)])):
         branching = _common_words(previous, words)
         while path and path[-1].depth > branching:
             finished = path.pop()
             if path and path[-1].depth >= branching:
-                repeats += path[-1].adopt(finished)
+                for later in path[-1].adopt(finished):
+                    depths[later] = path[-1].depth
             elif branching >= window:
                 path.append(_Node(branching, finished.earliest, finished.leaves))
-        path.append(_Node(math.inf, doc_id, [(key, starts)]))
+        path.append(_Node(math.inf, doc_id, [leaf]))
         previous = words
-    return pa.Table.from_struct_array(pa.array(repeats, _REPEAT))
+    return pa.table({"digest": [sha256(words).digest() for words in spelled], "earliest": earliest, "depth": depths})
 
 
 def _find_repeats(docs: DataFrame, window: int, group_bytes: int) -> DataFrame:
@@ -194,9 +199,17 @@ def _find_repeats(docs: DataFrame, window: int, group_bytes: int) -> DataFrame:
         marks = keep(census.mark_windows(texts, window, with_context=True))
         marked = texts.join(marks.hint("merge"), "row_key").withColumn("text", F.col("text").cast("binary"))
         spelled = keep(arrays.map_batches(marked, lambda batches: _spell_suffixes(batches, window), _SUFFIX_DDL))
-        settled = spelled.where("words IS NULL").select(*_REPEAT.names)
-        groups = partition_by_prefix(spelled.where("words IS NOT NULL"), window, group_bytes).groupBy("group")
-        repeats = groups.applyInArrow(lambda group: _repeats_in_subtrees(group, window), settled.schema).union(settled)
+        suffixes = spelled.where("words IS NOT NULL")
+        leaves = keep(suffixes.groupBy("words").agg(F.min("doc_id").alias("earliest")))
+        groups = partition_by_prefix(leaves, window, group_bytes).groupBy("group")
+        depths = keep(groups.applyInArrow(lambda group: _repeats_in_subtrees(group, window), _LEAF_DDL))
+        digested = suffixes.selectExpr("* EXCEPT (words)", "unhex(sha2(words, 256)) AS digest")
+        repeats = (
+            lookup(digested, depths, ["digest"], "row_key")
+            .selectExpr("row_key", "starts", "if(doc_id > earliest, length, depth) AS length")
+            .where("length > 0")
+            .union(spelled.where("words IS NULL").select("row_key", "starts", "length"))
+        )
         spans = repeats.withColumn("start", F.explode("starts")).groupBy("row_key")
         return store(spans.agg(F.expr("sort_array(collect_set(struct(start, length))) AS spans")))
 
