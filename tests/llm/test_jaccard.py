@@ -95,6 +95,28 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_all_pairs(cluster_lik
     assert sum(verified) < 3 * len(rows)
 
 
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """The number of rows that each join of postings makes."""
+    counts, choose = [], jaccard._worth_verifying
+    monkeypatch.setattr(jaccard, "_worth_verifying", lambda met: counts.append(met.count()) or choose(met))
+    return counts
+
+
+def test_pages_that_share_only_a_template_are_never_joined(cluster_like, joined_rows):
+    rows = [(doc_id, f"{prose(-1, 104)} {prose(doc_id + 2, 15)}") for doc_id in range(2000)]
+    assert rows_of(similarity_components(documents(cluster_like, rows)), "max(component_size)") == [(1,)]
+    assert sum(joined_rows) == 0
+
+
+def test_a_template_with_texts_of_all_lengths_joins_a_few_rows_a_page(cluster_like, joined_rows):
+    own_words = [5 + doc_id % 26 for doc_id in range(2000)]
+    rows = [(row, f"{prose(-1, 104)} p{row} {prose(row + 2, own - 1)}") for row, own in enumerate(own_words)]
+    linked = similarity_components(documents(cluster_like, rows)).where("component_size > 1")
+    assert sorted_rows(linked, "doc_id", "component_id") == [(row, 0) for row, own in enumerate(own_words) if own <= 20]
+    assert sum(joined_rows) < 10 * len(rows)
+
+
 def broadcast_sizes(plan) -> list[int]:
     """The bytes in memory of every broadcast below a physical plan that has run."""
     name = plan.nodeName()

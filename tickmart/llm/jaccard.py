@@ -6,6 +6,10 @@ and a pair that misses under one needs no verification (Rong et al., "Efficient
 String Similarity Join", 2013). The first order, rarest first, lists the candidates. Each further order
 weighs frequency half as finely and breaks its ties with another hash.
 
+Where two sets first meet, the smaller must have enough shingles left to link with a set of its own size; its posting
+then *leads*. Two postings that do not lead are never joined, nor is one kept that no leader of its list could link
+with. So pages that share a template, but too little else, make no pairs at all.
+
 Components need no group expanded into all pairs. Equal sets are one node. In each shingle's list a few
 nodes probe all others and then leave it; nodes that links already connect are not compared; and a list is
 done when the rest of it is connected. No link that could change a component is lost.
@@ -35,6 +39,10 @@ from tickmart.operators.sizing import are_few
 # Each pass lets this many times more nodes of a list probe it than the pass before.
 _PROBE_GROWTH = 32
 _NODES_PER_SALT = 128
+_LEADS = "n_shingles <= reach"
+# What the leaders of a list allow, and whether a posting fits that.
+_LEADER_BOUNDS = (f"min(if({_LEADS}, n_shingles, NULL)) AS smallest", f"max(if({_LEADS}, reach, NULL)) AS furthest")
+_SUITS_A_LEADER = "smallest <= reach AND n_shingles <= furthest"
 # What a row with either list takes in memory. In a file, the lists of near copies shrink to a twentieth of that.
 _ROW_BYTES = {"shared": "64 + 8L * size(shared)", "other_prefixes": "96 + 4L * size(flatten(other_prefixes))"}
 _SET_DDL = (
@@ -129,15 +137,19 @@ def _nodes(sets: DataFrame) -> DataFrame:
     return nodes.withColumn("n_shared", F.size("shared"))
 
 
-def _postings(nodes: DataFrame) -> DataFrame:
-    """A row per shingle of each node's prefix under the first order, with the ``rest`` of its set from there."""
+def _postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per shingle of each node's prefix under the first order.
+
+    ``reach`` is the size of the largest set with which the shingles from there on are enough for a link.
+    """
     placed = nodes.selectExpr("*", "posexplode(prefix) AS (place, shingle)")
-    return placed.selectExpr("shingle", "node", "n_shingles", "centrality", "n_shared - place AS rest")
+    reach = f"({100 + similarity.percent}L * (n_shared - place)) div {similarity.percent} - n_shingles AS reach"
+    return placed.selectExpr("shingle", "node", "n_shingles", "centrality", reach)
 
 
-def _worth_verifying(meetings: DataFrame, similarity: Similarity) -> DataFrame:
+def _worth_verifying(meetings: DataFrame) -> DataFrame:
     """The distinct pairs that have enough shingles left, from the one where they meet, to link."""
-    can_link = similarity.is_reached("least(rest, probe_rest)")
+    can_link = "n_shingles <= probe_reach AND probe_shingles <= reach"
     return meetings.where(f"node != probe AND {can_link}").select("probe", "node").distinct()
 
 
@@ -173,40 +185,54 @@ def _verify(pairs: DataFrame, involved: _Involved, similarity: Similarity) -> Da
 
 
 def _central_meetings(postings: DataFrame) -> DataFrame:
-    """Every posting beside the most typical node of its list, which near copies tend to be derived from."""
-    probe = "struct(centrality, node AS probe, n_shingles AS probe_shingles, rest AS probe_rest)"
-    lists = postings.groupBy("shingle").agg(F.expr(f"max({probe}) AS central"), F.expr("count(*) AS members"))
-    probes = lists.where("members > 1").select("shingle", "central.*").drop("centrality")
-    return lookup(postings.drop("centrality"), probes, ["shingle"], "node", "inner")
+    """Every posting that could link, beside the most typical node of its list, which near copies tend to stem from."""
+    probe = "struct(centrality, node AS probe, n_shingles AS probe_shingles, reach AS probe_reach)"
+    figures = [f"max({probe}) AS central", "count(*) AS members", *_LEADER_BOUNDS]
+    lists = postings.groupBy("shingle").agg(*map(F.expr, figures)).where("members > 1 AND smallest IS NOT NULL")
+    probes = lists.select("shingle", "smallest", "furthest", "central.*").drop("centrality")
+    met = lookup(postings.drop("centrality"), probes, ["shingle"], "node", "inner")
+    return met.where(_SUITS_A_LEADER).drop("smallest", "furthest")
 
 
 def _open_postings(postings: DataFrame, components: DataFrame, probes_per_list: int, keep: Keep) -> DataFrame:
-    """The postings of lists that span several components; about so many outside the largest ``is_probe``."""
-    labelled = postings.select("shingle", "node", "n_shingles", "rest").join(components, "node", "left")
+    """The postings of lists that span several components; about so many outside the largest ``is_probe``.
+
+    A list is salted into short pieces, those of its leaders first. A posting lies in the piece ``salt``, and as a
+    probe it visits the first ``salts`` pieces: all if it leads, and else only those of the leaders.
+    """
+    labelled = postings.select("shingle", "node", "n_shingles", "reach").join(components, "node", "left")
     labelled = keep(labelled.withColumn("component", F.coalesce("component", "node")))
-    parts = labelled.groupBy("shingle", "component").count()
+    figures = ["count(*) AS count", f"count_if({_LEADS}) AS leaders", *_LEADER_BOUNDS]
+    parts = labelled.groupBy("shingle", "component").agg(*map(F.expr, figures))
     lists = parts.groupBy("shingle").agg(
         F.expr("sum(count) - max(count) AS outsiders"),
         F.expr("max(struct(count, component)).component AS largest"),
-        F.expr(f"ceil(sum(count) / {_NODES_PER_SALT}) AS salts"),
+        F.expr(f"ceil(sum(leaders) / {_NODES_PER_SALT}) AS lead_salts"),
+        F.expr(f"ceil(sum(count - leaders) / {_NODES_PER_SALT}) AS other_salts"),
+        F.expr("min(smallest) AS smallest"),
+        F.expr("max(furthest) AS furthest"),
     )
     is_drawn = f"pmod(xxhash64(node), {2**32}) / {2**32} * outsiders < {probes_per_list}"
-    return lookup(labelled, lists.where("outsiders > 0"), ["shingle"], "node", "inner").selectExpr(
-        *labelled.columns, "salts", f"component != largest AND {is_drawn} AS is_probe"
+    listed = lookup(labelled, lists.where("outsiders > 0 AND smallest IS NOT NULL"), ["shingle"], "node", "inner")
+    return listed.where(_SUITS_A_LEADER).selectExpr(
+        *labelled.columns,
+        f"if({_LEADS}, pmod(xxhash64(node), lead_salts), lead_salts + pmod(xxhash64(node), other_salts)) AS salt",
+        f"lead_salts + if({_LEADS}, other_salts, 0) AS salts",
+        f"component != largest AND {is_drawn} AS is_probe",
     )
 
 
 def _probe_meetings(postings: DataFrame) -> DataFrame:
-    """Every probe beside the postings of other components in its list, which is salted into short pieces."""
+    """Every probe beside the postings of other components in the pieces of its list that it visits."""
     probes = postings.where("is_probe").selectExpr(
         "shingle",
         "explode(sequence(0L, salts - 1)) AS salt",
         "node AS probe",
         "n_shingles AS probe_shingles",
-        "rest AS probe_rest",
+        "reach AS probe_reach",
         "component AS probe_component",
     )
-    met = postings.withColumn("salt", F.expr("pmod(xxhash64(node), salts)")).join(probes, ["shingle", "salt"])
+    met = postings.join(probes, ["shingle", "salt"])
     return met.where("component != probe_component AND (NOT is_probe OR probe < node)")
 
 
@@ -217,7 +243,7 @@ def _keep_counted(rows: DataFrame, keep: Keep) -> tuple[DataFrame, int]:
 
 def _links_among(meetings: DataFrame, nodes: DataFrame, similarity: Similarity, keep: Keep) -> tuple[DataFrame, int]:
     """The links between nodes that meet, and their number. Only the sets of those nodes are shuffled."""
-    pairs, count = _keep_counted(_worth_verifying(meetings, similarity), keep)
+    pairs, count = _keep_counted(_worth_verifying(meetings), keep)
     if not count:
         return pairs, 0
     roles = pairs.selectExpr("stack(2, probe, true, node, false) AS (node, is_probe)")
@@ -232,7 +258,7 @@ def _links_among(meetings: DataFrame, nodes: DataFrame, similarity: Similarity,
 
 def _connect(nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """``(node, component)`` for every node that is linked to a smaller one, directly or not."""
-    postings = keep(_central_meetings(_postings(nodes)).where("node != probe"))
+    postings = keep(_central_meetings(_postings(nodes, similarity)).where("node != probe"))
     links, _ = _links_among(postings, nodes, similarity, keep)
     components, probes_per_list = connected_components(links, "probe", "node"), 1
     while True:
@@ -271,7 +297,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         sets = _shingle_sets(docs.where("doc_id IS NOT NULL"), similarity, keep)
         nodes = keep(_nodes(sets))
         unconnected = nodes.selectExpr("node", "node AS component").limit(0)
-        postings = keep(_open_postings(_postings(nodes), unconnected, sys.maxsize, keep))
+        postings = keep(_open_postings(_postings(nodes, similarity), unconnected, sys.maxsize, keep))
         links, _ = _links_among(_probe_meetings(postings), nodes, similarity, keep)
         classes = keep(sets.groupBy("digest").agg(F.min("number").alias("node"), F.min("doc_id").alias("first_id")))
         for end in ("probe", "node"):
