@@ -1,15 +1,20 @@
 from __future__ import annotations
 
+import math
+import random
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, odd_documents, prose, sample_rows, with_clashes
 from tests.support import frame, rows_of, sample_data, sorted_rows
-from tickmart.llm import language, quality, queries
+from tickmart.llm import arrays, language, quality, queries
 from tickmart.llm.corpus import read_corpus_table
 
 LABELS = "doc_id long, quality int"
@@ -90,6 +95,74 @@ def test_models_with_no_language_or_one(spark, labelled, expected):
     assert language.identify_languages(documents(spark, []), model).collect() == []
 
 
+def gram_counts(text: str) -> Counter:
+    padded, counts = f" {text.lower()} ", Counter()
+    for start in range(len(padded)):
+        state = 0
+        for character in padded[start : start + 3]:
+            state = (state ^ state >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+            counts[state >> 14] += 1
+    return counts
+
+
+def softmax(logits: list[float]) -> list[float]:
+    odds = [math.exp(logit - max(logits)) for logit in logits]
+    return [own / sum(odds) for own in odds]
+
+
+def test_frequencies_and_language_scores_equal_a_plain_computation(spark):
+    rows = [row for row in sample_rows("documents", "doc_id", "text", "lang") if 400 < len(row[1]) < 500]
+    docs = frame(spark, "doc_id long, text string, lang string", rows)
+    model = language.fit_language_model(docs)
+    having = Counter(feature for _, text, _ in rows for feature in gram_counts(text))
+    idf = {feature: 1 + math.log((1 + len(rows)) / (1 + count)) for feature, count in having.items()}
+    assert model.idf[list(idf)] == pytest.approx(list(idf.values()))
+    weights = defaultdict(float, zip(model.features.tolist(), model.weights))
+    for text, guess, score in rows_of(language.identify_languages(docs, model), "text", "lang_pred", "score"):
+        values = {feature: (1 + math.log(count)) * idf[feature] for feature, count in gram_counts(text).items()}
+        logits = sum(value * weights[feature] for feature, value in values.items()) / math.hypot(*values.values())
+        chances = softmax(list(logits / model.temperature))
+        assert (guess, score) == (model.languages[np.argmax(chances)], pytest.approx(max(chances), rel=1e-4))
+
+
+def test_the_fit_equals_the_published_steps_taken_one_weight_at_a_time():
+    chooser, training = np.random.default_rng(0), language.Training(l1=0.2, l2=0.5)
+    examples = [(chooser.permutation(9)[:4], chooser.random(4, np.float32), turn % 3) for turn in range(30)]
+    pulls, squares = defaultdict(float), defaultdict(float)
+
+    def weight(key: tuple) -> float:
+        stiffness = (training.smoothing + math.sqrt(squares[key])) / training.learning_rate + training.l2
+        return -math.copysign(max(abs(pulls[key]) - training.l1, 0), pulls[key]) / stiffness
+
+    for features, values, label in examples * training.epochs:
+        vector = dict(zip(features.tolist(), values.tolist()))
+        chances = softmax([sum(vector[feature] * weight((feature, own)) for feature in vector) for own in range(3)])
+        for key in [(feature, own) for feature in vector for own in range(3)]:
+            gradient = vector[key[0]] * (chances[key[1]] - (key[1] == label))
+            growth = (math.sqrt(squares[key] + gradient**2) - math.sqrt(squares[key])) / training.learning_rate
+            pulls[key], squares[key] = pulls[key] + gradient - growth * weight(key), squares[key] + gradient**2
+    expected = np.array([[weight((feature, own)) for own in range(3)] for feature in range(9)])
+    assert language.follow_the_leader(examples, (9, 3), training) == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_sample_of_long_texts_stays_within_its_bytes(spark, monkeypatch):
+    samples, draw, chooser = [], language._draw_sample, random.Random(0)
+    monkeypatch.setattr(language, "_draw_sample", lambda *given: samples.append(draw(*given)) or samples[0])
+    # Made up for the test: random characters of two large scripts, and a label that is too rare to be learned.
+    scripts = {"zh": list(map(chr, range(0x4E00, 0x5A00))), "ko": list(map(chr, range(0xAC00, 0xB800)))}
+    rows = [(n, "".join(chooser.choices(scripts[lang], k=50_000)), lang) for n, lang in enumerate(["zh", "ko"] * 20)]
+    docs = frame(spark, "doc_id long, text string, lang string", [*rows, (99, "word", "en")])
+    model = language.fit_language_model(docs, language.Training(sample_bytes=2**22, most_languages=2))
+    assert 2**21 < samples[0].nbytes <= 2**22 + 100 * len(samples[0])
+    assert rows_of(language.identify_languages(docs, model).where("lang_pred != lang"), "doc_id") == [(99,)]
+
+
+def test_of_languages_that_tie_the_first_wins(spark, model):
+    undecided = model._replace(weights=np.zeros_like(model.weights))
+    predicted = language.identify_languages(documents(spark, [(1, "word")]), undecided)
+    assert rows_of(predicted, "lang_pred", "score") == [(min(model.languages), 1 / len(model.languages))]
+
+
 def test_the_l1_penalty_zeroes_features_that_say_nothing():
     examples = [(np.array([label, 2]), np.array([1, 0.1], np.float32), label) for label in (0, 1) * 20]
     weights = language.follow_the_leader(examples, (3, 2), language.Training(l1=0.3))
@@ -106,11 +179,63 @@ def test_the_temperature_undoes_overconfidence():
 def test_strengths_are_recovered_from_noisy_preferences():
     chooser, weights = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     one, other = chooser.normal(size=(2, 20_000, 3))
-    one_wins = ((one - other) @ weights + chooser.logistic(size=len(one)) > 0)[:, None]
-    fitted = quality.fit_strengths(np.where(one_wins, one, other), np.where(one_wins, other, one))
+    one_wins, rows = (one - other) @ weights + chooser.logistic(size=len(one)) > 0, np.arange(len(one))
+    fitted = quality.fit_strengths(np.r_[one, other], rows + len(one) * ~one_wins, rows + len(one) * one_wins)
     assert fitted == pytest.approx(weights, abs=0.1)
 
 
+def plain_features(text: str | None) -> list[float]:
+    data = (text or "").encode()
+    words, lines = data.lower().split(), [line for line in data.split(b"\n") if line.strip()]
+    if not words:
+        return [0.0] * quality._FEATURE_COUNT
+    phrases = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    shares = [sum(chr(byte) in members for byte in data) / len(data) for members in quality._BYTE_CLASSES] + [
+        1 / len(words),
+        1 / (1 + math.log(len(words))),
+        1 - len(set(words)) / len(words),
+        (max(Counter(words).values()) - 1) / len(words),
+        sum(one == other for one, other in pairwise(words)) / len(words),
+        (len(phrases) - len(set(phrases))) / len(words),
+        1 - len(set(lines)) / len(lines),
+    ]
+    pairs = np.array([256 * one + other for one, other in pairwise(data.lower())], np.uint64)
+    word_hashes = arrays.word_hashes(arrays.split_words(pa.array(words)))
+    features = shares + [math.sqrt(share) for share in shares]
+    for buckets, own in {64: data.lower(), 192: arrays.scramble(pairs), 128: word_hashes}.items():
+        counts = Counter(int(value) % buckets for value in own)
+        features += [math.sqrt(counts[bucket] / max(len(own), 1)) * quality._CONTENT_SCALE for bucket in range(buckets)]
+    return features
+
+
+def test_quality_scores_follow_from_plain_features_and_the_fitted_weights(spark, monkeypatch):
+    fits, fit = [], quality.fit_strengths
+    monkeypatch.setattr(quality, "fit_strengths", lambda *given: fits.append(fit(*given)) or fits[-1])
+    rows = sample_rows("documents", "doc_id", "text", scale="sf0.001")[:80]
+    rows += [(-number - 1, text) for number, (_, text) in enumerate(odd_documents()[:9])]
+    labels = read_corpus_table(spark, sample_data("sf0.001"), "labels")
+    scores = dict(rows_of(quality.score_quality(documents(spark, rows), labels), "doc_id", "score"))
+    features = np.array([plain_features(text) for _, text in rows])
+    assert quality.describe_texts(pa.array([text for _, text in rows])) == pytest.approx(features)
+    strengths, found = features @ fits[0], np.array([scores[doc_id] for doc_id, _ in rows])
+    middle = np.abs(found - 0.5).argmin()
+    assert found == pytest.approx(1 / (1 + np.exp(strengths[middle] - strengths) * (1 / found[middle] - 1)))
+
+
+@pytest.mark.parametrize("kind", ["consonants", "anagrams"])
+def test_words_are_told_from_gibberish_of_the_same_shape(spark, kind):
+    def garbled(word: re.Match) -> str:
+        """Made up for the test: other letters in the place of a word's, and always the same ones."""
+        chooser, length = random.Random(word[0]), len(word[0])
+        letters = chooser.sample(word[0], length) if kind == "anagrams" else chooser.choices("bcdfghklmnprst", k=length)
+        return "".join(letters)
+
+    texts = [text for text, lang in sample_rows("documents", "text", "lang") if lang == "en" and len(text) > 300]
+    rows = [(doc_id, text if doc_id % 2 else re.sub("[a-z]+", garbled, text)) for doc_id, text in enumerate(texts)]
+    scored = quality.score_quality(documents(spark, rows), frame(spark, LABELS, [(n, n % 2) for n in range(200)]))
+    assert rows_of(scored.where("doc_id >= 200"), "avg(int(predicted = doc_id % 2))")[0][0] >= 0.95
+
+
 def test_the_cut_is_the_chosen_quantile_of_all_documents(spark, sample_docs):
     labels = read_corpus_table(spark, sample_data("sf0.01"), "labels")
     scored = quality.score_quality(sample_docs, labels, reject_share=0.4, sample_size=100)

@@ -18,10 +18,8 @@ from tickmart.llm.lattice import END, PieceModel, PieceTrie, piece_model, read_p
 from tickmart.llm.likelihood import fit_lattice_model, score_documents
 
 # A vocabulary made up for the tests.
-SMALL = piece_model(
-    (piece.encode(), math.log(weight))
-    for piece, weight in {" ": 5, "a": 9, "b": 4, " a": 7, "ab": 3, "AB": 1, " ab": 2, "bab": 2, "é": 1, "xx": 1}.items()
-)
+WEIGHTS = {" ": 5, "a": 9, "b": 4, " a": 7, "ab": 3, "AB": 1, " ab": 2, "bab": 2, "é": 1, "xx": 1}
+SMALL = piece_model((piece.encode(), math.log(weight)) for piece, weight in WEIGHTS.items())
 
 
 def tokens_of(text: str | None) -> list[bytes]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
 from tickmart.llm.text import unpack_row, whole_row
+from tickmart.operators.materialize import working_tables
 
 UNDETERMINED = "und"
 _LONGEST_GRAM = 3
 # With the row's number in its block, a feature fills 31 bits.
 _FEATURE_BITS = 18
 _FEATURES = 2**_FEATURE_BITS
+_BYTES_PER_FEATURE = 8
 _GRAM_FACTOR = np.uint32(0x9E3779B1)
 # Small blocks keep the n-grams in the processor's cache while they are sorted.
 _BLOCK_BYTES = 2**16
@@ -35,9 +38,16 @@ _TEMPERATURES = np.geomspace(0.02, 20, 241)
 
 @dataclass(frozen=True)
 class Training:
-    """``sample_size`` bounds the documents that the weights are fitted on; the languages share it evenly."""
+    """How the weights are fitted, and on how much.
+
+    The sample has at most ``sample_size`` documents, shared evenly among the languages, and ends early where their
+    vectors would exceed ``sample_bytes``. No text is cut; the longest has a vector of 2 MB, and one is always taken.
+    Of more than ``most_languages`` labels, the commonest are learned.
+    """
 
     sample_size: int = 4000
+    sample_bytes: int = 2**26
+    most_languages: int = 256
     epochs: int = 3
     learning_rate: float = 2.0
     smoothing: float = 0.1
@@ -97,8 +107,8 @@ def _inverse_frequencies(texts: DataFrame, n_documents: int) -> np.ndarray:
     return (1 + np.log((1 + n_documents) / (1 + counts))).astype(np.float32)
 
 
-def _draw_sample(labelled: DataFrame, counts: dict[str, int], idf: np.ndarray, size: int) -> pa.Table:
-    """At most ``size`` distinct texts as sparse vectors, in a random but repeatable order."""
+def _draw_sample(labelled: DataFrame, counts: dict[str, int], idf: np.ndarray, training: Training) -> pa.Table:
+    """Distinct texts as sparse vectors, in a random but repeatable order, as many as ``training`` allows."""
 
     def vectors(texts: pa.Array) -> list[pa.Array]:
         rows, features, values = _tf_idf(texts, idf)
@@ -108,10 +118,15 @@ def _draw_sample(labelled: DataFrame, counts: dict[str, int], idf: np.ndarray, s
     own_count = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
     # About the document's place in a shuffle of its language.
     turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**52)) / 2**52 * own_count
-    drawn = labelled.withColumn("turn", turn).where(F.col("turn") < size / len(counts))
+    drawn = labelled.withColumn("turn", turn).where(F.col("turn") < training.sample_size / len(counts))
     distinct = drawn.groupBy("text", "lang").agg(F.min("turn").alias("turn"))
     sample = arrays.with_computed(distinct, "text", "features array<int>, values array<float>", vectors, _BLOCK_BYTES)
-    return sample.orderBy("turn", "lang").limit(size).toArrow()
+    with working_tables(labelled.sparkSession) as keep:
+        sample = keep(sample.withColumn("size", _BYTES_PER_FEATURE * F.size("features")))
+        turns = sample.orderBy("turn", "lang").select("turn", "size").limit(training.sample_size).collect()
+        count = max(sum(total <= training.sample_bytes for total in accumulate(size for _, size in turns)), 1)
+        last_turn = max((turn for turn, _ in turns[:count]), default=0)
+        return sample.where(F.col("turn") <= last_turn).orderBy("turn", "lang").limit(count).toArrow()
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -162,11 +177,12 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     each time in the frequencies but once in the sample. Without such rows the model knows no language.
     """
     labelled = docs.select("doc_id", "lang", _lettered_text()).where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = dict(sorted(labelled.groupBy("lang").count().collect()))
+    commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(training.most_languages)
+    counts = dict(sorted(commonest.collect()))
     if not counts:
         return LanguageModel([], np.empty(0), np.empty(0), np.empty(0), 1.0)
     languages, idf = list(counts), _inverse_frequencies(labelled, sum(counts.values()))
-    sample = _draw_sample(labelled, counts, idf, training.sample_size)
+    sample = _draw_sample(labelled, counts, idf, training)
     seen = np.sort(pc.unique(pc.list_flatten(sample["features"])).to_numpy())
 
     fitting, calibrating, taken = [], [], dict.fromkeys(languages, 0)

@@ -3,17 +3,21 @@
 A document's strength is linear in features of its text, and the chance that one document is preferred to
 another is the logistic function of the difference. The weights are fitted on preference pairs from a bounded
 sample of labelled documents. The strengths of all documents then give the quantile at which they are cut.
-The texts are read once; everything after that works on a few numbers per document.
+
+The features describe a text's shape (kinds of characters, length, repetition) and its content (hashed letters,
+pairs of letters, and words).
 """
 
 from __future__ import annotations
 
 import math
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
@@ -34,17 +38,21 @@ _BYTE_CLASSES = (
 )
 _IS_OF_CLASS = np.array([[chr(byte) in members for byte in range(256)] for members in _BYTE_CLASSES], np.float64)
 _PHRASE_WORDS = 5
-_FEATURE_COUNT = 2 * (len(_BYTE_CLASSES) + 7)
+_SHAPE_FEATURES = 2 * (len(_BYTE_CLASSES) + 7)
+_LETTER_BUCKETS, _PAIR_BUCKETS, _WORD_BUCKETS = 64, 192, 128
+_FEATURE_COUNT = _SHAPE_FEATURES + _LETTER_BUCKETS + _PAIR_BUCKETS + _WORD_BUCKETS
+# Content features are many, so they are scaled down, which makes the penalty on their weights stronger.
+_CONTENT_SCALE = 0.25
 _PARTNERS = 8
 _RANKING_PENALTY, _CALIBRATION_PENALTY = 1e-2, 1e-6
 _NEWTON_STEPS = 50
 _BINS_PER_UNIT = 256
 
 
-def _describe(text: bytes, word_hashes: np.ndarray, phrase_hashes: np.ndarray) -> np.ndarray:
+def _shape(text: bytes, word_hashes: np.ndarray, phrase_hashes: np.ndarray) -> np.ndarray:
     """Shares from 0 to 1, and their square roots, which tell a trace of something from none."""
     if not len(word_hashes):
-        return np.zeros(_FEATURE_COUNT)
+        return np.zeros(_SHAPE_FEATURES)
     n_words, lines = len(word_hashes), [line for line in text.split(b"\n") if line.strip()]
     word_counts = np.diff(arrays.run_bounds(np.sort(word_hashes)))
     shares = [
@@ -60,51 +68,113 @@ def _describe(text: bytes, word_hashes: np.ndarray, phrase_hashes: np.ndarray) -
     return np.concatenate([shares, np.sqrt(shares)])
 
 
-def _describe_block(texts: pa.Array) -> list[pa.Array]:
-    words = arrays.split_words(texts)
+def _bucket_shares(values: np.ndarray, buckets: int) -> np.ndarray:
+    """The square roots of the shares of the ``values`` in each bucket: a vector of length 1, or of 0 for none."""
+    return np.sqrt(np.bincount(values, minlength=buckets) / max(len(values), 1))
+
+
+def describe_texts(texts: pa.Array) -> np.ndarray:
+    """A row of features for each text. Its content is taken from the UTF-8 bytes, with A to Z in lower case."""
+    words = arrays.split_words(pc.ascii_lower(texts))
     hashes = arrays.word_hashes(words)
     phrases = arrays.word_windows(hashes, words.offsets, _PHRASE_WORDS)
     own_words, own_phrases = np.split(hashes, words.offsets[1:-1]), np.split(phrases.hashes, phrases.offsets[1:-1])
-    features = np.concatenate([*map(_describe, texts.cast(pa.binary()).to_pylist(), own_words, own_phrases)])
-    return [arrays.lists(features.astype(np.float32), np.arange(len(texts) + 1) * _FEATURE_COUNT)]
+    pair_buckets = (arrays.scramble(np.arange(2**16, dtype=np.uint64)) % _PAIR_BUCKETS).astype(np.uint8)
+
+    def describe(text: bytes | None, word_hashes: np.ndarray, phrase_hashes: np.ndarray) -> np.ndarray:
+        letters = np.frombuffer(text.lower() if len(word_hashes) else b"", np.uint8)
+        content = [
+            _bucket_shares(letters % _LETTER_BUCKETS, _LETTER_BUCKETS),
+            _bucket_shares(pair_buckets[letters[:-1].astype(int) << 8 | letters[1:]], _PAIR_BUCKETS),
+            _bucket_shares((word_hashes % _WORD_BUCKETS).astype(int), _WORD_BUCKETS),
+        ]
+        return np.append(_shape(text, word_hashes, phrase_hashes), _CONTENT_SCALE * np.concatenate(content))
+
+    return np.stack([*map(describe, texts.cast(pa.binary()).to_pylist(), own_words, own_phrases)])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights with the least logistic loss plus a ridge penalty, by damped Newton steps."""
+def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], goal: np.ndarray) -> np.ndarray:
+    """The vector that a positive definite map takes to within a hundredth of ``goal``."""
+    solution, rest, direction = np.zeros_like(goal), goal, goal
+    for _ in goal:
+        if (size := rest @ rest) <= 1e-4 * (goal @ goal):
+            break
+        image = multiply(direction)
+        stride = size / (direction @ image)
+        solution, rest = solution + stride * direction, rest - stride * image
+        direction = rest + (rest @ rest) / size * direction
+    return solution
+
+
+def fit_strengths(
+    features: np.ndarray,
+    winners: np.ndarray,
+    losers: np.ndarray,
+    outcomes: np.ndarray | float = 1.0,
+    penalty: float = _RANKING_PENALTY,
+) -> np.ndarray:
+    """Bradley-Terry weights: those with the least logistic loss on differences of features, plus a ridge penalty.
+
+    A pair is the rows of a winner and a loser, and its outcome the chance that the former is indeed preferred. Damped
+    Newton steps work on the documents' strengths, so that memory does not grow with pairs times features.
+    """
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        strengths = features @ weights
+        return strengths[winners] - strengths[losers]
+
+    def summed_differences(factors: np.ndarray) -> np.ndarray:
+        return (np.bincount(winners, factors, len(features)) - np.bincount(losers, factors, len(features))) @ features
 
     def loss(weights: np.ndarray) -> float:
-        margins = inputs @ weights
-        return np.sum(np.logaddexp(0, margins) - targets * margins) + penalty / 2 * weights @ weights
+        return np.sum(np.logaddexp(0, margins(weights)) - outcomes * margins(weights)) + penalty / 2 * weights @ weights
 
-    weights = np.zeros(inputs.shape[1])
+    def newton_step(weights: np.ndarray) -> np.ndarray:
+        chances = _logistic(margins(weights))
+        return _conjugate_gradients(
+            lambda step: summed_differences(chances * (1 - chances) * margins(step)) + penalty * step,
+            summed_differences(outcomes - chances) - penalty * weights,
+        )
+
+    weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
-        chances = _logistic(inputs @ weights)
-        curvature = inputs.T * (chances * (1 - chances)) @ inputs + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, inputs.T @ (targets - chances) - penalty * weights)
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step := newton_step(weights)).max() < 1e-6:
             break
         weights = min((weights + step / 4**damping for damping in range(4)), key=loss)
     return weights
 
 
-def fit_strengths(preferred: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Bradley-Terry weights, from the features of the preferred and the other document of each pair."""
-    return _fit_logistic(preferred - others, np.ones(len(preferred)), _RANKING_PENALTY)
-
-
-def _preference_pairs(good: np.ndarray, bad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _preference_pairs(is_good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every document of the larger class meets a few of the other, so pairs grow linearly with the sample."""
+    good, bad = np.flatnonzero(is_good), np.flatnonzero(~is_good)
     turns = np.arange(_PARTNERS * max(len(good), len(bad)))
     return good[turns % len(good)], bad[np.random.default_rng(0).permutation(turns) % len(bad)]
 
 
-def _strength_histogram(described: DataFrame, strength: Column) -> tuple[np.ndarray, np.ndarray]:
+def _draw_sample(texts: DataFrame, labels: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features and labels of at most ``size`` distinct texts. They are drawn by hash, so no text is shuffled."""
+
+    def describe(block: pa.Array) -> list[pa.Array]:
+        features = describe_texts(block).astype(np.float32)
+        return [arrays.lists(features.ravel(), np.arange(len(block) + 1) * _FEATURE_COUNT)]
+
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    known = labels.where("quality IN (0, 1)").selectExpr("doc_id", "quality = 1 AS is_good").distinct()
+    distinct = hashed.drop("text").join(known, "doc_id").groupBy("hash", "is_good").agg(F.min("doc_id").alias("doc_id"))
+    drawn = hashed.join(F.broadcast(distinct.orderBy("hash", "is_good").limit(size)), ["doc_id", "hash"])
+    described = arrays.with_computed(drawn, "text", "features array<float>", describe).distinct()
+    sample = described.toArrow().sort_by([("hash", "ascending"), ("is_good", "ascending")])
+    features = sample["features"].combine_chunks().flatten().to_numpy().astype(float)
+    return features.reshape(-1, _FEATURE_COUNT), sample["is_good"].to_numpy()
+
+
+def _strength_histogram(strengths: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The occupied strengths, ascending, and their documents. Features are bounded, so these are few."""
-    bins = described.groupBy(F.round(strength * _BINS_PER_UNIT) / _BINS_PER_UNIT).count().collect()
+    bins = strengths.groupBy(F.round(F.col("strength") * _BINS_PER_UNIT) / _BINS_PER_UNIT).count().collect()
     levels, counts = np.array(sorted(bins)).T
     return levels, counts
 
@@ -112,7 +182,9 @@ def _strength_histogram(described: DataFrame, strength: Column) -> tuple[np.ndar
 def _expected_bad(levels: np.ndarray, counts: np.ndarray, strengths: np.ndarray, is_good: np.ndarray) -> float:
     """How many documents of the histogram would be labelled 0, by Platt scaling of the sample's strengths."""
     targets = np.where(is_good, 1 - 1 / (is_good.sum() + 2), 1 / ((~is_good).sum() + 2))
-    slope, intercept = _fit_logistic(np.c_[strengths, np.ones(len(strengths))], targets, _CALIBRATION_PENALTY)
+    # That is a Bradley-Terry fit in which every document meets one opponent whose features are 0.
+    features, rows = np.r_[[[0, 0]], np.c_[strengths, np.ones(len(strengths))]], np.arange(len(strengths)) + 1
+    slope, intercept = fit_strengths(features, rows, np.zeros_like(rows), targets, _CALIBRATION_PENALTY)
     return counts @ _logistic(-slope * levels - intercept)
 
 
@@ -141,24 +213,21 @@ def score_quality(
     and else 1. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select("doc_id", "text")
-    described = store(arrays.with_computed(texts, "text", "features array<float>", _describe_block))
-    known = labels.where("quality IN (0, 1)").selectExpr("doc_id", "quality = 1 AS is_good").distinct()
-    labelled = described.join(known, "doc_id").select("features", "is_good").distinct()
-    sample = labelled.orderBy(F.xxhash64("features", "is_good")).limit(sample_size).toArrow()
-    features = sample["features"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, _FEATURE_COUNT)
-    is_good = sample["is_good"].to_numpy()
-
+    features, is_good = _draw_sample(texts, labels, sample_size)
     if is_good.all() or not is_good.any():
-        score = F.lit(float(is_good.all()))
+        scored = texts.select("doc_id", F.lit(float(is_good.all())).alias("score"))
     else:
-        weights = fit_strengths(*_preference_pairs(features[is_good], features[~is_good]))
-        strength = F.expr(" + ".join(f"features[{place}] * {weight}D" for place, weight in enumerate(weights)))
-        levels, counts = _strength_histogram(described, strength)
+        weights = fit_strengths(features, *_preference_pairs(is_good))
+
+        def weigh(block: pa.Array) -> list[np.ndarray]:
+            return [(describe_texts(block) * weights).sum(axis=1)]
+
+        strengths = store(arrays.with_computed(texts, "text", "strength double", weigh))
+        levels, counts = _strength_histogram(strengths)
         if reject_share is None:
             rejected = _expected_bad(levels, counts, features @ weights, is_good)
         else:
             rejected = reject_share * counts.sum()
-        odds_against = F.exp(_cut_below(levels, counts, rejected) - strength) * (1 - pass_score) / pass_score
-        score = 1 / (1 + odds_against)
-    scored = described.select("doc_id", score.alias("score"))
+        odds_against = F.exp(_cut_below(levels, counts, rejected) - F.col("strength")) * (1 - pass_score) / pass_score
+        scored = strengths.select("doc_id", (1 / (1 + odds_against)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= pass_score).cast("int"))
