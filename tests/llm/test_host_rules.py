@@ -36,7 +36,14 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_the_sample_corpus_keeps_its_clean_documents(spark):
     judged = queries.host_quality_rules(spark, sample_data("sf0.01"))
     assert sorted_rows(judged, *BASE) == sorted(brute_force(*row) for row in sample_rows("documents", "doc_id", "text"))
-    assert judged.where("kept = base_failed").count() == 0
+    assert judged.where("kept = rule_failed OR kept AND base_failed").count() == 0
+
+
+def test_a_document_that_fails_any_rule_goes_even_from_a_good_host(spark):
+    lines = "\n".join([prose(1, 20), *["again"] * 3])
+    rows = [(0, "<#> " * 4 + prose(0, 10)), (1, lines), *[(doc_id, prose(doc_id, 20)) for doc_id in range(2, 20)]]
+    judged = apply_host_rules(documents(spark, rows), F.lit("host"))
+    assert sorted_rows(judged.where("NOT kept"), "doc_id", "host_kept AND NOT base_failed") == [(0, True), (1, True)]
 
 
 def test_only_a_host_with_enough_failures_takes_its_good_documents_along(cluster_like):

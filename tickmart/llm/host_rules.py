@@ -106,7 +106,7 @@ def apply_host_rules(docs: DataFrame, host: Column | str = "source", rules: Rule
     """Every row's ``doc_id``, ``host``, ``text_measures`` and verdicts.
 
     ``base_failed``: too few words, or too many repeated ones. ``rule_failed``: that, or too many symbols or
-    repeated lines; this is what counts against the host. ``kept``: not ``base_failed``, on a ``host_kept``.
+    repeated lines; this is what counts against the host. ``kept``: not ``rule_failed``, on a ``host_kept``.
     ``host`` is a column such as ``url_filter.url_host("url")``.
 
     A null text is empty and fails; long ones are read whole. Null is a host like any other, a value exactly
@@ -126,4 +126,4 @@ def apply_host_rules(docs: DataFrame, host: Column | str = "source", rules: Rule
     hosts = judge_hosts(judged, rules.max_host_failure_rate)
     verdicts = hosts.selectExpr("struct(host) AS host_key", "host_failure_rate", "host_kept")
     joined = lookup(judged, verdicts, ["host_key"], "doc_id, word_chars")
-    return joined.selectExpr("* EXCEPT (host_key)", "host_kept AND NOT base_failed AS kept")
+    return joined.selectExpr("* EXCEPT (host_key)", "host_kept AND NOT rule_failed AS kept")
