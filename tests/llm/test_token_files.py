@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import json
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from tests.llm.texts import Documents, documents, odd_documents, prose, sample_r
 from tests.support import rows_of, sample_data, sorted_rows
 from tickmart.llm import arrays, pfor, queries
 from tickmart.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
+from tickmart.llm.pieces import LibraryEncoder, encodes_words_apart
 from tickmart.llm.token_files import Shard, read_token_files, write_token_files
 
 
@@ -71,3 +74,12 @@ def test_the_checksums_of_the_sample_corpus(spark):
 def test_an_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_path(WORD_TOKENIZER), end_id=1)
     assert read_token_files(spark, str(tmp_path)).collect() == []
+
+
+def test_only_a_tokenizer_that_keeps_to_words_is_asked_word_by_word():
+    paths = map(tokenizer_path, (WORD_TOKENIZER, BYTE_TOKENIZER))
+    by_words, by_bytes = (json.loads(Path(path).read_bytes()) for path in paths)
+    joining = by_words | {"normalizer": {"type": "Replace", "pattern": {"String": "new york"}, "content": "nyc"}}
+    assert [*map(encodes_words_apart, (by_words, by_bytes, joining))] == [True, False, False]
+    ids, _ = LibraryEncoder(json.dumps(joining)).encode(pa.array(["in new york"]))
+    assert ids.tolist() == Tokenizer.from_str(json.dumps(by_words)).encode("in nyc").ids

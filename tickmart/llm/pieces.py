@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -15,7 +17,17 @@ _CACHE_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 2**9
 _SEPARATOR = "^"
 _IDS = pa.list_(pa.int32())
-_SAMPLE = " It's  a\tsample,\n\nwith 12 words... (or so) .\r\nÉté\x0bfin\x0c"
+# The first splits that drop white space and part letters from punctuation, and the normalizers that keep to a word.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITS = [
+    {"type": "Whitespace"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+]
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
 
 # The ids of a block of texts end to end, and the offsets of each text.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -73,10 +85,26 @@ def _cut_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, is_cut, word_offsets[words.offsets]
 
 
+def encodes_words_apart(definition: dict) -> bool:
+    """Whether a tokenizer's definition shows that no id depends on what lies beyond a cut of ``_cut_words``."""
+
+    def steps(part: str, members: str) -> list[dict]:
+        return definition[part].get(members, [definition[part]]) if definition.get(part) else []
+
+    split, *later = steps("pre_tokenizer", "pretokenizers") or [None]
+    return (
+        split in _WORD_SPLITS
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
+        and all(step in _WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        and not definition["model"].get("dropout")
+        and not any(own["single_word"] or re.search(r"[\s.,]", own["content"]) for own in definition["added_tokens"])
+    )
+
+
 class LibraryEncoder:
     """Any tokenizer of the ``tokenizers`` library.
 
-    One that drops white space and parts words from punctuation, as a sample shows, is asked once per distinct word.
+    One that ``encodes_words_apart`` is asked once per distinct word, and any other is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -84,9 +112,7 @@ class LibraryEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._cache = PieceCache(self._encode_words)
-        samples = [_SAMPLE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
-        by_words = arrays.lists(*self._cache.encode(*_cut_words(pa.array(samples))))
-        self._goes_by_words = by_words.to_pylist() == self._encode_each(samples)
+        self._goes_by_words = encodes_words_apart(json.loads(definition))
 
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
