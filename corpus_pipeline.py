@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickmart.llm import bpe, corpus, jaccard, language, mixing, substrings
 from tickmart.llm.text import or_empty, unpack_row
-from tickmart.operators.materialize import store
+from tickmart.operators.materialize import store, working_tables
 from tickmart.operators.sizing import spread
 from tickmart.session import build_session
 
@@ -52,13 +52,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut and leave out documents until every source has its share of the words."""
+    """Repeat, cut and leave out documents until every source has its share of the words.
+
+    A document that is taken several times comes back as several rows with the same id, equal unless the last is cut.
+    They have the given columns only; ``mixing.mix_documents`` also numbers them by ``epoch``.
+    """
     weights = mixing.weights_in_turn(docs, corpus.SOURCE_WEIGHTS)
     return _put_back(mixing.mix_documents(_set_aside(docs, "source"), weights))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids, and whether they decode to its text."""
+    """Every row's ``doc_id``, ``lang``, ``source`` and token ids, and whether those decode to its text.
+
+    A null text has no ids, as an empty one. All other columns, the text included, are left behind.
+    """
     vocabulary = bpe.read_vocabulary(corpus.tokenizer_path(corpus.BYTE_TOKENIZER))
     texts = docs.select("doc_id", "lang", "source", "text", F.xxhash64(or_empty("text")).alias("text_hash"))
     decoded = bpe.decode_documents(bpe.encode_documents(texts, vocabulary), vocabulary)
@@ -75,11 +82,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data set's documents; each result is written as Parquet and read again."""
+    """Apply the stages to a data set's documents; each result is written as Parquet and read again.
+
+    Only the last of those tables outlives the run.
+    """
     docs = corpus.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last_stage) = STAGES
+    with working_tables(spark) as keep:
+        for _, stage in earlier:
+            docs = keep(stage(spark, docs, sf_dir))
+        return store(last_stage(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
