@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +56,25 @@ def test_the_decisions_of_every_stage_take_effect(spark):
     assert rows_of(encoded, "n_tokens = size(ids) AND decodes_to_text") == [(True,)] * len(texts["source_mix"])
 
 
+def test_the_last_stage_takes_null_texts_and_leaves_other_columns_behind(spark):
+    docs = with_clashes(as_corpus(documents(spark, [(1, None), (None, "")])))
+    encoded = corpus_pipeline.encode_texts(spark, docs, "")
+    assert set(encoded.columns) == {"doc_id", "lang", "source", "ids", "n_tokens", "decodes_to_text"}
+    assert rows_of(encoded, "doc_id", "ids", "decodes_to_text") == [(1, [], True), (None, [], True)]
+
+
+def test_a_run_leaves_only_its_result_in_storage(spark, monkeypatch):
+    read = []
+
+    def stage(spark, docs, sf_dir):
+        read.append([Path(urlparse(file).path) for file in docs.inputFiles()])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    assert corpus_pipeline.run(spark, sample_data("sf0.001")).count() > 0
+    assert [any(map(Path.exists, files)) for files in read] == [True, False, False]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     as_corpus(documents(spark, [])).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
