@@ -79,12 +79,14 @@ class JudgedFeed:
 
     @classmethod
     def of(cls, feed: Feed, lines: DataFrame, warehouse: Warehouse) -> JudgedFeed:
+        """Judge the lines, and meanwhile let the warehouse find the key after which new rows are numbered."""
         if feed is COMPANY_FEED:
             judged, dates = judge_company_lines(lines), "array()"
         else:
             judged = judge_fact_lines(lines, feed, warehouse.read(DIM_COMPANY), warehouse.years)
             dates = "collect_set(if(status IS NULL, date_key, NULL))"
-        judged, totals = materialize_measured(
+        judge = partial(
+            materialize_measured,
             judged,
             line_count="count(*)",
             rejected_count="count(status)",
@@ -92,6 +94,7 @@ class JudgedFeed:
             first_line_id="coalesce(min(line_id), 0)",
             dates=dates,
         )
+        (judged, totals), _ = run_together(warehouse.spark, judge, partial(warehouse.last_key, feed.target))
         return cls(feed, judged, **totals)
 
     @property

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.periodicGC.interval": "5min",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise a small batch that touches many months has all their files written by one task, one after another.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickmart.operators.materialize import scratch_folder
 from tickmart.operators.ordering import id_ranges
+from tickmart.operators.sizing import spread
 from tickmart.schema import Table
 from tickmart.session import changed_settings
 from tickmart.sources.storage import Folder
@@ -43,7 +44,7 @@ def replay(job: StreamingJob, warehouse: Warehouse, table: Table, rows: DataFram
     folder = Folder(spark, scratch_folder(spark, "replay"))
     ranges = id_ranges(rows, table.key, deliveries)
     delivery = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(ranges))
-    writer = rows.selectExpr("*", f"CASE {delivery} END AS delivery").write.partitionBy("delivery")
+    writer = spread(rows, table.key).selectExpr("*", f"CASE {delivery} END AS delivery").write.partitionBy("delivery")
     # With a file open per delivery, the rows need no sorting.
     with changed_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": deliveries + 1}):
         writer.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(folder.path)
