@@ -59,7 +59,8 @@ def test_loads_and_corrections_touch_only_the_months_within_their_reach(spark, s
     assert_equals_rebuild(stocked)
 
     maintain.compact(stocked)
-    assert refresh_indicators(stocked) == 0
+    with listed_partitions(FACT_DAILY_STOCK) as price_months:
+        assert (refresh_indicators(stocked), price_months) == (0, set())
 
 
 def test_prices_and_indicators_change_together_or_not_at_all(spark, warehouse, monkeypatch):

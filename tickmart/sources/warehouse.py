@@ -190,7 +190,7 @@ class Warehouse:
     def record_source(self, derived: Table, source: Table) -> None:
         """Note that a ``derived`` table has taken in all that its ``source`` now holds."""
         with self.transaction():
-            self._entry(derived)["source_folders"] = self.folders(source)
+            self._entry(derived)["source_folders"] = sorted(self.folders(source))
 
     def changes_since(self, derived: Table, source: Table) -> Changes | None:
         """What has happened to a divided ``source`` since ``record_source``; None if anything may have."""
@@ -202,7 +202,7 @@ class Warehouse:
 
     def last_key(self, table: Table) -> int:
         """The largest surrogate key, 0 in an empty table. Only attached data has to be scanned for it."""
-        entry = self._entry(table)
+        entry = self._contents["tables"].get(table.name, {"last_key": 0})
         if entry["last_key"] is None:
             entry["last_key"] = self.read(table).selectExpr(f"coalesce(max({table.key}), 0)").first()[0]
         return entry["last_key"]
@@ -269,12 +269,19 @@ class Warehouse:
             return self._write(table, rows)
 
     def rewrite(self, table: Table, folders: Collection[str]) -> None:
-        """Store the rows of some of a table's own folders anew, in one folder per partition."""
+        """Store the rows of some of a table's own folders anew, in one folder per partition.
+
+        To a derived table that has taken in all those rows, this is no change.
+        """
         rows, replaced = self._conformed(self.read_folders(table, folders), table), set(folders)
         with self.transaction():
             entry = self._entry(table)
-            entry["folders"] = [folder for folder in entry["folders"] if folder not in replaced]
+            kept = [folder for folder in entry["folders"] if folder not in replaced]
+            entry["folders"] = kept.copy()
             self._write(table, rows if table.divided else rows.hint("rebalance"))
+            for derived in self._contents["tables"].values():
+                if (seen := set(derived.get("source_folders") or ())) and replaced <= seen:
+                    derived["source_folders"] = sorted(seen - replaced | set(entry["folders"][len(kept) :]))
 
     def set_buckets(self, count: int) -> None:
         """Divide all tables that go by ticker into ``count`` buckets, now and for every later job.
