@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import random
 
 import pytest
 
@@ -96,3 +97,12 @@ def test_a_value_must_fit_its_column_as_the_file_prints_it(spark, tmp_path):
     ]
     tables = {API_PAYLOADS: payloads, TICKER_UNIVERSE: [{"symbol": ticker} for ticker in closes]}
     assert rows_of(payloads_to_sector_report(spark, write_data_set(tmp_path, tables))) == [("Toys", 1, 2.0)]
+
+
+def test_prices_are_written_in_download_order_across_files(cluster_like, tmp_path):
+    ids = random.Random(0).sample(range(40), 40)
+    bodies = {own: f"header\n2026-01-05,1,1,1,1,{2 * own}\n2026-01-02,1,1,1,1,{2 * own + 1}" for own in ids}
+    payloads = [{"payload_id": own, "ticker": "A", "endpoint": "daily", "body": body} for own, body in bodies.items()]
+    downloads = table_of(cluster_like, API_PAYLOADS, payloads)
+    [export] = build_feeds(downloads, None, str(tmp_path), ["stocks"], ticker="A", days=None).values()
+    assert [int(line.split(",")[6]) for line in written_lines(export.path)[1:]] == list(range(80))

@@ -62,7 +62,7 @@ def _listed_payloads(spark: SparkSession, data_dir: str, top: int = 0) -> DataFr
 
 
 def _exported(rows: DataFrame, feed: Feed) -> DataFrame:
-    rows = materialize(rows)
+    rows = extract.in_download_order(rows, feed)
     extract.export_feed(rows, feed, scratch_folder(rows.sparkSession, "feeds"))
     return rows
 

@@ -77,12 +77,13 @@ def price_rows(payloads: DataFrame, days: int | None = None) -> DataFrame:
     """The price feed, one row per quote line, or per each body's first ``days`` of them.
 
     Quotes carry no market cap, so every date of a ticker gets that of its first usable overview.
-    The cap is joined before the bodies are unpacked, once per payload rather than once per quote.
+    The rows come in download order. The cap is joined, and the order made, before the bodies are
+    unpacked: once per payload rather than once per quote.
     """
     overviews = company_overviews(payloads).select("ticker", "payload_id", "market_cap")
     caps = first_per_key(overviews, ["ticker"], "payload_id").drop("payload_id")
     with_cap = lookup(payloads.where("endpoint = 'daily'"), caps, ["ticker"], "payload_id")
-    return daily_quotes(with_cap, days, keep=["market_cap"]).selectExpr(
+    return daily_quotes(with_cap.orderBy("payload_id"), days, keep=["market_cap"]).selectExpr(
         "* EXCEPT (market_cap, daily_return)", "coalesce(market_cap, 0) AS market_cap", "daily_return"
     )
 
