@@ -5,13 +5,15 @@ from __future__ import annotations
 import random
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
+from itertools import groupby
+from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_tables, write_data_set
-from tests.support import rows_of, sorted_rows
+from tests.support import assert_same_rows, duckdb_over, rows_of, sample_data, sorted_rows
 from tickmart import cli
-from tickmart.jobs import backlog, load, maintain
+from tickmart.jobs import backlog, load, maintain, queries
 from tickmart.schema import (
     APPLIED_CHANGES,
     CHANGE_FEED,
@@ -32,6 +34,7 @@ from tickmart.session import changed_settings, run_together
 from tickmart.sources.dataset import read_table, trial_warehouse
 from tickmart.sources.deliveries import DELIVERED_FEEDS, delivered_files, landed_deliveries
 from tickmart.sources.records import FeedError
+from tickmart.sql_files import equivalent_sql
 
 NIGHTS = [date(2026, 5, 14), date(2026, 5, 15), date(2026, 5, 17)]
 
@@ -79,12 +82,16 @@ def spread_data(spark, tmp_path_factory):
     return write_data_set(tmp_path_factory.mktemp("spread"), tables)
 
 
+def write_feed(folder, feed, lines, line_end):
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / feed.file_name).write_bytes(line_end.join([feed.header, *lines, ""]).encode())
+
+
 @pytest.fixture
 def root(tmp_path):
     for day, (line_end, feeds) in FILES.items():
-        (tmp_path / "in" / day).mkdir(parents=True)
         for feed, lines in feeds.items():
-            (tmp_path / "in" / day / feed.file_name).write_bytes(line_end.join([feed.header, *lines, ""]).encode())
+            write_feed(tmp_path / "in" / day, feed, lines, line_end)
     return str(tmp_path / "in")
 
 
@@ -149,10 +156,12 @@ def assert_files_are_loaded(warehouse):
     ]
 
 
-def test_files_with_any_line_end_are_loaded_once_by_the_command_line(spark, warehouse, root, capsys):
+def test_files_with_any_line_end_are_loaded_once_by_the_command_line(spark, warehouse, root, capsys, caplog):
     for shown in (3, 0):
         assert cli.main(["backlog", "-w", warehouse.root, "--deliveries", root], spark) == 0
         assert capsys.readouterr().out.count("price_feed") == shown
+        write_feed(Path(root) / "2026-06-03", PRICE_FEED, [quote("A", "2026-05-28", 9)], "\n")
+    assert "any rows of 2026-06-03 must be delivered anew" in caplog.text
     assert_files_are_loaded(warehouse.reopen())
 
 
@@ -161,16 +170,38 @@ def test_several_runs_and_a_stop_give_the_same_warehouse(spark, warehouse, root,
     content = damaged.read_bytes()
     damaged.write_bytes(content + b'"')
     backlog.load_backlog(warehouse, delivered_files(spark, root), until=date(2026, 6, 1))
-    assert backlog.last_loaded_day(warehouse) == date(2026, 6, 1)
+    assert backlog.loaded_days(warehouse) == {date(2026, 6, 1)}
     with pytest.raises(FeedError, match="2026-06-04/stock_data.csv is never closed"):
         backlog.load_backlog(warehouse.reopen(), delivered_files(spark, root), days_per_step=1)
     stopped = warehouse.reopen()
-    assert (backlog.last_loaded_day(stopped), stopped.last_key(DIM_COMPANY)) == (date(2026, 6, 2), 4)
+    assert (max(backlog.loaded_days(stopped)), stopped.last_key(DIM_COMPANY)) == (date(2026, 6, 2), 4)
     damaged.write_bytes(content)
     backlog.load_backlog(stopped, delivered_files(spark, root))
     assert_files_are_loaded(warehouse.reopen())
 
 
+def as_record(feed, row):
+    if feed is CHANGE_FEED:
+        row = {field: "NULL" if value is None else str(value) for field, value in row.items()}
+    if "raw_line" in row:
+        return row["raw_line"] + '"' * (row["raw_line"].count('"') % 2)
+    return ",".join('"' + row[field].replace('"', '""') + '"' for field in feed.fields if row[field] is not None)
+
+
+def test_months_of_sample_deliveries_load_from_files_as_from_their_tables(spark, tmp_path):
+    data_dir = sample_data("sf0.001")
+    database = duckdb_over(data_dir)
+    for feed in DELIVERED_FEEDS:
+        rows = database.sql(f"SELECT *, received_at::DATE AS day FROM {feed.name} ORDER BY day, 1").to_arrow_table()
+        for day, own in groupby(rows.to_pylist(), lambda row: row["day"]):
+            write_feed(tmp_path / str(day), feed, map(partial(as_record, feed), own), ("\n", "\r\n", "\r")[day.day % 3])
+    warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, *FACT_TABLES)
+    log = backlog.load_backlog(warehouse, delivered_files(spark, str(tmp_path)))
+    companies = warehouse.read(DIM_COMPANY).select(*DIM_COMPANY.columns)
+    for rows, query in ((log, queries.catch_up_log), (companies, queries.catch_up_companies)):
+        assert_same_rows(rows.toArrow(), database.sql(equivalent_sql(query)).to_arrow_table())
+
+
 def test_a_folder_without_deliveries_or_with_an_impossible_day_fails(spark, tmp_path):
     with pytest.raises(FeedError, match="named after a day"):
         delivered_files(spark, str(tmp_path))

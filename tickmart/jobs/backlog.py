@@ -118,15 +118,15 @@ def _load_days(warehouse: Warehouse, deliveries: Deliveries, days: Sequence[date
     )
 
 
-def last_loaded_day(warehouse: Warehouse) -> date | None:
-    """The newest delivery day that has been caught up, if any."""
-    return warehouse.read(DELIVERY_LOG).selectExpr(f"max({DELIVERY_DAY})").first()[0]
+def loaded_days(warehouse: Warehouse) -> set[date]:
+    """The delivery days that have been caught up."""
+    return {day for (day,) in warehouse.read(DELIVERY_LOG).select(DELIVERY_DAY).distinct().collect()}
 
 
 def load_backlog(
     warehouse: Warehouse, deliveries: Deliveries, until: date | None = None, days_per_step: int | None = None
 ) -> DataFrame:
-    """Load the days after the ``last_loaded_day``, up to and with ``until``, and return their part of the log.
+    """Load the days after all ``loaded_days``, up to and with ``until``, and return their part of the log.
 
     The log has the ``lines`` of each day and feed as ``loaded``, ``errors`` or ``skipped`` (short, repeated or stored
     already). Invalid lines and refused changes are kept with their reason, and stay so if their company comes later.
@@ -137,7 +137,10 @@ def load_backlog(
     """
     if days_per_step is not None and days_per_step < 1:
         raise ValueError("A step must take at least one day.")
-    done = last_loaded_day(warehouse) or date.min
+    loaded = loaded_days(warehouse)
+    done = max(loaded, default=date.min)
+    if overtaken := [str(day) for day in deliveries.days if day < done and day not in loaded]:
+        log.warning("Later days are loaded already, so any rows of %s must be delivered anew", ", ".join(overtaken))
     pending = [day for day in deliveries.days if done < day <= (until or date.max)]
     log.info("%d of %d delivery days are to be loaded", len(pending), len(deliveries.days))
     while days := pending[:days_per_step]:
