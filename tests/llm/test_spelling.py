@@ -98,7 +98,7 @@ def test_words_with_a_common_stem_are_spread_over_many_keys(spark):
 def test_odd_rows_and_clashing_columns(spark):
     long_words = " ".join(["Q" * 3000, "q" * 2999, "q" * 3000] * 3)
     rows = [*odd_documents() * 3, (20, long_words), (21, "ÉCOLE Ecole,écoleĀecole×"), (21, "ÉCOLE ÉcolE")]
-    runs = letter_runs(with_clashes(documents(spark, [row for row in rows if row[0] not in (10, 11)])))
+    runs = letter_runs(with_clashes(documents(spark, rows)))
     words = [word for (word,) in rows_of(runs, "word")]
     assert words[-6:] == ["École", "ecole", "école", "ecole×", "École", "École"]
     with_nulls = with_clashes(runs.select("word").union(occurrences_of(spark, [None, ""] * 3)))

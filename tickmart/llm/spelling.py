@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickmart.llm.fm_index import LEFT, RIGHT, BidirectionalIndex
 from tickmart.llm.text import ascii_lower
@@ -31,6 +32,7 @@ from tickmart.session import shuffle_partitions
 LATIN_LETTERS = r"[A-Za-zÀ-ÿ]+"
 # So many searches advance together; each may branch into a pattern per letter of the alphabet.
 _SEARCHES_AT_ONCE = 2**12
+_FOUND = pa.schema({"word": pa.string(), "n_near": pa.int64(), "form": pa.string(), "form_n": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,10 @@ def place_words(words: DataFrame, variants: Variants, keep: Keep) -> DataFrame:
 
 def _search_shard(placed: pa.Table) -> pa.Table:
     """For each word that the shard's searches pair with others: how many, and the most frequent of them."""
+    _, keys, members = np.unique(placed["key"].to_numpy(), return_inverse=True, return_counts=True)
+    # A word that is alone under its key can neither find nor be found there.
+    if not len(placed := placed.filter(members[keys] > 1)):
+        return _FOUND.empty_table()
     vocabulary = placed.group_by("word", use_threads=False).aggregate([("n", "max")]).sort_by("word")
     words, counts = vocabulary["word"].combine_chunks(), vocabulary["n_max"].to_numpy()
     index, by_merit = BidirectionalIndex(words), np.argsort(-counts, kind="stable")
@@ -105,15 +111,14 @@ def _search_shard(placed: pa.Table) -> pa.Table:
                 np.minimum.at(best, one, merits[other])
     paired = np.flatnonzero(n_near)
     partners = by_merit[best[paired]]
-    found = {"n_near": n_near[paired], "form": words.take(partners), "form_n": counts[partners]}
-    return pa.table({"word": words.take(paired), **found})
+    return pa.table([words.take(paired), n_near[paired], words.take(partners), counts[partners]], schema=_FOUND)
 
 
 def _with_forms(words: DataFrame, letters: int, variants: Variants, keep: Keep) -> DataFrame:
     # Each word is placed for two lengths and two halves.
     shards = max(math.ceil(4 * letters / variants.shard_letters), shuffle_partitions(words.sparkSession))
-    placed = place_words(words, variants, keep).withColumn("shard", F.pmod("key", F.lit(shards))).drop("key")
-    found = placed.groupBy("shard").applyInArrow(_search_shard, "word string, n_near long, form string, form_n long")
+    placed = place_words(words, variants, keep).withColumn("shard", F.pmod("key", F.lit(shards)))
+    found = placed.groupBy("shard").applyInArrow(_search_shard, from_arrow_schema(_FOUND))
     by_word = union_all([words, found]).groupBy("word")
     merged = by_word.agg(
         F.expr("max(n) AS n"),
