@@ -49,20 +49,15 @@ def export_universe(universe: DataFrame, feed_dir: str) -> Export:
     return ranking
 
 
-def in_download_order(rows: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's rows by payload and position, which decides the copy of a repeated row that a load keeps.
-
-    The price rows, by far the most, are made in that order. The others are parsed once and then sorted.
-    """
-    if feed is PRICE_FEED:
-        return rows
-    return materialize(rows).orderBy(*[column for column in ("payload_id", "position") if column in rows.columns])
-
-
 def export_feed(
     rows: DataFrame, feed: Feed, feed_dir: str, full_precision: bool = False, allow_empty: bool = True
 ) -> Export:
-    """Write feed rows that are ``in_download_order``."""
+    """Write feed rows in download order, which decides the copy of a repeated row that a load keeps.
+
+    Price rows, by far the most, are made in that order. Any other ``rows`` are read twice, once to plan their sort.
+    """
+    if feed is not PRICE_FEED:
+        rows = rows.orderBy(*[column for column in ("payload_id", "position") if column in rows.columns])
     matches = None
     if "matched" in rows.columns:
         rows, matches = measured(rows, matched="count_if(matched)")
@@ -104,7 +99,7 @@ def build_feeds(
         chosen, exports = where_chosen(payloads, "ticker", ticker), {}
 
     def export(feed: Feed, build_rows: Callable[[DataFrame], DataFrame]) -> Export:
-        rows = in_download_order(build_rows(chosen), feed)
+        rows = build_rows(chosen) if feed is PRICE_FEED else materialize(build_rows(chosen))
         return export_feed(rows, feed, feed_dir, full_precision, allow_empty=False)
 
     builders = {
