@@ -63,6 +63,11 @@ def test_a_file_of_bare_carriage_returns_is_spread_over_tasks(spark, tmp_path):
         assert rows_of(per_task, "sum(count)", "max(count) <= 1001") == [(5000, True)]
 
 
+def test_a_letter_of_another_encoding_hides_no_line_end(spark, tmp_path):
+    (tmp_path / "feed.csv").write_bytes("header\ncafé\ncafé\rcafé\r\nend".encode("latin-1"))
+    assert texts(spark, tmp_path) == [*["caf\N{REPLACEMENT CHARACTER}"] * 3, "end"]
+
+
 def test_compressed_files_are_read_and_quoted_line_ends_are_reported(spark, tmp_path, caplog):
     (tmp_path / "feed.csv.gz").write_bytes(gzip.compress(b'header\r5" disk\r3" disk\rlast\r'))
     assert texts(spark, tmp_path) == ['5" disk\r3" disk', "last"]

@@ -81,13 +81,15 @@ def _by_splitting(spark: SparkSession, paths: Sequence[str]) -> dict[_Splitting,
 
 def _read_lines(spark: SparkSession, paths: list[str], splitting: _Splitting, multiline: bool) -> DataFrame:
     unpaired = """(octet_length(line) - octet_length(replace(line, '"'))) % 2""" if multiline else "0"
-    lines = spark.read.text(paths, lineSep=splitting.separator).selectExpr(
+    pieces = spark.read.text(paths, lineSep=splitting.separator).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_name AS file",
         "_metadata.file_block_start AS start",
         f"{splitting.surplus} AS surplus",
-        f"explode({_LINES_OF_PIECE[splitting.separator]}) AS line",
+        # A byte of another encoding could otherwise pass for the start of a character, and swallow a line end.
+        "make_valid_utf8(value) AS value",
     )
+    lines = pieces.selectExpr("* EXCEPT (value)", f"explode({_LINES_OF_PIECE[splitting.separator]}) AS line")
     return lines.selectExpr("*", "monotonically_increasing_id() AS place", f"{unpaired} AS unpaired")
 
 
