@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -10,10 +11,12 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.texts import Documents, documents, odd_documents, sample_rows, with_clashes
 from tests.support import rows_of, sample_data, sorted_rows
-from tickmart.llm import corpus, queries
+from tickmart.llm import corpus, long_words, queries
 from tickmart.llm.lattice import END, PieceModel, PieceTrie, piece_model, read_piece_model
 from tickmart.llm.likelihood import fit_lattice_model, score_documents
 
@@ -77,6 +80,55 @@ def test_a_step_of_fitting_counts_the_pieces_of_every_segmentation(spark):
     assert np.exp(fitted) == pytest.approx(uses / uses.sum(), rel=1e-4)
 
 
+def piece_uses(edge_uses, model: PieceModel) -> np.ndarray:
+    return sum(np.bincount(pieces, uses, len(model.pieces)) for pieces, uses in edge_uses)
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.text("abxé?", min_size=1, max_size=40), min_size=1, max_size=4), st.integers(1, 9))
+def test_segments_of_any_size_give_the_sums_of_the_whole_lattice(texts, segment_bytes):
+    trie, words, counts = PieceTrie(SMALL.pieces), pa.array(texts, pa.binary()), np.arange(len(texts)) + 1
+    whole, chained = trie.lattice(words), long_words.LongWords(trie, words, segment_bytes)
+    assert chained.log_marginals(SMALL.log_probs)[0] == pytest.approx(whole.log_marginals(SMALL.log_probs)[0], 1e-12)
+    expected = piece_uses([(whole.pieces, whole.edge_uses(SMALL.log_probs, counts))], SMALL)
+    assert piece_uses(chained.edge_uses(SMALL.log_probs, counts), SMALL) == pytest.approx(expected, 1e-9)
+
+
+@pytest.mark.parametrize("letters, length", [(b"-", 2**23), (b"0123456789abcdef", 2**21)])
+def test_a_huge_word_is_spelled_whole_in_a_few_times_its_own_memory(letters, length):
+    model = read_piece_model(corpus.tokenizer_path(corpus.PIECE_VOCABULARY))
+    # The word is made up for the test.
+    word = np.random.default_rng(0).choice(np.frombuffer(letters, np.uint8), length).tobytes()
+    trie, words = PieceTrie(model.pieces), pa.array([word])
+    tracemalloc.start()
+    try:
+        uses = piece_uses(long_words.edge_uses(trie, words, model.log_probs, np.array([3])), model)
+        assert tracemalloc.get_traced_memory()[1] < 40 * length
+    finally:
+        tracemalloc.stop()
+    assert uses @ list(map(len, model.pieces)) == pytest.approx(3 * (length + 1))
+
+
+def test_texts_without_spaces_are_fitted_and_scored_whole(spark):
+    chooser, edge = random.Random(0), long_words.SEGMENT_BYTES
+    # The texts are made up for the test.
+    words = ["".join(chooser.choices("abxé", k=length)) for length in (edge // 2, edge, 3 * edge, 150_000)]
+    runs = ["x" * length for length in (edge, edge + 1, 2 * edge - 1, 9001)]
+    rows = list(enumerate([*words, " ".join(words[:3]), *runs]))
+    model = fit_lattice_model(documents(spark, rows), SMALL, steps=1)
+    tokens = pa.array([word for _, text in rows for word in text.split()], pa.binary())
+    whole = PieceTrie(SMALL.pieces).lattice(tokens)
+    uses = piece_uses([(whole.pieces, whole.edge_uses(SMALL.log_probs, np.ones(len(tokens))))], SMALL)
+    uses += len(SMALL.pieces) * np.exp(SMALL.log_probs)
+    uses[END] += len(rows)
+    # Fitting rounds the uses of each edge to a 65,536th.
+    rounding = np.bincount(whole.pieces, minlength=len(uses)) * 2.0**-17
+    assert np.allclose(np.exp(model.fitted) * uses.sum(), uses, rtol=1e-5, atol=rounding)
+    fitted = text_scorer(PieceModel(SMALL.pieces, model.fitted))
+    scored = sorted_rows(score_documents(documents(spark, rows), model, broadcast_bytes=20_000), "doc_id", "score")
+    assert scored == [pytest.approx((doc_id, fitted(text)), rel=1e-9) for doc_id, text in rows]
+
+
 def test_vocabularies_become_distributions_in_which_no_byte_is_impossible():
     stored = read_piece_model(corpus.tokenizer_path(corpus.PIECE_VOCABULARY))
     for model in (SMALL, stored):
@@ -92,10 +144,10 @@ def test_odd_rows_and_clashing_columns_whatever_is_broadcast(cluster_like, broad
     training = [row for row in rows if row[0] not in (6, 8, 10, 11)]
     model = fit_lattice_model(with_clashes(documents(cluster_like, training)), SMALL)
     scored = score_documents(with_clashes(documents(cluster_like, rows)), model, broadcast_bytes)
-    fitted, given = text_scorer(PieceModel(SMALL.pieces, model.fitted)), text_scorer(SMALL)
+    fitted, unfitted = text_scorer(PieceModel(SMALL.pieces, model.fitted)), text_scorer(SMALL)
     found = rows_of(scored, "string(doc_id)", "* EXCEPT (doc_id, surprise)")
     for (doc_id, text), base in zip(rows, baseline(rows, training)):
-        expected = pytest.approx((*base, fitted(text), given(text)), rel=1e-9)
+        expected = pytest.approx((*base, fitted(text), unfitted(text)), rel=1e-9)
         found.remove(next(row for row in found if str(row[0]) == str(doc_id) and row[1:] == expected))
     assert not found
 
@@ -103,12 +155,13 @@ def test_odd_rows_and_clashing_columns_whatever_is_broadcast(cluster_like, broad
 def test_the_sample_corpus_equals_brute_force_and_held_out_texts_become_likelier(spark):
     rows = sorted(sample_rows("documents", "doc_id", "text", scale="sf0.001"))
     training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 7 != 2]
-    given = text_scorer(read_piece_model(corpus.tokenizer_path(corpus.PIECE_VOCABULARY)))
+    unfitted = text_scorer(read_piece_model(corpus.tokenizer_path(corpus.PIECE_VOCABULARY)))
     train_tokens = sum(len(tokens_of(text)) for _, text in training)
     scored = queries.lattice_scores(spark, sample_data("sf0.001"))
     columns = ["doc_id", "int(held_out)", "train_tokens", "n_tokens", "n_known", "base_score", "vocabulary_score"]
     for found, row, base in zip(sorted_rows(scored, *columns), rows, baseline(rows, training), strict=True):
-        assert found == pytest.approx((row[0], int(row not in training), train_tokens, *base, given(row[1])), rel=1e-9)
+        expected = (row[0], int(row not in training), train_tokens, *base, unfitted(row[1]))
+        assert found == pytest.approx(expected, rel=1e-9)
     assert rows_of(scored.where("held_out"), "sum(score) > 0.8 * sum(vocabulary_score)") == [(True,)]
 
 

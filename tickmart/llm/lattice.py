@@ -21,6 +21,8 @@ from tickmart.llm import arrays
 
 # The number of the empty piece, which ends a text.
 END = 0
+# So many bytes of words share a lattice, which takes about a hundred times as many.
+LATTICE_BYTES = 2**17
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -67,17 +69,19 @@ class _Sweep:
 
     def __init__(self, sources: np.ndarray, targets: np.ndarray, pieces: np.ndarray, steps: np.ndarray):
         order = np.argsort(steps[targets] * len(steps) + targets)
-        self._sources, self._pieces, self._size = sources[order], pieces[order], len(steps)
+        self._sources, self._pieces = sources[order], pieces[order]
         self._bounds = arrays.run_bounds(targets[order])
         self._places = targets[order[self._bounds[:-1]]]
         self._turns = arrays.run_bounds(steps[self._places])
 
-    def __call__(self, log_probs: np.ndarray) -> np.ndarray:
-        totals, weights = np.zeros(self._size), log_probs[self._pieces]
+    def __call__(self, log_probs: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Complete the ``totals``, which come as the weights of paths that start at each place, in any columns."""
+        weights = log_probs[self._pieces].reshape(-1, *[1] * (totals.ndim - 1))
         for first, beyond in pairwise(self._turns.tolist()):
             edges, places = slice(self._bounds[first], self._bounds[beyond]), self._places[first:beyond]
             arriving = totals[self._sources[edges]] + weights[edges]
-            totals[places] = np.logaddexp.reduceat(arriving, self._bounds[first:beyond] - edges.start)
+            arrived = np.logaddexp.reduceat(arriving, self._bounds[first:beyond] - edges.start)
+            totals[places] = np.logaddexp(totals[places], arrived)
         return totals
 
 
@@ -89,22 +93,31 @@ class Lattice(NamedTuple):
     pieces: np.ndarray
     offsets: np.ndarray
 
-    def _words(self) -> np.ndarray:
+    def words(self) -> np.ndarray:
+        """The word of each place."""
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
-    def _forward(self) -> _Sweep:
-        return _Sweep(self.starts, self.ends, self.pieces, np.arange(self.offsets[-1]) - self.offsets[self._words()])
+    def forward(self) -> _Sweep:
+        return _Sweep(self.starts, self.ends, self.pieces, np.arange(self.offsets[-1]) - self.offsets[self.words()])
+
+    def backward(self) -> _Sweep:
+        return _Sweep(self.ends, self.starts, self.pieces, self.offsets[self.words() + 1] - np.arange(self.offsets[-1]))
+
+    def _certain_at(self, places: np.ndarray) -> np.ndarray:
+        totals = np.full(self.offsets[-1], -np.inf)
+        totals[places] = 0
+        return totals
 
     def log_marginals(self, *models: np.ndarray) -> list[np.ndarray]:
         """The log probability of each word, over all its segmentations, under each of some sets of piece scores."""
-        forward = self._forward()
-        return [forward(log_probs)[self.offsets[1:] - 1] for log_probs in models]
+        forward = self.forward()
+        return [forward(log_probs, self._certain_at(self.offsets[:-1]))[self.offsets[1:] - 1] for log_probs in models]
 
     def edge_uses(self, log_probs: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each edge is expected to be taken, if the words occur ``counts`` times."""
-        words, last_places = self._words(), self.offsets[1:] - 1
-        before = self._forward()(log_probs)
-        after = _Sweep(self.ends, self.starts, self.pieces, last_places[words] - np.arange(len(words)))(log_probs)
+        words, last_places = self.words(), self.offsets[1:] - 1
+        before = self.forward()(log_probs, self._certain_at(self.offsets[:-1]))
+        after = self.backward()(log_probs, self._certain_at(last_places))
         own, through = words[self.starts], before[self.starts] + log_probs[self.pieces] + after[self.ends]
         return counts[own] * np.exp(through - before[last_places][own])
 
@@ -114,15 +127,16 @@ class PieceTrie:
 
     def __init__(self, pieces: list[bytes]):
         numbers, parents, self._levels = {piece: number for number, piece in enumerate(pieces)}, {b"": 0}, []
-        for length in range(1, max(map(len, pieces)) + 1):
+        self.longest = max(map(len, pieces))
+        for length in range(1, self.longest + 1):
             prefixes = sorted({piece[:length] for piece in pieces if len(piece) >= length})
             branches = pa.array([parents[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes], pa.int32())
             self._levels.append((branches, np.array([numbers.get(prefix, -1) for prefix in prefixes], np.int32)))
             parents = {prefix: node for node, prefix in enumerate(prefixes)}
 
-    def lattice(self, words: pa.Array) -> Lattice:
+    def lattice(self, words: pa.Array, word_start: bytes = b" ") -> Lattice:
         """Every occurrence of a piece in the binary ``words``. A line end, which no piece holds, stops each walk."""
-        data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(b" ", words, b"\n", b""))
+        data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(word_start, words, b"\n", b""))
         starts, nodes, edges = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32), []
         for depth, (branches, spelled) in enumerate(self._levels):
             nodes = pc.index_in(nodes << 8 | data[starts + depth], branches).fill_null(-1).to_numpy()

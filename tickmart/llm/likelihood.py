@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.llm import arrays
-from tickmart.llm.lattice import END, PieceModel, PieceTrie
+from tickmart.llm.lattice import END, LATTICE_BYTES, PieceModel, PieceTrie
+from tickmart.llm.long_words import edge_uses, log_marginals
 from tickmart.operators.joins import lookup
 from tickmart.operators.materialize import measured, store, working_tables
 
-# A lattice takes about a hundred times the bytes of its words.
-_LATTICE_BYTES = 2**17
 # Expected uses are added up as whole multiples of this, so that the order of the sums cannot change them.
 _USE_UNIT = 2.0**-16
 # What a broadcast word takes beside its letters: an offset, a count and two scores.
@@ -63,10 +62,9 @@ def _expected_uses(counts: DataFrame, trie: Callable[[], PieceTrie], log_probs:
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = np.zeros(len(log_probs))
-        for block in arrays.blocks(batches, "word", _LATTICE_BYTES):
-            lattice = trie().lattice(block["word"])
-            edge_units = np.rint(lattice.edge_uses(log_probs, block["count"].to_numpy()) / _USE_UNIT)
-            units += np.bincount(lattice.pieces, edge_units, len(units))
+        for block in arrays.blocks(batches, "word", LATTICE_BYTES):
+            for pieces, uses in edge_uses(trie(), block["word"], log_probs, block["count"].to_numpy()):
+                units += np.bincount(pieces, np.rint(uses / _USE_UNIT), len(units))
         yield pa.record_batch({"piece": np.flatnonzero(units), "units": units[units > 0]})
 
     totals = arrays.map_batches(counts, add_up, "piece long, units double").groupBy("piece").sum("units")
@@ -105,8 +103,8 @@ class _WordScorer:
         self.end_scores = np.array([log_probs[END] for log_probs in models]) / math.log(10)
 
     def __call__(self, words: pa.Array) -> np.ndarray:
-        blocks = arrays.blocks([pa.record_batch({"word": words})], "word", _LATTICE_BYTES)
-        scores = [self._trie.lattice(block["word"]).log_marginals(*self._models) for block in blocks]
+        blocks = arrays.blocks([pa.record_batch({"word": words})], "word", LATTICE_BYTES)
+        scores = [log_marginals(self._trie, block["word"], *self._models) for block in blocks]
         return np.hstack([np.empty((len(self._models), 0)), *scores]) / math.log(10)
 
 
@@ -148,7 +146,8 @@ def score_documents(docs: DataFrame, model: LatticeModel, broadcast_bytes: int =
     of different lengths compare. ``broadcast_bytes`` bounds the common words and affects no result.
 
     A null text is empty and scores its end alone. Each row is scored by itself, so ids may be null or repeated, and
-    equal texts tie. Other columns are ignored, and an empty table gives an empty result.
+    equal texts tie. A text without spaces is one word, and is summed exactly however long it is. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     spark, vocabulary = docs.sparkSession, model.vocabulary
     scorer = arrays.per_worker(spark, _WordScorer, vocabulary.pieces, model.fitted, vocabulary.log_probs)
