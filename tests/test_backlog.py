@@ -162,9 +162,31 @@ def test_files_with_any_line_end_are_loaded_once_by_the_command_line(spark, ware
         assert capsys.readouterr().out.count("price_feed") == shown
         write_feed(Path(root) / "2026-06-03", PRICE_FEED, [quote("A", "2026-05-28", 9)], "\n")
     assert "any rows of 2026-06-03 must be delivered anew" in caplog.text
+    assert cli.main(["backlog", "-w", warehouse.root, "--deliveries", root, "--reconcile"], spark) == 0
+    assert [line[1:11] for line in capsys.readouterr().out.splitlines() if "late" in line] == ["2026-06-03"]
     assert_files_are_loaded(warehouse.reopen())
 
 
+def test_reconciling_finds_lines_that_came_or_went_after_their_day_was_loaded(spark, warehouse, root):
+    backlog.load_backlog(warehouse, delivered_files(spark, root), until=date(2026, 6, 1))
+    first_day, (line_end, feeds) = Path(root) / "2026-06-01", FILES["2026-06-01"]
+    write_feed(first_day, PRICE_FEED, [*feeds[PRICE_FEED], quote("A", "2026-05-28", 9)], line_end)
+    write_feed(first_day, CHANGE_FEED, feeds[CHANGE_FEED][:1], line_end)
+    report = backlog.reconcile(warehouse, delivered_files(spark, root))
+    found = rows_of(report, f"day({DELIVERY_DAY})", "feed", "delivered", "logged", "status")
+    assert found[:4] == [
+        (1, "company_changes", 1, 2, "withdrawn"),
+        (1, "company_feed", 1, 1, "loaded"),
+        (1, "price_feed", 4, 3, "late"),
+        (2, "company_changes", 2, 0, "pending"),
+    ]
+    assert [row[-1] for row in found[4:]] == ["pending"] * 5
+
+
+def test_nothing_is_to_be_reconciled_without_deliveries(spark, empty_data):
+    assert backlog.reconcile(*waiting(spark, empty_data)).collect() == []
+
+
 def test_several_runs_and_a_stop_give_the_same_warehouse(spark, warehouse, root, tmp_path):
     damaged = tmp_path / "in" / "2026-06-04" / PRICE_FEED.file_name
     content = damaged.read_bytes()

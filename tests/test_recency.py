@@ -4,12 +4,23 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import listed_partitions, month_folders, rows_of, sample_data, sorted_rows, table_of, unreadable
+from tests.support import (
+    frame,
+    listed_partitions,
+    month_folders,
+    rows_of,
+    sample_data,
+    sorted_rows,
+    table_of,
+    unreadable,
+)
 from tickmart import cli
+from tickmart.jobs import load, maintain
 from tickmart.models.queries import fair_value_model
 from tickmart.plans import queries, reports
-from tickmart.schema import DIM_COMPANY, FACT_DAILY_STOCK, FACT_FINANCIALS
+from tickmart.schema import DIM_COMPANY, FACT_DAILY_STOCK, FACT_FINANCIALS, PRICE_FEED
 from tickmart.sources.dataset import attach_tables, read_table
+from tickmart.sources.month_index import TRADED_MONTHS, refresh_month_index
 from tickmart.sources.warehouse import Warehouse
 
 # The versions by key, and the months in which each has a price on the 5th and the 20th.
@@ -29,15 +40,34 @@ def listed(report):
     return rows_of(report, "ticker", "string(full_date)")
 
 
-@pytest.fixture(scope="module")
-def market(spark, tmp_path_factory):
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("market")))
+def stocked(spark, folder):
+    warehouse = Warehouse(spark, str(folder))
     warehouse.append(DIM_COMPANY, companies(spark))
     days = [(key, 100 * month + day) for key, months in MONTHS.items() for month in months for day in (5, 20)]
     warehouse.append(FACT_DAILY_STOCK, prices(spark, days))
     return warehouse
 
 
+@pytest.fixture(scope="module")
+def market(spark, tmp_path_factory):
+    return stocked(spark, tmp_path_factory.mktemp("market"))
+
+
+@pytest.fixture
+def indexed(spark, tmp_path):
+    warehouse = stocked(spark, tmp_path)
+    assert cli.main(["maintain", "index", "-w", warehouse.root], spark) == 0
+    return warehouse.reopen()
+
+
+def search(warehouse, ticker, limit=100):
+    """The length of a ticker's list, and the months of prices that were opened for it."""
+    with listed_partitions(FACT_DAILY_STOCK) as months, listed_partitions(TRADED_MONTHS) as buckets:
+        length = len(listed(queries.recent_prices(warehouse.spark, warehouse.root, ticker, limit)))
+    assert len(buckets) <= 1
+    return length, sorted(months)
+
+
 @pytest.mark.parametrize(
     ("ticker", "limit", "oldest_month", "expected"),
     [
@@ -74,6 +104,32 @@ def test_the_command_line_also_stops_early_when_it_follows_versions(spark, marke
     assert capsys.readouterr().out.count("MOVED") == 3
 
 
+def test_the_index_leads_straight_to_a_tickers_months(spark, indexed, capsys):
+    assert search(indexed, "GONE") == (6, [202501, 202502, 202504])
+    assert search(indexed, "GONE", 2) == (2, [202504])
+    assert search(indexed, "NO'BODY") == (0, [])
+    command = ["report", "recent_prices", "-w", indexed.root, "--ticker", "MOVED", "--follow-versions"]
+    with listed_partitions(FACT_DAILY_STOCK) as months:
+        assert cli.main(command, spark) == 0
+    assert (capsys.readouterr().out.count("MOVED"), months) == (4, {202506, 202508})
+
+
+def test_the_index_follows_loads_and_hides_no_row_that_it_has_not_seen(spark, indexed):
+    lines = [(1, "GONE,2025-07-31,1,1,1,1,1,1,0"), (2, "GONE,2025-04-01,1,1,1,1,1,1,0")]
+    with listed_partitions(FACT_DAILY_STOCK) as months:
+        load.load_facts(indexed, PRICE_FEED, frame(spark, "line_id long, raw_line string", lines))
+        assert refresh_month_index(indexed) == 0
+    assert (months, search(indexed, "GONE")) == ({202504, 202507}, (8, [202501, 202502, 202504, 202507]))
+
+    indexed.append(FACT_DAILY_STOCK, prices(spark, [(3, 20250307), (1, 20250507)]))
+    assert search(indexed, "GONE", 5) == (5, [202503, 202504, 202505, 202507])
+    assert refresh_month_index(indexed) == 1
+    indexed.set_buckets(3)
+    assert search(indexed, "GONE", 5) == (5, [202503, 202504, 202507])
+    maintain.reset(indexed)
+    assert search(indexed, "GONE") == (0, [])
+
+
 def test_attached_rows_take_their_places_among_the_written_months(spark, warehouse, tmp_path):
     prices(spark, [(1, 20250901), (1, 20250310), (1, 20240101)]).write.parquet(f"{tmp_path}/outside")
     warehouse.attach(FACT_DAILY_STOCK, f"{tmp_path}/outside")

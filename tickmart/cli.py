@@ -11,8 +11,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmart.jobs import backlog, etl, extract, indicators, load, maintain
+from tickmart.jobs import backlog, etl, extract, indicators, load, maintain, valuations
 from tickmart.jobs import queries as job_queries
+from tickmart.jobs.derived import DERIVED_TABLES
 from tickmart.jobs.publish import publish, publish_changes
 from tickmart.models import queries as model_queries
 from tickmart.operators.recency import Stretch
@@ -41,6 +42,7 @@ from tickmart.sources.database import SETTINGS_PREFIX, configured_database
 from tickmart.sources.dataset import MissingTable, attach_tables, read_table
 from tickmart.sources.deliveries import DELIVERED_FEEDS, delivered_files, landed_deliveries
 from tickmart.sources.feed_files import read_feed, read_universe
+from tickmart.sources.month_index import price_stretches, refresh_month_index
 from tickmart.sources.records import FeedError
 from tickmart.sources.warehouse import Warehouse, WriteConflict
 from tickmart.streaming import averages, downloads, loads, prices
@@ -64,8 +66,8 @@ STREAMS = {
 _GROWING_TABLES = (
     *STAR_SCHEMA,
     *LOAD_RECORDS,
+    *DERIVED_TABLES,
     averages.LIVE_AVERAGES,
-    indicators.DAILY_INDICATORS.values,
     downloads.QUOTES,
     downloads.MERGED_STATEMENTS,
     downloads.BODIES_WITHOUT_QUOTES,
@@ -77,8 +79,9 @@ MAINTENANCE = {
     "retry": lambda warehouse: [load.retry_rejected(warehouse, feed) for feed in FACT_FEEDS],
     "rekey": maintain.rekey_facts,
     "history": maintain.repair_history,
-    "valuations": maintain.refresh_valuations,
+    "valuations": valuations.refresh_valuations,
     "indicators": indicators.refresh_indicators,
+    "index": refresh_month_index,
     "holidays": maintain.refresh_holidays,
     "compact": lambda warehouse: maintain.compact(warehouse, _GROWING_TABLES),
     "unused": lambda warehouse: print(*warehouse.unused_folders(), sep="\n"),
@@ -169,7 +172,10 @@ def _backlog(spark: SparkSession, args: argparse.Namespace) -> None:
         deliveries = delivered_files(spark, args.deliveries, args.escaped_quotes, not args.single_line)
     else:
         deliveries = landed_deliveries({feed: read_table(spark, args.landed, feed.landing) for feed in DELIVERED_FEEDS})
-    warehouse = _open(spark, args, must_exist=False)
+    warehouse = _open(spark, args, must_exist=args.reconcile)
+    if args.reconcile:
+        _deliver(backlog.reconcile(warehouse, deliveries), args)
+        return
     load.create_warehouse(warehouse)
     load.load_calendar(warehouse)
     _deliver(backlog.load_backlog(warehouse, deliveries, args.until, args.days_per_step), args)
@@ -191,7 +197,7 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Retry rejected lines, repair fact keys or history, rebuild derived tables, compact, or list unused folders."""
+    """Retry rejected lines, repair fact keys or history, refresh derived tables, compact, or list unused folders."""
     MAINTENANCE[args.task](_open(spark, args))
 
 
@@ -221,7 +227,8 @@ def _report_facts(warehouse: Warehouse, table: Table, args: argparse.Namespace)
     """No more of a fact table than the report needs."""
     report, follow = REPORTS[args.name], partial(follow_versions, companies=warehouse.read(DIM_COMPANY), table=table)
     if report is reports.recent_prices and not (args.follow_versions and warehouse.attached_folders(table)):
-        return [stretch.then(follow) if args.follow_versions else stretch for stretch in warehouse.stretches(table)]
+        stretches = price_stretches(warehouse, args.ticker)
+        return [stretch.then(follow) for stretch in stretches] if args.follow_versions else stretches
     facts = warehouse.read_newest(table) if reports.NEWEST_ONLY.get(report) is table else warehouse.read(table)
     return follow(facts) if args.follow_versions else facts
 
@@ -299,6 +306,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--landed", metavar="DATA", help="a data set with the landing tables of feeds and changes")
     added.add_argument("--until", type=date.fromisoformat, help="the last day to load")
     added.add_argument("--days-per-step", type=_positive, help="save progress after so many days")
+    added.add_argument("--reconcile", action="store_true", help="load nothing; compare the deliveries with the log")
     added.add_argument("--escaped-quotes", action="store_true", help="read a doubled quote as a quote")
     added.add_argument("--single-line", action="store_true", help="end a record at every line end, even if quoted")
 

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.jobs.indicators import follow_prices
+from tickmart.jobs.derived import follow_facts
 from tickmart.operators.joins import union_all
 from tickmart.operators.materialize import materialize, materialize_measured
 from tickmart.operators.sizing import spread
@@ -37,7 +37,7 @@ from tickmart.schema import (
     Feed,
 )
 from tickmart.session import run_together
-from tickmart.sources.deliveries import Deliveries
+from tickmart.sources.deliveries import DELIVERED_FEEDS, Deliveries
 from tickmart.sources.feed_files import with_fields
 from tickmart.sources.warehouse import Warehouse
 
@@ -114,7 +114,7 @@ def _load_days(warehouse: Warehouse, deliveries: Deliveries, days: Sequence[date
         warehouse.spark,
         partial(_keep_rejects, warehouse, outcomes),
         partial(warehouse.append, DELIVERY_LOG, union_all(tallies).hint("rebalance")),
-        partial(follow_prices, warehouse),
+        partial(follow_facts, warehouse),
     )
 
 
@@ -133,7 +133,8 @@ def load_backlog(
 
     All days, or ``days_per_step`` at a time, take effect together or not at all. So a run after a stop goes on where
     that one ended, and no day is applied twice. Nor is a day reopened for rows that reach it afterwards: give an
-    ``until`` before today while deliveries are still arriving. The line ids of a day and feed must be unique.
+    ``until`` before today while deliveries are still arriving, and let ``reconcile`` find rows that came too late.
+    The line ids of a day and feed must be unique.
     """
     if days_per_step is not None and days_per_step < 1:
         raise ValueError("A step must take at least one day.")
@@ -149,3 +150,26 @@ def load_backlog(
         log.info("Loaded the deliveries from %s to %s", days[0], days[-1])
         pending = pending[len(days) :]
     return warehouse.read(DELIVERY_LOG).where(f"{DELIVERY_DAY} > DATE '{done}'").orderBy(DELIVERY_DAY, "feed")
+
+
+def reconcile(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
+    """Per day and feed, the lines that are ``delivered`` by now, those that were ``logged`` by a load, and a status.
+
+    That is ``pending`` after the last loaded day, and ``loaded`` where the counts agree. ``late`` marks lines that came
+    when their day was closed, which no load will take unless they are delivered anew; ``withdrawn`` marks lines that
+    were loaded and are gone from the deliveries. Only counts are compared, in one pass, and nothing is written.
+    """
+    days, done = deliveries.days or [date.min], max(loaded_days(warehouse), default=date.min)
+    marks = [
+        deliveries.read(feed, days).selectExpr(DELIVERY_DAY, f"'{feed.name}' AS feed", "true AS is_line")
+        for feed in DELIVERED_FEEDS
+    ]
+    status = f"""CASE WHEN {DELIVERY_DAY} > DATE '{done}' THEN 'pending' WHEN delivered > logged THEN 'late'
+        WHEN delivered < logged THEN 'withdrawn' ELSE 'loaded' END"""
+    return (
+        union_all([*marks, warehouse.read(DELIVERY_LOG)])
+        .groupBy(DELIVERY_DAY, "feed")
+        .agg(F.expr("count(is_line) AS delivered"), F.expr("coalesce(sum(lines), 0) AS logged"))
+        .withColumn("status", F.expr(status))
+        .orderBy(DELIVERY_DAY, "feed")
+    )

@@ -190,9 +190,3 @@ def refresh_indicators(warehouse: Warehouse) -> int:
         warehouse.record_source(table.values, FACT_DAILY_STOCK)
     log.info("%s: %d rows written", table.values.name, count)
     return count
-
-
-def follow_prices(warehouse: Warehouse) -> None:
-    """Refresh the indicators if the warehouse keeps them. Every job that changes prices ends with this."""
-    if DAILY_INDICATORS.values.name in warehouse.table_names():
-        refresh_indicators(warehouse)

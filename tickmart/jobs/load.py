@@ -3,7 +3,7 @@
 A load adds the first valid line of each key that is not stored yet and never changes a stored row, so
 running it again adds nothing. Invalid lines go to the table ``rejected_lines`` with their reason.
 Within one load, ``line_id`` must be unique and give the order of the lines. A warehouse that keeps
-indicators has them brought up to date in the same step.
+derived tables has them brought up to date in the same step.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tickmart.jobs.indicators import follow_prices
+from tickmart.jobs.derived import follow_facts
 from tickmart.operators.materialize import materialize_measured
 from tickmart.operators.ordering import id_ranges, number_rows
 from tickmart.operators.selection import first_per_key
@@ -191,7 +191,7 @@ def load_facts(warehouse: Warehouse, feed: Feed, lines: DataFrame, across_versio
 
     with warehouse.transaction():
         loaded, _ = run_together(warehouse.spark, append_new, lambda: judged.keep_rejects(warehouse))
-        follow_prices(warehouse)
+        follow_facts(warehouse)
     return judged.report(loaded)
 
 
@@ -227,5 +227,5 @@ def retry_rejected(warehouse: Warehouse, feed: Feed) -> LoadResult:
             partial(warehouse.append, table, new),
             partial(warehouse.replace, REJECTED_LINES, still_rejected),
         )
-        follow_prices(warehouse)
+        follow_facts(warehouse)
     return judged.report(loaded)

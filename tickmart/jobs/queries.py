@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.functions.text import csv_line
-from tickmart.jobs import backlog, etl, extract, indicators, load, maintain
+from tickmart.jobs import backlog, etl, extract, indicators, load, maintain, valuations
 from tickmart.jobs.publish import publish, publish_changes
 from tickmart.operators.joins import union_all
 from tickmart.operators.materialize import materialize, scratch_folder
@@ -43,6 +43,7 @@ from tickmart.sources.database import trial_database
 from tickmart.sources.dataset import read_table, read_tables, trial_warehouse
 from tickmart.sources.deliveries import DELIVERED_FEEDS, Deliveries, landed_deliveries
 from tickmart.sources.feed_files import read_export
+from tickmart.sources.month_index import TRADED_MONTHS, refresh_month_index
 from tickmart.sources.warehouse import Warehouse
 
 # The day on which the waiting feeds count as loaded, unless the caller names another.
@@ -230,6 +231,14 @@ def recent_prices_after_load(spark: SparkSession, data_dir: str, ticker: str | N
     return reports.recent_prices(warehouse.stretches(FACT_DAILY_STOCK), warehouse.read(DIM_COMPANY), ticker)
 
 
+def traded_months_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the months in which each ticker has prices, load the price feed, and return the index as it has grown."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, FACT_DAILY_STOCK)
+    refresh_month_index(warehouse)
+    load.load_facts(warehouse, PRICE_FEED, read_table(spark, data_dir, PRICE_FEED.landing))
+    return warehouse.read(TRADED_MONTHS)
+
+
 def _with_backlog(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Deliveries]:
     landed = {feed: read_table(spark, data_dir, feed.landing) for feed in DELIVERED_FEEDS}
     return trial_warehouse(spark, data_dir, DIM_COMPANY, *FACT_TABLES), landed_deliveries(landed)
@@ -309,11 +318,33 @@ def repair_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return survivors.select(*version).join(counts, "company_key")
 
 
+def _ratios(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(valuations.DERIVED_VALUATIONS).drop("market_cap")
+
+
 def derive_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily valuation ratios derived from caps and statements, and return them."""
     warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, FACT_DAILY_STOCK, FACT_FINANCIALS)
-    maintain.refresh_valuations(warehouse)
-    return warehouse.read(maintain.DERIVED_VALUATIONS)
+    valuations.refresh_valuations(warehouse)
+    return _ratios(warehouse)
+
+
+def valuations_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the valuation ratios, load prices and then statements, and return the ratios as they have followed."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, FACT_DAILY_STOCK, FACT_FINANCIALS)
+    valuations.refresh_valuations(warehouse)
+    for feed in (PRICE_FEED, FINANCIAL_FEED):
+        load.load_facts(warehouse, feed, read_table(spark, data_dir, feed.landing))
+    return _ratios(warehouse)
+
+
+def valuations_after_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the statements by month, write the ratios, merge the financial feed as corrections, and return them."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_COMPANY, FACT_DAILY_STOCK)
+    warehouse.append(FACT_FINANCIALS, read_table(spark, data_dir, FACT_FINANCIALS))
+    valuations.refresh_valuations(warehouse)
+    maintain.merge_corrections(warehouse, FINANCIAL_FEED, read_table(spark, data_dir, FINANCIAL_FEED.landing))
+    return _ratios(warehouse)
 
 
 def refresh_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

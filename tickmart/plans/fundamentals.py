@@ -10,10 +10,19 @@ from tickmart.functions.finance import ratio_or_null, ratio_or_zero
 from tickmart.operators.joins import join_as_of, join_groups
 from tickmart.operators.materialize import materialize
 from tickmart.operators.ordering import rank_rows
-from tickmart.plans.star import BY_TICKER, cap_series, last_rows, latest_statements, statement_series
+from tickmart.plans.star import BY_TICKER, last_rows, latest_statements, statement_series
 from tickmart.session import run_together
 
 _FLOWS = ["revenue", "net_income", "ebitda"]
+VALUATION_FIGURES = [*_FLOWS, "total_assets", "total_liabilities", "total_debt", "cash_and_equivalents"]
+# Each ratio's dividend and divisor.
+VALUATION_RATIOS = {
+    "pe_ratio": ("market_cap", "net_income"),
+    "price_to_sales": ("market_cap", "revenue"),
+    "price_to_book": ("market_cap", "equity"),
+    "ev_to_ebitda": ("market_cap + net_debt", "ebitda"),
+    "ev_to_revenue": ("market_cap + net_debt", "revenue"),
+}
 
 # The first of four consecutive quarters ends between this many days before the last.
 _THREE_QUARTERS = "250 AND 300"
@@ -43,10 +52,9 @@ def trailing_year(financials: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def derived_valuations(prices: DataFrame, financials: DataFrame, companies: DataFrame) -> DataFrame:
-    """Valuation ratios for every ticker and day, from the day's cap and the latest statement by then."""
-    balances = ["total_assets", "total_liabilities", "total_debt", "cash_and_equivalents"]
-    statements = _with_trailing_sums(statement_series(financials, companies, *_FLOWS, *balances)).selectExpr(
+def with_valuation_ratios(caps: DataFrame, statements: DataFrame) -> DataFrame:
+    """Add to a cap series the ratios of each day, from the ``VALUATION_FIGURES`` of the latest statement by then."""
+    bases = _with_trailing_sums(statements).selectExpr(
         "ticker",
         "date_key",
         "date_key AS statement_date_key",
@@ -54,17 +62,10 @@ def derived_valuations(prices: DataFrame, financials: DataFrame, companies: Data
         "double(total_assets - total_liabilities) AS equity",
         "total_debt - cash_and_equivalents AS net_debt",
     )
-    ratios = {
-        "pe_ratio": ("market_cap", "net_income"),
-        "price_to_sales": ("market_cap", "revenue"),
-        "price_to_book": ("market_cap", "equity"),
-        "ev_to_ebitda": ("market_cap + net_debt", "ebitda"),
-        "ev_to_revenue": ("market_cap + net_debt", "revenue"),
-    }
     return (
-        join_as_of(cap_series(prices, companies), statements, "ticker", "date_key")
-        .withColumns({name: ratio_or_null(*parts) for name, parts in ratios.items()})
-        .select("ticker", "date_key", "statement_date_key", *ratios)
+        join_as_of(caps, bases, "ticker", "date_key")
+        .withColumns({name: ratio_or_null(*parts) for name, parts in VALUATION_RATIOS.items()})
+        .select(*caps.columns, "statement_date_key", *VALUATION_RATIOS)
     )
 
 

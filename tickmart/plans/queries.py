@@ -106,7 +106,7 @@ def company_directory(spark: SparkSession, data_dir: str, sector: str | None = "
 
 def recent_prices(spark: SparkSession, data_dir: str, ticker: str | None = None, limit: int = 100) -> DataFrame:
     """The most recent price rows of all current companies, or of one."""
-    return reports.recent_prices(*read_backwards(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY), ticker, limit)
+    return reports.recent_prices(*read_backwards(spark, data_dir, ticker), ticker, limit)
 
 
 def idle_ticker_prices(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:

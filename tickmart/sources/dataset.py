@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.operators.materialize import scratch_folder
 from tickmart.operators.recency import Stretch, stretches_of
-from tickmart.schema import Table
+from tickmart.schema import DIM_COMPANY, FACT_DAILY_STOCK, Table
+from tickmart.sources.month_index import price_stretches
 from tickmart.sources.warehouse import Warehouse
 
 
@@ -39,11 +40,14 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_tables(spark, data_dir, table)[0]
 
 
-def read_backwards(spark: SparkSession, data_dir: str, facts: Table, other: Table) -> tuple[list[Stretch], DataFrame]:
-    """A fact table in stretches that are opened only when needed, and an ``other`` table as of the same moment."""
-    if warehouse := _warehouse_with(spark, data_dir, (facts, other)):
-        return warehouse.stretches(facts), warehouse.read(other)
-    return stretches_of(read_table(spark, data_dir, facts)), read_table(spark, data_dir, other)
+def read_backwards(spark: SparkSession, data_dir: str, ticker: str | None = None) -> tuple[list[Stretch], DataFrame]:
+    """The prices in stretches that are opened only when needed, and the companies as of the same moment.
+
+    Stretches that are known to hold no row of a chosen ``ticker`` are left out.
+    """
+    if warehouse := _warehouse_with(spark, data_dir, (FACT_DAILY_STOCK, DIM_COMPANY)):
+        return price_stretches(warehouse, ticker), warehouse.read(DIM_COMPANY)
+    return stretches_of(read_table(spark, data_dir, FACT_DAILY_STOCK)), read_table(spark, data_dir, DIM_COMPANY)
 
 
 def attach_tables(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:

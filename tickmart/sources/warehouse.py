@@ -47,6 +47,11 @@ class Changes(NamedTuple):
     rewritten: set[int]
     appended: list[str]
 
+    @property
+    def partitions(self) -> set[int]:
+        """The partitions that have changed in either way."""
+        return self.rewritten | set(map(_partition_of, self.appended))
+
 
 class WriteConflict(Exception):
     """Another job changed the warehouse while this one ran, so this one's changes were not saved."""
@@ -190,11 +195,12 @@ class Warehouse:
     def record_source(self, derived: Table, source: Table) -> None:
         """Note that a ``derived`` table has taken in all that its ``source`` now holds."""
         with self.transaction():
-            self._entry(derived)["source_folders"] = sorted(self.folders(source))
+            self._entry(derived).setdefault("sources", {})[source.name] = sorted(self.folders(source))
 
     def changes_since(self, derived: Table, source: Table) -> Changes | None:
         """What has happened to a divided ``source`` since ``record_source``; None if anything may have."""
-        seen, live = self._contents["tables"].get(derived.name, {}).get("source_folders"), set(self.folders(source))
+        sources = self._contents["tables"].get(derived.name, {}).get("sources", {})
+        seen, live = sources.get(source.name), set(self.folders(source))
         if seen is None or any(map(_is_attached, live.symmetric_difference(seen))):
             return None
         rewritten = set(map(_partition_of, set(seen) - live))
@@ -279,9 +285,9 @@ class Warehouse:
             kept = [folder for folder in entry["folders"] if folder not in replaced]
             entry["folders"] = kept.copy()
             self._write(table, rows if table.divided else rows.hint("rebalance"))
-            for derived in self._contents["tables"].values():
-                if (seen := set(derived.get("source_folders") or ())) and replaced <= seen:
-                    derived["source_folders"] = sorted(seen - replaced | set(entry["folders"][len(kept) :]))
+            for derived in list(self._contents["tables"].values()):
+                if (seen := set(derived.get("sources", {}).get(table.name, ()))) and replaced <= seen:
+                    derived["sources"][table.name] = sorted(seen - replaced | set(entry["folders"][len(kept) :]))
 
     def set_buckets(self, count: int) -> None:
         """Divide all tables that go by ticker into ``count`` buckets, now and for every later job.
@@ -309,7 +315,7 @@ class Warehouse:
         """Empty every table but those to ``keep``, and let the streams start over."""
         with self.transaction():
             for name in self._contents["tables"].keys() - {table.name for table in keep}:
-                self._contents["tables"][name].update(folders=[], attached=[], last_key=0, source_folders=None)
+                self._contents["tables"][name].update(folders=[], attached=[], last_key=0, sources={})
             self._contents.update(batches={}, resets=self._contents["resets"] + 1)
 
     def _entry(self, table: Table) -> dict:
