@@ -114,7 +114,8 @@ def recent_prices(
 
     Given ``Warehouse.stretches``, this reads the months from the newest backwards and stops when the list is full: at
     once in any large market, and for a ticker that has long stopped trading as far back as its rows lie. A ticker
-    without a current version has no month opened. A plain table is searched by ranges of dates instead.
+    without a current version has no month opened, and ``price_stretches`` leaves out the months in which a ticker has
+    no rows. A plain table is searched by ranges of dates instead.
     """
     stretches = stretches_of(prices) if isinstance(prices, DataFrame) else prices
     versions, is_wanted = where_chosen(current_versions(companies, "ticker"), "ticker", ticker), "true"
