@@ -112,8 +112,9 @@ def _follow_caps(warehouse: Warehouse, changes: Changes) -> int:
         count += warehouse.replace(DERIVED_VALUATIONS, _valued(warehouse, caps), changes.rewritten)
     if changes.appended:
         caps = cap_series(warehouse.read_folders(FACT_DAILY_STOCK, changes.appended), companies)
-        held = warehouse.read(DERIVED_VALUATIONS, changes.partitions - changes.rewritten)
-        count += warehouse.append(DERIVED_VALUATIONS, _valued(warehouse, caps.join(held, TICKER_DAY, "left_anti")))
+        caps, totals = materialize_measured(caps, dates="collect_set(date_key)")
+        new = caps.join(warehouse.read_days(DERIVED_VALUATIONS, totals["dates"]), TICKER_DAY, "left_anti")
+        count += warehouse.append(DERIVED_VALUATIONS, _valued(warehouse, new))
     return count
 
 
