@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import documents, odd_documents, with_clashes
 from tests.support import frame, rows_of, sorted_rows
-from tickmart.llm import spelling
+from tickmart.llm import fm_index, spelling
 from tickmart.llm.fm_index import LEFT, RIGHT, BidirectionalIndex
 from tickmart.llm.spelling import Variants, group_variants, letter_runs
 from tickmart.operators.materialize import working_tables
@@ -49,9 +50,7 @@ def occurrences_of(spark, words: list[str | None]):
     return frame(spark, "word string", [(word,) for word in words])
 
 
-@settings(max_examples=150, deadline=None)
-@given(st.sets(st.text("ab東\x00", min_size=1, max_size=5), min_size=1, max_size=60), st.randoms())
-def test_any_division_into_spans_finds_every_pair_once(words, chooser):
+def assert_every_pair_is_found_once(words: set[str], chooser: random.Random) -> None:
     words = sorted(words)
     index, found = BidirectionalIndex(pa.array(words)), []
     cuts = [chooser.randint(0, len(word)) for word in words]
@@ -63,6 +62,39 @@ def test_any_division_into_spans_finds_every_pair_once(words, chooser):
     assert [(words[one], words[other]) for one, other in sorted(found)] == expected
 
 
+def with_edits(word: str, edits: int, chooser: random.Random) -> set[str]:
+    """A word, and others that each leave out, add or replace a letter of an earlier one."""
+    words = [word]
+    for _ in range(edits):
+        place = chooser.randint(0, len(word := chooser.choice(words)))
+        words.append(word[:place] + chooser.choice(["", "a", "b", "東"]) + word[place + chooser.randint(0, 1) :])
+    return set(words) - {""}
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.sets(st.text("ab東\x00", min_size=1, max_size=5), min_size=1, max_size=60), st.randoms())
+def test_any_division_into_spans_finds_every_pair_once(words, chooser):
+    assert_every_pair_is_found_once(words, chooser)
+
+
+@pytest.mark.parametrize("steps_per_leap", [1, 2, 5])
+def test_leaps_lose_and_repeat_no_pair(monkeypatch, steps_per_leap):
+    monkeypatch.setattr(fm_index, "_STEPS_PER_LEAP", steps_per_leap)
+    chooser = random.Random(steps_per_leap)
+    for _ in range(150):
+        runs = [chooser.choice(["a", "b", "ab", "東"]) * chooser.randint(1, 9) for _ in range(chooser.randint(1, 6))]
+        assert_every_pair_is_found_once(with_edits("".join(runs), chooser.randint(1, 12), chooser), chooser)
+
+
+@pytest.mark.parametrize("pieces", [["a"], ["ab"], ["a", "b", "c"]])
+def test_the_steps_of_a_search_do_not_grow_with_the_length_of_its_word(pieces):
+    chooser = random.Random(0)
+    words = with_edits("".join(chooser.choices(pieces, k=30_000)), 5, chooser)
+    with patch.object(BidirectionalIndex, "_extend", autospec=True, side_effect=BidirectionalIndex._extend) as steps:
+        assert_every_pair_is_found_once(words, chooser)
+    assert len(words) > 1 and steps.call_count < 5000
+
+
 def test_forms_ties_and_chains(spark):
     counts = {"market": 48, "markex": 24, "markxx": 12, "marxxx": 6, "maxxxx": 3, "mrket": 25, "rare!": 2, "tiny": 9}
     counts |= {"zebra": 3, "zebrä": 6, "zebras": 6}

@@ -4,10 +4,15 @@ The words are joined into one circular text, each after a delimiter. A pattern i
 its ranks among the sorted rotations of that text, and among those of the mirrored text. Either Burrows-Wheeler
 transform extends it by a letter on one side, and the number of smaller letters there keeps the other interval in
 step (Lam et al., "High Throughput Short Read Alignment via Bi-directional BWT", 2009).
+
+A search through a very long word takes long stretches in which it has no choice at once, and finds the intervals
+after them by binary search among the same rotations.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +23,10 @@ from tickmart.llm import arrays
 
 LEFT, RIGHT = -1, 1
 _DELIMITER = 0
+# So many steps of one letter cost about as much as a leap. The number affects no result.
+_STEPS_PER_LEAP = 128
+# Letters of this type compare as their bytes do.
+_ORDERED = np.dtype(">u4")
 
 
 def _sorted_rotations(text: np.ndarray) -> np.ndarray:
@@ -38,7 +47,8 @@ class _Transform:
     """The letter before each sorted rotation of a text, as a wavelet matrix: its size suits any alphabet."""
 
     def __init__(self, text: np.ndarray):
-        letters, self._levels = text[_sorted_rotations(text) - 1], []
+        self._closed, self._rotations = np.append(text, text[:1]), _sorted_rotations(text).astype(np.int32)
+        letters, self._levels = text[self._rotations - 1], []
         for bit in reversed(range(int(text.max()).bit_length())):
             is_clear = letters >> bit & 1 == 0
             self._levels.append((bit, arrays.offsets_of(is_clear).astype(np.int32)))
@@ -67,12 +77,32 @@ class _Transform:
             patterns, letters = np.tile(patterns, 2)[occupied], np.append(letters, letters | 1 << bit)[occupied]
         return letters, patterns
 
+    def beginning(self, rank: int, length: int) -> np.ndarray:
+        """The first letters of the rotation of that rank, at most up to the delimiter that closes the text."""
+        return self._closed[self._rotations[rank] :][:length]
+
+    @cached_property
+    def _bytes(self) -> bytes:
+        return self._closed.astype(_ORDERED).tobytes()
+
+    def interval(self, pattern: np.ndarray) -> tuple[int, int]:
+        """The first rank and the number of the rotations that begin with a pattern from within one word."""
+        wanted = pattern.astype(_ORDERED).tobytes()
+
+        def key(start: np.int32) -> bytes:
+            offset = int(start) * _ORDERED.itemsize
+            return self._bytes[offset : offset + len(wanted)]
+
+        low = bisect_left(self._rotations, wanted, key=key)
+        return low, bisect_right(self._rotations, wanted, low, key=key) - low
+
 
 class _Matches(NamedTuple):
-    """Patterns on their way: the ``word`` that each spells, the ``place`` of its next letter, and its intervals."""
+    """Patterns of some ``length``: the ``word`` that each spells, the ``place`` of its next letter, its intervals."""
 
     word: np.ndarray
     place: np.ndarray
+    length: np.ndarray
     low: np.ndarray
     mirrored_low: np.ndarray
     size: np.ndarray
@@ -89,7 +119,7 @@ class BidirectionalIndex:
     """The index of distinct, non-empty, sorted ``words``.
 
     The rotations that begin with a delimiter come first and in the order of the words. So the interval of a whole
-    word is its number, and no suffix array is kept.
+    word is its number.
     """
 
     def __init__(self, words: pa.Array):
@@ -101,21 +131,53 @@ class BidirectionalIndex:
     def _extend(self, matches: _Matches, letters: np.ndarray, side: int) -> _Matches:
         own, other = (matches.mirrored_low, matches.low)[::side]
         own, sizes, smaller = self._transforms[side].prepend(own, matches.size, letters)
-        return _Matches(matches.word, matches.place + side, *(other + smaller, own)[::side], sizes)
+        return _Matches(matches.word, matches.place + side, matches.length + 1, *(other + smaller, own)[::side], sizes)
+
+    def _leap(self, matches: _Matches, counts: np.ndarray, side: int) -> _Matches:
+        """The patterns, which all occur, with the next ``counts`` letters of their words added on one side."""
+        forward, mirrored, intervals = self._transforms[LEFT], self._transforms[RIGHT], []
+        for place, length, low, count in zip(matches.place, matches.length, matches.low, counts):
+            further = self._text[place::side][:count][::side]
+            pattern = np.concatenate([forward.beginning(low, length), further][::side])
+            intervals.append((forward.interval(pattern)[0], *mirrored.interval(pattern[::-1])))
+        found = np.array(intervals, np.int32).reshape(-1, 3).T
+        return _Matches(matches.word, matches.place + side * counts, matches.length + counts, *found)
+
+    def _letters_left(self, places: np.ndarray, side: int) -> np.ndarray:
+        """How many letters there are from each place to one side, up to and with the next delimiter."""
+        delimiters = self._starts - 1
+        nearest = np.searchsorted(delimiters, places) if side == RIGHT else np.searchsorted(delimiters, places + 1) - 1
+        return side * (delimiters[nearest] - places) + 1
+
+    def _letters_without_choice(self, matches: _Matches, side: int) -> np.ndarray:
+        """For patterns that several words begin or end with, over how many next letters no error can lead to one.
+
+        These are the letters on which all those words agree. But a letter that is left out shows only where its run of
+        equal letters ends, so a search to the right has to stop at the first of that run.
+        """
+        onward, lows = self._transforms[-side], matches.low if side == RIGHT else matches.mirrored_low
+        whole, counts = matches.length + self._letters_left(matches.place, side), []
+        for place, length, low, size, most in zip(matches.place, matches.length, lows, matches.size, whole):
+            first, last = (onward.beginning(rank, most)[length:] for rank in (low, low + size - 1))
+            agreed = np.argmax(first[: len(last)] != last[: len(first)])
+            run_starts = np.flatnonzero(np.diff(self._text[place - 1 : place + agreed + 1])) if side == RIGHT else []
+            counts.append(run_starts[-1] if len(run_starts) else agreed)
+        return np.array(counts, np.int64)
 
     def _match_exactly(self, matches: _Matches, side: int) -> _Matches:
         """Those patterns that still occur with the rest of their word, and its delimiter, added on one side."""
         finished = [matches.take(slice(0))]
-        while len(matches.word):
+        while len(matches.word) and len(finished) <= _STEPS_PER_LEAP:
             letters = self._text[matches.place]
             matches = self._extend(matches, letters, side)
             finished.append(matches.take(np.flatnonzero((matches.size > 0) & (letters == _DELIMITER))))
             matches = matches.take(np.flatnonzero((matches.size > 0) & (letters != _DELIMITER)))
-        return _together(finished)
+        matches = self._leap(matches, self._letters_left(matches.place, side), side)
+        return _together([*finished, matches.take(np.flatnonzero(matches.size))])
 
     def _with_one_error(self, matches: _Matches, widths: np.ndarray, side: int) -> _Matches:
         """The patterns that occur with one of their next ``widths`` letters replaced or left out."""
-        erring = [matches.take(slice(0))]
+        erring, steps = [matches.take(slice(0))], 0
         while len(matches.word):
             own = self._text[matches.place]
             low = matches.low if side == LEFT else matches.mirrored_low
@@ -124,8 +186,13 @@ class BidirectionalIndex:
             erring.append(self._extend(matches.take(patterns[later]), letters[later], side))
             skipping = matches.take(np.flatnonzero(own != self._text[matches.place - 1]))
             erring.append(skipping._replace(place=skipping.place + side))
-            going_on = np.flatnonzero(widths > 1)
-            matches, widths = self._extend(matches.take(going_on), own[going_on], side), widths[going_on] - 1
+            matches, steps = self._extend(matches, own, side), steps + 1
+            # A pattern that only its own word has can lead to no other.
+            going_on = np.flatnonzero((widths > 1) & (matches.size > 1))
+            matches, widths = matches.take(going_on), widths[going_on] - 1
+            if steps % _STEPS_PER_LEAP == 0:
+                counts = np.minimum(self._letters_without_choice(matches, side), widths - 1)
+                matches, widths = self._leap(matches, counts, side), widths - counts
         return _together(erring)
 
     def search(self, words: np.ndarray, first: np.ndarray, beyond: np.ndarray, side: int) -> tuple[np.ndarray, ...]:
@@ -138,7 +205,8 @@ class BidirectionalIndex:
         """
         edges = self._starts[words] + (first if side == RIGHT else beyond - 1)
         nothing = np.zeros(len(words), np.int32)
-        searches = _Matches(np.arange(len(words)), edges - side, nothing, nothing, nothing + len(self._text) - 1)
+        everywhere = nothing, nothing, nothing + len(self._text) - 1
+        searches = _Matches(np.arange(len(words)), edges - side, nothing, *everywhere)
         halves = self._match_exactly(searches, -side)
         turned = halves._replace(word=words[halves.word], place=edges[halves.word])
         found = self._match_exactly(self._with_one_error(turned, (beyond - first)[halves.word], side), side)
