@@ -7,7 +7,6 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +18,7 @@ from tickmart.models import queries as model_queries
 from tickmart.operators.recency import Stretch
 from tickmart.plans import queries as plan_queries
 from tickmart.plans import reports
-from tickmart.plans.facts import follow_versions
+from tickmart.plans.retrospect import Retrospect
 from tickmart.schema import (
     API_PAYLOADS,
     CALENDAR_YEARS,
@@ -225,22 +224,35 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report_facts(warehouse: Warehouse, table: Table, args: argparse.Namespace) -> DataFrame | list[Stretch]:
     """No more of a fact table than the report needs."""
-    report, follow = REPORTS[args.name], partial(follow_versions, companies=warehouse.read(DIM_COMPANY), table=table)
-    if report is reports.recent_prices and not (args.follow_versions and warehouse.attached_folders(table)):
-        stretches = price_stretches(warehouse, args.ticker)
-        return [stretch.then(follow) for stretch in stretches] if args.follow_versions else stretches
-    facts = warehouse.read_newest(table) if reports.NEWEST_ONLY.get(report) is table else warehouse.read(table)
-    return follow(facts) if args.follow_versions else facts
+    if (report := REPORTS[args.name]) is reports.recent_prices:
+        return price_stretches(warehouse, args.ticker)
+    return warehouse.read_newest(table) if reports.NEWEST_ONLY.get(report) is table else warehouse.read(table)
+
+
+def _followed_facts(
+    warehouse: Warehouse, table: Table, args: argparse.Namespace, view: Retrospect
+) -> DataFrame | list[Stretch]:
+    """No more of a fact table than the report needs, up to the last day of a ``view`` and under its versions."""
+    if (report := REPORTS[args.name]) is reports.recent_prices:
+        return view.only(args.ticker).stretches(price_stretches(warehouse, args.ticker), table)
+    if reports.NEWEST_ONLY.get(report) is table:
+        return view.newest(warehouse.stretches(table), table)
+    return view.history(warehouse.read_until(table, view.last_day), table)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show one of the standard reports on a warehouse."""
+    """Show one of the standard reports on a warehouse, for today or an earlier day."""
     warehouse, parameters = _open(spark, args), inspect.signature(REPORTS[args.name]).parameters
     options = {option: value for option in _REPORT_OPTIONS if (value := getattr(args, option)) is not None}
     if unknown := [option for option in options if option not in parameters]:
         raise UsageError(f"The report {args.name} has no option --{unknown[0]}.")
-    inputs = {name: _report_facts(warehouse, _REPORT_FACTS[name], args) for name in parameters if name in _REPORT_FACTS}
-    _deliver(REPORTS[args.name](**inputs, companies=warehouse.read(DIM_COMPANY), **options), args)
+    view, follows = Retrospect.of(warehouse.read(DIM_COMPANY), args.as_of), args.follow_versions or args.as_of
+    inputs = {
+        name: _followed_facts(warehouse, table, args, view) if follows else _report_facts(warehouse, table, args)
+        for name, table in _REPORT_FACTS.items()
+        if name in parameters
+    }
+    _deliver(REPORTS[args.name](**inputs, companies=view.companies, **options), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -339,6 +351,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--ticker", help="only this ticker")
     added.add_argument("--limit", type=int, help="the length of a top list")
     added.add_argument("--follow-versions", action="store_true", help="count older facts for the current version")
+    added.add_argument("--as-of", type=date.fromisoformat, help="show this day, with the companies as they were then")
 
     listing = "\n".join(f"  {name}\n      {query.__doc__}" for name, query in QUERIES.items())
     added = command(_query, output, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)

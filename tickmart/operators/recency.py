@@ -17,14 +17,20 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 class Stretch(NamedTuple):
-    """A part of a table with no ``date_key`` after ``last_day``. Nothing of it is listed or opened before ``read``."""
+    """A part of a table with date keys from ``first_day`` to ``last_day``. Nothing of it is listed before ``read``."""
 
     last_day: int
     read: Callable[[], DataFrame]
+    first_day: int = 0
 
     def then(self, step: Step) -> Stretch:
         """The same part after a ``step`` that treats each day by itself."""
-        return Stretch(self.last_day, lambda: step(self.read()))
+        return self._replace(read=lambda: step(self.read()))
+
+
+def _between(first_day: int, last_day: int, sources: Sequence[Stretch]) -> Stretch:
+    is_inside = f"date_key BETWEEN {first_day} AND {last_day}"
+    return Stretch(last_day, lambda: union_all(source.read() for source in sources).where(is_inside), first_day)
 
 
 def stretches_of(rows: DataFrame) -> list[Stretch]:
@@ -34,7 +40,19 @@ def stretches_of(rows: DataFrame) -> list[Stretch]:
     """
     newest = rows.selectExpr("coalesce(max(date_key), 1)").first()[0]
     ends = sorted({newest, newest - 1, newest // 100 * 100, newest // 10_000 * 10_000, 0})
-    return [Stretch(end, partial(rows.where, f"date_key BETWEEN {last + 1} AND {end}")) for last, end in pairwise(ends)]
+    return [_between(before + 1, end, [Stretch(newest, lambda: rows)]) for before, end in pairwise(ends)]
+
+
+def disjoint_until(stretches: Sequence[Stretch], last_day: int) -> list[Stretch]:
+    """The rows up to and with ``last_day``, oldest first, in stretches that have no day in common: at least one.
+
+    So a step that compares the rows of a day sees them all. Each stretch opens only the given ones that reach into it.
+    """
+    parts = []
+    for before, end in pairwise(sorted({0, *(min(stretch.last_day, last_day) for stretch in stretches)})):
+        if sources := [stretch for stretch in stretches if stretch.first_day <= end <= stretch.last_day]:
+            parts.append(_between(before + 1, end, sources))
+    return parts or [Stretch(0, lambda: min(stretches, key=lambda stretch: stretch.last_day).read().limit(0))]
 
 
 def newest_days(stretches: Sequence[Stretch], qualifying: Step, limit: int) -> DataFrame:

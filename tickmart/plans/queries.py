@@ -5,10 +5,13 @@ The ``sql`` folder states the same results in DuckDB's SQL, and the tests compar
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.operators.joins import union_all
 from tickmart.plans import audits, backtest, feeds, fundamentals, history, indicators, market, reports, sketches
+from tickmart.plans.retrospect import Retrospect
 from tickmart.plans.star import current_versions, price_series, standing_versions, statement_series
 from tickmart.schema import (
     API_PAYLOADS,
@@ -25,6 +28,9 @@ from tickmart.schema import (
 from tickmart.sources import payloads
 from tickmart.sources.dataset import read_backwards, read_table, read_tables
 
+# The day that the reports look back on, unless the caller names another.
+YEAR_END = date(2025, 12, 31)
+
 
 def _series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return price_series(*read_tables(spark, data_dir, FACT_DAILY_STOCK, DIM_COMPANY), *columns)
@@ -130,6 +136,29 @@ def latest_financials_across_versions(spark: SparkSession, data_dir: str) -> Dat
     return reports.latest_financials(statements.join(versions.select("ticker", "company_key"), "ticker"), versions)
 
 
+def recent_prices_as_of(
+    spark: SparkSession, data_dir: str, day: date = YEAR_END, ticker: str | None = None, limit: int = 100
+) -> DataFrame:
+    """The last price rows up to an earlier day, of all companies that had a valid version then, or of one."""
+    stretches, companies = read_backwards(spark, data_dir, ticker)
+    then = Retrospect.of(companies, day).only(ticker)
+    return reports.recent_prices(then.stretches(stretches, FACT_DAILY_STOCK), then.companies, ticker, limit)
+
+
+def sector_breakdown_as_of(spark: SparkSession, data_dir: str, day: date = YEAR_END) -> DataFrame:
+    """Companies and total market cap per sector on the last trading day up to an earlier day, by their sectors then."""
+    stretches, companies = read_backwards(spark, data_dir)
+    then = Retrospect.of(companies, day)
+    return reports.sector_breakdown(then.newest(stretches, FACT_DAILY_STOCK), then.companies)
+
+
+def latest_financials_as_of(spark: SparkSession, data_dir: str, day: date = YEAR_END) -> DataFrame:
+    """The last quarter that had ended by an earlier day, for each company that had a valid version then."""
+    financials, companies = read_tables(spark, data_dir, FACT_FINANCIALS, DIM_COMPANY)
+    then = Retrospect.of(companies, day)
+    return reports.latest_financials(then.history(financials, FACT_FINANCIALS), then.companies)
+
+
 def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current company's newest quarter, formatted for display."""
     return reports.report_labels(*read_tables(spark, data_dir, FACT_FINANCIALS, DIM_COMPANY))

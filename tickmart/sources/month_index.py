@@ -61,4 +61,5 @@ def price_stretches(warehouse: Warehouse, ticker: str | None = None) -> list[Str
         return warehouse.stretches(FACT_DAILY_STOCK)
     read = partial(warehouse.read_days, FACT_DAILY_STOCK)
     ends = [100 * month + 31 for month in _indexed_months(warehouse, ticker) | changes.partitions]
-    return [Stretch(end, partial(read, range(end - 30, end + 1))) for end in ends] or [Stretch(0, partial(read, []))]
+    months = [Stretch(end, partial(read, range(end - 30, end + 1)), end - 30) for end in ends]
+    return months or [Stretch(0, partial(read, []))]

@@ -185,10 +185,18 @@ class Warehouse:
         month, folders = max(self.folders_by_partition(table).items(), default=(0, []))
         return self.read_folders(table, folders + self.attached_folders(table)).where(f"date_key > {100 * month}")
 
+    def read_until(self, table: Table, last_day: int) -> DataFrame:
+        """The rows of a table divided by month, up to and with a date key. No later month is even listed."""
+        months = self.folders_by_partition(table)
+        folders = [folder for month in months if month <= last_day // 100 for folder in months[month]]
+        return self.read_folders(table, folders + self.attached_folders(table)).where(f"date_key <= {last_day}")
+
     def stretches(self, table: Table) -> list[Stretch]:
         """A table divided by month, in parts that can be read from the newest backwards: at least one."""
-        months = self.folders_by_partition(table)
-        own = [Stretch(100 * month + 31, partial(self.read_folders, table, months[month])) for month in months]
+        own = [
+            Stretch(100 * month + 31, partial(self.read_folders, table, folders), 100 * month + 1)
+            for month, folders in self.folders_by_partition(table).items()
+        ]
         attached = self.attached_folders(table)
         return own + stretches_of(self.read_folders(table, attached)) if attached or not own else own
 
