@@ -172,6 +172,7 @@ def test_reconciling_finds_lines_that_came_or_went_after_their_day_was_loaded(sp
     first_day, (line_end, feeds) = Path(root) / "2026-06-01", FILES["2026-06-01"]
     write_feed(first_day, PRICE_FEED, [*feeds[PRICE_FEED], quote("A", "2026-05-28", 9)], line_end)
     write_feed(first_day, CHANGE_FEED, feeds[CHANGE_FEED][:1], line_end)
+    write_feed(first_day, COMPANY_FEED, feeds[COMPANY_FEED], "\r\n")
     report = backlog.reconcile(warehouse, delivered_files(spark, root))
     found = rows_of(report, f"day({DELIVERY_DAY})", "feed", "delivered", "logged", "status")
     assert found[:4] == [
@@ -182,6 +183,25 @@ def test_reconciling_finds_lines_that_came_or_went_after_their_day_was_loaded(sp
     ]
     assert [row[-1] for row in found[4:]] == ["pending"] * 5
 
+    write_feed(first_day, PRICE_FEED, [quote("A", "2026-05-29", 7), *feeds[PRICE_FEED][1:]], line_end)
+    write_feed(first_day, CHANGE_FEED, feeds[CHANGE_FEED][::-1], line_end)
+    deliveries = delivered_files(spark, root)
+    assert rows_of(backlog.reconcile(warehouse, deliveries), "status")[:3] == [("altered",), ("loaded",), ("altered",)]
+    warehouse.replace(DELIVERY_LOG, warehouse.read(DELIVERY_LOG).drop("checksum"))
+    assert rows_of(backlog.reconcile(warehouse, deliveries), "status")[:3] == [("loaded",)] * 3
+
+
+def test_reconciling_finds_a_landed_value_that_moved_to_an_absent_field(spark, spread_data):
+    warehouse, deliveries = waiting(spark, spread_data)
+    backlog.load_backlog(warehouse, deliveries)
+    landed = {feed: read_table(spark, spread_data, feed.landing) for feed in DELIVERED_FEEDS}
+    line = deliveries.read(PRICE_FEED, NIGHTS).where("surplus IS NULL AND daily_return IS NOT NULL").first()
+    chosen, others = (landed[PRICE_FEED].where(f"line_id {relation} {line.line_id}") for relation in ("=", "!="))
+    moved = chosen.selectExpr("* EXCEPT (surplus, daily_return)", "surplus AS daily_return", "daily_return AS surplus")
+    report = backlog.reconcile(warehouse, landed_deliveries(landed | {PRICE_FEED: others.unionByName(moved)}))
+    found = rows_of(report.where("status != 'loaded'"), DELIVERY_DAY, "feed", "status")
+    assert found == [(line[DELIVERY_DAY], "price_feed", "altered")]
+
 
 def test_nothing_is_to_be_reconciled_without_deliveries(spark, empty_data):
     assert backlog.reconcile(*waiting(spark, empty_data)).collect() == []

@@ -70,7 +70,7 @@ def _load_facts(warehouse: Warehouse, feed: Feed, lines: DataFrame, timelines: b
     )
     valid = judged.where("status IS NULL").drop("status", "raw_line")
     new = materialize(new_facts(valid, warehouse.read_days(table, totals["dates"]), [DELIVERY_DAY, "line_id"]))
-    tally = materialize(backlog.tally(feed, judged, judged, new))
+    tally = materialize(backlog.tally(feed, lines, judged, new))
     warehouse.append(table, backlog.with_fact_keys(new, tally, table.key, warehouse.last_key(table)))
     return _Outcome(judged, tally)
 
@@ -87,7 +87,8 @@ def _keep_rejects(warehouse: Warehouse, outcomes: Sequence[_Outcome]) -> None:
 
 def _load_days(warehouse: Warehouse, deliveries: Deliveries, days: Sequence[date]) -> None:
     companies, changes = warehouse.read(DIM_COMPANY), deliveries.read(CHANGE_FEED, days)
-    company_lines = materialize(judge_company_lines(deliveries.read(COMPANY_FEED, days)))
+    company_records = deliveries.read(COMPANY_FEED, days)
+    company_lines = materialize(judge_company_lines(company_records))
     added = materialize(backlog.newcomers(company_lines, companies))
     judged = materialize(backlog.judge_changes(changes, warehouse.read(APPLIED_CHANGES), companies, added))
     accepted, last_key = judged.where("status IS NULL"), warehouse.last_key(DIM_COMPANY)
@@ -106,7 +107,7 @@ def _load_days(warehouse: Warehouse, deliveries: Deliveries, days: Sequence[date
         partial(_keep_changes, warehouse, judged, versions),
         *[partial(load_facts, feed) for feed in FACT_FEEDS],
     )
-    company_tally = backlog.tally(COMPANY_FEED, company_lines, company_lines, added)
+    company_tally = materialize(backlog.tally(COMPANY_FEED, company_records, company_lines, added))
     outcomes = [_Outcome(company_lines, company_tally), *fact_outcomes]
     change_tally = backlog.tally(CHANGE_FEED, changes, judged, accepted)
     tallies = [change_tally, *(outcome.tally for outcome in outcomes)]
@@ -149,27 +150,37 @@ def load_backlog(
             _load_days(warehouse, deliveries, days)
         log.info("Loaded the deliveries from %s to %s", days[0], days[-1])
         pending = pending[len(days) :]
-    return warehouse.read(DELIVERY_LOG).where(f"{DELIVERY_DAY} > DATE '{done}'").orderBy(DELIVERY_DAY, "feed")
+    entries = warehouse.read(DELIVERY_LOG).drop(*DELIVERY_LOG.lineage)
+    return entries.where(f"{DELIVERY_DAY} > DATE '{done}'").orderBy(DELIVERY_DAY, "feed")
 
 
 def reconcile(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
     """Per day and feed, the lines that are ``delivered`` by now, those that were ``logged`` by a load, and a status.
 
-    That is ``pending`` after the last loaded day, and ``loaded`` where the counts agree. ``late`` marks lines that came
+    That is ``pending`` after the last loaded day, and ``loaded`` where both agree. ``late`` marks lines that came
     when their day was closed, which no load will take unless they are delivered anew; ``withdrawn`` marks lines that
-    were loaded and are gone from the deliveries. Only counts are compared, in one pass, and nothing is written.
+    were loaded and are gone from the deliveries; ``altered`` marks as many lines as before with another content or
+    order. Counts and checksums are compared in one pass, and nothing is written.
+
+    The deliveries must be of the kind that was loaded, files or landing tables. A log entry without a checksum is
+    judged by its count alone.
     """
     days, done = deliveries.days or [date.min], max(loaded_days(warehouse), default=date.min)
     marks = [
-        deliveries.read(feed, days).selectExpr(DELIVERY_DAY, f"'{feed.name}' AS feed", "true AS is_line")
+        lines.selectExpr(DELIVERY_DAY, f"'{feed.name}' AS feed", f"{backlog.line_hash(feed, lines)} AS line_hash")
         for feed in DELIVERED_FEEDS
+        for lines in [deliveries.read(feed, days)]
     ]
     status = f"""CASE WHEN {DELIVERY_DAY} > DATE '{done}' THEN 'pending' WHEN delivered > logged THEN 'late'
-        WHEN delivered < logged THEN 'withdrawn' ELSE 'loaded' END"""
+        WHEN delivered < logged THEN 'withdrawn' WHEN is_altered THEN 'altered' ELSE 'loaded' END"""
     return (
         union_all([*marks, warehouse.read(DELIVERY_LOG)])
         .groupBy(DELIVERY_DAY, "feed")
-        .agg(F.expr("count(is_line) AS delivered"), F.expr("coalesce(sum(lines), 0) AS logged"))
-        .withColumn("status", F.expr(status))
+        .agg(
+            F.expr("count(line_hash) AS delivered"),
+            F.expr("coalesce(sum(lines), 0) AS logged"),
+            F.expr("sum(line_hash) != sum(checksum) AS is_altered"),
+        )
+        .selectExpr("* EXCEPT (is_altered)", f"{status} AS status")
         .orderBy(DELIVERY_DAY, "feed")
     )

@@ -139,16 +139,25 @@ class KeyTimelines(NamedTuple):
         return begun.selectExpr(*lines.columns, "get(keys, begun - 1).company_key AS company_key")
 
 
+def line_hash(feed: Feed, lines: DataFrame) -> str:
+    """SQL for a hash of each delivered line's id and content. Their sum is a checksum that needs no order."""
+    columns = ["line_id", "raw_line"] if "raw_line" in lines.columns else feed.landing.columns
+    # The hash function passes over nulls, so a value could otherwise move to an empty neighbour unnoticed.
+    content = [f"{column}, {column} IS NULL" for column in columns if column != "received_at"]
+    return f"cast(xxhash64({', '.join(content)}) AS decimal(28,0))"
+
+
 def tally(feed: Feed, lines: DataFrame, judged: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Per day, what became of a feed's ``lines``, with the first id among them and the last among the ``loaded``."""
+    """Per day, what became of the delivered ``lines``, their checksum and first id, and the last id ``loaded``."""
     marks = [
-        lines.selectExpr(DELIVERY_DAY, "true AS is_line", f"{feed.landing.key} AS delivered_id"),
+        lines.selectExpr(DELIVERY_DAY, f"{line_hash(feed, lines)} AS line_hash", f"{feed.landing.key} AS delivered_id"),
         judged.where("status IS NOT NULL").select(DELIVERY_DAY, "status"),
         loaded.selectExpr(DELIVERY_DAY, f"{feed.landing.key} AS loaded_id"),
     ]
     days = union_all(marks).groupBy(DELIVERY_DAY)
     counts = days.agg(
-        F.expr("count(is_line) AS lines"),
+        F.expr("count(line_hash) AS lines"),
+        F.expr("sum(line_hash) AS checksum"),
         F.expr("count(loaded_id) AS loaded"),
         F.expr(f"count_if(status != '{SHORT}') AS errors"),
         F.expr("count(status) AS rejected"),

@@ -248,6 +248,7 @@ REJECTED_CHANGES = Table("rejected_changes", {"change_id": "bigint", **_CHANGE,
 DELIVERY_LOG = Table(
     "delivery_log",
     {DELIVERY_DAY: "date", "feed": "string", **dict.fromkeys(["lines", "loaded", "errors", "skipped"], "bigint")},
+    lineage={"checksum": "decimal(38,0)"},
 )
 
 LOAD_RECORDS = (REJECTED_LINES, APPLIED_CHANGES, REJECTED_CHANGES, DELIVERY_LOG)
