@@ -98,6 +98,12 @@ def test_any_report_looks_back_from_the_command_line(spark, market, tmp_path, wo
     assert (sorted_rows(spark.read.parquet(f"{tmp_path}/out"), *columns), months | quarters) == (expected, opened)
 
 
+def test_statements_after_the_day_are_not_listed(spark, market):
+    with listed_partitions(FACT_FINANCIALS) as months:
+        report = queries.latest_financials_as_of(spark, market.root, date(2025, 3, 30))
+    assert (rows_of(report, "ticker", "revenue_b"), max(months)) == ([("GONE", 4), ("MOVED", 1)], 202503)
+
+
 def test_a_copy_among_attached_rows_takes_no_place_in_the_list(spark, tmp_path):
     warehouse = stocked(spark, tmp_path / "warehouse")
     prices(spark, [(1, 20250303, 7), (1, 20250601, 8)], first_key=100).write.parquet(f"{tmp_path}/outside")
@@ -118,6 +124,11 @@ def test_overlapping_stretches_are_cut_apart_without_losing_or_repeating_a_row(s
     assert sorted_rows(union_all(found)) == sorted((*row, True) for own in rows for row in own if row[0] <= until)
 
 
+def test_an_unpartitioned_history_is_searched_in_growing_parts(spark):
+    parts = disjoint_until([Stretch(20260515, partial(prices, spark, PRICES))], 20250102)
+    assert [part.first_day for part in parts] == [1, 20220601, 20231001, 20240601, 20241001, 20241201, 20250101]
+
+
 def test_empty_tables_have_nothing_to_look_back_on(spark, empty_data):
     for query in (queries.recent_prices_as_of, queries.sector_breakdown_as_of, queries.latest_financials_as_of):
         assert query(spark, empty_data).collect() == []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def to_date_key(day: str) -> Column:
     return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
+def key_of_day(day: date) -> int:
+    """The key of one given day."""
+    return day.year * 10000 + day.month * 100 + day.day
+
+
 def from_date_key(key: str = "date_key") -> Column:
     """The date that a key names."""
     return F.expr(f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)")

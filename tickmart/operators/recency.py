@@ -15,6 +15,9 @@ from tickmart.operators.joins import union_all
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Long stretches are cut so many months before the one in which a search begins.
+_MONTHS_BACK = (0, 1, 3, 7, 15, 31)
+
 
 class Stretch(NamedTuple):
     """A part of a table with date keys from ``first_day`` to ``last_day``. Nothing of it is listed before ``read``."""
@@ -47,9 +50,11 @@ def disjoint_until(stretches: Sequence[Stretch], last_day: int) -> list[Stretch]
     """The rows up to and with ``last_day``, oldest first, in stretches that have no day in common: at least one.
 
     So a step that compares the rows of a day sees them all. Each stretch opens only the given ones that reach into it.
+    Long ones are cut into parts that double in length, so that a search from ``last_day`` need not take all history.
     """
-    parts = []
-    for before, end in pairwise(sorted({0, *(min(stretch.last_day, last_day) for stretch in stretches)})):
+    month, parts = 12 * (last_day // 10_000) + last_day // 100 % 100 - 1, []
+    cuts = [(month - back) // 12 * 10_000 + (month - back) % 12 * 100 + 100 for back in _MONTHS_BACK if back <= month]
+    for before, end in pairwise(sorted({0, *cuts, *(min(stretch.last_day, last_day) for stretch in stretches)})):
         if sources := [stretch for stretch in stretches if stretch.first_day <= end <= stretch.last_day]:
             parts.append(_between(before + 1, end, sources))
     return parts or [Stretch(0, lambda: min(stretches, key=lambda stretch: stretch.last_day).read().limit(0))]

@@ -26,7 +26,7 @@ from tickmart.schema import (
     Table,
 )
 from tickmart.sources import payloads
-from tickmart.sources.dataset import read_backwards, read_table, read_tables
+from tickmart.sources.dataset import read_backwards, read_table, read_tables, read_until
 
 # The day that the reports look back on, unless the caller names another.
 YEAR_END = date(2025, 12, 31)
@@ -154,7 +154,7 @@ def sector_breakdown_as_of(spark: SparkSession, data_dir: str, day: date = YEAR_
 
 def latest_financials_as_of(spark: SparkSession, data_dir: str, day: date = YEAR_END) -> DataFrame:
     """The last quarter that had ended by an earlier day, for each company that had a valid version then."""
-    financials, companies = read_tables(spark, data_dir, FACT_FINANCIALS, DIM_COMPANY)
+    financials, companies = read_until(spark, data_dir, FACT_FINANCIALS, day)
     then = Retrospect.of(companies, day)
     return reports.latest_financials(then.history(financials, FACT_FINANCIALS), then.companies)
 

@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.functions.dates import key_of_day
 from tickmart.operators.recency import Stretch, disjoint_until, newest_days
 from tickmart.plans.facts import follow_versions
 from tickmart.plans.star import where_chosen
@@ -40,7 +41,7 @@ class Retrospect(NamedTuple):
         if day is not None:
             is_valid = f"effective_date <= DATE '{day}' AND (expiry_date <= DATE '{day}') IS NOT TRUE"
             companies = companies.withColumn("is_current", F.expr(is_valid))
-        return cls(companies, int(f"{day or date.max:%Y%m%d}"))
+        return cls(companies, key_of_day(day or date.max))
 
     def only(self, ticker: str | None) -> Retrospect:
         """The view of one ticker if it is given, so that no other's facts are moved."""

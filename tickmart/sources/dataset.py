@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmart.functions.dates import key_of_day
 from tickmart.operators.materialize import scratch_folder
 from tickmart.operators.recency import Stretch, stretches_of
 from tickmart.schema import DIM_COMPANY, FACT_DAILY_STOCK, Table
@@ -50,6 +53,14 @@ def read_backwards(spark: SparkSession, data_dir: str, ticker: str | None = None
     return stretches_of(read_table(spark, data_dir, FACT_DAILY_STOCK)), read_table(spark, data_dir, DIM_COMPANY)
 
 
+def read_until(spark: SparkSession, data_dir: str, facts: Table, day: date) -> tuple[DataFrame, DataFrame]:
+    """The ``facts`` up to and with a ``day``, and the companies. A warehouse leaves its later periods unread."""
+    if warehouse := _warehouse_with(spark, data_dir, (facts, DIM_COMPANY)):
+        return warehouse.read_until(facts, key_of_day(day)), warehouse.read(DIM_COMPANY)
+    rows, companies = read_tables(spark, data_dir, facts, DIM_COMPANY)
+    return rows.where(f"date_key <= {key_of_day(day)}"), companies
+
+
 def attach_tables(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
     """Make ``tables`` of a data set part of a warehouse, without copying them."""
     source = _warehouse_with(warehouse.spark, data_dir, tables)
