@@ -63,6 +63,15 @@ def test_loads_and_corrections_touch_only_the_months_within_their_reach(spark, s
         assert (refresh_indicators(stocked), price_months) == (0, set())
 
 
+def test_corrections_and_new_days_of_one_feed_revise_each_day_once(spark, stocked, monkeypatch):
+    monkeypatch.setattr(maintain, "follow_facts", lambda _: None)
+    maintain.merge_corrections(stocked, PRICE_FEED, quotes(spark, ("A", "2023-09-30", 70), ("A", "2023-10-16", 500)))
+    # The 16 days from the corrected close up to the gap, the gap itself, and the 199 closes after it.
+    assert refresh_indicators(stocked) == 16 + 1 + 199
+    assert_equals_rebuild(stocked)
+    assert rows_of(stocked.read(DAILY_INDICATORS.state), "closes.date_key") == [(DAYS[-199:],)]
+
+
 def test_prices_and_indicators_change_together_or_not_at_all(spark, warehouse, monkeypatch):
     warehouse.append(DIM_COMPANY, table_of(spark, DIM_COMPANY, [{"ticker": "A", "is_current": True}]))
     assert refresh_indicators(warehouse) == 0

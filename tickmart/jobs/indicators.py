@@ -66,7 +66,7 @@ def rebuild(warehouse: Warehouse, table: IndicatorTable, series: DataFrame) -> i
 def _plan_tickers(offered: DataFrame, state: DataFrame, overwrite: bool) -> DataFrame:
     """For each ticker that changes: its ``added``, ``altered`` and ``removed`` days, and those ``lacking`` a close.
 
-    Every list holds a day at most once, so the calendar bounds them.
+    Every list holds a day at most once, so the calendar bounds them. The state keeps the closes from ``kept_since`` on.
     """
     removed = "filter(offered, quote -> quote.close_price IS NULL).date_key"
     steps = [
@@ -83,12 +83,14 @@ def _plan_tickers(offered: DataFrame, state: DataFrame, overwrite: bool) -> Data
             "last": f"int(array_position(merged, array_max(array_intersect(changed, past)))) + {_REACH}",
         },
         {"lacking": "array_except(slice(merged, first, last - first + 1), changed || closes.date_key)"},
+        {"days": "array_except(merged, removed)"},
+        {"kept_since": f"coalesce(try_element_at(days, -{_REACH}), 0)"},
     ]
     tickers = offered.join(state, "ticker", "left")
     for step in steps:
         tickers = tickers.withColumns({name: F.expr(sql) for name, sql in step.items()})
-    lists = ["offered", "closes", "added", "altered", "removed", "lacking"]
-    return tickers.where("size(changed) > 0").selectExpr("ticker", *lists, "array_except(merged, removed) AS days")
+    lists = ["offered", "closes", "added", "altered", "removed", "lacking", "days"]
+    return tickers.where("size(changed) > 0").select("ticker", *lists, "kept_since")
 
 
 def _listed(tickers: DataFrame, days: str) -> DataFrame:
@@ -99,24 +101,30 @@ def _dates_in(tickers: DataFrame, days: str) -> list[int]:
     return [day for (day,) in _listed(tickers, days).select("date_key").distinct().collect()]
 
 
-def _mark_series(tickers: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The closes at hand. One ``is_revised`` within reach of a change, and ``is_new`` if its day was not held."""
-    parts = [
-        tickers.selectExpr("ticker", "inline(offered)"),
-        tickers.selectExpr("ticker", "inline(closes) AS (date_key, held_close)"),
-        fetched.selectExpr(*TICKER_DAY, "close_price AS held_close"),
-        _listed(tickers, "added").withColumn("is_new", F.lit(True)),
-        _listed(tickers, "altered").withColumn("is_new", F.lit(False)),
-    ]
-    close = "if(max(is_new) IS NULL, max(held_close), max(close_price)) AS close_price"
+def _lacking_closes(warehouse: Warehouse, table: IndicatorTable, tickers: DataFrame, late_size: int) -> DataFrame:
+    """The stored closes of the ``lacking`` days: all from a ticker's first to its last, but for the altered ones."""
+    span = ["array_min(lacking) AS since", "array_max(lacking) AS until"]
+    late = tickers.where("size(lacking) > 0").selectExpr("ticker", *span, "altered", "kept_since")
+    return (
+        warehouse.read_days(table.values, _dates_in(tickers, "lacking"))
+        .join(broadcast_if_few(late, late_size), "ticker")
+        .where("date_key BETWEEN since AND until AND NOT array_contains(altered, date_key)")
+    )
+
+
+def _mark_series(tickers: DataFrame, *fetched: DataFrame) -> DataFrame:
+    """The closes at hand. One ``is_revised`` within reach of a change, and ``is_new`` if its day was not held.
+
+    It ``is_recent`` if the state keeps it. Each day comes from one source only, so it is shuffled once.
+    """
+    is_new = "CASE WHEN array_contains(altered, date_key) THEN false WHEN array_contains(added, date_key) THEN true END"
+    columns = [*TICKER_DAY, "close_price", "date_key >= kept_since AS is_recent"]
+    offered = tickers.selectExpr("*", "inline(offered)").selectExpr(*columns, f"{is_new} AS is_new")
+    kept = tickers.selectExpr("*", "inline(closes)").where("NOT array_contains(altered, date_key)")
+    last_change = f"max(if(is_new IS NULL, NULL, date_key)) OVER ({TICKER_SO_FAR})"
     return (
-        union_all(parts)
-        .repartition("ticker")
-        .groupBy(*TICKER_DAY)
-        .agg(F.expr(close), F.expr("max(is_new) AS is_new"))
-        .where("close_price IS NOT NULL OR is_new IS NOT NULL")
-        .selectExpr("*", f"count(is_new) OVER ({TICKER_SO_FAR}) AS changes")
-        .selectExpr("* EXCEPT (changes)", f"changes > lag(changes, {_REACH + 1}, 0) OVER ({BY_TICKER}) AS is_revised")
+        union_all([offered.where("is_new IS NOT NULL"), *[held.selectExpr(*columns) for held in (kept, *fetched)]])
+        .selectExpr("*", f"({last_change} >= lag(date_key, {_REACH}, 0) OVER ({BY_TICKER})) IS TRUE AS is_revised")
         .where("close_price IS NOT NULL")
     )
 
@@ -130,18 +138,16 @@ def revise(warehouse: Warehouse, table: IndicatorTable, closes: DataFrame, overw
     offered, buckets = with_partitions(warehouse, table.state, offered)
     tickers, totals = materialize_measured(
         _plan_tickers(offered, warehouse.read(table.state, buckets), overwrite),
-        late="count_if(size(lacking) > 0)",
+        # Eight altered days take about as much room in a broadcast as a ticker does.
+        late="sum(if(size(lacking) > 0, 1 + ceil(size(altered) / 8), 0))",
         shrinking="count_if(size(removed) > 0)",
         buckets=f"collect_set({warehouse.partition_sql(table.state)})",
     )
     if not totals["buckets"]:
         return 0
-    late = broadcast_if_few(tickers.where("size(lacking) > 0").select("ticker"), totals["late"])
-    neighbours = warehouse.read_days(table.values, _dates_in(tickers, "lacking") if totals["late"] else [])
-    computed = table.compute(_mark_series(tickers, neighbours.join(late, "ticker", "semi")))
-    computed = computed.selectExpr("*", f"lead(date_key, {_REACH}) OVER ({BY_TICKER}) IS NULL AS is_recent")
+    fetched = [_lacking_closes(warehouse, table, tickers, totals["late"])] if totals["late"] else []
     computed, outcome = materialize_measured(
-        computed.where("is_revised OR is_recent"),
+        table.compute(_mark_series(tickers, *fetched)).where("is_revised OR is_recent"),
         revised="count_if(is_revised)",
         months=f"collect_set(if(is_revised AND is_new IS NOT TRUE, {BY_MONTH.sql}, NULL))",
     )
@@ -149,7 +155,7 @@ def revise(warehouse: Warehouse, table: IndicatorTable, closes: DataFrame, overw
     def store_values() -> None:
         revised, removed = computed.where("is_revised"), _dates_in(tickers, "removed") if totals["shrinking"] else []
         months = {*outcome["months"], *(day // 100 for day in removed)}
-        outdated = revised.select(*TICKER_DAY).union(_listed(tickers, "removed"))
+        outdated = revised.where("is_new IS NOT TRUE").select(*TICKER_DAY).union(_listed(tickers, "removed"))
         others = warehouse.read(table.values, months).join(outdated, TICKER_DAY, "left_anti")
         warehouse.replace(table.values, union_all([revised, others]), months)
 
@@ -174,19 +180,18 @@ def _differences(warehouse: Warehouse, months: Collection[int]) -> DataFrame:
 def refresh_indicators(warehouse: Warehouse) -> int:
     """Bring the moving averages and relative strength of every trading day up to date; return the rows written.
 
-    The first call reads all prices. Later ones read what has been appended since, and compare the months that were
-    rewritten. A rerun finds nothing to do.
+    The first call reads all prices. Later ones read what has been appended since or, if a month was rewritten, compare
+    all months that have changed, so that no day is computed twice. A rerun finds nothing to do.
     """
     table, changes = DAILY_INDICATORS, warehouse.changes_since(DAILY_INDICATORS.values, FACT_DAILY_STOCK)
     series_of, count = partial(price_series, companies=warehouse.read(DIM_COMPANY)), 0
     with warehouse.transaction():
         if changes is None:
             count = rebuild(warehouse, table, series_of(warehouse.read(FACT_DAILY_STOCK)))
-        else:
-            if changes.rewritten:
-                count += revise(warehouse, table, _differences(warehouse, changes.rewritten), overwrite=True)
-            if changes.appended:
-                count += revise(warehouse, table, series_of(warehouse.read_folders(FACT_DAILY_STOCK, changes.appended)))
+        elif changes.rewritten:
+            count = revise(warehouse, table, _differences(warehouse, changes.partitions), overwrite=True)
+        elif changes.appended:
+            count = revise(warehouse, table, series_of(warehouse.read_folders(FACT_DAILY_STOCK, changes.appended)))
         warehouse.record_source(table.values, FACT_DAILY_STOCK)
     log.info("%s: %d rows written", table.values.name, count)
     return count

@@ -51,7 +51,8 @@ def with_moving_averages(series: DataFrame, lengths: Sequence[int] = AVERAGE_LEN
 
 def with_rsi(series: DataFrame, length: int = 14) -> DataFrame:
     """Add ``rsi``: the gains among the last changes, in percent of all their movement; 50 if flat."""
-    changes = series.selectExpr("*", f"{_CENTS} - lag({_CENTS}) OVER ({BY_TICKER}) AS _change")
+    # Spark computes the lag of a plain column in one pass with the window before it.
+    changes = series.selectExpr("*", f"bigint((close_price - lag(close_price) OVER ({BY_TICKER})) * 100) AS _change")
     moves = changes.selectExpr(
         "*",
         f"sum(greatest(_change, 0)) OVER ({last_rows(length)}) AS _gains",
