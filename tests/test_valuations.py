@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import frame, listed_partitions, rows_of, sorted_rows, table_of, unreadable
 from tickmart.jobs import load, maintain, valuations
@@ -90,6 +92,22 @@ def test_a_late_statement_reaches_until_the_fourth_after_it_and_needs_no_prices(
     assert_equals_rebuild(stocked)
 
 
+def test_ratios_are_not_shuffled_on_their_way_to_storage(spark, stocked, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explained(writer, path, **options):
+        if f"/{DERIVED_VALUATIONS.name}/" in path:
+            writer._df.explain("formatted")
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    load.load_facts(stocked, PRICE_FEED, quotes(spark, ("B", 20230615, 300)))
+    load.load_facts(stocked, FINANCIAL_FEED, statements(spark, ("A", GAP, 125)))
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "price_to_sales" in columns]
+    assert_equals_rebuild(stocked)
+
+
 def test_any_run_of_additions_corrections_and_removals_equals_a_rebuild(spark, warehouse):
     versions = [{"ticker": f"T{number // 2}", "is_current": number % 2 == 1} for number in range(12)]
     warehouse.append(DIM_COMPANY, table_of(spark, DIM_COMPANY, versions))

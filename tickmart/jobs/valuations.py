@@ -3,13 +3,15 @@
 A day's ratios depend on its market cap and on its ticker's last four statements, however old those are. So the table
 keeps each day's cap, and beside it lie the statements' figures, divided by ticker. A new day is computed from its
 ticker's bucket and appended. A new, late or restated statement reaches the days up to the fourth statement after it;
-those are computed anew from their kept caps, and only the months in which a value differs are rewritten.
+those are computed anew from their kept caps, and only the months in which a value differs are rewritten. Ratios
+take far more room in a shuffle than what they come from, so those months are valued anew where they are written.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,17 +46,29 @@ def _statements(warehouse: Warehouse, months: Collection[int] | None = None) ->
     return statement_series(warehouse.read(FACT_FINANCIALS, months), warehouse.read(DIM_COMPANY), *VALUATION_FIGURES)
 
 
+def _gathered_ratios(warehouse: Warehouse, caps: DataFrame, statements: DataFrame) -> DataFrame:
+    return with_valuation_ratios(caps, statements, partial(warehouse.gather, DERIVED_VALUATIONS))
+
+
 def _rebuild(warehouse: Warehouse) -> int:
     warehouse.replace(STATEMENT_FIGURES, _statements(warehouse))
     caps = cap_series(warehouse.read(FACT_DAILY_STOCK), warehouse.read(DIM_COMPANY))
-    return warehouse.replace(DERIVED_VALUATIONS, with_valuation_ratios(caps, warehouse.read(STATEMENT_FIGURES)))
+    ratios = _gathered_ratios(warehouse, caps, warehouse.read(STATEMENT_FIGURES))
+    return warehouse.replace(DERIVED_VALUATIONS, ratios, gathered=True)
 
 
 def _valued(warehouse: Warehouse, caps: DataFrame) -> DataFrame:
-    """Some days of a cap series with their ratios, for which only their tickers' buckets are read."""
+    """Some days of a cap series with their ratios, gathered by month. Only their tickers' buckets are read."""
     caps, buckets = with_partitions(warehouse, STATEMENT_FIGURES, caps)
     statements = warehouse.read(STATEMENT_FIGURES, buckets).join(caps.select("ticker").distinct(), "ticker", "semi")
-    return with_valuation_ratios(caps, statements)
+    return _gathered_ratios(warehouse, caps, statements)
+
+
+def _revalued(warehouse: Warehouse, months: Collection[int]) -> DataFrame:
+    """All stored days of some months with the ratios that their kept caps now give, gathered by month."""
+    caps = warehouse.read(DERIVED_VALUATIONS, months).select(*TICKER_DAY, "market_cap")
+    statements = warehouse.read(STATEMENT_FIGURES).where(f"date_key <= {100 * max(months) + 99}")
+    return _gathered_ratios(warehouse, caps, statements)
 
 
 def _changed_statements(warehouse: Warehouse, months: Collection[int]) -> DataFrame:
@@ -99,9 +113,11 @@ def _follow_statements(warehouse: Warehouse, months: Collection[int], skipped_mo
     stored = warehouse.folders_by_partition(DERIVED_VALUATIONS).keys() - skipped_months
     if not (reached := [month for month in stored if any(first <= month <= last for first, last in totals["spans"])]):
         return 0
-    days = warehouse.read(DERIVED_VALUATIONS, reached).join(broadcast_if_few(reaches, totals["tickers"]), "ticker")
-    caps = days.where("date_key >= since AND date_key < before").select(*TICKER_DAY, "market_cap")
-    return upsert(warehouse, DERIVED_VALUATIONS, TICKER_DAY, _valued(warehouse, caps))
+    reaches = broadcast_if_few(reaches, totals["tickers"])
+    days = warehouse.read(DERIVED_VALUATIONS, reached).selectExpr("*", "struct(*) AS held").join(reaches, "ticker")
+    caps = days.where("date_key >= since AND date_key < before").select(*TICKER_DAY, "market_cap", "held")
+    revised = with_valuation_ratios(caps, warehouse.read(STATEMENT_FIGURES, buckets).join(reaches, "ticker", "semi"))
+    return upsert(warehouse, DERIVED_VALUATIONS, TICKER_DAY, revised, "true", partial(_revalued, warehouse))
 
 
 def _follow_caps(warehouse: Warehouse, changes: Changes) -> int:
@@ -109,12 +125,13 @@ def _follow_caps(warehouse: Warehouse, changes: Changes) -> int:
     companies, count = warehouse.read(DIM_COMPANY), 0
     if changes.rewritten:
         caps = cap_series(warehouse.read(FACT_DAILY_STOCK, changes.rewritten), companies)
-        count += warehouse.replace(DERIVED_VALUATIONS, _valued(warehouse, caps), changes.rewritten)
+        count += warehouse.replace(DERIVED_VALUATIONS, _valued(warehouse, caps), changes.rewritten, gathered=True)
     if changes.appended:
-        caps = cap_series(warehouse.read_folders(FACT_DAILY_STOCK, changes.appended), companies)
-        caps, totals = materialize_measured(caps, dates="collect_set(date_key)")
-        new = caps.join(warehouse.read_days(DERIVED_VALUATIONS, totals["dates"]), TICKER_DAY, "left_anti")
-        count += warehouse.append(DERIVED_VALUATIONS, _valued(warehouse, new))
+        prices = warehouse.read_folders(FACT_DAILY_STOCK, changes.appended)
+        dates = [day for (day,) in prices.select("date_key").distinct().collect()]
+        held = warehouse.read_days(DERIVED_VALUATIONS, dates)
+        new = cap_series(prices, companies).join(held, TICKER_DAY, "left_anti")
+        count += warehouse.append(DERIVED_VALUATIONS, _valued(warehouse, new), gathered=True)
     return count
 
 

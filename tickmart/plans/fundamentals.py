@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +54,13 @@ def trailing_year(financials: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def with_valuation_ratios(caps: DataFrame, statements: DataFrame) -> DataFrame:
-    """Add to a cap series the ratios of each day, from the ``VALUATION_FIGURES`` of the latest statement by then."""
+def with_valuation_ratios(
+    caps: DataFrame, statements: DataFrame, gather: Callable[[DataFrame], DataFrame] = lambda days: days
+) -> DataFrame:
+    """Add to a cap series the ratios of each day, from the ``VALUATION_FIGURES`` of the latest statement by then.
+
+    ``gather`` may shuffle the days before they are divided: figures repeat from day to day and compress, ratios do not.
+    """
     bases = _with_trailing_sums(statements).selectExpr(
         "ticker",
         "date_key",
@@ -64,6 +71,7 @@ def with_valuation_ratios(caps: DataFrame, statements: DataFrame) -> DataFrame:
     )
     return (
         join_as_of(caps, bases, "ticker", "date_key")
+        .transform(gather)
         .withColumns({name: ratio_or_null(*parts) for name, parts in VALUATION_RATIOS.items()})
         .select(*caps.columns, "statement_date_key", *VALUATION_RATIOS)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -31,21 +31,36 @@ def overwrite_keys(warehouse: Warehouse, table: Table, keys: Sequence[str], rows
         warehouse.replace(table, union_all([rows, others]), partitions)
 
 
-def upsert(warehouse: Warehouse, table: Table, keys: Sequence[str], rows: DataFrame, replaces: str = "true") -> int:
+def upsert(
+    warehouse: Warehouse,
+    table: Table,
+    keys: Sequence[str],
+    rows: DataFrame,
+    replaces: str = "true",
+    remake: Callable[[Collection[int]], DataFrame] | None = None,
+) -> int:
     """Store ``rows``, which hold each key once, and return how many of them changed the table.
 
     New keys are appended. A row takes the place of a different stored one if the SQL condition ``replaces`` holds,
     in which that one is the struct ``held``. Only the partitions in which this happens are rewritten.
+
+    A derived table can spare both joins with its stored rows. ``rows`` may bring ``held`` along, and ``remake`` may
+    give, gathered by the warehouse, all that the partitions with a change are to hold.
     """
-    rows, partitions = with_partitions(warehouse, table, rows.select(*table.columns))
-    whole = f"struct({', '.join(table.columns)})"
-    met = rows.join(warehouse.read(table, partitions).selectExpr(*keys, f"{whole} AS held"), list(keys), "left")
-    changed = met.where(f"held IS NULL OR NOT held <=> {whole} AND ({replaces})")
+    whole, partition = f"struct({', '.join(table.columns)})", warehouse.partition_sql(table)
+    if "held" not in rows.columns:
+        rows, partitions = with_partitions(warehouse, table, rows.select(*table.columns))
+        rows = rows.join(warehouse.read(table, partitions).selectExpr(*keys, f"{whole} AS held"), list(keys), "left")
+    changed = rows.where(f"held IS NULL OR NOT held <=> {whole} AND ({replaces})")
+    if remake:
+        if counts := dict(changed.selectExpr(f"{partition} AS place").groupBy("place").count().collect()):
+            warehouse.replace(table, remake(counts.keys()), counts.keys(), gathered=True)
+        return sum(counts.values())
     changed, totals = materialize_measured(
         changed.selectExpr(*table.columns, "held IS NOT NULL AS is_held"),
         changed="count(*)",
         replacing="count_if(is_held)",
-        rewritten=f"collect_set(if(is_held, {warehouse.partition_sql(table)}, NULL))",
+        rewritten=f"collect_set(if(is_held, {partition}, NULL))",
     )
     if totals["changed"]:
         replaced = broadcast_if_few(changed.where("is_held").select(*keys), totals["replacing"])

@@ -259,12 +259,22 @@ class Warehouse:
             if location not in (entry := self._entry(table))["attached"]:
                 entry.update(attached=[*entry["attached"], location], last_key=None)
 
-    def append(self, table: Table, rows: DataFrame) -> int:
+    def gather(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` as a write to a divided table does, which is then told that they are ``gathered``.
+
+        Columns that are computed in between are never shuffled.
+        """
+        column = table.divided.column
+        return rows.selectExpr("*", f"{self.partition_sql(table)} AS {column}").hint("rebalance", column).drop(column)
+
+    def append(self, table: Table, rows: DataFrame, gathered: bool = False) -> int:
         """Add rows and return how many there were. Columns that ``rows`` lack are null."""
         with self.transaction():
-            return self._write(table, self._conformed(rows, table))
+            return self._write(table, self._conformed(rows, table), gathered)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None) -> int:
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None, gathered: bool = False
+    ) -> int:
         """Take out all that ``read(table, partitions)`` returns, add ``rows``, and return how many were written.
 
         Attached data has no partitions to take out, so the first replacement copies the rest of it in.
@@ -280,7 +290,7 @@ class Warehouse:
                     rows = rows.union(self.scan(table, entry["attached"]).where(f"NOT {is_replaced}"))
                 kept = [folder for folder in entry["folders"] if _partition_of(folder) not in partitions]
                 entry.update(folders=kept, attached=[])
-            return self._write(table, rows)
+            return self._write(table, rows, gathered)
 
     def rewrite(self, table: Table, folders: Collection[str]) -> None:
         """Store the rows of some of a table's own folders anew, in one folder per partition.
@@ -340,11 +350,12 @@ class Warehouse:
         partition = [f"int({self.partition_sql(table)}) AS {table.divided.column}"] if table.divided else []
         return rows.selectExpr(*columns).selectExpr("*", *partition)
 
-    def _write(self, table: Table, rows: DataFrame) -> int:
+    def _write(self, table: Table, rows: DataFrame, gathered: bool = False) -> int:
         column = table.divided and table.divided.column
         if column:
             # Rebalancing gathers a quiet partition in one file and still splits a busy one over many tasks.
-            rows = rows.hint("rebalance", column).sortWithinPartitions(column, *table.divided.order)
+            rows = rows if gathered else rows.hint("rebalance", column)
+            rows = rows.sortWithinPartitions(column, *table.divided.order)
         last_key = f"coalesce(max({table.key}), 0)" if table.numbered else "max(0)"
         rows, written = measured(rows, row_count="count(*)", last_key=last_key)
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
