@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+import tracemalloc
 from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +157,32 @@ def test_the_factor_model_recovers_planted_factors_from_ragged_histories(spark):
     assert found["specific_volatility"].median() == pytest.approx(0.003, rel=0.2)
 
 
+def test_a_factor_model_task_needs_little_memory_however_many_returns_it_is_handed(spark, monkeypatch):
+    tickers, days, peaks = 300, 1000, []
+    companies = spark.range(tickers).selectExpr("id AS company_key", "string(id) AS ticker")
+    prices = spark.range(tickers * days).selectExpr(
+        "id AS stock_fact_key", f"id div {days} AS company_key", f"id % {days} AS date_key", "9 + id % 7 AS close_price"
+    )
+
+    def in_one_batch(histories, function, schema):
+        batches = histories.toArrow().combine_chunks().to_batches()
+        tracemalloc.start()
+        results = list(function(iter(batches)))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        return spark.createDataFrame(pa.Table.from_batches(results), schema)
+
+    monkeypatch.setattr(type(prices), "mapInArrow", in_one_batch)
+    exposures = fit_factor_model(prices, companies, passes=1).exposures
+    assert len(peaks) == 2 and max(peaks) < 30e6
+    assert sorted_rows(exposures, "int(ticker)", "observations") == [(ticker, days - 1) for ticker in range(tickers)]
+
+    monkeypatch.setattr("tickmart.models.factors._RETURNS_AT_ONCE", tickers * days)
+    columns = ["int(ticker)", *exposures.columns[1:]]
+    at_once = sorted_rows(fit_factor_model(prices, companies, passes=1).exposures, *columns)
+    assert sorted_rows(exposures, *columns) == [pytest.approx(row, rel=1e-6, abs=1e-9) for row in at_once]
+
+
 def test_anomaly_scores_catch_planted_supplier_errors(spark):
     data_dir = sample_data("sf0.01")
     lines, prices, companies = read_tables(spark, data_dir, PRICE_FEED.landing, FACT_DAILY_STOCK, DIM_COMPANY)

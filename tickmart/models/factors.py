@@ -23,6 +23,8 @@ from tickmart.plans.star import price_series, with_returns
 _LARGE_RETURN = 0.25
 # A ticker's variance starts from a few days of a typical one, so that a short history gets no undue weight.
 _TYPICAL_VARIANCE, _TYPICAL_DAYS = 0.02**2, 3
+# Solving takes a few hundred bytes per return, so a task solves about this many at a time.
+_RETURNS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,14 @@ class _TickerFit:
         return np.add.reduceat(values, np.cumsum(self.lengths) - self.lengths)
 
 
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same whole histories, in portions that exceed ``_RETURNS_AT_ONCE`` by less than one of them."""
+    for batch in batches:
+        portion = np.cumsum(batch["returns"].value_lengths().to_numpy()) // _RETURNS_AT_ONCE
+        _, starts, sizes = np.unique(portion, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)
+
+
 def _day_sums(histories: DataFrame, days: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per day, the weighted sums over its tickers that the next factor returns are solved from.
 
@@ -72,13 +82,14 @@ def _day_sums(histories: DataFrame, days: np.ndarray, factors: np.ndarray) -> tu
     names = [f"sum_{column}" for column in range(sum(widths))]
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        sums = np.zeros((len(names), len(days)))
+        for batch in _in_portions(batches):
             fit = _TickerFit(batch, days, factors)
             weights = fit.weights
             plain = [*fit.second_moments.reshape(-1, count * count).T, *fit.exposures.T, np.ones(len(fit.lengths))]
             terms = [(term, weights) for term in plain] + [(term, weights * fit.returns) for term in fit.exposures.T]
-            sums = [np.bincount(fit.day, term[fit.ticker] * scale, len(days)) for term, scale in terms]
-            yield pa.record_batch([np.arange(len(days)), *sums], ["day", *names])
+            sums += [np.bincount(fit.day, term[fit.ticker] * scale, len(days)) for term, scale in terms]
+        yield pa.record_batch([np.arange(len(days)), *sums], ["day", *names])
 
     schema = ", ".join(["day bigint", *[f"{name} double" for name in names]])
     totals = histories.mapInArrow(accumulate, schema).groupBy("day").sum(*names).toArrow().sort_by("day")
@@ -124,7 +135,7 @@ def fit_factor_model(
     numbers = range(1, count + 1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_portions(batches):
             fit = _TickerFit(batch, days, factors)
             total, unexplained = fit.per_ticker(fit.returns**2), fit.per_ticker(fit.residuals**2)
             yield pa.record_batch(
